@@ -1,0 +1,136 @@
+"""Pixel rows gathered into square blocks, the unit in which pixel tables are shuffled.
+
+One raster may hold a large share of a table, so nothing here groups pixels by raster alone. A
+block row has the raster's keys, ``block_x``, ``block_y`` and the array ``cells``, with one bigint
+per stored pixel. Gathering the cells as a set removes repeated rows before the shuffle, bounds
+every group by the block's area and moves 8 bytes per pixel.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from patchscout.batches import other_columns
+from patchscout.functions.geometry import each_between
+
+BLOCK_SIDE = 64
+
+# A cell holds, from the top: the row and the column within the block, then lum3 or all ones for null.
+ROW_SHIFT, COLUMN_SHIFT = 40, 16
+COLUMN_MASK, NULL_VALUE = (1 << ROW_SHIFT - COLUMN_SHIFT) - 1, (1 << COLUMN_SHIFT) - 1
+
+# Extents are handed to blocks by squares of this many blocks a side, and grids are made in such lots.
+REGION_BLOCKS = 32
+
+
+def raster_keys(pixels: DataFrame) -> list[str]:
+    """The columns that identify a raster of pixel rows."""
+    return other_columns(pixels, "width", "height", "x", "y", "lum3")
+
+
+def raster_sizes(pixels: DataFrame) -> DataFrame:
+    """``width`` and ``height`` per raster: as stated, or else the greatest coordinates plus one."""
+    if "width" in pixels.columns:
+        return pixels.drop("x", "y", "lum3").distinct()
+    return pixels.groupBy(*raster_keys(pixels)).agg(F.expr("max(x) + 1 AS width"), F.expr("max(y) + 1 AS height"))
+
+
+def split_cells(cells: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, column and lum3 of a block's cells, with -1 for a null."""
+    return cells >> ROW_SHIFT, (cells >> COLUMN_SHIFT) & COLUMN_MASK, cells.astype(np.int16)
+
+
+@dataclass(frozen=True)
+class Blocking:
+    """A way to cut rasters into blocks. A block also gets copies of the pixels in its margins.
+
+    Rows and columns of cells count from the top left of the margin.
+    """
+
+    side: int = BLOCK_SIDE
+    before: int = 0
+    after_x: int = 0
+    after_y: int = 0
+
+    def origin(self, block: int) -> int:
+        """The raster coordinate of a block's row or column 0."""
+        return block * self.side - self.before
+
+    def _placed(self, pixels: DataFrame) -> DataFrame:
+        for axis, after in (("x", self.after_x), ("y", self.after_y)):
+            first = f"int(greatest({axis} - {after}, 0) div {self.side})"
+            last = f"int(({axis} + {self.before}L) div {self.side})"
+            block = f"explode(sequence({first}, {last}))" if after or self.before else last
+            pixels = pixels.withColumn(f"block_{axis}", F.expr(block))
+        return pixels
+
+    def gather(self, pixels: DataFrame) -> DataFrame:
+        """The blocks that hold a pixel row."""
+        row, column = (f"{axis} - block_{axis} * {self.side}L + {self.before}" for axis in "yx")
+        cell = f"shiftleft({row}, {ROW_SHIFT}) | shiftleft({column}, {COLUMN_SHIFT}) | coalesce(lum3, {NULL_VALUE})"
+        grouped = self._placed(pixels).groupBy(*other_columns(pixels, "x", "y", "lum3"), "block_x", "block_y")
+        return grouped.agg(F.expr(f"collect_set({cell}) AS cells"))
+
+    def gather_sized(self, pixels: DataFrame) -> DataFrame:
+        """The blocks that hold a pixel row, with the raster's ``width`` and ``height``."""
+        if "width" in pixels.columns:
+            return self.gather(pixels)
+        keys = raster_keys(pixels)
+        region = {f"region_{axis}": F.expr(f"block_{axis} div {REGION_BLOCKS}") for axis in "xy"}
+        raster = Window.partitionBy(*keys)
+        extents = (
+            self._placed(pixels)
+            .withColumns(region)
+            .groupBy(*keys, *region)
+            .agg(F.expr("max(x) + 1 AS width"), F.expr("max(y) + 1 AS height"))
+            .withColumns({side: F.max(side).over(raster) for side in ("width", "height")})
+        )
+        return self.gather(pixels).withColumns(region).join(extents, [*keys, *region], "left").drop(*region)
+
+    def grid(self, sizes: DataFrame) -> DataFrame:
+        """Every block position of rasters with a ``width`` and ``height``; tasks share a large raster's."""
+        across, down, lot = f"ceil(width / {self.side})", f"ceil(height / {self.side})", REGION_BLOCKS**2
+        lots = sizes.withColumn("lot", each_between("0L", f"ceil({across} * {down} / {lot})"))
+        positions = lots.repartition(*lots.columns).withColumn(
+            "position", each_between(f"lot * {lot}", f"least((lot + 1) * {lot}, {across} * {down})")
+        )
+        return positions.selectExpr(
+            *sizes.columns, f"int(position % {across}) AS block_x", f"int(position div {across}) AS block_y"
+        )
+
+    def gather_grid(self, pixels: DataFrame) -> DataFrame:
+        """All blocks inside each raster's size, empty ones included, with ``width`` and ``height``."""
+        stored = self.gather(pixels)
+        blocks = self.grid(raster_sizes(pixels)).join(stored.hint("merge"), other_columns(stored, "cells"), "left")
+        return blocks.withColumn("cells", F.expr("coalesce(cells, array())"))
+
+    def inner_side(self, axis: str) -> str:
+        """SQL for the width (axis x) or height (axis y) of the part of a sized block inside its raster."""
+        return f"least({self.side}, {'width' if axis == 'x' else 'height'} - block_{axis} * {self.side})"
+
+    def absent_cells(self) -> str:
+        """SQL for null cells at the positions of a sized block without margins that have no row."""
+        width, height, step = self.inner_side("x"), self.inner_side("y"), 1 << COLUMN_SHIFT
+        first = f"shiftleft(bigint(r), {ROW_SHIFT}) + {NULL_VALUE}"
+        line = f"sequence({first}, {first} + ({width} - 1) * {step}L, {step}L)"
+        return f"""if(size(cells) = {width} * {height}, array(), array_except(
+            flatten(transform(sequence(0, {height} - 1), r -> {line})),
+            transform(cells, cell -> cell | {NULL_VALUE})))"""
+
+    def scatter(self, blocks: DataFrame, cells: str = "cells") -> DataFrame:
+        """The pixel rows of blocks without margins; ``cells`` is SQL for the cells to unpack."""
+        keys = other_columns(blocks, "block_x", "block_y", "cells")
+        listed = blocks.withColumn("cells", F.expr(cells))
+        return listed.selectExpr(*keys, "block_x", "block_y", "explode_outer(cells) AS cell").where("cell >= 0").selectExpr(
+            *keys,
+            f"block_x * {self.side} + int(shiftright(cell, {COLUMN_SHIFT}) & {COLUMN_MASK}) AS x",
+            f"block_y * {self.side} + int(shiftright(cell, {ROW_SHIFT})) AS y",
+            f"nullif(int(cell & {NULL_VALUE}), {NULL_VALUE}) AS lum3",
+        )
+
+
+PLAIN_BLOCKS = Blocking()
