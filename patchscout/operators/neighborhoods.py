@@ -103,7 +103,7 @@ def summed_area_table(pixels: DataFrame, block_side: int = 2 * BLOCK_SIDE) -> Da
         height, width = (block_side, block_side) if len(carried) else (row.max() + 1, column.max() + 1)
         planes = np.zeros((2, height + 1, width + 1), np.int64)
         planes[:, row + 1, column + 1] = values, values * values
-        planes[:, carried["row"] + 1, carried["column"] + 1] = carried["total"], carried["squares"]
+        planes[:, carried["dy"] + 1, carried["dx"] + 1] = carried["total"], carried["squares"]
         totals, squares = planes.cumsum(axis=1).cumsum(axis=2)[:, row + 1, column + 1]
         x, y = column + blocking.origin(block_x), row + blocking.origin(block_y)
         yield {"x": x, "y": y, "area_sum": totals / 3, "area_square_sum": squares / 9}
@@ -114,12 +114,12 @@ def summed_area_table(pixels: DataFrame, block_side: int = 2 * BLOCK_SIDE) -> Da
 
 
 def _carries(blocks: DataFrame, keys: list[str], side: int) -> DataFrame:
-    """Per block, the sums left of each row (column -1), above each column (row -1) and of the corner."""
+    """Per block, the sums left of each row (dx = -1), above each column (dy = -1) and of the corner."""
 
     def line_totals(cells: np.ndarray) -> Iterator[Piece]:
         row, column, lum3 = split_cells(cells)
         values = np.maximum(lum3, 0).astype(np.float64)
-        for along, across, index in (("row", "column", row), ("column", "row", column)):
+        for along, across, index in (("dy", "dx", row), ("dx", "dy", column)):
             sums = {"total": np.bincount(index, values, side), "squares": np.bincount(index, values * values, side)}
             yield {along: np.arange(side), across: np.full(side, -1), **sums}
 
@@ -128,17 +128,17 @@ def _carries(blocks: DataFrame, keys: list[str], side: int) -> DataFrame:
         return {name: F.coalesce(F.sum(name).over(earlier), F.lit(0)) for name in ("total", "squares")}
 
     block = [*keys, "block_x", "block_y"]
-    lines = map_rows(blocks, line_totals, ["cells"], "`row` int, `column` int, total bigint, squares bigint", block)
-    same_line = Window.partitionBy(*keys, "row", "column", F.expr("if(`row` >= 0, block_y, block_x)"))
+    lines = map_rows(blocks, line_totals, ["cells"], "dy int, dx int, total bigint, squares bigint", block)
+    same_line = Window.partitionBy(*keys, "dy", "dx", F.expr("if(dy >= 0, block_y, block_x)"))
     per_block = (
         lines.withColumns(sums_before(same_line.orderBy("block_x", "block_y")))
         .groupBy(*block)
         .agg(
-            F.expr("collect_list(struct(`row`, `column`, total, squares)) AS edges"),
-            F.expr("sum(total) FILTER (WHERE `row` >= 0) AS total"),
-            F.expr("sum(squares) FILTER (WHERE `row` >= 0) AS squares"),
+            F.expr("collect_list(struct(dy, dx, total, squares)) AS edges"),
+            F.expr("sum(total) FILTER (WHERE dy >= 0) AS total"),
+            F.expr("sum(squares) FILTER (WHERE dy >= 0) AS squares"),
         )
     )
     corners = per_block.withColumns(sums_before(Window.partitionBy(*keys, "block_x").orderBy("block_y")))
-    corner = "struct(-1 AS `row`, -1 AS `column`, total, squares)"
+    corner = "struct(-1 AS dy, -1 AS dx, total, squares)"
     return corners.selectExpr(*block, f"array_append(edges, {corner}) AS carried")
