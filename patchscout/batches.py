@@ -57,6 +57,17 @@ def other_columns(df: DataFrame, *names: str) -> list[str]:
     return [name for name in df.columns if name not in names]
 
 
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Partition by the keys ahead of work that is heavy for its bytes.
+
+    Adaptive execution merges partitions by their size in bytes, which would leave cores idle. An
+    explicit count is exempt: the configured shuffle partitions, and at least one per core.
+    """
+    spark = df.sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 1)
+    return df.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)
+
+
 def row_values(column: pa.Array) -> list:
     """One value per row: a NumPy array for a list, with named fields for a list of structs."""
     if not pa.types.is_list(column.type):
@@ -109,7 +120,7 @@ def _assemble(pieces: list[Piece], carried: pa.RecordBatch, fields: pa.Schema) -
         if values[0].ndim == 1:
             return pa.array(np.concatenate(values), kind, from_pandas=True)
         lengths = np.concatenate([np.full(len(value), value.shape[1]) for value in values])
-        elements = pa.array(np.concatenate([value.ravel() for value in values]), kind.value_type)
+        elements = pa.array(np.concatenate([value.ravel() for value in values]), kind.value_type, from_pandas=True)
         return pa.ListArray.from_arrays(np.append(0, lengths.cumsum()), elements, kind)
 
     kept = carried.take(column("row", pa.int64())).columns if carried.num_columns else []

@@ -15,16 +15,20 @@ MAX_LUM3 = 765
 ARGB_SHIFTS = {"alpha": 24, "red": 16, "green": 8, "blue": 0}
 
 
-def byte_at(data: Column, offset: Column) -> Column:
-    """The unsigned byte at a zero-based offset of a binary value."""
-    return F.conv(F.hex(F.substring(data, offset + 1, 1)), 16, 10).cast("int")
+def pixel_at(line: str, x: str, n_channels: str = "n_channels") -> Column:
+    """The bytes of pixel ``x`` of a line as one unsigned number, with channel 0 at the top."""
+    return F.expr(f"bigint(conv(hex(substring({line}, {x} * {n_channels} + 1, {n_channels})), 16, 10))")
 
 
-def lum3_at(data: Column, pixel: Column, n_channels: Column) -> Column:
-    """Three times the gray of a zero-based pixel of interleaved bytes; alpha is ignored."""
-    start = pixel * n_channels
-    colours = byte_at(data, start) + byte_at(data, start + 1) + byte_at(data, start + 2)
-    return F.when(n_channels == 1, 3 * byte_at(data, pixel)).otherwise(colours)
+def sample_of(pixel: str, channel: str | int, n_channels: str = "n_channels") -> Column:
+    """One channel of a number from :func:`pixel_at`."""
+    return F.expr(f"int(shiftright({pixel}, 8 * ({n_channels} - 1 - {channel})) & 255)")
+
+
+def lum3_of_pixel(pixel: str, n_channels: str = "n_channels") -> Column:
+    """Three times the gray of a number from :func:`pixel_at`; alpha is ignored."""
+    blue, green, red = (sample_of(pixel, f"least({channel}, {n_channels} - 1)", n_channels) for channel in range(3))
+    return blue + green + red
 
 
 def to_lum3(color: Column) -> Column:

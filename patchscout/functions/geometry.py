@@ -1,37 +1,43 @@
-"""Coordinate arithmetic. ``x`` is the column and ``y`` the row, from 0 at the top left."""
+"""Coordinate arithmetic. ``x`` is the column and ``y`` the row, from 0 at the top left.
+
+Arguments are SQL expressions, and so are most results, so that they nest inside lambdas.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Where a counter-clockwise turn by each angle moves the pixel (x, y).
+TURNS = {
+    0: ("x", "y"),
+    90: ("y", "width - 1 - x"),
+    180: ("width - 1 - x", "height - 1 - y"),
+    270: ("height - 1 - y", "x"),
+}
+
 
 def each_between(start: str | int, stop: str | int) -> Column:
-    """Generate a row for every integer of a half-open range of SQL expressions; none if it is empty."""
+    """Generate a row for every integer of a half-open range; none if it is empty."""
     return F.expr(f"explode(CASE WHEN {start} < {stop} THEN sequence({start}, {stop} - 1) END)")
 
 
-def resized_side(side: Column, scale: Column) -> Column:
-    """The length of a side after resizing, rounded down."""
-    return (side * scale).cast("int")
-
-
-def source_index(index: Column, target_side: Column, side: Column) -> Column:
+def source_index(index: str, target_side: str, side: str) -> str:
     """The index that nearest-neighbour resampling reads: ``index / target_side * side``, half up.
 
     Doubling a double is exact, so this equals ``round`` without its decimal arithmetic.
     """
-    return F.shiftright((index / target_side * side * 2).cast("bigint") + 1, 1)
+    return f"shiftright(floor({index} / {target_side} * {side} * 2) + 1, 1)"
+
+
+def is_read_by_halving(index: str, side: str) -> str:
+    """Whether halving a side reads the index. Index i of the half reads 2i, or 2i + 1 past the middle of an odd side."""
+    even, half = f"({index} & -2)", f"shiftright({side}, 1)"
+    return f"({even} < 2 * {half} AND ({index} & 1) = if({even} >= {half}, {side} & 1, 0))"
 
 
-def turned(rotation: Column, x: Column, y: Column, width: Column, height: Column) -> list[Column]:
+def turned(rotation: str | int) -> list[str]:
     """The columns width, height, x and y after a counter-clockwise turn by a right angle."""
-    mirrored_x, mirrored_y = width - 1 - x, height - 1 - y
-    quarter, half, three_quarters = rotation == 90, rotation == 180, rotation == 270
-    sideways = quarter | three_quarters
-    return [
-        F.when(sideways, height).otherwise(width).alias("width"),
-        F.when(sideways, width).otherwise(height).alias("height"),
-        F.when(quarter, y).when(half, mirrored_x).when(three_quarters, mirrored_y).otherwise(x).alias("x"),
-        F.when(quarter, mirrored_x).when(half, mirrored_y).when(three_quarters, x).otherwise(y).alias("y"),
-    ]
+    sides = [f"if({rotation} IN (90, 270), {other}, {side}) AS {side}" for side, other in (("width", "height"), ("height", "width"))]
+    cases = (" ".join(f"WHEN {angle} THEN {moved[axis]}" for angle, moved in TURNS.items()) for axis in (0, 1))
+    return [*sides, *(f"CASE {rotation} {case} END AS {name}" for case, name in zip(cases, "xy"))]

@@ -5,10 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from patchscout.kernels.rasters import MODES
+
 # ``data`` holds unsigned bytes row by row: gray; blue, green, red; or those and alpha.
 IMAGE_TYPE = "struct<origin:string,height:int,width:int,n_channels:int,mode:int,data:binary>"
 
 
+def image_struct(n_channels: int, width: str | int = "width", height: str | int = "height") -> Column:
+    """An image without an origin, of the bytes in the column ``data``."""
+    header = f"{height} AS height, {width} AS width, {n_channels} AS n_channels, {MODES[n_channels]} AS mode"
+    return F.expr(f"struct(string(NULL) AS origin, {header}, data)")
+
+
 def is_valid(image: str = "image") -> Column:
     """Whether the struct has a positive size, 1, 3 or 4 channels and data to match; never null."""
     return F.expr(

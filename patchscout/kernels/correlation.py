@@ -86,13 +86,14 @@ class Span(NamedTuple):
     own_start: int
     own_stop: int
 
+    @classmethod
+    def around(cls, own: int, side: int, step: int, before: int, after: int) -> Span:
+        """The span that owns ``step`` anchors from ``own`` on and overlaps its neighbours by the two margins."""
+        return cls(side, max(own - before, 0), min(own + step + after, side), own, min(own + step, side))
+
     @classmethod
     def cut(cls, side: int, step: int, before: int, after: int) -> list[Span]:
-        """Spans that own ``step`` anchors each and overlap their neighbours by the two margins."""
-        return [
-            cls(side, max(own - before, 0), min(own + step + after, side), own, min(own + step, side))
-            for own in range(0, side, step)
-        ]
+        return [cls.around(own, side, step, before, after) for own in range(0, side, step)]
 
     def halved(self) -> tuple[Span, np.ndarray]:
         """The same stretch of the halved raster, and which of the held pixels it reads."""

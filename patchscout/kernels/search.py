@@ -90,6 +90,14 @@ def _matches_among(stack: Stack, pattern: Pattern, chosen: np.ndarray, success_r
     return scored.take(reaches(scored.coef, success_rate))
 
 
+def _shifted_sum(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """At each index, the sum of the values that lie the given offsets further on."""
+    total = np.zeros_like(values)
+    for offset in offsets.tolist():
+        total[: len(values) - offset] += values[offset:]
+    return total
+
+
 def screened_matches(stack: Stack, pattern: Pattern, success_rate: int, sure_rate: int) -> Anchors:
     """Own matches among the windows that pass a cheap test, which all at ``sure_rate`` or above do.
 
@@ -99,24 +107,24 @@ def screened_matches(stack: Stack, pattern: Pattern, success_rate: int, sure_rat
     """
     taps = max(pattern.weights.size // 6, 1)
     _, rows, columns = stack.anchor_shape(pattern)
-    if not (rows and pattern.contrast) or pattern.mask is not None or 2 * taps > MAX_SCREEN_PIXELS:
-        return stack.owned(stack.scores(pattern)).matches(success_rate)
-
     weights = pattern.weights.ravel()
     order = np.argsort(weights, kind="stable")
     dark, bright = order[:taps], order[-taps:]
-    unit = np.sqrt(2 * taps / pattern.count)
-    likeness = min((weights[bright].sum() - weights[dark].sum()) / (unit * pattern.contrast), 1)
+    unit = np.sqrt(2 * taps / len(weights))
+    likeness = min((weights[bright].sum() - weights[dark].sum()) / (unit * pattern.contrast or 1), 1)
     least = np.cos(np.arccos(likeness) + np.arccos(sure_rate / 100 - 1e-6))
+    if least <= 0 or pattern.mask is not None or 2 * taps > MAX_SCREEN_PIXELS:
+        return stack.owned(stack.scores(pattern)).matches(success_rate)
 
-    pixels, width = stack.grays.astype(np.int32).ravel(), stack.grays.shape[2]
-    response = np.zeros(len(pixels), np.int32)
-    for positions, combine in ((bright, np.add), (dark, np.subtract)):
-        for shift in (positions // pattern.width * width + positions % pattern.width).tolist():
-            head = response[: len(pixels) - shift]
-            combine(head, pixels[shift:], out=head)
-    response = response.reshape(stack.grays.shape)[:, :rows, :columns]
-    passed = response >= least * unit * stack.sums_and_contrast(pattern)[1]
+    pixels, stride = stack.grays.astype(np.int32).ravel(), stack.grays.shape[2]
+    offsets = (np.arange(pattern.height)[:, None] * stride + np.arange(pattern.width)).ravel()
+    response = (_shifted_sum(pixels, offsets[bright]) - _shifted_sum(pixels, offsets[dark])).astype(np.float64)
+    sums, squares = (
+        _shifted_sum(_shifted_sum(values, offsets[: pattern.width]), offsets[:: pattern.width]).astype(np.float64)
+        for values in (pixels, pixels * pixels)
+    )
+    passed = (response > 0) & (response * response >= (least * unit) ** 2 * (pattern.count * squares - sums * sums))
+    passed = passed.reshape(stack.grays.shape)[:, :rows, :columns]
     found = _matches_among(stack, pattern, passed, success_rate)
     return found.take(stack.owns(found))
 

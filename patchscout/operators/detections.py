@@ -41,7 +41,7 @@ def group_adjacent(reports: DataFrame, cell_side: int = CELL_SIDE) -> DataFrame:
         merged.groupBy(*PAIR, F.coalesce("root", "label").alias("detection"))
         .agg(
             F.min("x").alias("x_min"),
-            F.expr("min_by(y, shiftleft(bigint(x), 32) + (y + 2147483648)) AS first_y"),
+            F.expr("min(struct(x, y)).y AS first_y"),
             F.max("x").alias("x_max"),
             F.min("y").alias("y_min"),
             F.max("y").alias("y_max"),

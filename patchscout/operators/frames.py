@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from patchscout.batches import Piece, map_rows
+from patchscout.batches import Piece, map_rows, spread
 from patchscout.functions.images import is_valid
 from patchscout.functions.scores import best_of
 from patchscout.functions.times import MICROS_PER_SECOND, time_bucket
@@ -99,9 +99,8 @@ def search_by_example(
     with the data, so they are not broadcast but joined to the tiles by camera and period of time.
     """
     frames, reach = timed_frames(images), seconds * MICROS_PER_SECOND
-    confirmed = reviews.where("is_match").select(*PAIR, "x", "y", "review_id").distinct()
-    windows = crop_windows(confirmed, frames, templates).select("review_id", "image_id", "image")
-    examples = checkpoint(look_up(windows, images.select("image_id", "camera_id", "captured_at"), "image_id", ["review_id"]))
+    confirmed = reviews.where("is_match").select(*PAIR, "x", "y", "review_id")
+    examples = checkpoint(crop_windows(confirmed, frames, templates, image_columns=("camera_id", "captured_at")))
     width, height = examples.selectExpr("coalesce(max(image.width), 1)", "coalesce(max(image.height), 1)").first()
 
     period = ["camera_id", "period"]
@@ -116,14 +115,14 @@ def search_by_example(
     frames = many_examples.replicate(many_frames.split(frames, "image_id"), "image_id")
     examples = many_frames.replicate(many_examples.split(examples, "review_id"), "review_id")
 
-    slot = [*period, "frame_salt", "example_salt"]
+    slot = list(dict.fromkeys(many_frames.salted_keys + many_examples.salted_keys))
     key = "struct(review_id, image_id AS source_id, unix_micros(captured_at) AS micros)"
     blocks = (
         examples.withColumn("lot", F.floor(F.row_number().over(Window.partitionBy(*slot).orderBy("review_id")) / EXAMPLES_PER_BLOCK))
         .groupBy(*slot, "lot")
         .agg(F.min("review_id").alias("block"), F.expr(f"collect_list(struct({key} AS key, image)) AS members"))
     )
-    tiles = Tiling(width - 1, height - 1, side=tile_side).cut(frames).join(blocks.hint("merge"), slot).drop(*slot, "lot")
+    tiles = spread(Tiling(width - 1, height - 1, side=tile_side).cut(frames), *slot).join(blocks.hint("merge"), slot).drop(*slot, "lot")
 
     def kernel(stack: Stack, variants: KeyedVariants) -> Iterator[Piece]:
         for example, variant in variants:

@@ -11,15 +11,19 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patchscout.functions.geometry import each_between, resized_side, source_index, turned
-from patchscout.operators.blocks import raster_keys, raster_sizes
+from patchscout.functions.geometry import each_between, is_read_by_halving, source_index, turned
+from patchscout.operators import runs
 from patchscout.operators.joins import for_each_entry
-from patchscout.operators.pixels import pixel_grid, sized_pixels
+from patchscout.operators.pixels import sized_pixels
+from patchscout.operators.runs import RUN_LENGTH, raster_keys
 from patchscout.settings import checked_levels, checked_rotations, checked_scales
 
 # The number of levels of a raster that is halved for as long as anything is left.
 FULL_DEPTH = "length(bin(least(width, height)))"
 
+# So many halvings are tested in generated code. Only one pixel in 64 reaches the slower loop for the rest.
+UNROLLED_HALVINGS = 3
+
 
 def filter_region(
     rows: DataFrame,
@@ -40,15 +44,14 @@ def filter_region(
 def rotation_sweep(pixels: DataFrame, degrees: Iterable[int]) -> DataFrame:
     """Each raster turned counter-clockwise by each of the right angles, keyed by ``rotation``."""
     angles = F.explode(F.lit(list(checked_rotations(degrees))))
-    moved = turned(*map(F.col, ("rotation", "x", "y", "width", "height")))
-    return sized_pixels(pixels).withColumn("rotation", angles).select(*raster_keys(pixels), "rotation", *moved, "lum3")
+    copies = sized_pixels(pixels).withColumn("rotation", angles)
+    return copies.selectExpr(*raster_keys(pixels), "rotation", *turned("rotation"), "lum3")
 
 
 def rotate(pixels: DataFrame, degrees: int) -> DataFrame:
     """Each raster turned counter-clockwise by 0, 90, 180 or 270 degrees."""
     (angle,) = checked_rotations([degrees])
-    moved = turned(F.lit(angle), *map(F.col, ("x", "y", "width", "height")))
-    return sized_pixels(pixels).select(*raster_keys(pixels), *moved, "lum3")
+    return sized_pixels(pixels).selectExpr(*raster_keys(pixels), *turned(angle), "lum3")
 
 
 def scale_sweep(pixels: DataFrame, scales: Iterable[float], clamp: bool = False) -> DataFrame:
@@ -67,49 +70,37 @@ def resize(pixels: DataFrame, scale: float, clamp: bool = False) -> DataFrame:
     return _resample(pixels, F.lit(factor), clamp).drop("factor")
 
 
-def _first_reader(position: str, side: str) -> Column:
-    """The first index of the new side that reads ``position`` or beyond.
-
-    Exact arithmetic finds it up to one step; the resampling rule in doubles settles the rest.
-    """
-    guess = F.expr(f"int(((2L * ({position}) - 1) * new_{side} + 2L * {side} - 1) div (2L * {side}))")
-    wanted, target_side, source_side = F.expr(position), F.col(f"new_{side}"), F.col(side)
+def _readers(rows: DataFrame, axis: str, side: str, start: str, length: int) -> DataFrame:
+    """Repeat each row for every new index that reads, or overshoots from, a stretch of its side."""
+    lowest = f"greatest(floor(({start} - 0.5D) * new_{side} / {side}), 0)"
+    beyond = f"least(ceil(({start} + {length}D) * new_{side} / {side}) + 1, new_{side})"
     return (
-        F.when(wanted == 0, 0)
-        .when(wanted == source_side, target_side)
-        .when(source_index(guess - 1, target_side, source_side) >= wanted, guess - 1)
-        .when(source_index(guess, target_side, source_side) >= wanted, guess)
-        .otherwise(guess + 1)
+        rows.withColumn(f"new_{axis}", each_between(f"int({lowest})", f"int({beyond})"))
+        .withColumn(f"source_{axis}", F.expr(source_index(f"new_{axis}", f"new_{side}", side)))
+        .where(f"least(source_{axis}, {side} - 1) - {start} BETWEEN 0 AND {length - 1}")
     )
 
 
 def _resample(pixels: DataFrame, factor: Column, clamp: bool) -> DataFrame:
-    axes = (("y", "height"), ("x", "width"))
-    rows = (
-        pixel_grid(pixels)
+    sized = (
+        runs.with_gaps_filled(runs.pack(pixels))
         .withColumn("factor", factor)
-        .withColumns({f"new_{side}": resized_side(F.col(side), F.col("factor")) for _, side in axes})
-        .where("new_width > 0 AND new_height > 0")
-        .withColumns({f"from_{axis}": _first_reader(axis, side) for axis, side in axes})
-        .withColumns({f"until_{axis}": _first_reader(f"{axis} + 1", side) for axis, side in axes})
+        .selectExpr("*", "int(width * factor) AS new_width", "int(height * factor) AS new_height")
+    )
+    targets = _readers(_readers(sized, "y", "height", "y", 1), "x", "width", f"run * {RUN_LENGTH}", RUN_LENGTH)
+    inside = "true" if clamp else "source_x < width AND source_y < height"
+    return targets.withColumn("read_x", F.expr("least(source_x, width - 1)")).selectExpr(
+        *raster_keys(pixels),
+        "factor",
+        *(f"new_{name} AS {name}" for name in ("width", "height", "x", "y")),
+        f"if({inside}, {runs.value_at('read_x')}, NULL) AS lum3",
     )
-    value = F.col("lum3")
-    for axis, side in axes:
-        rows = rows.withColumn(f"new_{axis}", each_between(f"from_{axis}", f"until_{axis}"))
-        if not clamp:
-            value = F.when(source_index(F.col(f"new_{axis}"), F.col(f"new_{side}"), F.col(side)) < F.col(side), value)
-    renamed = [F.col(f"new_{name}").alias(name) for name in ("width", "height", "x", "y")]
-    return rows.select(*raster_keys(pixels), "factor", *renamed, value.alias("lum3"))
 
 
-def _survives_halving(number: Column) -> Column:
-    """Whether a pixel that came through the earlier halvings is read by the halving of that number."""
-    survives = F.lit(True)
-    for axis, side in (("x", "width"), ("y", "height")):
-        index, length = (F.call_function("shiftright", F.col(name), number - 1) for name in (axis, side))
-        target, target_length = F.shiftright(index, 1), F.shiftright(length, 1)
-        survives &= F.when(target < target_length, source_index(target, target_length, length) == index).otherwise(False)
-    return survives
+def _survives(halvings: str | int) -> str:
+    """SQL for whether a pixel that came through that many halvings is read by one more."""
+    axes = (("x", "width"), ("y", "height"))
+    return " AND ".join(is_read_by_halving(*(f"shiftright({name}, {halvings})" for name in axis)) for axis in axes)
 
 
 def pyramid(pixels: DataFrame, levels: int | None = None) -> DataFrame:
@@ -119,14 +110,14 @@ def pyramid(pixels: DataFrame, levels: int | None = None) -> DataFrame:
     as anything is left. Index ``i`` of a half reads ``2i`` or ``2i + 1``, so a pixel can only land
     on its own coordinates halved, and all levels come out of one pass.
     """
-    top = F.expr(FULL_DEPTH) if levels is None else F.lit(checked_levels(levels))
-    deepest = F.aggregate(
-        F.expr("sequence(1, least(top - 1, 31))"),
-        F.lit(1),
-        lambda depth, number: F.when((depth == number - 1) & _survives_halving(number), number).otherwise(depth),
-    )
-    depth = F.when((F.col("top") > 1) & _survives_halving(F.lit(1)), deepest).otherwise(0)
-    copies = sized_pixels(pixels).withColumn("top", top).withColumn("depth", depth)
+    top, most = (FULL_DEPTH, 31) if levels is None else (checked_levels(levels), min(levels - 1, 31))
+    depth = min(most, UNROLLED_HALVINGS)
+    if most > depth:
+        onward = f"(depth, done) -> if(depth = done AND {_survives('done')}, depth + 1, depth)"
+        depth = f"aggregate(sequence({depth}, least({FULL_DEPTH}, {most}) - 1), {depth}, {onward})"
+    for done in reversed(range(min(most, UNROLLED_HALVINGS))):
+        depth = f"if({_survives(done)}, {depth}, {done})"
+    copies = sized_pixels(pixels).selectExpr("*", f"{top} AS top", f"{depth} AS depth")
     return copies.selectExpr("*", "explode(sequence(0, depth)) AS halvings").selectExpr(
         *raster_keys(pixels),
         "top - halvings AS level",
@@ -137,7 +128,7 @@ def pyramid(pixels: DataFrame, levels: int | None = None) -> DataFrame:
 
 def pyramid_sizes(pixels: DataFrame) -> DataFrame:
     """``level``, ``width`` and ``height`` of every level of each raster's full pyramid, even one without rows."""
-    levels = raster_sizes(pixels).withColumn("halvings", each_between(0, FULL_DEPTH))
+    levels = runs.raster_sizes(runs.pack(pixels)).withColumn("halvings", each_between(0, FULL_DEPTH))
     sides = (f"shiftright({side}, halvings) AS {side}" for side in ("width", "height"))
     return levels.selectExpr(*raster_keys(pixels), f"{FULL_DEPTH} - halvings AS level", *sides)
 

@@ -9,8 +9,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patchscout.batches import Piece, map_rows, other_columns
-from patchscout.functions.color import byte_at, centered_norm, lum3_at, mean_intensity
+from patchscout.batches import Piece, map_rows, other_columns, spread
+from patchscout.functions.color import centered_norm, lum3_of_pixel, mean_intensity, pixel_at, sample_of
 from patchscout.functions.geometry import each_between
 from patchscout.functions.images import IMAGE_TYPE, is_grayscale, is_valid
 from patchscout.kernels import rasters
@@ -32,34 +32,28 @@ def image_header(images: DataFrame) -> DataFrame:
     return headers.dropDuplicates(keys)
 
 
-def _lines(images: DataFrame, start: str = "0", stop: str = "height") -> DataFrame:
-    """One row per line ``y`` of valid images. Cutting lines first keeps whole images out of pixel rows."""
+def _pixels(images: DataFrame, columns: tuple[str, str] = ("0", "width"), rows: tuple[str, str] = ("0", "height")) -> DataFrame:
+    """One row per ``pixel`` in the half-open ranges. Cutting lines first keeps whole images out of pixel rows."""
     keys = [*other_columns(images, "image"), "width", "height", "n_channels"]
     line = "substring(data, y * width * n_channels + 1, width * n_channels) AS line"
-    return images.select("*", "image.*").withColumn("y", each_between(start, stop)).selectExpr(*keys, "y", line)
+    lines = images.select("*", "image.*").withColumn("y", each_between(*rows)).selectExpr(*keys, "y", line)
+    return lines.withColumn("x", each_between(*columns)).select(*keys, "x", "y", pixel_at("line", "x").alias("pixel"))
 
 
-def _gray_pixels(lines: DataFrame, start: str = "0", stop: str = "width") -> DataFrame:
-    lum3 = lum3_at(F.col("line"), F.col("x"), F.col("n_channels")).alias("lum3")
-    keys = other_columns(lines, "n_channels", "y", "line")
-    return lines.withColumn("x", each_between(start, stop)).select(*keys, "x", "y", lum3)
+def _as_gray(pixels: DataFrame) -> DataFrame:
+    return pixels.withColumn("lum3", lum3_of_pixel("pixel")).drop("n_channels", "pixel")
 
 
 def explode_samples(images: DataFrame) -> DataFrame:
     """One row per byte of each valid image: ``x``, ``y``, ``channel`` and the unsigned ``value``."""
-    offsets = _lines(distinct_valid(images)).withColumn("offset", each_between(0, "length(line)"))
-    return offsets.select(
-        *other_columns(images, "image"),
-        F.expr("int(offset div n_channels) AS x"),
-        "y",
-        F.expr("offset % n_channels AS channel"),
-        byte_at(F.col("line"), F.col("offset")).alias("value"),
-    )
+    keys = other_columns(images, "image")
+    values = F.slice(F.array(*(sample_of("pixel", channel) for channel in range(4))), 1, F.col("n_channels"))
+    return _pixels(spread(distinct_valid(images), *keys)).select(*keys, "x", "y", F.posexplode(values).alias("channel", "value"))
 
 
 def to_gray(images: DataFrame) -> DataFrame:
     """The pixel rows of each valid image. Gray is the plain mean of the colours; alpha is ignored."""
-    return _gray_pixels(_lines(distinct_valid(images)))
+    return _as_gray(_pixels(spread(distinct_valid(images), *other_columns(images, "image"))))
 
 
 def crop_to_gray(regions: DataFrame) -> DataFrame:
@@ -67,18 +61,8 @@ def crop_to_gray(regions: DataFrame) -> DataFrame:
 
     Only the region's bytes are unpacked, and pixels keep their coordinates in the image.
     """
-    lines = _lines(regions, "greatest(y_min, 0)", "least(y_max, height)")
-    return _gray_pixels(lines, "greatest(x_min, 0)", "least(x_max, width)").drop(*REGION)
-
-
-def drop_alpha(images: DataFrame) -> DataFrame:
-    """Each valid image without a fourth channel. Colours stay as they are, even where transparent."""
-    colours = F.expr(
-        f"""struct(image.origin, image.height, image.width, 3 AS n_channels, {rasters.MODES[3]} AS mode,
-                   unhex(regexp_replace(hex(image.data), '(.{{6}})..', '$1')) AS data)"""
-    )
-    opaque = F.when(F.col("image.n_channels") == 4, colours).otherwise(F.col("image"))
-    return distinct_valid(images).withColumn("image", opaque)
+    columns, rows = ("greatest(x_min, 0)", "least(x_max, width)"), ("greatest(y_min, 0)", "least(y_max, height)")
+    return _as_gray(_pixels(regions, columns, rows)).drop(*REGION)
 
 
 def _map_samples(images: DataFrame, change: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
@@ -90,6 +74,11 @@ def _map_samples(images: DataFrame, change: Callable[[np.ndarray], np.ndarray])
     return map_rows(images, kernel, ["image"], f"image {IMAGE_TYPE}", other_columns(images, "image"))
 
 
+def drop_alpha(images: DataFrame) -> DataFrame:
+    """Each valid image without a fourth channel. Colours stay as they are, even where transparent."""
+    return _map_samples(distinct_valid(images), lambda samples: samples[..., :3])
+
+
 def resize_images(images: DataFrame, scale: float) -> DataFrame:
     """Each valid image resampled by nearest neighbour; one that shrinks to nothing gives no row."""
     (scale,) = checked_scales([scale])

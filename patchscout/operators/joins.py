@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from patchscout.batches import spread
+
 MAX_HOT_KEYS = 10_000
 ROWS_PER_SLICE = 20_000
 LOOKUP_ROWS_PER_BLOCK = 100_000
@@ -21,50 +23,52 @@ class HotKeys:
     """Salt for the keys of ``facts`` that have more than ``rows_per_slice`` rows.
 
     Adaptive execution cannot split a skewed partition that also feeds a window or an aggregate, so
-    the hot keys are counted up front. Only the ``MAX_HOT_KEYS`` heaviest are broadcast; any other
-    key has at most that fraction of the rows and is joined unsalted.
+    the keys are counted up front; without a hot one, no salt is added. Only the ``MAX_HOT_KEYS``
+    heaviest are fetched and broadcast. Any other has at most that fraction of the rows.
     """
 
     def __init__(self, facts: DataFrame, keys: Sequence[str], rows_per_slice: int = ROWS_PER_SLICE, salt: str = "salt"):
         self.keys, self.salt = list(keys), salt
-        slices = f"int(least(ceil(count / {rows_per_slice}), {2 * _shuffle_partitions(facts)})) AS slices"
-        heaviest = facts.groupBy(*keys).count().where(f"count > {rows_per_slice}").orderBy(F.desc("count"), *keys)
-        self._slices = F.broadcast(heaviest.limit(MAX_HOT_KEYS).selectExpr(*keys, slices))
-
-    @property
-    def salted_keys(self) -> list[str]:
-        return [*self.keys, self.salt]
+        slices = f"int(least(ceil(count / {rows_per_slice}), {4 * _shuffle_partitions(facts)})) AS slices"
+        heavy = facts.groupBy(*keys).count().where(f"count > {rows_per_slice}").dropna()
+        heaviest = heavy.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).selectExpr(*keys, slices).toArrow()
+        self.found = heaviest.num_rows > 0
+        self.salted_keys = [*keys, salt] if self.found else self.keys
+        self._slices = F.broadcast(facts.sparkSession.createDataFrame(heaviest)) if self.found else None
 
     def split(self, facts: DataFrame, *identity: str) -> DataFrame:
         """Deal each hot key's rows out to its slices by a hash of the ``identity`` columns."""
+        if not self.found:
+            return facts
         salt = F.expr(f"int(pmod(xxhash64({', '.join(identity)}), coalesce(slices, 1)))")
         return facts.join(self._slices, self.keys, "left").withColumn(self.salt, salt).drop("slices")
 
     def replicate(self, other: DataFrame, *identity: str) -> DataFrame:
         """Give each slice of a hot key that key's rows of ``other``; copies collapse before they multiply."""
+        if not self.found:
+            return other
         cold = other.join(self._slices, self.keys, "left_anti").withColumn(self.salt, F.lit(0))
         hot = other.join(self._slices, self.keys).dropDuplicates([*self.keys, *identity])
         return cold.unionByName(hot.withColumn(self.salt, F.expr("explode(sequence(0, slices - 1))")).drop("slices"))
 
+    def fact_side(self, facts: DataFrame) -> DataFrame:
+        """The distinct facts, partitioned by key and slice. Copies can be what made a key hot, and then go first."""
+        if self.found:
+            return spread(self.split(facts.distinct(), *facts.columns), *self.salted_keys)
+        return spread(facts, *self.keys).distinct()
+
     def lookup_side(self, dimension: DataFrame) -> DataFrame:
         """One row per key and slice of a table whose rows are equal if their keys are."""
-        return self.replicate(dimension).dropDuplicates(self.salted_keys)
-
-
-def look_up(
-    facts: DataFrame,
-    dimension: DataFrame,
-    key: str,
-    identity: Sequence[str],
-    how: str = "inner",
-    rows_per_slice: int = ROWS_PER_SLICE,
-) -> DataFrame:
-    """Join each fact to the one row of ``dimension`` that has its key, spreading hot keys over tasks."""
-    keyed = facts.where(F.col(key).isNotNull())
+        return self.replicate(dimension).dropDuplicates(self.salted_keys).hint("merge")
+
+
+def look_up(facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner", rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
+    """Join each distinct fact to the one row of ``dimension`` that has its key, spreading hot keys over tasks."""
+    keyed = facts.where(f"{key} IS NOT NULL")
     hot = HotKeys(keyed, [key], rows_per_slice)
-    joined = hot.split(keyed, *identity).join(hot.lookup_side(dimension), hot.salted_keys, how).drop(hot.salt)
+    joined = hot.fact_side(keyed).join(hot.lookup_side(dimension), hot.salted_keys, how).drop(hot.salt)
     if how == "left":
-        return joined.unionByName(facts.where(F.col(key).isNull()), allowMissingColumns=True)
+        return joined.unionByName(facts.where(f"{key} IS NULL").distinct(), allowMissingColumns=True)
     return joined
 
 

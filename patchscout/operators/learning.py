@@ -27,12 +27,12 @@ CALIBRATION_BIN_WIDTH = 1e-5
 
 
 def reviewed_placements(reviews: DataFrame) -> DataFrame:
-    """Each review once, with its placement and verdict."""
-    return reviews.select(*PAIR, "x", "y", "review_id", "is_match").distinct()
+    """The reviews' placements and verdicts."""
+    return reviews.select(*PAIR, "x", "y", "review_id", "is_match")
 
 
 def decided_placements(reviews: DataFrame) -> DataFrame:
-    """Each review that has a verdict, once."""
+    """The placements and verdicts of the reviews that have one."""
     return reviewed_placements(reviews.where("is_match IS NOT NULL"))
 
 
@@ -100,7 +100,7 @@ def mean_templates(reviews: DataFrame, images: DataFrame, templates: DataFrame)
 
     A placement is confirmed if more of its reviews say true than false.
     """
-    votes = decided_placements(reviews).groupBy(*PAIR, "x", "y").agg(F.expr("sum(if(is_match, 1, -1)) AS lead"))
+    votes = decided_placements(reviews).distinct().groupBy(*PAIR, "x", "y").agg(F.expr("sum(if(is_match, 1, -1)) AS lead"))
     return (
         align_template(votes.where("lead > 0").drop("lead"), images, templates)
         .groupBy("template_id", "dx", "dy")

@@ -1,7 +1,7 @@
 """Windows over pixel rows: patches, box sums and summed-area tables.
 
-Sums are taken per block, with the neighbouring pixels copied into its margins by the one shuffle,
-so their cost does not depend on the window's size.
+Sums are taken per block, with the neighbouring pixels copied into its margins by the shuffle, so
+their cost does not depend on the window's size.
 """
 
 from __future__ import annotations
@@ -9,13 +9,16 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from patchscout.batches import Piece, map_rows
 from patchscout.kernels.rasters import box_totals, summed_area
-from patchscout.operators.blocks import BLOCK_SIDE, Blocking, raster_keys, split_cells
+from patchscout.operators import runs
 from patchscout.operators.pixels import sized_pixels
+from patchscout.operators.runs import ABSENT, Blocking, raster_keys
+
+BLOCK_SIDE = 128
 
 
 def sliding_patches(pixels: DataFrame, width: int, height: int, include_last: bool = False) -> DataFrame:
@@ -26,42 +29,42 @@ def sliding_patches(pixels: DataFrame, width: int, height: int, include_last: bo
     within = "<=" if include_last else "<"
     return (
         sized_pixels(pixels)
-        .withColumn("dy", F.explode(F.lit(list(range(height)))))
+        .withColumn("dy", F.expr(f"explode(sequence(0, {height - 1}, 1))"))
         .where(f"y >= dy AND y - dy {within} height - {height}")
-        .withColumn("dx", F.explode(F.lit(list(range(width)))))
+        .withColumn("dx", F.expr(f"explode(sequence(0, {width - 1}, 1))"))
         .where(f"x >= dx AND x - dx {within} width - {width}")
         .selectExpr(*raster_keys(pixels), "x - dx AS x", "y - dy AS y", "dx", "dy", "lum3")
     )
 
 
-def _sums_and_counts(cells: np.ndarray, width: int, height: int) -> np.ndarray:
+def _sums_and_counts(values: np.ndarray) -> np.ndarray:
     """Two summed-area tables of a block: of its values and of how many there are."""
-    row, column, lum3 = split_cells(cells)
-    planes = np.zeros((2, height, width), np.int16)
-    planes[:, row, column] = np.maximum(lum3, 0), lum3 >= 0
-    return summed_area(planes)
+    return summed_area(np.array([np.maximum(values, 0), values >= 0]))
+
+
+def _powers(values: np.ndarray) -> np.ndarray:
+    """A block's values and their squares, with 0 where there is none."""
+    present = np.maximum(values, 0).astype(np.int64)
+    return np.array([present, present * present])
 
 
-def box_sum(pixels: DataFrame, width: int, height: int, block_side: int = 2 * BLOCK_SIDE) -> DataFrame:
+def box_sum(pixels: DataFrame, width: int, height: int, block_side: int = BLOCK_SIDE) -> DataFrame:
     """``box_sum``, the summed grays, and ``pixel_count`` of every box that fits and holds a value."""
-    blocking = Blocking(max(block_side, width, height), after_x=width - 1, after_y=height - 1)
+    side = max(block_side, width, height)
 
-    def kernel(block_x: int, block_y: int, raster_width: int, raster_height: int, cells: np.ndarray) -> Iterator[Piece]:
-        left, top = blocking.origin(block_x), blocking.origin(block_y)
-        held_width = min(blocking.side + blocking.after_x, raster_width - left)
-        held_height = min(blocking.side + blocking.after_y, raster_height - top)
-        sums, counts = box_totals(_sums_and_counts(cells, held_width, held_height), width, height)
+    def kernel(block_x: int, block_y: int, raster_width: int, raster_height: int, packed: np.ndarray) -> Iterator[Piece]:
+        left, top = block_x * side, block_y * side
+        held = min(side + width - 1, raster_width - left), min(side + height - 1, raster_height - top)
+        sums, counts = box_totals(_sums_and_counts(runs.paint(packed, left, top, *held)), width, height)
         y, x = counts.nonzero()
         yield {"x": x + left, "y": y + top, "box_sum": sums[y, x] / 3, "pixel_count": counts[y, x]}
 
-    inputs = ["block_x", "block_y", "width", "height", "cells"]
+    blocks = Blocking(side, after_x=width - 1, after_y=height - 1).gather(runs.with_size(runs.pack(pixels)))
     schema = "x int, y int, box_sum double, pixel_count int"
-    return map_rows(blocking.gather_sized(pixels), kernel, inputs, schema, raster_keys(pixels))
+    return map_rows(blocks, kernel, ["block_x", "block_y", "width", "height", "runs"], schema, raster_keys(pixels))
 
 
-def neighborhood_sum(
-    pixels: DataFrame, reaches: Mapping[str, tuple[int, int]], block_side: int = 2 * BLOCK_SIDE
-) -> DataFrame:
+def neighborhood_sum(pixels: DataFrame, reaches: Mapping[str, tuple[int, int]], block_side: int = BLOCK_SIDE) -> DataFrame:
     """Each stored pixel with its ``color`` and a column of summed grays per entry of ``reaches``.
 
     An entry gives the least and greatest offset on both axes. A sum over no value is null.
@@ -70,65 +73,67 @@ def neighborhood_sum(
     after = max(0, *(greatest for _, greatest in reaches.values()))
     blocking = Blocking(max(block_side, before + after), before, after, after)
 
-    def kernel(block_x: int, block_y: int, cells: np.ndarray) -> Iterator[Piece]:
-        row, column, lum3 = split_cells(cells)
-        tables = _sums_and_counts(cells, column.max() + after + 1, row.max() + after + 1)
-        own = (np.minimum(row, column) >= before) & (np.maximum(row, column) < before + blocking.side)
-        row, column, lum3 = row[own], column[own], lum3[own]
-        piece = {"x": column + blocking.origin(block_x), "y": row + blocking.origin(block_y)}
-        piece["color"] = np.where(lum3 >= 0, lum3 / 3, np.nan)
+    def kernel(block_x: int, block_y: int, packed: np.ndarray) -> Iterator[Piece]:
+        left, top, values = blocking.paint(block_x, block_y, packed)
+        tables = _sums_and_counts(np.pad(values, (0, after), constant_values=ABSENT))
+        own = slice(before, before + blocking.side)
+        row, column = (index + before for index in (values[own, own] > ABSENT).nonzero())
+        lum3 = values[row, column]
+        piece = {"x": column + left, "y": row + top, "color": np.where(lum3 >= 0, lum3 / 3, np.nan)}
         for name, (least, greatest) in reaches.items():
             side = greatest - least + 1
             sums, counts = box_totals(tables, side, side)[:, row + least, column + least]
             piece[name] = np.where(counts > 0, sums / 3, np.nan)
         yield piece
 
+    blocks = blocking.gather(runs.pack(pixels))
     schema = ", ".join(["x int, y int, color double", *(f"{name} double" for name in reaches)])
-    return map_rows(blocking.gather(pixels), kernel, ["block_x", "block_y", "cells"], schema, raster_keys(pixels))
+    return map_rows(blocks, kernel, ["block_x", "block_y", "runs"], schema, raster_keys(pixels))
 
 
-def summed_area_table(pixels: DataFrame, block_side: int = 2 * BLOCK_SIDE) -> DataFrame:
+def summed_area_table(pixels: DataFrame, block_side: int = BLOCK_SIDE) -> DataFrame:
     """For each stored pixel, the sums of the grays and of their squares at or above and left of it.
 
     A running sum over a whole raster would pass it through one task. Instead each block is told
     what lies before it, as an extra first row and column, and then sums itself.
     """
-    blocking, keys = Blocking(block_side), raster_keys(pixels)
-    blocks = blocking.gather_grid(pixels)
-    carries = _carries(blocks.where(f"greatest(width, height) > {block_side}"), keys, block_side)
-
-    def kernel(block_x: int, block_y: int, cells: np.ndarray, carried: np.ndarray) -> Iterator[Piece]:
-        row, column, lum3 = split_cells(cells)
-        values = np.maximum(lum3, 0).astype(np.int64)
-        height, width = (block_side, block_side) if len(carried) else (row.max() + 1, column.max() + 1)
+    blocking, keys, packed_rows = Blocking(block_side), raster_keys(pixels), runs.pack(pixels)
+    block = [*keys, "block_x", "block_y"]
+    blocks = blocking.gather(packed_rows.drop("width", "height"))
+    large = runs.raster_sizes(packed_rows).where(f"greatest(width, height) > {block_side}")
+    all_blocks = runs.grid(large, block_side, block_side, "block_x", "block_y").join(blocks.hint("merge"), block, "left")
+
+    def kernel(block_x: int, block_y: int, packed: np.ndarray, carried: np.ndarray) -> Iterator[Piece]:
+        left, top, values = blocking.paint(block_x, block_y, packed)
+        height, width = values.shape
         planes = np.zeros((2, height + 1, width + 1), np.int64)
-        planes[:, row + 1, column + 1] = values, values * values
+        planes[:, 1:, 1:] = _powers(values)
+        carried = carried[(carried["dy"] < height) & (carried["dx"] < width)]
         planes[:, carried["dy"] + 1, carried["dx"] + 1] = carried["total"], carried["squares"]
+        row, column = (values > ABSENT).nonzero()
         totals, squares = planes.cumsum(axis=1).cumsum(axis=2)[:, row + 1, column + 1]
-        x, y = column + blocking.origin(block_x), row + blocking.origin(block_y)
-        yield {"x": x, "y": y, "area_sum": totals / 3, "area_square_sum": squares / 9}
+        yield {"x": column + left, "y": row + top, "area_sum": totals / 3, "area_square_sum": squares / 9}
 
-    informed = blocking.gather(pixels).join(carries, [*keys, "block_x", "block_y"], "left")
+    informed = blocks.join(_carries(all_blocks, keys, block_side), block, "left")
     schema = "x int, y int, area_sum double, area_square_sum double"
-    return map_rows(informed, kernel, ["block_x", "block_y", "cells", "carried"], schema, keys)
+    return map_rows(informed, kernel, ["block_x", "block_y", "runs", "carried"], schema, keys)
 
 
 def _carries(blocks: DataFrame, keys: list[str], side: int) -> DataFrame:
     """Per block, the sums left of each row (dx = -1), above each column (dy = -1) and of the corner."""
 
-    def line_totals(cells: np.ndarray) -> Iterator[Piece]:
-        row, column, lum3 = split_cells(cells)
-        values = np.maximum(lum3, 0).astype(np.float64)
-        for along, across, index in (("dy", "dx", row), ("dx", "dy", column)):
-            sums = {"total": np.bincount(index, values, side), "squares": np.bincount(index, values * values, side)}
-            yield {along: np.arange(side), across: np.full(side, -1), **sums}
+    def line_totals(block_x: int, block_y: int, packed: np.ndarray) -> Iterator[Piece]:
+        powers = _powers(runs.paint(packed, block_x * side, block_y * side, side, side))
+        for along, across, axis in (("dy", "dx", 2), ("dx", "dy", 1)):
+            totals, squares = powers.sum(axis=axis)
+            yield {along: np.arange(side), across: np.full(side, -1), "total": totals, "squares": squares}
 
-    def sums_before(window: Window) -> dict:
+    def sums_before(window: WindowSpec) -> dict[str, Column]:
         earlier = window.rowsBetween(Window.unboundedPreceding, -1)
         return {name: F.coalesce(F.sum(name).over(earlier), F.lit(0)) for name in ("total", "squares")}
 
     block = [*keys, "block_x", "block_y"]
-    lines = map_rows(blocks, line_totals, ["cells"], "dy int, dx int, total bigint, squares bigint", block)
+    lines = map_rows(blocks, line_totals, ["block_x", "block_y", "runs"], "dy int, dx int, total bigint, squares bigint", block)
     same_line = Window.partitionBy(*keys, "dy", "dx", F.expr("if(dy >= 0, block_y, block_x)"))
     per_block = (
         lines.withColumns(sums_before(same_line.orderBy("block_x", "block_y")))
@@ -140,5 +145,4 @@ def _carries(blocks: DataFrame, keys: list[str], side: int) -> DataFrame:
         )
     )
     corners = per_block.withColumns(sums_before(Window.partitionBy(*keys, "block_x").orderBy("block_y")))
-    corner = "struct(-1 AS dy, -1 AS dx, total, squares)"
-    return corners.selectExpr(*block, f"array_append(edges, {corner}) AS carried")
+    return corners.selectExpr(*block, "array_append(edges, struct(-1 AS dy, -1 AS dx, total, squares)) AS carried")

@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 
 from patchscout.batches import Piece, map_rows, other_columns
 from patchscout.functions.color import centered_norm, mean_intensity, to_color
-from patchscout.kernels.rasters import MODES
-from patchscout.operators.blocks import NULL_VALUE, PLAIN_BLOCKS, Blocking, raster_keys, split_cells
+from patchscout.functions.images import image_struct
+from patchscout.operators import runs
+from patchscout.operators.runs import ABSENT, RUN_LENGTH, Blocking, raster_keys
 
-# The largest raster that is reassembled into a single value. Larger ones go into tiles.
-MAX_RASTER_PIXELS = 1 << 24
+RUNS_PER_SEGMENT = 8192
+
+# The largest raster that is reassembled into a single value. Larger ones go into tiles or segments.
+MAX_RASTER_PIXELS = 1 << 26
 
 
 def with_color(pixels: DataFrame) -> DataFrame:
@@ -24,39 +27,40 @@ def with_color(pixels: DataFrame) -> DataFrame:
 
 def distinct_pixels(pixels: DataFrame) -> DataFrame:
     """Each stored pixel once."""
-    return PLAIN_BLOCKS.scatter(PLAIN_BLOCKS.gather(pixels))
+    return runs.unpack(runs.pack(pixels))
 
 
 def sized_pixels(pixels: DataFrame) -> DataFrame:
     """Each stored pixel once, with its raster's size. Rows that state a size are taken to be distinct."""
-    return pixels if "width" in pixels.columns else PLAIN_BLOCKS.scatter(PLAIN_BLOCKS.gather_sized(pixels))
+    return pixels if "width" in pixels.columns else runs.unpack(runs.with_size(runs.pack(pixels)))
 
 
 def pixel_grid(pixels: DataFrame) -> DataFrame:
-    """One sized pixel row for every position of each raster, with a null where none is stored."""
-    return PLAIN_BLOCKS.scatter(PLAIN_BLOCKS.gather_grid(pixels), f"concat(cells, {PLAIN_BLOCKS.absent_cells()})")
+    """One sized pixel row for every position of each raster, and whether it ``is_stored``; if not, it is null."""
+    everywhere = runs.positions(runs.with_gaps_filled(runs.pack(pixels))).where("x < width")
+    values = ("if(value >= 0, value, NULL) AS lum3", f"value != {ABSENT} AS is_stored")
+    return everywhere.selectExpr(*other_columns(everywhere, "value"), *values)
 
 
 def missing_pixels(pixels: DataFrame) -> DataFrame:
     """The positions of each raster that hold no value, with the ``reason``: 'null_color' or 'absent'."""
-    blocks = PLAIN_BLOCKS.gather_grid(pixels)
-    nulls = f"filter(cells, cell -> cell & {NULL_VALUE} = {NULL_VALUE})"
-    by_reason = blocks.selectExpr(
-        *other_columns(blocks, "cells"),
-        f"stack(2, 'null_color', {nulls}, 'absent', {PLAIN_BLOCKS.absent_cells()}) AS (reason, cells)",
-    )
-    return PLAIN_BLOCKS.scatter(by_reason).select(*raster_keys(pixels), "x", "y", "reason")
+    missing = pixel_grid(pixels).where("lum3 IS NULL")
+    return missing.selectExpr(*raster_keys(pixels), "x", "y", "if(is_stored, 'null_color', 'absent') AS reason")
 
 
 def pixel_extent(pixels: DataFrame) -> DataFrame:
     """Each raster's size by its greatest coordinates, and how many positions are set, null and absent."""
-    counted = distinct_pixels(pixels).groupBy(*raster_keys(pixels)).agg(
-        F.expr("max(x) + 1 AS width"),
-        F.expr("max(y) + 1 AS height"),
-        F.expr("count(lum3) AS pixel_count"),
-        F.expr("count_if(lum3 IS NULL) AS null_count"),
+    return (
+        distinct_pixels(pixels)
+        .groupBy(*raster_keys(pixels))
+        .agg(
+            F.expr("max(x) + 1 AS width"),
+            F.expr("max(y) + 1 AS height"),
+            F.expr("count(lum3) AS pixel_count"),
+            F.expr("count_if(lum3 IS NULL) AS null_count"),
+        )
+        .withColumn("absent_count", F.expr("bigint(width) * height - pixel_count - null_count"))
     )
-    return counted.withColumn("absent_count", F.expr("bigint(width) * height - pixel_count - null_count"))
 
 
 def gray_statistics(pixels: DataFrame) -> DataFrame:
@@ -71,43 +75,48 @@ def gray_statistics(pixels: DataFrame) -> DataFrame:
     return sums.withColumns({"mean_gray": mean_intensity(), "centered_norm": centered_norm()}).drop("total", "squares")
 
 
-def to_tiles(pixels: DataFrame, side: int, include_empty: bool = False) -> DataFrame:
-    """Rasters as 8-bit tiles, with grays rounded down and 0 where there is no value.
+def _gray_bytes(values: np.ndarray) -> bytes:
+    return (np.maximum(values, 0) // 3).astype(np.uint8).tobytes()
+
 
-    Rows have the raster's keys and size, ``tile_x``, ``tile_y``, ``tile_width``, ``tile_height`` and ``data``.
+def to_tiles(pixels: DataFrame, side: int) -> DataFrame:
+    """The 8-bit tiles that hold a pixel row, with grays rounded down and 0 where there is no value.
+
+    Rows have the raster's keys, ``tile_x``, ``tile_y``, the tile's ``width`` and ``height``, and ``data``.
     """
-    blocking = Blocking(side)
-    blocks = blocking.gather_grid(pixels) if include_empty else blocking.gather_sized(pixels)
-    tiles = blocks.selectExpr(
-        *raster_keys(pixels),
-        "width",
-        "height",
-        "block_x AS tile_x",
-        "block_y AS tile_y",
-        f"{blocking.inner_side('x')} AS tile_width",
-        f"{blocking.inner_side('y')} AS tile_height",
-        "cells",
-    )
 
-    def paint(width: int, height: int, cells: np.ndarray) -> Iterator[Piece]:
-        row, column, lum3 = split_cells(cells)
-        canvas = np.zeros((height, width), np.uint8)
-        canvas[row, column] = np.maximum(lum3, 0) // 3
-        yield {"data": canvas.tobytes()}
+    def paint(tile_x: int, tile_y: int, raster_width: int, raster_height: int, packed: np.ndarray) -> Iterator[Piece]:
+        width, height = min(side, raster_width - tile_x * side), min(side, raster_height - tile_y * side)
+        values = runs.paint(packed, tile_x * side, tile_y * side, width, height)
+        if values.max() > ABSENT:
+            yield {"tile_x": tile_x, "tile_y": tile_y, "width": width, "height": height, "data": _gray_bytes(values)}
+
+    blocks = Blocking(side).gather(runs.with_size(runs.pack(pixels)))
+    schema = "tile_x int, tile_y int, width int, height int, data binary"
+    return map_rows(blocks, paint, ["block_x", "block_y", "width", "height", "runs"], schema, raster_keys(pixels))
 
-    return map_rows(tiles, paint, ["tile_width", "tile_height", "cells"], "data binary", other_columns(tiles, "cells"))
+
+def to_segments(pixels: DataFrame, runs_per_segment: int = RUNS_PER_SEGMENT) -> DataFrame:
+    """Each raster's bytes, row by row, in bounded stretches: its size, the stretch's ``offset`` and ``data``.
+
+    Grays are rounded down, and a position without a value is 0.
+    """
+    raster = [*raster_keys(pixels), "width", "height"]
+    segment = F.expr(f"(y * ceil(width / {RUN_LENGTH}) + run) div {runs_per_segment}")
+    segments = runs.with_gaps_filled(runs.pack(pixels)).groupBy(*raster, segment).agg(F.expr(runs.collect_runs()))
+
+    def join(width: int, packed: np.ndarray) -> Iterator[Piece]:
+        packed = packed[np.lexsort((packed["run"], packed["y"]))]
+        x = packed["run"][:, None] * RUN_LENGTH + np.arange(RUN_LENGTH)
+        yield {"offset": packed["y"][0] * width + x[0, 0], "data": _gray_bytes(runs.decode_runs(packed)[x < width])}
+
+    return map_rows(segments, join, ["width", "runs"], "offset bigint, data binary", raster)
 
 
 def to_raster(pixels: DataFrame) -> DataFrame:
-    """Small rasters as one-channel image rows, with the bytes of :func:`to_tiles`; a large one fails the job."""
+    """Rasters as one-channel image rows, with the bytes of :func:`to_segments`; too large a one fails the job."""
+    checked = f"""if(bigint(width) * height <= {MAX_RASTER_PIXELS}, data,
+                     raise_error('a raster of over {MAX_RASTER_PIXELS} pixels needs to_tiles or to_segments'))"""
     keys = raster_keys(pixels)
-    byte = f"""if(bigint(width) * height <= {MAX_RASTER_PIXELS}, unhex(hex(coalesce(lum3, 0) div 3)),
-                  raise_error('a raster of over {MAX_RASTER_PIXELS} pixels needs to_tiles'))"""
-    packed = (
-        pixel_grid(pixels)
-        .withColumn("sample", F.expr(byte))
-        .groupBy(*keys, "width", "height")
-        .agg(F.expr("listagg(sample) WITHIN GROUP (ORDER BY y, x) AS data"))
-    )
-    image = f"struct(string(NULL) AS origin, height, width, 1 AS n_channels, {MODES[1]} AS mode, data) AS image"
-    return packed.selectExpr(*keys, image)
+    whole = F.expr(f"listagg({checked}) WITHIN GROUP (ORDER BY offset) AS data")
+    return to_segments(pixels).groupBy(*keys, "width", "height").agg(whole).select(*keys, image_struct(1).alias("image"))

@@ -7,7 +7,7 @@ an image is joined and unpacked once per bundle instead of once per probe.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
@@ -22,7 +22,6 @@ from patchscout.operators.joins import ROWS_PER_SLICE, HotKeys
 from patchscout.settings import RIGHT_ANGLES
 
 PAIR = ["image_id", "template_id"]
-PROBES_PER_BUNDLE = 2048
 CACHED_VARIANTS = 256
 
 ProbeKernel = Callable[[np.ndarray, Variant, np.ndarray], Iterable[Piece]]
@@ -31,25 +30,25 @@ ProbeKernel = Callable[[np.ndarray, Variant, np.ndarray], Iterable[Piece]]
 def bundle_probes(
     probes: DataFrame, images: DataFrame, templates: DataFrame, rows_per_slice: int = ROWS_PER_SLICE
 ) -> DataFrame:
-    """Rows of ``image_id``, ``template_id``, ``image``, ``template`` and an array of their ``probes``.
+    """Rows of an image's columns, ``template_id``, ``template`` and an array of their ``probes``.
 
-    Probes whose image or template is unknown or invalid are left out. An image that draws many
-    probes is salted over several tasks, and no bundle exceeds ``PROBES_PER_BUNDLE``.
+    Copies count once, and probes whose image or template is unknown or invalid are left out. An
+    image that draws many probes is salted over several tasks, and no bundle exceeds ``rows_per_slice``.
     """
     fields = other_columns(probes, *PAIR)
     probes = probes.dropna(subset=PAIR)
     hot = HotKeys(probes, ["image_id"], rows_per_slice)
-    position = F.row_number().over(Window.partitionBy(*hot.salted_keys).orderBy("template_id", *fields))
+    position = F.row_number().over(Window.partitionBy(*hot.salted_keys).orderBy("template_id", *fields)) if hot.found else F.lit(0)
     bundles = (
-        hot.split(probes, *fields)
-        .withColumn("bundle", F.floor(position / PROBES_PER_BUNDLE))
+        hot.fact_side(probes)
+        .withColumn("bundle", F.floor(position / rows_per_slice))
         .groupBy(*hot.salted_keys, "template_id", "bundle")
-        .agg(F.collect_list(F.struct(*fields)).alias("probes"))
+        .agg(F.expr(f"collect_list(struct({', '.join(fields)})) AS probes"))
     )
-    pictures = hot.lookup_side(images.select("image_id", "image").where(is_valid()))
+    pictures = hot.lookup_side(images.where(is_valid()))
     patterns = templates.where(is_valid()).selectExpr("template_id", "image AS template")
-    joined = bundles.join(pictures.hint("merge"), hot.salted_keys).join(patterns, "template_id", "left")
-    return joined.where("coalesce(template.width, 0) > 0").select(*PAIR, "image", "template", "probes")
+    joined = bundles.join(pictures, hot.salted_keys).join(patterns, "template_id", "left")
+    return joined.where("coalesce(template.width, 0) > 0").select(*images.columns, "template_id", "template", "probes")
 
 
 def map_probes(
@@ -148,8 +147,11 @@ def align_template(placements: DataFrame, images: DataFrame, templates: DataFram
     )
 
 
-def crop_windows(placements: DataFrame, images: DataFrame, templates: DataFrame) -> DataFrame:
-    """The placements of plain templates that fit, with the window, all channels kept, as their ``image``."""
+def crop_windows(placements: DataFrame, images: DataFrame, templates: DataFrame, image_columns: Sequence[str] = ()) -> DataFrame:
+    """The placements of plain templates that fit, with the window, all channels kept, as their ``image``.
+
+    ``image_columns`` are carried over from the images.
+    """
 
     def kernel(image: dict, template: dict, probes: np.ndarray) -> Iterator[Piece]:
         samples, width, height = samples_of(image), template["width"], template["height"]
@@ -160,7 +162,7 @@ def crop_windows(placements: DataFrame, images: DataFrame, templates: DataFrame)
                 yield {**probe, "image": as_image(samples[y : y + height, x : x + width])}
 
     schema = _with_own_fields(placements, f"image {IMAGE_TYPE}")
-    return map_rows(bundle_probes(placements, images, templates), kernel, ["image", "template", "probes"], schema, PAIR)
+    return map_rows(bundle_probes(placements, images, templates), kernel, ["image", "template", "probes"], schema, [*PAIR, *image_columns])
 
 
 def climb_to_peak(placements: DataFrame, images: DataFrame, templates: DataFrame) -> DataFrame:

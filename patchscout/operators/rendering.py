@@ -26,8 +26,7 @@ def draw_boxes(boxes: DataFrame, images: DataFrame) -> DataFrame:
     Outlines are clipped to the image and merged by their starting pixel before they are gathered,
     so an image gets at most two strokes per pixel however many boxes it has.
     """
-    distinct = boxes.select("image_id", *BOX).distinct()
-    sized = look_up(distinct, images.select("image_id", "image.width", "image.height"), "image_id", BOX)
+    sized = look_up(boxes.select("image_id", *BOX), images.select("image_id", "image.width", "image.height"), "image_id")
     right, bottom = "bigint(x) + template_width - 1", "bigint(y) + template_height - 1"
     across = f"greatest(x, 0), least({right}, width - 1), height"
     down = f"greatest(y, 0), least({bottom}, height - 1), width"
@@ -43,7 +42,7 @@ def draw_boxes(boxes: DataFrame, images: DataFrame) -> DataFrame:
     canvases = (
         distinct_valid(images.select("image_id", "image"))
         .hint("merge")
-        .join(distinct.groupBy("image_id").agg(F.count("*").alias("box_count")), "image_id")
+        .join(sized.groupBy("image_id").agg(F.count("*").alias("box_count")), "image_id")
         .join(strokes, "image_id", "left")
     )
 

@@ -27,7 +27,7 @@ SCALE_STEPS = "(scale_max - scale_min) div scale_step"
 
 
 def with_defaults(requests: DataFrame) -> DataFrame:
-    """Each request once, with its null settings filled in."""
+    """The requests with their null settings filled in."""
     defaults = {
         "rotations": "array(0)",
         "scale_min": settings.DEFAULT_SCALE_MIN,
@@ -37,7 +37,7 @@ def with_defaults(requests: DataFrame) -> DataFrame:
         "success_rate": settings.DEFAULT_SUCCESS_RATE,
     }
     filled = {name: F.expr(f"coalesce({name}, {value})") for name, value in defaults.items()}
-    return requests.distinct().withColumns(filled)
+    return requests.withColumns(filled)
 
 
 def validate(requests: DataFrame, images: DataFrame, templates: DataFrame) -> DataFrame:
@@ -54,7 +54,7 @@ def validate(requests: DataFrame, images: DataFrame, templates: DataFrame) -> Da
         ELSE 'ok' END"""
     variant_count = f"CASE WHEN status = 'ok' THEN size(array_distinct(rotations)) * ({SCALE_STEPS} + 1) END"
     return (
-        look_up(with_defaults(requests), known_images, "image_id", ["request_id"], "left")
+        look_up(with_defaults(requests), known_images, "image_id", "left")
         .join(known_templates, "template_id", "left")
         .selectExpr(*requests.columns, f"{status} AS status")
         .withColumn("variant_count", F.expr(variant_count))
@@ -63,9 +63,9 @@ def validate(requests: DataFrame, images: DataFrame, templates: DataFrame) -> Da
 
 def crop_regions(requests: DataFrame, images: DataFrame) -> DataFrame:
     """The pixel rows of each request's region of its image."""
-    regions = requests.select("request_id", "image_id", *REGION).distinct()
+    regions = requests.select("request_id", "image_id", *REGION)
     pictures = images.select("image_id", "image").where(is_valid())
-    return crop_to_gray(look_up(regions, pictures, "image_id", ["request_id"], rows_per_slice=REQUESTS_PER_SLICE))
+    return crop_to_gray(look_up(regions, pictures, "image_id", rows_per_slice=REQUESTS_PER_SLICE))
 
 
 def _bounded(requests: DataFrame, *columns: str) -> DataFrame:
@@ -102,7 +102,7 @@ def _reduce_regions(
                 yield {**reducer(scores.crop(*bounds))._asdict(), "request_id": request_id}
 
     schema = f"request_id bigint, {ANCHOR_SCHEMA}"
-    return map_probes(_bounded(requests).distinct(), images, templates, kernel, schema, REQUESTS_PER_SLICE)
+    return map_probes(_bounded(requests), images, templates, kernel, schema, REQUESTS_PER_SLICE)
 
 
 def region_scores(requests: DataFrame, images: DataFrame, templates: DataFrame, tile_side: int = TILE_SIDE) -> DataFrame:

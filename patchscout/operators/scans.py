@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patchscout.functions.color import bgra_bytes
-from patchscout.kernels.rasters import MODES
+from patchscout.functions.images import image_struct
 
 
 def line_pixels(lines: DataFrame) -> DataFrame:
@@ -48,7 +48,5 @@ def assemble_scans(lines: DataFrame) -> DataFrame:
         .groupBy("scan_id")
         .agg(F.expr("listagg(bytes) WITHIN GROUP (ORDER BY y) AS data"))
     )
-    image = f"struct(string(NULL) AS origin, line_count AS height, width, 4 AS n_channels, {MODES[4]} AS mode, data)"
-    return checked.join(pixels, "scan_id", "left").selectExpr(
-        "scan_id", "line_count", "is_complete", f"if(is_complete, {image}, NULL) AS image"
-    )
+    image = F.when(F.col("is_complete"), image_struct(4, height="line_count")).alias("image")
+    return checked.join(pixels, "scan_id", "left").select("scan_id", "line_count", "is_complete", image)

@@ -18,8 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from patchscout.batches import Piece, other_columns
-from patchscout.functions.scores import is_match
-from patchscout.kernels.correlation import AnchorMap, Pattern, Stack
+from patchscout.kernels.correlation import AnchorMap, Pattern, Stack, reaches
 from patchscout.kernels.search import Variant
 from patchscout.operators.bank import TemplateBank
 
@@ -59,24 +58,40 @@ def ncc(rasters: DataFrame, bank: TemplateBank, include_last: bool = False) -> D
 
 
 def match_templates(rasters: DataFrame, bank: TemplateBank) -> DataFrame:
-    """The score maps at the inner anchors as a self-contained table, with ``level`` and the variant's size there."""
+    """The score maps at the inner anchors in a form to store: one row per tile and variant.
 
-    def describe(scores: AnchorMap, pattern: Pattern, _: Stack) -> Iterator[Piece]:
-        yield {**scores.all()._asdict(), **size_of(pattern)}
+    A row has the ``level``, the variant's size there, the array ``scores`` of (x, y, coef), and its
+    counts and extremes, from which :func:`summarize_scores` works without reading the arrays.
+    """
+    success_rate = bank.settings.success_rate
+
+    def nest(scores: AnchorMap, pattern: Pattern, _: Stack) -> Iterator[Piece]:
+        layers = len(scores.values)
+        _, x, y, coef = (values.reshape(layers, -1) for values in scores.all())
+        yield {
+            "layer": np.arange(layers),
+            "level": 1,
+            **size_of(pattern),
+            "anchor_count": coef.shape[1],
+            "null_count": np.isnan(coef).sum(axis=1),
+            "match_count": reaches(coef, success_rate).sum(axis=1),
+            "min_coef": np.fmin.reduce(coef, axis=1),
+            "max_coef": np.fmax.reduce(coef, axis=1),
+            "x": x,
+            "y": y,
+            "coef": coef,
+        }
 
-    scores = reduce_scores(rasters, bank, describe, f"{SIZE_SCHEMA}, {ANCHOR_SCHEMA}", include_last=False)
-    return scores.withColumn("level", F.lit(1))
+    summary = "anchor_count bigint, null_count bigint, match_count bigint, min_coef double, max_coef double"
+    schema = f"level int, {SIZE_SCHEMA}, {summary}, x array<int>, y array<int>, coef array<double>"
+    maps = reduce_scores(rasters, bank, nest, schema, include_last=False)
+    return maps.withColumn("scores", F.arrays_zip("x", "y", "coef")).drop("x", "y", "coef")
 
 
-def summarize_scores(scores: DataFrame, success_rate: int) -> DataFrame:
-    """Per stored score map: its numbers of anchors, null scores and matches, and its extreme scores."""
-    return scores.groupBy(*other_columns(scores, "x", "y", "coef")).agg(
-        F.count("*").alias("anchor_count"),
-        F.count_if(F.isnull("coef")).alias("null_count"),
-        F.count_if(is_match("coef", success_rate)).alias("match_count"),
-        F.min("coef").alias("min_coef"),
-        F.max("coef").alias("max_coef"),
-    )
+def summarize_scores(maps: DataFrame) -> DataFrame:
+    """Per score map of :func:`match_templates`: its numbers of anchors, null scores and matches, and its extremes."""
+    merges = {"anchor_count": F.sum, "null_count": F.sum, "match_count": F.sum, "min_coef": F.min, "max_coef": F.max}
+    return maps.groupBy(*other_columns(maps, "scores", *merges)).agg(*(merge(name).alias(name) for name, merge in merges.items()))
 
 
 def leading_scores(rasters: DataFrame, bank: TemplateBank, count: int) -> DataFrame:

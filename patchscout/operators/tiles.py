@@ -14,12 +14,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from patchscout.batches import Piece, map_rows, other_columns
+from patchscout.batches import Piece, map_batches, map_rows, other_columns, spread
 from patchscout.functions.images import is_valid
 from patchscout.kernels.correlation import HOLE, Span, Stack
 from patchscout.kernels.rasters import halve, lum3_of
-from patchscout.operators.blocks import Blocking, raster_keys, split_cells
+from patchscout.operators import runs
 from patchscout.operators.geometry import pyramid
 
 TILE_SIDE = 256
@@ -60,9 +61,7 @@ class Tiling:
     def _tile(self, grays: np.ndarray, across: Span, down: Span) -> Piece:
         if self.padded:
             height, width = (side + -side % PADDING_STEP for side in grays.shape)
-            canvas = np.full((height, width), HOLE, np.int16)
-            canvas[: grays.shape[0], : grays.shape[1]] = grays
-            grays = canvas
+            grays = _padded(grays, width, height)
             across, down = (
                 Span(span.start + length, span.start, span.start + length, span.own_start, span.own_start + self.step)
                 for span, length in ((across, width), (down, height))
@@ -70,40 +69,43 @@ class Tiling:
         return {"across": list(across), "down": list(down), "grays": grays.tobytes()}
 
     def _cut_images(self, images: DataFrame) -> DataFrame:
-        def kernel(image: dict) -> Iterator[Piece]:
-            grays = halve(lum3_of(image), self.halvings)
-            for tile in Stack.cut(grays, self.step, self.reach_x, self.reach_y, self.margin):
-                yield self._tile(tile.grays[0], tile.across, tile.down)
-
         keys = other_columns(images, "image")
-        tiles = map_rows(images.where(is_valid()), kernel, ["image"], TILE_SCHEMA, keys)
-        return tiles.dropDuplicates([*keys, "across", "down"])
+
+        def kernel(batch: pa.RecordBatch) -> Iterator[Piece]:
+            distinct = {key: row for row, key in enumerate(zip(*(batch[name].to_pylist() for name in keys)))}
+            structs = batch["image"].to_pylist()
+            for row in distinct.values():
+                grays = halve(lum3_of(structs[row]), self.halvings)
+                for tile in Stack.cut(grays, self.step, self.reach_x, self.reach_y, self.margin):
+                    yield {"row": row, **self._tile(tile.grays[0], tile.across, tile.down)}
+
+        valid = images.where(is_valid()).withColumn("image", F.col("image").dropFields("origin", "mode"))
+        tile = [*keys, "across", "down"]
+        return spread(map_batches(valid, kernel, TILE_SCHEMA, keys), *tile).dropDuplicates(tile)
 
     def _cut_pixels(self, pixels: DataFrame) -> DataFrame:
         if self.halvings:
             pixels = pyramid(pixels, self.halvings + 1).where("level = 1").drop("level")
-        blocking = Blocking(self.step, self.margin, self.margin + self.reach_x, self.margin + self.reach_y)
-
-        def locate(block: int, offsets: np.ndarray, side: int | None, after: int) -> tuple[Span, np.ndarray]:
-            positions, own = offsets + blocking.origin(block), block * self.step
-            side = side or int(positions.max()) + 1
-            span = Span(side, max(own - self.margin, 0), min(own + self.step + after, side), own, min(own + self.step, side))
-            return span, positions - span.start
-
-        def kernel(
-            block_x: int, block_y: int, cells: np.ndarray, width: int | None = None, height: int | None = None
-        ) -> Iterator[Piece]:
-            row, column, lum3 = split_cells(cells)
-            across, column = locate(block_x, column, width, blocking.after_x)
-            down, row = locate(block_y, row, height, blocking.after_y)
-            if across.own_start < across.side and down.own_start < down.side:
-                grays = np.full((down.stop - down.start, across.stop - across.start), HOLE, np.int16)
-                grays[row, column] = lum3
-                yield self._tile(grays, across, down)
-
-        blocks = blocking.gather(pixels) if self.padded else blocking.gather_sized(pixels)
-        inputs = ["block_x", "block_y", "cells"] + ([] if self.padded else ["width", "height"])
-        return map_rows(blocks, kernel, inputs, TILE_SCHEMA, raster_keys(pixels))
+        blocking = runs.Blocking(self.step, self.margin, self.margin + self.reach_x, self.margin + self.reach_y)
+
+        def kernel(block_x: int, block_y: int, packed: np.ndarray, *size: int) -> Iterator[Piece]:
+            left, top, values = blocking.paint(block_x, block_y, packed)
+            width, height = size or (left + values.shape[1], top + values.shape[0])
+            across = Span.around(block_x * self.step, width, self.step, self.margin, blocking.after_x)
+            down = Span.around(block_y * self.step, height, self.step, self.margin, blocking.after_y)
+            if across.own_start < width and down.own_start < height:
+                values = np.maximum(values[down.start - top :, across.start - left :], HOLE)
+                yield self._tile(_padded(values, across.stop - across.start, down.stop - down.start), across, down)
+
+        packed_rows = runs.pack(pixels) if self.padded else runs.with_size(runs.pack(pixels))
+        inputs = ["block_x", "block_y", "runs"] + ([] if self.padded else ["width", "height"])
+        return map_rows(blocking.gather(packed_rows), kernel, inputs, TILE_SCHEMA, runs.raster_keys(pixels))
+
+
+def _padded(grays: np.ndarray, width: int, height: int) -> np.ndarray:
+    canvas = np.full((height, width), HOLE, np.int16)
+    canvas[: grays.shape[0], : grays.shape[1]] = grays
+    return canvas
 
 
 def stack_tiles(batch: pa.RecordBatch, rows: Iterable[int]) -> Iterator[tuple[np.ndarray, Stack]]:

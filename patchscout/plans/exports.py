@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from patchscout.functions.scores import is_accepted
 from patchscout.operators import rendering
-from patchscout.operators.pixels import to_tiles
+from patchscout.operators.pixels import to_segments
 from patchscout.operators.placements import PAIR, crop_windows
 from patchscout.operators.rankings import best_placements
 from patchscout.plans.search import load_bank
@@ -15,8 +15,6 @@ from patchscout.sources import png_files
 from patchscout.sources.storage import Output, checkpoint, workspace
 from patchscout.sources.tables import load, load_images, load_pixels
 
-EXPORT_TILE_SIDE = 128
-
 
 def _publish(pictures: DataFrame, output: str | None, *keys: str) -> DataFrame:
     """Make the pictures the current files of ``output``; add each file's size and digest to their rows."""
@@ -27,10 +25,10 @@ def _publish(pictures: DataFrame, output: str | None, *keys: str) -> DataFrame:
 
 def export_rasters_as_png(spark: SparkSession, data_dir: str, output: str | None = None, overwrite: bool = False) -> DataFrame:
     """Write each raster of the pixel table, however large, as one gray PNG. Existing output needs ``overwrite``."""
-    tiles = to_tiles(load_pixels(spark, data_dir), EXPORT_TILE_SIDE, include_empty=True)
+    segments = to_segments(load_pixels(spark, data_dir))
     with Output(output or workspace(spark, "rasters")).commit(overwrite=overwrite) as commit:
-        index = png_files.write_tiled_rasters(tiles, commit.folder, png_files.png_name("raster_id"), EXPORT_TILE_SIDE)
-    return png_files.describe_tiled_rasters(index, commit.folder).drop("png_name")
+        index = png_files.write_rasters(segments, commit.folder, png_files.png_name("raster_id"))
+    return png_files.describe_rasters(index, commit.folder).drop("png_name")
 
 
 def export_match_crops(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

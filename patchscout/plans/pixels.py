@@ -48,9 +48,7 @@ def rotation_sweep(spark: SparkSession, data_dir: str, degrees: Iterable[int] =
 
 def pack_raster_tiles(spark: SparkSession, data_dir: str, output: str | None = None, side: int = 32) -> DataFrame:
     """Store the rasters as 8-bit tiles, so that even the largest can be viewed piece by piece."""
-    tiles = pixels.to_tiles(load_pixels(spark, data_dir), side).selectExpr(
-        "raster_id", "tile_x", "tile_y", "tile_width AS width", "tile_height AS height", "data"
-    )
+    tiles = pixels.to_tiles(load_pixels(spark, data_dir), side)
     return write_table(tiles, output).withColumn("data_hex", lower_hex("data")).drop("data")
 
 

@@ -44,7 +44,7 @@ def coarse_variant_scores(
 ) -> DataFrame:
     """Store the level-1 scores of every template variant in every image, and summarise each score map."""
     scores = scoring.match_templates(load_images(spark, data_dir), load_bank(spark, data_dir, settings))
-    return scoring.summarize_scores(write_table(scores, output).drop("level"), settings.success_rate)
+    return scoring.summarize_scores(write_table(scores, output)).drop("level")
 
 
 def exhaustive_matches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,4 +39,4 @@ class RequestAnswers(StreamedTable):
         known = touched_by(self.arrivals.rows(), news, "image_id")
         waiting = known.where("request_id IS NOT NULL").join(news.where("request_id IS NULL"), "image_id", "left_semi")
         due = news.where("request_id IS NOT NULL").unionByName(waiting)
-        return best_in_region(due, known.where("request_id IS NULL"), self.templates)
+        return best_in_region(due, known.where("request_id IS NULL").select("image_id", "image"), self.templates)
