@@ -13,7 +13,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
@@ -31,6 +31,7 @@ def map_batches(
     carry = list(carry)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _keep_heap_warm()
         for batch in batches:
             for pieces in _bounded(kernel(batch)):
                 yield _assemble(pieces, batch.select(carry), fields)
@@ -57,7 +58,7 @@ def other_columns(df: DataFrame, *names: str) -> list[str]:
     return [name for name in df.columns if name not in names]
 
 
-def spread(df: DataFrame, *keys: str) -> DataFrame:
+def spread(df: DataFrame, *keys: str | Column) -> DataFrame:
     """Partition by the keys ahead of work that is heavy for its bytes.
 
     Adaptive execution merges partitions by their size in bytes, which would leave cores idle. An
@@ -86,6 +87,11 @@ def as_piece(records: np.ndarray) -> Piece:
     return {name: records[name] for name in records.dtype.names}
 
 
+def _keep_heap_warm() -> None:
+    """Free one large block. glibc then reuses the memory of temporary arrays instead of mapping new pages for each."""
+    np.empty(30 << 20, np.uint8)
+
+
 def _length(piece: Piece) -> int:
     return next((len(value) for value in piece.values() if isinstance(value, np.ndarray)), 1)
 

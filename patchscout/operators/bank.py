@@ -18,11 +18,15 @@ from patchscout.operators.joins import with_every_block
 from patchscout.operators.tiles import TILE_COLUMNS, TILE_SIDE, Tiling, stack_tiles
 from patchscout.settings import FULL_SIZE, SearchSettings
 
-BROADCAST_BYTES = 32 << 20
-BLOCK_BYTES = 1 << 20
+# A bank is broadcast if it has at most this many templates, none larger than this, within this weight in all.
+BROADCAST_TEMPLATES = 256
+BROADCAST_TEMPLATE_BYTES = 256 << 10
+BROADCAST_WEIGHT = 32 << 20
+
+BLOCK_WEIGHT = 1 << 20
 
 # What a template weighs beyond its pixels: its key, its header and the objects that hold them.
-TEMPLATE_OVERHEAD_BYTES = 1024
+TEMPLATE_OVERHEAD = 1024
 
 KeyedVariants = list[tuple[object, Variant]]
 TileKernel = Callable[[Stack, KeyedVariants], Iterable[Piece]]
@@ -66,8 +70,8 @@ def scan_blocks(
 class TemplateBank:
     """The valid templates of a search with its settings, measured once and reusable.
 
-    ``templates`` has one key column and ``image``. Up to ``broadcast_bytes`` they are broadcast, and
-    a search needs no join. A larger bank stays on the cluster and is joined to the tiles in blocks.
+    ``templates`` has one key column and ``image``. A small bank is broadcast, and a search needs no
+    join. A larger one stays on the cluster and is joined to the tiles in blocks of ``block_weight``.
     With ``masked``, template pixels whose alpha is 0 are left out of the scores.
     """
 
@@ -77,30 +81,42 @@ class TemplateBank:
         settings: SearchSettings = FULL_SIZE,
         masked: bool = False,
         tile_side: int = TILE_SIDE,
-        broadcast_bytes: int = BROADCAST_BYTES,
+        max_broadcast: int = BROADCAST_TEMPLATES,
+        block_weight: int = BLOCK_WEIGHT,
     ):
         (self.key,) = other_columns(templates, "image")
         self.settings, self.masked, self.tile_side = settings, masked, tile_side
         self.templates = templates.where(is_valid())
-        self._members = self.templates.select(
-            F.col(self.key).alias("key"), F.col("image").dropFields("origin", "mode").alias("image")
+        self._members = self.templates.selectExpr(
+            f"{self.key} AS key", "struct(image.width, image.height, image.n_channels, image.data) AS image"
         )
-        weight, width, height = self.templates.selectExpr(
-            f"coalesce(sum(length(image.data) + {TEMPLATE_OVERHEAD_BYTES}L), 0)",
-            "coalesce(max(image.width), 1)",
-            "coalesce(max(image.height), 1)",
-        ).first()
+        members = self._fetch_if_small(max_broadcast)
+        count, size, width, height = self._measure(members)
         if any(rotation % 180 for rotation in settings.rotations):
             width = height = max(width, height)
         self._largest = [int(min(side * max(settings.scales), 2**30)) for side in (width, height)]
 
-        # Tasks keep the variants as doubles, so the budget is charged for those, not just the stored bytes.
-        weight *= len(settings.rotations) * sum(max(scale * scale, 1) for scale in settings.scales)
-        self._blocks = min(math.ceil(weight / min(broadcast_bytes, BLOCK_BYTES)), 2**20)
-        self._broadcast = None
-        if weight <= broadcast_bytes:
-            members = [row.asDict(recursive=True) for row in self._members.collect()]
-            self._broadcast = templates.sparkSession.sparkContext.broadcast(members)
+        # Tasks keep every variant, so those are what is weighed, not just the stored bytes.
+        growth = len(settings.rotations) * sum(max(scale * scale, 1) for scale in settings.scales)
+        weight = (size + count * TEMPLATE_OVERHEAD) * growth
+        self._blocks = math.ceil(min(weight / block_weight, count))
+        self.is_broadcast = members is not None and weight <= BROADCAST_WEIGHT
+        self._broadcast = templates.sparkSession.sparkContext.broadcast(members) if self.is_broadcast else None
+
+    def _fetch_if_small(self, most: int) -> list[dict] | None:
+        """All templates, or None if there are too many or one is too large. The fetch itself is bounded."""
+        capped = f"if(length(image.data) <= {BROADCAST_TEMPLATE_BYTES}, image, NULL) AS image"
+        rows = self._members.selectExpr("key", capped).take(most + 1)
+        small = len(rows) <= most and all(row.image for row in rows)
+        return [row.asDict(recursive=True) for row in rows] if small else None
+
+    def _measure(self, members: list[dict] | None) -> tuple[int, int, int, int]:
+        """The number of templates, their bytes, and their greatest width and height."""
+        if members is None:
+            return self._members.selectExpr("count(*)", "sum(length(image.data))", "max(image.width)", "max(image.height)").first()
+        images = [member["image"] for member in members]
+        sides = (max((image[side] for image in images), default=1) for side in ("width", "height"))
+        return len(images), sum(len(image["data"]) for image in images), *sides
 
     def tiling(self, halvings: int = 0, margin: int = 0, padded: bool = False) -> Tiling:
         """Tiles that hold the windows of the largest variant after that many halvings."""

@@ -32,6 +32,10 @@ def image_header(images: DataFrame) -> DataFrame:
     return headers.dropDuplicates(keys)
 
 
+def _spread_images(images: DataFrame) -> DataFrame:
+    return spread(distinct_valid(images), F.xxhash64(*other_columns(images, "image")))
+
+
 def _pixels(images: DataFrame, columns: tuple[str, str] = ("0", "width"), rows: tuple[str, str] = ("0", "height")) -> DataFrame:
     """One row per ``pixel`` in the half-open ranges. Cutting lines first keeps whole images out of pixel rows."""
     keys = [*other_columns(images, "image"), "width", "height", "n_channels"]
@@ -48,12 +52,12 @@ def explode_samples(images: DataFrame) -> DataFrame:
     """One row per byte of each valid image: ``x``, ``y``, ``channel`` and the unsigned ``value``."""
     keys = other_columns(images, "image")
     values = F.slice(F.array(*(sample_of("pixel", channel) for channel in range(4))), 1, F.col("n_channels"))
-    return _pixels(spread(distinct_valid(images), *keys)).select(*keys, "x", "y", F.posexplode(values).alias("channel", "value"))
+    return _pixels(_spread_images(images)).select(*keys, "x", "y", F.posexplode(values).alias("channel", "value"))
 
 
 def to_gray(images: DataFrame) -> DataFrame:
     """The pixel rows of each valid image. Gray is the plain mean of the colours; alpha is ignored."""
-    return _as_gray(_pixels(spread(distinct_valid(images), *other_columns(images, "image"))))
+    return _as_gray(_pixels(_spread_images(images)))
 
 
 def crop_to_gray(regions: DataFrame) -> DataFrame:
