@@ -70,7 +70,7 @@ def _run_folder_search(spark: SparkSession, args: argparse.Namespace) -> DataFra
         return job.entries()
     scores = folders.search_folders(spark, args.images, args.templates, args.output, args.settings)
     read_table(spark, args.output, "index").where("role = 'template'").drop("role", "png_name").show(truncate=False)
-    return scores
+    return write_table(scores, f"{args.output}/scores")
 
 
 def main(argv: Sequence[str] | None = None) -> None:

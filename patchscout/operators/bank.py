@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -54,15 +54,16 @@ def scan_blocks(
 ) -> DataFrame:
     """Run a kernel over tiles that were joined to their templates.
 
-    Each row has a ``block`` number and that block's ``members``: structs of ``key`` and ``image``.
+    Each row has the unique name of a ``block`` and that block's ``members``: structs of ``key`` and ``image``.
     """
 
     def per_batch(batch: pa.RecordBatch) -> Iterator[Piece]:
-        blocks = batch["block"].to_numpy()
-        order = np.argsort(blocks, kind="stable")
-        for rows in np.split(order, np.flatnonzero(blocks[order[1:]] != blocks[order[:-1]]) + 1):
+        rows_by_block = defaultdict(list)
+        for row, block in enumerate(batch["block"].to_pylist()):
+            rows_by_block[block].append(row)
+        for rows in rows_by_block.values():
             members = batch["members"][rows[0]].as_py()
-            yield from _visit(batch, rows.tolist(), _variants(members, settings, masked), kernel)
+            yield from _visit(batch, rows, _variants(members, settings, masked), kernel)
 
     return map_batches(tiles, per_batch, schema, other_columns(tiles, *TILE_COLUMNS, "block", "members"))
 

@@ -18,8 +18,8 @@ from patchscout.operators.rankings import best_placements
 from patchscout.operators.scoring import reduce_scores
 from patchscout.settings import checked_levels
 
-# A stack's sorted scores are thinned to at least this many; ranks then err by under 1/4000 of the total.
-QUANTILE_POINTS = 2_000
+# A stack's sorted scores are thinned to at least this many; ranks then err by at most 1/2500 of the total.
+QUANTILE_POINTS = 1_250
 
 
 def search_coverage(images: DataFrame, templates: DataFrame, depths: Iterable[int]) -> DataFrame:
@@ -98,7 +98,7 @@ def score_quantiles(images: DataFrame, bank: TemplateBank, per_mille: Iterable[i
     """Per template, the exact ``score_count`` and an ``estimate`` of each quantile, at all fitting anchors.
 
     A task replaces each short run of sorted scores by its middle one and the run's length. The rank
-    errors of the runs add up to under 1/4000 of all scores, whatever the data and the partitioning.
+    errors of the runs add up to at most 1/2500 of all scores, whatever the data and the partitioning.
     The merged histogram has at most one row per millionth.
     """
 

@@ -16,7 +16,7 @@ from patchscout.kernels.correlation import Pattern, Stack, millionths, reaches
 from patchscout.kernels.rasters import lum3_of
 from patchscout.operators.bank import KeyedVariants, scan_blocks
 from patchscout.operators.images import distinct_valid
-from patchscout.operators.joins import HotKeys, look_up
+from patchscout.operators.joins import HotKeys
 from patchscout.operators.placements import PAIR, crop_windows
 from patchscout.operators.scoring import ANCHOR_SCHEMA
 from patchscout.operators.tiles import TILE_SIDE, Tiling
@@ -117,12 +117,14 @@ def search_by_example(
 
     slot = list(dict.fromkeys(many_frames.salted_keys + many_examples.salted_keys))
     key = "struct(review_id, image_id AS source_id, unix_micros(captured_at) AS micros)"
+    position = F.row_number().over(Window.partitionBy(*slot).orderBy("review_id"))
     blocks = (
-        examples.withColumn("lot", F.floor(F.row_number().over(Window.partitionBy(*slot).orderBy("review_id")) / EXAMPLES_PER_BLOCK))
-        .groupBy(*slot, "lot")
-        .agg(F.min("review_id").alias("block"), F.expr(f"collect_list(struct({key} AS key, image)) AS members"))
+        examples.withColumn("block", F.concat_ws("/", *slot, F.floor(position / EXAMPLES_PER_BLOCK)))
+        .groupBy(*slot, "block")
+        .agg(F.expr(f"collect_list(struct({key} AS key, image)) AS members"))
     )
-    tiles = spread(Tiling(width - 1, height - 1, side=tile_side).cut(frames), *slot).join(blocks.hint("merge"), slot).drop(*slot, "lot")
+    tiles = Tiling(width - 1, height - 1, side=tile_side).cut(frames)
+    tiles = spread(tiles, *slot).join(blocks.hint("merge"), slot).drop(*slot)
 
     def kernel(stack: Stack, variants: KeyedVariants) -> Iterator[Piece]:
         for example, variant in variants:

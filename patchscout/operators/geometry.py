@@ -8,22 +8,27 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from patchscout.batches import other_columns, spread
 from patchscout.functions.geometry import each_between, is_read_by_halving, source_index, turned
 from patchscout.operators import runs
-from patchscout.operators.joins import for_each_entry
+from patchscout.operators.joins import LOOKUP_ROWS_PER_BLOCK, for_each_entry
 from patchscout.operators.pixels import sized_pixels
 from patchscout.operators.runs import RUN_LENGTH, raster_keys
 from patchscout.settings import checked_levels, checked_rotations, checked_scales
 
+AXES = (("x", "width"), ("y", "height"))
+
 # The number of levels of a raster that is halved for as long as anything is left.
 FULL_DEPTH = "length(bin(least(width, height)))"
 
 # So many halvings are tested in generated code. Only one pixel in 64 reaches the slower loop for the rest.
 UNROLLED_HALVINGS = 3
 
+TARGETS_PER_LOT = 64
+
 
 def filter_region(
     rows: DataFrame,
@@ -89,18 +94,17 @@ def _resample(pixels: DataFrame, factor: Column, clamp: bool) -> DataFrame:
     )
     targets = _readers(_readers(sized, "y", "height", "y", 1), "x", "width", f"run * {RUN_LENGTH}", RUN_LENGTH)
     inside = "true" if clamp else "source_x < width AND source_y < height"
-    return targets.withColumn("read_x", F.expr("least(source_x, width - 1)")).selectExpr(
+    return targets.withColumn("value", F.expr(runs.value_at("least(source_x, width - 1)"))).selectExpr(
         *raster_keys(pixels),
         "factor",
         *(f"new_{name} AS {name}" for name in ("width", "height", "x", "y")),
-        f"if({inside}, {runs.value_at('read_x')}, NULL) AS lum3",
+        f"if({inside} AND value >= 0, value, NULL) AS lum3",
     )
 
 
 def _survives(halvings: str | int) -> str:
     """SQL for whether a pixel that came through that many halvings is read by one more."""
-    axes = (("x", "width"), ("y", "height"))
-    return " AND ".join(is_read_by_halving(*(f"shiftright({name}, {halvings})" for name in axis)) for axis in axes)
+    return " AND ".join(is_read_by_halving(*(f"shiftright({name}, {halvings})" for name in axis)) for axis in AXES)
 
 
 def pyramid(pixels: DataFrame, levels: int | None = None) -> DataFrame:
@@ -128,7 +132,8 @@ def pyramid(pixels: DataFrame, levels: int | None = None) -> DataFrame:
 
 def pyramid_sizes(pixels: DataFrame) -> DataFrame:
     """``level``, ``width`` and ``height`` of every level of each raster's full pyramid, even one without rows."""
-    levels = runs.raster_sizes(runs.pack(pixels)).withColumn("halvings", each_between(0, FULL_DEPTH))
+    extent = (f"max({side if side in pixels.columns else f'{axis} + 1'}) AS {side}" for axis, side in AXES)
+    levels = pixels.groupBy(*raster_keys(pixels)).agg(*map(F.expr, extent)).withColumn("halvings", each_between(0, FULL_DEPTH))
     sides = (f"shiftright({side}, halvings) AS {side}" for side in ("width", "height"))
     return levels.selectExpr(*raster_keys(pixels), f"{FULL_DEPTH} - halvings AS level", *sides)
 
@@ -136,13 +141,21 @@ def pyramid_sizes(pixels: DataFrame) -> DataFrame:
 def remap(pixels: DataFrame, maps: DataFrame, how: str = "left") -> DataFrame:
     """Apply coordinate maps to every raster: target ``(x, y)`` copies ``(source_x, source_y)``.
 
-    Where the raster has no row to copy, ``how="left"`` gives a null and ``"inner"`` no row.
+    Where the raster has no row to copy, ``how="left"`` gives a null and ``"inner"`` no row. Targets
+    that read the same run of pixels are joined to it together.
     """
-    keys, source = raster_keys(pixels), ["source_x", "source_y"]
-    read = (
-        pixels.selectExpr(*keys, "x AS source_x", "y AS source_y", "lum3")
-        .join(maps.select(*source), source, "left_semi")
-        .dropDuplicates([*keys, *source])
+    keys, packed, entry = raster_keys(pixels), runs.pack(pixels), other_columns(maps, "source_y")
+    read = maps.withColumns({"source_run": F.expr(f"int(floor(source_x / {RUN_LENGTH}))")})
+    position = F.row_number().over(Window.partitionBy("source_y", "source_run").orderBy(*entry))
+    readers = (
+        read.withColumn("lot", F.floor(position / TARGETS_PER_LOT))
+        .groupBy("source_y", "source_run", "lot")
+        .agg(F.collect_list(F.struct(*entry)).alias("targets"))
+        .selectExpr("source_y AS y", "source_run AS run", "targets")
     )
-    targets = for_each_entry(pixels.select(*keys).distinct(), maps)
-    return targets.join(read.hint("merge"), [*keys, *source], how).drop(*source)
+    wanted = for_each_entry(pixels.select(*keys).distinct(), readers, LOOKUP_ROWS_PER_BLOCK // TARGETS_PER_LOT)
+    place = [*keys, "y", "run"]
+    found = spread(wanted, *place).join(packed.hint("merge"), place, how)
+    values = found.select(*keys, *runs.WORDS, F.inline("targets")).withColumn("value", F.expr(runs.value_at("source_x")))
+    kept = values if how == "left" else values.where(f"value != {runs.ABSENT}")
+    return kept.selectExpr(*keys, *other_columns(maps, "source_x", "source_y"), "if(value >= 0, value, NULL) AS lum3")

@@ -18,6 +18,9 @@ from patchscout.settings import SearchSettings, checked_scales
 
 REGION = ("x_min", "x_max", "y_min", "y_max")
 
+# An image is unpacked into pixel rows in bands of this many lines, so that tasks share a large one.
+LINES_PER_BAND = 64
+
 
 def distinct_valid(images: DataFrame) -> DataFrame:
     """Each valid image once."""
@@ -32,16 +35,17 @@ def image_header(images: DataFrame) -> DataFrame:
     return headers.dropDuplicates(keys)
 
 
-def _spread_images(images: DataFrame) -> DataFrame:
-    return spread(distinct_valid(images), F.xxhash64(*other_columns(images, "image")))
-
-
-def _pixels(images: DataFrame, columns: tuple[str, str] = ("0", "width"), rows: tuple[str, str] = ("0", "height")) -> DataFrame:
-    """One row per ``pixel`` in the half-open ranges. Cutting lines first keeps whole images out of pixel rows."""
+def _lines(images: DataFrame, start: str = "0", stop: str = "height") -> DataFrame:
+    """One row per ``line`` of bytes. Cutting lines first keeps whole images out of the pixel rows."""
     keys = [*other_columns(images, "image"), "width", "height", "n_channels"]
     line = "substring(data, y * width * n_channels + 1, width * n_channels) AS line"
-    lines = images.select("*", "image.*").withColumn("y", each_between(*rows)).selectExpr(*keys, "y", line)
-    return lines.withColumn("x", each_between(*columns)).select(*keys, "x", "y", pixel_at("line", "x").alias("pixel"))
+    return images.select("*", "image.*").withColumn("y", each_between(start, stop)).selectExpr(*keys, "y", line)
+
+
+def _pixels(lines: DataFrame, start: str = "0", stop: str = "width") -> DataFrame:
+    keys = other_columns(lines, "y", "line")
+    bands = spread(lines, *keys, F.expr(f"y div {LINES_PER_BAND}"))
+    return bands.withColumn("x", each_between(start, stop)).select(*keys, "x", "y", pixel_at("line", "x").alias("pixel"))
 
 
 def _as_gray(pixels: DataFrame) -> DataFrame:
@@ -52,12 +56,12 @@ def explode_samples(images: DataFrame) -> DataFrame:
     """One row per byte of each valid image: ``x``, ``y``, ``channel`` and the unsigned ``value``."""
     keys = other_columns(images, "image")
     values = F.slice(F.array(*(sample_of("pixel", channel) for channel in range(4))), 1, F.col("n_channels"))
-    return _pixels(_spread_images(images)).select(*keys, "x", "y", F.posexplode(values).alias("channel", "value"))
+    return _pixels(_lines(distinct_valid(images))).select(*keys, "x", "y", F.posexplode(values).alias("channel", "value"))
 
 
 def to_gray(images: DataFrame) -> DataFrame:
     """The pixel rows of each valid image. Gray is the plain mean of the colours; alpha is ignored."""
-    return _as_gray(_pixels(_spread_images(images)))
+    return _as_gray(_pixels(_lines(distinct_valid(images))))
 
 
 def crop_to_gray(regions: DataFrame) -> DataFrame:
@@ -65,8 +69,8 @@ def crop_to_gray(regions: DataFrame) -> DataFrame:
 
     Only the region's bytes are unpacked, and pixels keep their coordinates in the image.
     """
-    columns, rows = ("greatest(x_min, 0)", "least(x_max, width)"), ("greatest(y_min, 0)", "least(y_max, height)")
-    return _as_gray(_pixels(regions, columns, rows)).drop(*REGION)
+    lines = _lines(regions, "greatest(y_min, 0)", "least(y_max, height)")
+    return _as_gray(_pixels(lines, "greatest(x_min, 0)", "least(x_max, width)")).drop(*REGION)
 
 
 def _map_samples(images: DataFrame, change: Callable[[np.ndarray], np.ndarray]) -> DataFrame:

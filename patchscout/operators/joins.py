@@ -13,6 +13,7 @@ from patchscout.batches import spread
 MAX_HOT_KEYS = 10_000
 ROWS_PER_SLICE = 20_000
 LOOKUP_ROWS_PER_BLOCK = 100_000
+MAX_BROADCAST_IDS = 2_000_000
 
 
 def _shuffle_partitions(df: DataFrame) -> int:
@@ -72,6 +73,20 @@ def look_up(facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner"
     return joined
 
 
+def keep_listed(rows: DataFrame, listing: DataFrame, key: str, max_broadcast: int = MAX_BROADCAST_IDS) -> DataFrame:
+    """The rows whose numeric id occurs in ``listing``. Files outside its range of ids are not read.
+
+    The listing is counted first. A short one is broadcast; with a long one, the rows' hot keys are salted.
+    """
+    ids = listing.select(key)
+    count, least, greatest = ids.agg(F.count(key), F.min(key), F.max(key)).first()
+    in_range = rows.where(F.col(key).between(least, greatest))
+    if count <= max_broadcast:
+        return in_range.join(F.broadcast(ids), key, "left_semi")
+    hot = HotKeys(in_range, [key])
+    return hot.split(in_range, *rows.columns).join(hot.lookup_side(ids), hot.salted_keys, "left_semi").drop(hot.salt)
+
+
 def with_every_block(rows: DataFrame, lookup: DataFrame, blocks: int, identity: Sequence[str]) -> DataFrame:
     """Repeat each row once per ``block`` of a lookup table, with the block's rows in the array ``members``.
 

@@ -49,9 +49,9 @@ def decoded(word: str, x: str) -> str:
 
 
 def value_at(x: str) -> str:
-    """SQL for the lum3 of a run at column ``x``, null if it has none."""
+    """SQL for the decoded value of a run at column ``x``."""
     word = " ".join(f"WHEN {index} THEN {name}" for index, name in enumerate(WORDS))
-    return f"nullif(greatest({decoded(f'CASE shiftright({x}, 2) & 7 {word} END', x)}, {NULL}), {NULL})"
+    return decoded(f"CASE shiftright({x}, 2) & 7 {word} END", x)
 
 
 def positions(runs: DataFrame) -> DataFrame:

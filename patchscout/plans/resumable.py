@@ -7,6 +7,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patchscout.batches import spread
 from patchscout.operators.bank import TemplateBank
 from patchscout.operators.matching import matches_and_tallies
 from patchscout.sources.folders import list_entries, read_entries
@@ -42,7 +43,8 @@ class ResumableSearch:
 
     def run(self, entries_per_commit: int = ENTRIES_PER_COMMIT, max_commits: int | None = None) -> bool:
         """Search the unfinished entries, or only ``max_commits`` portions of them. True if none is left."""
-        pending = checkpoint(list_entries(self.spark, self.image_folder).join(self.entries(), "file_name", "left_anti"))
+        listed = list_entries(self.spark, self.image_folder)
+        pending = checkpoint(listed.join(self.entries(), "file_name", "left_anti"))
         count = math.ceil(pending.count() / entries_per_commit)
         portions = [pending] * count
         if count > 1:
@@ -54,7 +56,7 @@ class ResumableSearch:
         return max_commits is None or count <= max_commits
 
     def _search(self, entries: DataFrame) -> None:
-        decoded = checkpoint(read_entries(entries, self.image_folder))
+        decoded = checkpoint(read_entries(spread(entries, "file_name"), self.image_folder))
         with self.output.commit() as commit:
             findings = matches_and_tallies(decoded.drop("status"), self.bank, include_last=False)
             findings = store(findings, f"{commit.folder}/findings")

@@ -12,9 +12,10 @@ import os
 import re
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
+from urllib.parse import urlsplit
 
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
@@ -43,7 +44,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="patchscout-")
-    if not context.getCheckpointDir():
+    if urlsplit(folder).path.rstrip("/") not in (context.getCheckpointDir() or ""):
         context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
@@ -59,13 +60,23 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def write_atomically(system: fs.FileSystem, path: str, staging: str, parts: Iterable[bytes]) -> None:
-    """Write a file in the staging folder, then give it its name, so that no one sees half of it."""
-    draft = f"{staging}/{uuid.uuid4().hex}"
-    with system.open_output_stream(draft, compression=None) as stream:
-        for part in parts:
-            stream.write(part)
-    system.move(draft, path)
+def file_writer(folder: str, subfolder: str) -> Callable[[str, Iterable[bytes]], None]:
+    """Prepare ``<folder>/<subfolder>`` and return a function with which tasks put files there.
+
+    A file is written beside the subfolder and gets its name only once it is whole.
+    """
+    system, path = file_system(qualified(folder))
+    system.create_dir(f"{path}/{subfolder}")
+    system.create_dir(f"{path}/_staging")
+
+    def put(name: str, parts: Iterable[bytes]) -> None:
+        draft = f"{path}/_staging/{uuid.uuid4().hex}"
+        with system.open_output_stream(draft, compression=None) as stream:
+            for part in parts:
+                stream.write(part)
+        system.move(draft, f"{path}/{subfolder}/{name}")
+
+    return put
 
 
 class Commit(NamedTuple):

@@ -34,8 +34,8 @@ class FolderMatches(StreamedTable):
         self.bank = bank
 
     def prepare(self, files: DataFrame) -> DataFrame:
-        return files.selectExpr("file_name AS image_name", "file_name AS origin", "content")
+        return files.selectExpr("file_name AS image_name", "content")
 
     def changes(self, batch: DataFrame, label: str) -> DataFrame:
-        matches = find_matches(decode_contents(batch).drop("status"), self.bank)
+        matches = find_matches(decode_contents(batch, "image_name").drop("status"), self.bank)
         return matches.drop("template_width", "template_height", "used_pixels")

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from patchscout.functions.images import IMAGE_TYPE, is_valid
 from patchscout.operators.images import REGION
+from patchscout.operators.joins import keep_listed
 from patchscout.operators.requests import best_in_region
 from patchscout.sources.change_log import ChangeLog
-from patchscout.streaming.table import StreamedTable, remember, touched_by
+from patchscout.sources.storage import checkpoint
+from patchscout.streaming.table import StreamedTable, remember
 
 ARRIVALS_SCHEMA = f"""request_id bigint, image_id bigint, template_id bigint,
                       x_min int, x_max int, y_min int, y_max int, image {IMAGE_TYPE}"""
@@ -35,8 +37,12 @@ class RequestAnswers(StreamedTable):
         return questions.unionByName(pictures, allowMissingColumns=True).dropDuplicates(["request_id", "image_id"])
 
     def changes(self, batch: DataFrame, label: str) -> DataFrame:
-        news = remember(self.arrivals, batch, label)
-        known = touched_by(self.arrivals.rows(), news, "image_id")
-        waiting = known.where("request_id IS NOT NULL").join(news.where("request_id IS NULL"), "image_id", "left_semi")
-        due = news.where("request_id IS NOT NULL").unionByName(waiting)
-        return best_in_region(due, known.where("request_id IS NULL").select("image_id", "image"), self.templates)
+        new_requests, new_images = _by_kind(remember(self.arrivals, batch, label))
+        requests, images = _by_kind(self.arrivals.rows())
+        due = checkpoint(new_requests.unionByName(keep_listed(requests, new_images, "image_id")))
+        return best_in_region(due, keep_listed(images, due, "image_id"), self.templates)
+
+
+def _by_kind(arrivals: DataFrame) -> tuple[DataFrame, DataFrame]:
+    requests, images = arrivals.where("request_id IS NOT NULL"), arrivals.where("request_id IS NULL")
+    return requests.drop("image"), images.select("image_id", "image")

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from patchscout.functions.images import IMAGE_TYPE
+from patchscout.operators.joins import keep_listed
 from patchscout.operators.scans import assemble_scans
 from patchscout.sources.change_log import ChangeLog
 from patchscout.sources.tables import SCHEMAS
-from patchscout.streaming.table import StreamedTable, remember, touched_by
+from patchscout.streaming.table import StreamedTable, remember
 
 
 class AssembledScans(StreamedTable):
@@ -30,4 +31,4 @@ class AssembledScans(StreamedTable):
 
     def changes(self, batch: DataFrame, label: str) -> DataFrame:
         news = remember(self.lines, batch, label)
-        return assemble_scans(touched_by(self.lines.rows(), news, "scan_id"))
+        return assemble_scans(keep_listed(self.lines.rows(), news, "scan_id"))

@@ -5,7 +5,6 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from patchscout.sources.change_log import ChangeLog, latest_per_key
@@ -75,9 +74,3 @@ def remember(log: ChangeLog, batch: DataFrame, label: str) -> DataFrame:
     else:
         log.append(batch, label)
     return log.labelled(label)
-
-
-def touched_by(history: DataFrame, news: DataFrame, key: str) -> DataFrame:
-    """The rows of ``history`` whose key occurs in ``news``. Files outside that range of keys are skipped."""
-    least, greatest = news.agg(F.min(key), F.max(key)).first()
-    return history.where(F.col(key).between(least, greatest)).join(news.select(key).distinct(), key, "left_semi")

@@ -25,6 +25,7 @@ from patchscout.operators import (
 )
 from patchscout.operators.bank import TemplateBank
 from patchscout.operators.images import to_gray
+from patchscout.plans import cameras
 from patchscout.sources import png_files
 from patchscout.sources.tables import load, load_images, load_pixels
 from tests.awkward import START, image_struct
@@ -93,6 +94,13 @@ def test_bundles_of_a_hot_image_stay_bounded(spark, scene):
     assert sum(sizes) == 4000 and max(sizes) <= 50
 
 
+@pytest.mark.parametrize("max_broadcast", [0, 100])
+def test_listed_rows_are_kept_with_or_without_a_broadcast(spark, max_broadcast):
+    rows = spark.range(90_000).selectExpr("if(id % 3 = 0, 7, id % 50) AS key", "id")
+    listing = spark.range(20).selectExpr("id % 10 * 2 + 1 AS key")
+    assert_same(joins.keep_listed(rows, listing, "key", max_broadcast), rows.where("key % 2 = 1 AND key < 20"))
+
+
 def test_a_large_lookup_is_joined_in_blocks(spark):
     rows, lookup = spark.range(5).toDF("row"), spark.range(23).toDF("entry")
     assert_rows(joins.for_each_entry(rows, lookup, rows_per_block=4), [(row, entry) for row in range(5) for entry in range(23)])
@@ -113,6 +121,16 @@ def test_examples_in_crowded_periods(spark, awkward, monkeypatch):
     assert_rows(frames.search_by_example(*tables, tile_side=9), searches.search_by_example(awkward))
 
 
+def test_periods_that_share_an_example_keep_their_others_apart(spark, tmp_path):
+    picture = image_struct(np.random.default_rng(9).integers(0, 256, (5, 5)))
+    times = [START + timedelta(seconds=250 * index) for index in range(150)]
+    images = [{"image_id": key, "camera_id": 1, "captured_at": at, "image": picture} for key, at in enumerate(times)]
+    confirmed = {"template_id": 1, "x": 0, "y": 0, "is_match": True}
+    reviews = [{"review_id": key * 37 % 151, "image_id": key, **confirmed} for key in range(150)]
+    tables = tables_of(tmp_path, images=images, reviews=reviews, templates=[{"template_id": 1, "image": picture}])
+    assert_rows(cameras.search_by_example(spark, tables.folder), searches.search_by_example(tables))
+
+
 def test_window_sums_across_many_blocks(spark, awkward):
     rows, reaches = load_pixels(spark, awkward.folder), {"centered_sum": (-1, 1), "forward_sum": (0, 2)}
     assert_rows(neighborhoods.box_sum(rows, 8, 6, block_side=13), rasters.box_sums(awkward))

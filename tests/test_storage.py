@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from patchscout.plans import exports, images, search
 from patchscout.plans.match_table import MatchTable
 from patchscout.sources import png_files
-from patchscout.sources.storage import Output, read_table, shared_folder, write_table
+from patchscout.sources.storage import Output, file_writer, read_table, shared_folder, write_table
 from patchscout.sources.tables import load
 from tests.brute_force import basics, searches
 from tests.building import image_rows, local_path
@@ -59,7 +59,7 @@ def test_a_write_that_breaks_off_leaves_no_file(tmp_path):
         raise OSError("made up for the test")
 
     with pytest.raises(OSError):
-        png_files.file_writer(str(tmp_path))("a.png", parts())
+        file_writer(str(tmp_path), "png")("a.png", parts())
     assert not list((tmp_path / "png").iterdir())
 
 
