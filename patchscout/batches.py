@@ -8,6 +8,7 @@ in batches of bounded size, however much a kernel makes of one input row.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 
@@ -69,16 +70,27 @@ def spread(df: DataFrame, *keys: str | Column) -> DataFrame:
     return df.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)
 
 
+def index_groups(*columns: Iterable) -> dict[tuple, list[int]]:
+    """The indices at which each combination of the columns' values occurs."""
+    groups = defaultdict(list)
+    for index, values in enumerate(zip(*columns)):
+        groups[values].append(index)
+    return groups
+
+
+def as_records(structs: pa.StructArray, **more: pa.Array) -> np.ndarray:
+    """An array with a named field for each of the structs' and for each further column."""
+    fields = dict(zip((field.name for field in structs.type), structs.flatten())) | more
+    arrays = [values.to_numpy(zero_copy_only=False) for values in fields.values()]
+    return np.asarray(np.rec.fromarrays(arrays, names=list(fields)))
+
+
 def row_values(column: pa.Array) -> list:
     """One value per row: a NumPy array for a list, with named fields for a list of structs."""
     if not pa.types.is_list(column.type):
         return column.to_pylist()
-    elements = column.values
-    if pa.types.is_struct(elements.type):
-        arrays = [field.to_numpy(zero_copy_only=False) for field in elements.flatten()]
-        elements = np.asarray(np.rec.fromarrays(arrays, names=[field.name for field in elements.type]))
-    else:
-        elements = elements.to_numpy(zero_copy_only=False)
+    flat = column.values
+    elements = as_records(flat) if pa.types.is_struct(flat.type) else flat.to_numpy(zero_copy_only=False)
     return [elements[start:stop] for start, stop in pairwise(column.offsets.to_numpy().tolist())]
 
 

@@ -117,6 +117,10 @@ class Anchors(NamedTuple):
     def take(self, chosen: np.ndarray) -> Anchors:
         return Anchors(*(values[chosen] for values in self))
 
+    def inside(self, x_min: int, x_max: int, y_min: int, y_max: int) -> np.ndarray:
+        """Which of them lie in a half-open rectangle."""
+        return (self.x >= x_min) & (self.x < x_max) & (self.y >= y_min) & (self.y < y_max)
+
 
 class AnchorMap(NamedTuple):
     """A value per layer and anchor of a rectangle whose top-left anchor is ``(left, top)``."""
@@ -163,19 +167,22 @@ class Stack:
 
     def __init__(self, grays: np.ndarray, across: Span, down: Span):
         self.grays, self.across, self.down = grays, across, down
+        self._own_rectangle = (across.own_start, across.own_stop, down.own_start, down.own_stop)
         self._memo: dict = {}
+        self._last_windows = (None, None, None)
 
     @classmethod
     def whole(cls, grays: np.ndarray) -> Stack:
-        """One raster as a single tile."""
+        """One raster, or several of one size, as a single tile."""
         return next(cls.cut(grays, max(grays.shape), 0, 0, 0))
 
     @classmethod
     def cut(cls, grays: np.ndarray, step: int, reach_x: int, reach_y: int, margin: int) -> Iterator[Stack]:
-        """One raster as tiles that hold every window anchored within ``margin`` of what they own."""
-        for down in Span.cut(grays.shape[0], step, margin, margin + reach_y):
-            for across in Span.cut(grays.shape[1], step, margin, margin + reach_x):
-                yield cls(grays[None, down.start : down.stop, across.start : across.stop], across, down)
+        """Such rasters as tiles that hold every window anchored within ``margin`` of what they own."""
+        layers = grays if grays.ndim == 3 else grays[None]
+        for down in Span.cut(layers.shape[1], step, margin, margin + reach_y):
+            for across in Span.cut(layers.shape[2], step, margin, margin + reach_x):
+                yield cls(layers[:, down.start : down.stop, across.start : across.stop], across, down)
 
     def _once(self, key, compute):
         if key not in self._memo:
@@ -204,11 +211,15 @@ class Stack:
 
     def owns(self, anchors: Anchors) -> np.ndarray:
         """Which of the anchors this tile, and no other, answers for."""
-        across, down, x, y = self.across, self.down, anchors.x, anchors.y
-        return (x >= across.own_start) & (x < across.own_stop) & (y >= down.own_start) & (y < down.own_stop)
+        return anchors.inside(*self._own_rectangle)
 
     def owned(self, values: AnchorMap) -> AnchorMap:
-        return values.crop(self.across.own_start, self.across.own_stop, self.down.own_start, self.down.own_stop)
+        return values.crop(*self._own_rectangle)
+
+    def touches(self, x_min: int, x_max: int, y_min: int, y_max: int) -> bool:
+        """Whether it owns an anchor in a half-open rectangle."""
+        left, right, top, bottom = self._own_rectangle
+        return x_min < right and x_max > left and y_min < bottom and y_max > top
 
     def placed(self, values: np.ndarray, pattern: Pattern, include_last: bool = True) -> AnchorMap:
         """Values per held anchor in raster coordinates, with or without the last fitting column and row."""
@@ -246,12 +257,18 @@ class Stack:
         return self._plain_sums(pattern, 1), self._plain_sums(pattern, 2), products
 
     def sums_and_contrast(self, pattern: Pattern) -> tuple[np.ndarray, np.ndarray]:
-        """``ΣI`` and the contrast of every held window; the contrast is NaN if it is flat or has a hole."""
-        sums = self._plain_sums(pattern, 1)
-        contrast = pattern.window_contrast(sums, self._plain_sums(pattern, 2))
-        if contrast.size and self._once("has holes", lambda: self.grays.min() == HOLE):
-            contrast[~self.complete(pattern)] = np.nan
-        return sums, contrast
+        """``ΣI`` and the contrast of every held window; the contrast is NaN if it is flat or has a hole.
+
+        They depend on the window's shape alone, so the next pattern of the same shape gets them for free.
+        """
+        shape = pattern.weights.shape if pattern.mask is None else pattern
+        if self._last_windows[0] != shape:
+            sums = self._plain_sums(pattern, 1)
+            contrast = pattern.window_contrast(sums, self._plain_sums(pattern, 2))
+            if self._once("has holes", lambda: self.grays.min() == HOLE):
+                contrast[~self.complete(pattern)] = np.nan
+            self._last_windows = (shape, sums, contrast)
+        return self._last_windows[1:]
 
     def complete(self, pattern: Pattern) -> np.ndarray:
         """Which held windows have no hole."""

@@ -12,8 +12,8 @@ from patchscout.kernels.rasters import halve, lum3_of, samples_of, turn_and_resi
 # A match at (x, y) proposes the anchors within this distance of (2x, 2y) on the next finer level.
 REFINE_RADIUS = 2
 
-# Screening adds up at most this many pixels per window; beyond that, the FFT is cheaper.
-MAX_SCREEN_PIXELS = 128
+# Screening adds up at most this many bright pixels, which fits 16 bits. Beyond that, the FFT is cheaper.
+MAX_SCREEN_TAPS = 42
 
 
 class Variant:
@@ -90,12 +90,12 @@ def _matches_among(stack: Stack, pattern: Pattern, chosen: np.ndarray, success_r
     return scored.take(reaches(scored.coef, success_rate))
 
 
-def _shifted_sum(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """At each index, the sum of the values that lie the given offsets further on."""
-    total = np.zeros_like(values)
-    for offset in offsets.tolist():
-        total[: len(values) - offset] += values[offset:]
-    return total
+def _window_sums(grays: np.ndarray, pixels: np.ndarray, width: int) -> np.ndarray:
+    """At each anchor, the sum of some pixels of its window, which are numbered row by row."""
+    flat, total = grays.ravel(), np.zeros(grays.size, grays.dtype)
+    for offset in (pixels // width * grays.shape[2] + pixels % width).tolist():
+        total[: grays.size - offset] += flat[offset:]
+    return total.reshape(grays.shape)
 
 
 def screened_matches(stack: Stack, pattern: Pattern, success_rate: int, sure_rate: int) -> Anchors:
@@ -113,18 +113,12 @@ def screened_matches(stack: Stack, pattern: Pattern, success_rate: int, sure_rat
     unit = np.sqrt(2 * taps / len(weights))
     likeness = min((weights[bright].sum() - weights[dark].sum()) / (unit * pattern.contrast or 1), 1)
     least = np.cos(np.arccos(likeness) + np.arccos(sure_rate / 100 - 1e-6))
-    if least <= 0 or pattern.mask is not None or 2 * taps > MAX_SCREEN_PIXELS:
+    if least <= 0 or pattern.mask is not None or taps > MAX_SCREEN_TAPS:
         return stack.owned(stack.scores(pattern)).matches(success_rate)
 
-    pixels, stride = stack.grays.astype(np.int32).ravel(), stack.grays.shape[2]
-    offsets = (np.arange(pattern.height)[:, None] * stride + np.arange(pattern.width)).ravel()
-    response = (_shifted_sum(pixels, offsets[bright]) - _shifted_sum(pixels, offsets[dark])).astype(np.float64)
-    sums, squares = (
-        _shifted_sum(_shifted_sum(values, offsets[: pattern.width]), offsets[:: pattern.width]).astype(np.float64)
-        for values in (pixels, pixels * pixels)
-    )
-    passed = (response > 0) & (response * response >= (least * unit) ** 2 * (pattern.count * squares - sums * sums))
-    passed = passed.reshape(stack.grays.shape)[:, :rows, :columns]
+    response = _window_sums(stack.grays, bright, pattern.width) - _window_sums(stack.grays, dark, pattern.width)
+    _, contrast = stack.sums_and_contrast(pattern)
+    passed = response[:, :rows, :columns] >= least * unit * contrast
     found = _matches_among(stack, pattern, passed, success_rate)
     return found.take(stack.owns(found))
 

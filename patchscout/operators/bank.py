@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 import math
-from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patchscout.batches import Piece, map_batches, other_columns
+from patchscout.batches import Piece, index_groups, map_batches, other_columns
 from patchscout.functions.images import is_valid
 from patchscout.kernels.correlation import Stack
 from patchscout.kernels.search import Variant, pyramid_margin
@@ -34,12 +33,13 @@ VariantKernel = Callable[[Stack, Variant], Iterable[Piece]]
 
 
 def _variants(templates: Iterable[dict], settings: SearchSettings, masked: bool) -> KeyedVariants:
-    return [
+    variants = (
         (template["key"], Variant(template["image"], rotation, scale, masked))
         for template in templates
         for rotation in settings.rotations
         for scale in settings.scales
-    ]
+    )
+    return sorted(variants, key=lambda keyed: (keyed[1].width, keyed[1].height))
 
 
 def _visit(batch: pa.RecordBatch, rows: Iterable[int], variants: KeyedVariants, kernel: TileKernel) -> Iterator[Piece]:
@@ -58,10 +58,7 @@ def scan_blocks(
     """
 
     def per_batch(batch: pa.RecordBatch) -> Iterator[Piece]:
-        rows_by_block = defaultdict(list)
-        for row, block in enumerate(batch["block"].to_pylist()):
-            rows_by_block[block].append(row)
-        for rows in rows_by_block.values():
+        for rows in index_groups(batch["block"].to_pylist()).values():
             members = batch["members"][rows[0]].as_py()
             yield from _visit(batch, rows, _variants(members, settings, masked), kernel)
 

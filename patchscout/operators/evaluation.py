@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from patchscout.batches import Piece, other_columns
 from patchscout.functions.images import is_valid
-from patchscout.kernels.correlation import AnchorMap, Stack, millionths
+from patchscout.kernels.correlation import AnchorMap, Pattern, Stack, millionths
 from patchscout.kernels.search import Variant, coarse_to_fine
 from patchscout.operators.bank import TemplateBank
 from patchscout.operators.joins import for_each_entry
@@ -82,7 +82,7 @@ def score_histogram(images: DataFrame, bank: TemplateBank, bin_percent: int = 5)
     """Per template, how many inner level-1 scores fall into each bin, and into it or a higher one."""
     first_bin, last_bin = -100 // bin_percent, 99 // bin_percent
 
-    def count(scores: AnchorMap, *_: object) -> Iterator[Piece]:
+    def count(scores: AnchorMap, _: Pattern) -> Iterator[Piece]:
         bins = np.minimum(millionths(_scores_of(scores)).astype(np.int32) // (bin_percent * 10_000), last_bin)
         counts = np.bincount(bins - first_bin)
         (used,) = counts.nonzero()
@@ -102,7 +102,7 @@ def score_quantiles(images: DataFrame, bank: TemplateBank, per_mille: Iterable[i
     The merged histogram has at most one row per millionth.
     """
 
-    def thin(scores: AnchorMap, *_: object) -> Iterator[Piece]:
+    def thin(scores: AnchorMap, _: Pattern) -> Iterator[Piece]:
         ordered = np.sort(_scores_of(scores))
         starts = np.arange(0, len(ordered), max(len(ordered) // QUANTILE_POINTS, 1))
         lengths = np.diff(starts, append=len(ordered))

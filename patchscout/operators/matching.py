@@ -38,7 +38,7 @@ def find_matches(rasters: DataFrame, bank: TemplateBank, include_last: bool = Tr
     """All matches on level 1, with the variant's size there and its number of ``used_pixels``."""
     success_rate = bank.settings.success_rate
 
-    def keep(scores: AnchorMap, pattern: Pattern, _: Stack) -> Iterator[Piece]:
+    def keep(scores: AnchorMap, pattern: Pattern) -> Iterator[Piece]:
         yield {**scores.matches(success_rate)._asdict(), **size_of(pattern), "used_pixels": int(pattern.count)}
 
     padded = include_last and "image" not in rasters.columns
@@ -52,7 +52,7 @@ def matches_and_tallies(rasters: DataFrame, bank: TemplateBank, include_last: bo
     """
     success_rate = bank.settings.success_rate
 
-    def keep(scores: AnchorMap, *_: object) -> Iterator[Piece]:
+    def keep(scores: AnchorMap, _: Pattern) -> Iterator[Piece]:
         yield {**scores.matches(success_rate)._asdict(), "anchor_count": 0}
         best = np.fmax.reduce(scores.values, axis=(1, 2))
         nowhere = np.full(len(best), np.nan)

@@ -6,14 +6,14 @@ an image is joined and unpacked once per bundle instead of once per probe.
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from patchscout.batches import Piece, as_piece, map_rows, other_columns
+from patchscout.batches import Piece, as_piece, as_records, index_groups, map_batches, map_rows, other_columns
 from patchscout.functions.images import IMAGE_TYPE, is_valid
 from patchscout.kernels.correlation import GATHER_PIXELS, Pattern, Stack
 from patchscout.kernels.rasters import as_image, lum3_of, samples_of
@@ -22,7 +22,9 @@ from patchscout.operators.joins import ROWS_PER_SLICE, HotKeys
 from patchscout.settings import RIGHT_ANGLES
 
 PAIR = ["image_id", "template_id"]
-CACHED_VARIANTS = 256
+
+# Images of one size that are probed for one template are stacked up to this many pixels.
+STACK_PIXELS = 1 << 19
 
 ProbeKernel = Callable[[np.ndarray, Variant, np.ndarray], Iterable[Piece]]
 
@@ -38,7 +40,8 @@ def bundle_probes(
     fields = other_columns(probes, *PAIR)
     probes = probes.dropna(subset=PAIR)
     hot = HotKeys(probes, ["image_id"], rows_per_slice)
-    position = F.row_number().over(Window.partitionBy(*hot.salted_keys).orderBy("template_id", *fields)) if hot.found else F.lit(0)
+    within_slice = Window.partitionBy(*hot.salted_keys).orderBy("template_id", *fields)
+    position = F.row_number().over(within_slice) if hot.found else F.lit(0)
     bundles = (
         hot.fact_side(probes)
         .withColumn("bundle", F.floor(position / rows_per_slice))
@@ -47,8 +50,17 @@ def bundle_probes(
     )
     pictures = hot.lookup_side(images.where(is_valid()))
     patterns = templates.where(is_valid()).selectExpr("template_id", "image AS template")
-    joined = bundles.join(pictures, hot.salted_keys).join(patterns, "template_id", "left")
-    return joined.where("coalesce(template.width, 0) > 0").select(*images.columns, "template_id", "template", "probes")
+    joined = bundles.join(pictures, hot.salted_keys).join(patterns, "template_id")
+    return joined.select(*images.columns, "template_id", "template", "probes")
+
+
+def group_records(records: np.ndarray, *names: str) -> Iterator[tuple[tuple, np.ndarray]]:
+    """Records by the values of some of their fields; all of them together if no field is named."""
+    if not names:
+        yield (), records
+        return
+    for values, indices in index_groups(*(records[name].tolist() for name in names)).items():
+        yield values, records[indices]
 
 
 def map_probes(
@@ -59,39 +71,37 @@ def map_probes(
     schema: str,
     rows_per_slice: int = ROWS_PER_SLICE,
 ) -> DataFrame:
-    """Call ``kernel(grays, variant, probes)`` for each image and each variant that fits into it.
+    """Call ``kernel(grays, variant, probes)`` for stacks of images and each variant that fits into them.
 
-    Probes name their variant by ``rotation`` and ``scale``; without these columns it is the plain template.
+    Probes and the kernel's pieces name their image by ``layer``. Probes name their variant by
+    ``rotation`` and ``scale``; without these columns it is the plain template.
     """
-    if "rotation" in probes.columns:
+    shaping = ("rotation", "scale") if "rotation" in probes.columns else ()
+    if shaping:
         probes = probes.where(f"rotation IN {RIGHT_ANGLES} AND scale > 0 AND scale < double('inf')")
-    variants: dict[tuple, Variant] = {}
-
-    def per_bundle(template_id: int, image: dict, template: dict, bundle: np.ndarray) -> Iterator[Piece]:
-        grays = lum3_of(image)
-        for shape, chosen in _by_variant(bundle):
-            if len(variants) > CACHED_VARIANTS:
-                variants.clear()
-            if (template_id, shape) not in variants:
-                variants[template_id, shape] = Variant(template, *shape)
-            if variants[template_id, shape].fits(grays):
-                yield from kernel(grays, variants[template_id, shape], chosen)
 
-    bundles = bundle_probes(probes, images, templates, rows_per_slice)
-    return map_rows(bundles, per_bundle, ["template_id", "image", "template", "probes"], schema, PAIR)
+    def per_batch(batch: pa.RecordBatch) -> Iterator[Piece]:
+        for rows, grays, records in _stack_bundles(batch):
+            template = batch["template"][rows[0]].as_py()
+            for shape, chosen in group_records(records, *shaping):
+                variant = Variant(template, *shape)
+                if variant.fits(grays):
+                    yield from ({**piece, "row": rows[piece["layer"]]} for piece in kernel(grays, variant, chosen))
 
+    bundles = bundle_probes(probes, images.select("image_id", "image"), templates, rows_per_slice)
+    return map_batches(bundles, per_batch, schema, PAIR)
 
-def group_records(records: np.ndarray, *names: str) -> Iterator[tuple[tuple, np.ndarray]]:
-    """The records of a bundle by the values of some of their fields."""
-    groups = defaultdict(list)
-    for index, values in enumerate(zip(*(records[name].tolist() for name in names))):
-        groups[values].append(index)
-    for values, indices in groups.items():
-        yield values, records if len(groups) == 1 else records[indices]
 
-
-def _by_variant(bundle: np.ndarray) -> Iterable[tuple[tuple, np.ndarray]]:
-    return group_records(bundle, "rotation", "scale") if "rotation" in bundle.dtype.names else [((), bundle)]
+def _stack_bundles(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Bundles of one template and image size together: their rows, their images' grays and their probes."""
+    sides = (batch["image"].field(side).to_pylist() for side in ("width", "height"))
+    for (_, width, height), alike in index_groups(batch["template_id"].to_pylist(), *sides).items():
+        layers = max(STACK_PIXELS // (width * height), 1)
+        for start in range(0, len(alike), layers):
+            rows = np.array(alike[start : start + layers])
+            grays = np.array([lum3_of(image) for image in batch["image"].take(rows).to_pylist()])
+            bundles = batch["probes"].take(rows)
+            yield rows, grays, as_records(bundles.flatten(), layer=bundles.value_parent_indices())
 
 
 def _with_own_fields(placements: DataFrame, schema: str) -> str:
@@ -116,17 +126,19 @@ def map_windows(
         step = GATHER_PIXELS // pattern.weights.size + 1
         for start in range(0, len(inside), step):
             part = inside[start : start + step]
-            yield {**as_piece(part), **describe(stack.windows(pattern, 0, part["x"], part["y"]), pattern)}
+            windows = stack.windows(pattern, part["layer"], part["x"], part["y"])
+            yield {**as_piece(part), **describe(windows, pattern)}
 
     return map_probes(placements, images, templates, kernel, _with_own_fields(placements, schema))
 
 
 def score_placements(placements: DataFrame, images: DataFrame, templates: DataFrame) -> DataFrame:
     """The placements that have a score, with their ``coef``."""
-    scored = map_windows(
-        placements, images, templates, lambda windows, pattern: {"coef": pattern.score(windows)}, "coef double"
-    )
-    return scored.where("coef IS NOT NULL")
+
+    def score(windows: np.ndarray, pattern: Pattern) -> Piece:
+        return {"coef": pattern.score(windows)}
+
+    return map_windows(placements, images, templates, score, "coef double").where("coef IS NOT NULL")
 
 
 def align_template(placements: DataFrame, images: DataFrame, templates: DataFrame) -> DataFrame:
@@ -147,7 +159,9 @@ def align_template(placements: DataFrame, images: DataFrame, templates: DataFram
     )
 
 
-def crop_windows(placements: DataFrame, images: DataFrame, templates: DataFrame, image_columns: Sequence[str] = ()) -> DataFrame:
+def crop_windows(
+    placements: DataFrame, images: DataFrame, templates: DataFrame, image_columns: Sequence[str] = ()
+) -> DataFrame:
     """The placements of plain templates that fit, with the window, all channels kept, as their ``image``.
 
     ``image_columns`` are carried over from the images.
@@ -161,8 +175,9 @@ def crop_windows(placements: DataFrame, images: DataFrame, templates: DataFrame,
             if 0 <= x <= image["width"] - width and 0 <= y <= image["height"] - height:
                 yield {**probe, "image": as_image(samples[y : y + height, x : x + width])}
 
+    bundles = bundle_probes(placements, images, templates)
     schema = _with_own_fields(placements, f"image {IMAGE_TYPE}")
-    return map_rows(bundle_probes(placements, images, templates), kernel, ["image", "template", "probes"], schema, [*PAIR, *image_columns])
+    return map_rows(bundles, kernel, ["image", "template", "probes"], schema, [*PAIR, *image_columns])
 
 
 def climb_to_peak(placements: DataFrame, images: DataFrame, templates: DataFrame) -> DataFrame:
@@ -174,7 +189,7 @@ def climb_to_peak(placements: DataFrame, images: DataFrame, templates: DataFrame
     def kernel(grays: np.ndarray, variant: Variant, probes: np.ndarray) -> Iterator[Piece]:
         stack, pattern = Stack.whole(grays), variant.pattern()
         inside = probes[stack.holds(pattern, probes["x"], probes["y"])]
-        start = stack.scores_at(pattern, np.zeros(len(inside), int), inside["x"], inside["y"])
+        start = stack.scores_at(pattern, inside["layer"], inside["x"], inside["y"])
         scored = ~np.isnan(start.coef)
         peak, moves = climb(stack, pattern, start.take(scored))
         yield {**as_piece(inside[scored]), **peak._asdict(), "move_count": moves}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -12,12 +13,12 @@ from patchscout import settings
 from patchscout.batches import Piece
 from patchscout.functions.images import is_valid
 from patchscout.functions.scores import best_of
-from patchscout.kernels.correlation import AnchorMap, Anchors, Stack
+from patchscout.kernels.correlation import AnchorMap, Stack
 from patchscout.kernels.search import Variant, coarse_to_fine, pyramid_margin
 from patchscout.operators.images import REGION, crop_to_gray
 from patchscout.operators.joins import look_up
 from patchscout.operators.placements import PAIR, group_records, map_probes
-from patchscout.operators.scoring import ANCHOR_SCHEMA
+from patchscout.operators.scoring import ANCHOR_SCHEMA, RECTANGLE_SCHEMA, as_rectangle, explode_anchors
 from patchscout.operators.tiles import TILE_SIDE
 
 # A request can cover a whole image, so an image counts as hot with fewer requests than reports.
@@ -26,6 +27,14 @@ REQUESTS_PER_SLICE = 1_000
 SCALE_STEPS = "(scale_max - scale_min) div scale_step"
 
 
+class _Demand(NamedTuple):
+    """A request within a task: the columns that name it, its image's layer in the tiles, and its region."""
+
+    labels: Piece
+    tile_layer: int
+    bounds: list[int]
+
+
 def with_defaults(requests: DataFrame) -> DataFrame:
     """The requests with their null settings filled in."""
     defaults = {
@@ -77,44 +86,56 @@ def _bounded(requests: DataFrame, *columns: str) -> DataFrame:
 
 def _tiles_in_demand(
     grays: np.ndarray, variant: Variant, probes: np.ndarray, tile_side: int, margin: int = 0
-) -> Iterator[tuple[Stack, list]]:
-    """The tiles of an image that some region touches, each with the id and bounds of those requests."""
-    regions = probes[["request_id", *REGION]].tolist()
+) -> Iterator[tuple[Stack, list[_Demand]]]:
+    """The tiles of the probed images that some region touches, each with those requests."""
+    probed, tile_layers = np.unique(probes["layer"], return_inverse=True)
+    demands = [
+        _Demand({"layer": layer, "request_id": request_id}, tile_layer, bounds)
+        for (layer, request_id, *bounds), tile_layer in zip(probes[["layer", "request_id", *REGION]].tolist(), tile_layers)
+    ]
     step = max(tile_side, variant.width, variant.height)
-    for tile in Stack.cut(grays, step, variant.width - 1, variant.height - 1, margin):
-        across, down = tile.across, tile.down
-        touching = [
-            (request_id, x_min, x_max, y_min, y_max)
-            for request_id, x_min, x_max, y_min, y_max in regions
-            if x_min < across.own_stop and x_max > across.own_start and y_min < down.own_stop and y_max > down.own_start
-        ]
+    for tile in Stack.cut(grays[probed], step, variant.width - 1, variant.height - 1, margin):
+        touching = [demand for demand in demands if tile.touches(*demand.bounds)]
         if touching:
             yield tile, touching
 
 
 def _reduce_regions(
-    requests: DataFrame, images: DataFrame, templates: DataFrame, reducer: Callable[[AnchorMap], Anchors], tile_side: int
+    requests: DataFrame,
+    images: DataFrame,
+    templates: DataFrame,
+    reducer: Callable[[AnchorMap], Piece],
+    schema: str,
+    tile_side: int,
 ) -> DataFrame:
     def kernel(grays: np.ndarray, variant: Variant, probes: np.ndarray) -> Iterator[Piece]:
-        for tile, regions in _tiles_in_demand(grays, variant, probes, tile_side):
-            scores = tile.owned(tile.scores(variant.pattern()))
-            for request_id, *bounds in regions:
-                yield {**reducer(scores.crop(*bounds))._asdict(), "request_id": request_id}
+        for tile, demands in _tiles_in_demand(grays, variant, probes, tile_side):
+            left, top, values = tile.owned(tile.scores(variant.pattern()))
+            for labels, tile_layer, bounds in demands:
+                yield reducer(AnchorMap(left, top, values[tile_layer, None]).crop(*bounds)) | labels
 
-    schema = f"request_id bigint, {ANCHOR_SCHEMA}"
-    return map_probes(_bounded(requests), images, templates, kernel, schema, REQUESTS_PER_SLICE)
+    return map_probes(_bounded(requests), images, templates, kernel, f"request_id bigint, {schema}", REQUESTS_PER_SLICE)
 
 
-def region_scores(requests: DataFrame, images: DataFrame, templates: DataFrame, tile_side: int = TILE_SIDE) -> DataFrame:
+def region_scores(
+    requests: DataFrame, images: DataFrame, templates: DataFrame, tile_side: int = TILE_SIDE
+) -> DataFrame:
     """The plain template's full-size score at every fitting anchor of each request's region."""
-    return _reduce_regions(requests, images, templates, AnchorMap.all, tile_side)
+    schema = f"{RECTANGLE_SCHEMA}, coef array<double>"
+    return explode_anchors(_reduce_regions(requests, images, templates, as_rectangle, schema, tile_side))
 
 
-def best_in_region(requests: DataFrame, images: DataFrame, templates: DataFrame, tile_side: int = TILE_SIDE) -> DataFrame:
+def best_in_region(
+    requests: DataFrame, images: DataFrame, templates: DataFrame, tile_side: int = TILE_SIDE
+) -> DataFrame:
     """The best of :func:`region_scores` for each request that has a score."""
-    per_tile = _reduce_regions(requests, images, templates, AnchorMap.best, tile_side)
-    best = per_tile.groupBy("request_id", *PAIR).agg(best_of("x", "y").alias("best"))
-    return best.select("request_id", *PAIR, "best.*")
+
+    def best(scores: AnchorMap) -> Piece:
+        return scores.best()._asdict()
+
+    per_tile = _reduce_regions(requests, images, templates, best, ANCHOR_SCHEMA, tile_side)
+    merged = per_tile.groupBy("request_id", *PAIR).agg(best_of("x", "y").alias("best"))
+    return merged.select("request_id", *PAIR, "best.*")
 
 
 def run_requests(sound: DataFrame, images: DataFrame, templates: DataFrame, tile_side: int = TILE_SIDE) -> DataFrame:
@@ -129,14 +150,14 @@ def run_requests(sound: DataFrame, images: DataFrame, templates: DataFrame, tile
     probes = _bounded(variants, "rotation", "double(scale_min + steps * scale_step) AS scale", "levels", "success_rate")
 
     def kernel(grays: np.ndarray, variant: Variant, bundle: np.ndarray) -> Iterator[Piece]:
-        labels = {"rotation": variant.rotation, "scale": variant.scale}
+        shape = {"rotation": variant.rotation, "scale": variant.scale}
         for (levels, success_rate), alike in group_records(bundle, "levels", "success_rate"):
             margin = pyramid_margin(levels, min(variant.width, variant.height))
-            for tile, regions in _tiles_in_demand(grays, variant, alike, tile_side, margin):
+            for tile, demands in _tiles_in_demand(grays, variant, alike, tile_side, margin):
                 found = dict(coarse_to_fine(tile, variant, levels, success_rate)).get(levels)
-                for request_id, x_min, x_max, y_min, y_max in regions if found else ():
-                    inside = (found.x >= x_min) & (found.x < x_max) & (found.y >= y_min) & (found.y < y_max)
-                    yield {**found.take(inside)._asdict(), "request_id": request_id, **labels}
+                if found is not None:
+                    for labels, tile_layer, bounds in demands:
+                        yield found.take((found.layer == tile_layer) & found.inside(*bounds))._asdict() | labels | shape
 
     schema = f"request_id bigint, rotation int, scale double, {ANCHOR_SCHEMA}"
     return map_probes(probes, images, templates, kernel, schema, REQUESTS_PER_SLICE).drop(*PAIR)

@@ -39,7 +39,7 @@ def pack(pixels: DataFrame) -> DataFrame:
     place = [*other_columns(pixels, "x", "y", "lum3"), "y", "run"]
     bits = f"shiftleft(bigint(coalesce(lum3, {NULL}) + {CODE_OFFSET}), 16 * (x & 3)) AS bits"
     coded = pixels.selectExpr("*", "shiftright(x, 5) AS run", "shiftright(x, 2) & 7 AS word", bits)
-    words = (F.expr(f"bit_or(if(word = {index}, bits, 0)) AS {name}") for index, name in enumerate(WORDS))
+    words = (F.expr(f"coalesce(bit_or(bits) FILTER (WHERE word = {index}), 0) AS {name}") for index, name in enumerate(WORDS))
     return coded.where(" AND ".join(f"{name} IS NOT NULL" for name in place)).groupBy(*place).agg(*words)
 
 

@@ -25,91 +25,129 @@ from patchscout.operators.bank import TemplateBank
 ANCHOR_SCHEMA = "x int, y int, coef double"
 SIZE_SCHEMA = "template_width int, template_height int"
 
+# A rectangle of anchors whose values lie in arrays, column by column from the anchor (first_x, first_y).
+RECTANGLE_SCHEMA = "first_x int, first_y int, column_length int"
+
 
 def size_of(pattern: Pattern) -> Piece:
     """The columns of ``SIZE_SCHEMA``."""
     return {"template_width": pattern.width, "template_height": pattern.height}
 
 
+def as_rectangle(anchors: AnchorMap, name: str = "coef") -> Piece:
+    """One row per layer, with the columns of ``RECTANGLE_SCHEMA`` and the array of its values."""
+    layers, rows, columns = anchors.values.shape
+    return {
+        "layer": np.arange(layers),
+        "first_x": anchors.left,
+        "first_y": anchors.top,
+        "column_length": rows,
+        name: anchors.values.transpose(0, 2, 1).reshape(layers, rows * columns),
+    }
+
+
+def explode_anchors(rectangles: DataFrame, first: str = "coef", *others: str) -> DataFrame:
+    """One row per anchor ``(x, y)`` of each rectangle, with its values of the named arrays."""
+    keys = other_columns(rectangles, "first_x", "first_y", "column_length", first, *others)
+    return rectangles.selectExpr("*", f"posexplode({first})").selectExpr(
+        *keys,
+        "first_x + int(pos div column_length) AS x",
+        "first_y + pos % column_length AS y",
+        f"col AS {first}",
+        *(f"{name}[pos] AS {name}" for name in others),
+    )
+
+
+def _scan_level_one(
+    rasters: DataFrame,
+    bank: TemplateBank,
+    kernel: Callable[[Stack, Pattern], Iterable[Piece]],
+    schema: str,
+    padded: bool = False,
+) -> DataFrame:
+    halvings = bank.settings.levels - 1
+
+    def if_it_fits(stack: Stack, variant: Variant) -> Iterable[Piece]:
+        return kernel(stack, variant.pattern(halvings)) if variant.fits(stack.grays, halvings) else ()
+
+    return bank.scan(bank.tiling(halvings, padded=padded).cut(rasters), if_it_fits, schema)
+
+
 def reduce_scores(
     rasters: DataFrame,
     bank: TemplateBank,
-    reducer: Callable[[AnchorMap, Pattern, Stack], Iterable[Piece]],
+    reducer: Callable[[AnchorMap, Pattern], Iterable[Piece]],
     schema: str,
     include_last: bool,
     padded: bool = False,
 ) -> DataFrame:
     """Hand each tile's own scores to a reducer, so that only what it keeps leaves the task."""
-    halvings = bank.settings.levels - 1
 
-    def kernel(stack: Stack, variant: Variant) -> Iterator[Piece]:
-        if variant.fits(stack.grays, halvings):
-            pattern = variant.pattern(halvings)
-            scores = stack.owned(stack.scores(pattern, include_last))
-            if scores.values.size:
-                yield from reducer(scores, pattern, stack)
+    def kernel(stack: Stack, pattern: Pattern) -> Iterable[Piece]:
+        scores = stack.owned(stack.scores(pattern, include_last))
+        return reducer(scores, pattern) if scores.values.size else ()
 
-    return bank.scan(bank.tiling(halvings, padded=padded).cut(rasters), kernel, schema)
+    return _scan_level_one(rasters, bank, kernel, schema, padded)
 
 
 def ncc(rasters: DataFrame, bank: TemplateBank, include_last: bool = False) -> DataFrame:
     """The whole score maps: ``x``, ``y`` and ``coef`` of every anchor."""
-    return reduce_scores(rasters, bank, lambda scores, *_: [scores.all()._asdict()], ANCHOR_SCHEMA, include_last)
+    schema = f"{RECTANGLE_SCHEMA}, coef array<double>"
+    return explode_anchors(reduce_scores(rasters, bank, lambda scores, _: [as_rectangle(scores)], schema, include_last))
 
 
 def match_templates(rasters: DataFrame, bank: TemplateBank) -> DataFrame:
-    """The score maps at the inner anchors in a form to store: one row per tile and variant.
+    """The score maps at the inner anchors in the form to store: one rectangle per tile and variant.
 
-    A row has the ``level``, the variant's size there, the array ``scores`` of (x, y, coef), and its
-    counts and extremes, from which :func:`summarize_scores` works without reading the arrays.
+    A row has the ``level``, the variant's size there, its first anchor and the array ``coef``, which
+    :func:`explode_anchors` turns into a row per anchor. It also has its counts and extremes, from
+    which :func:`summarize_scores` works without reading the arrays.
     """
     success_rate = bank.settings.success_rate
 
-    def nest(scores: AnchorMap, pattern: Pattern, _: Stack) -> Iterator[Piece]:
-        layers = len(scores.values)
-        _, x, y, coef = (values.reshape(layers, -1) for values in scores.all())
+    def describe(scores: AnchorMap, pattern: Pattern) -> Iterator[Piece]:
+        rectangle = as_rectangle(scores)
+        coef = rectangle["coef"]
         yield {
-            "layer": np.arange(layers),
-            "level": 1,
+            **rectangle,
             **size_of(pattern),
+            "level": 1,
             "anchor_count": coef.shape[1],
             "null_count": np.isnan(coef).sum(axis=1),
             "match_count": reaches(coef, success_rate).sum(axis=1),
             "min_coef": np.fmin.reduce(coef, axis=1),
             "max_coef": np.fmax.reduce(coef, axis=1),
-            "x": x,
-            "y": y,
-            "coef": coef,
         }
 
     summary = "anchor_count bigint, null_count bigint, match_count bigint, min_coef double, max_coef double"
-    schema = f"level int, {SIZE_SCHEMA}, {summary}, x array<int>, y array<int>, coef array<double>"
-    maps = reduce_scores(rasters, bank, nest, schema, include_last=False)
-    return maps.withColumn("scores", F.arrays_zip("x", "y", "coef")).drop("x", "y", "coef")
+    schema = f"level int, {SIZE_SCHEMA}, {summary}, {RECTANGLE_SCHEMA}, coef array<double>"
+    return reduce_scores(rasters, bank, describe, schema, include_last=False)
 
 
 def summarize_scores(maps: DataFrame) -> DataFrame:
     """Per score map of :func:`match_templates`: its numbers of anchors, null scores and matches, and its extremes."""
     merges = {"anchor_count": F.sum, "null_count": F.sum, "match_count": F.sum, "min_coef": F.min, "max_coef": F.max}
-    return maps.groupBy(*other_columns(maps, "scores", *merges)).agg(*(merge(name).alias(name) for name, merge in merges.items()))
+    keys = other_columns(maps, "first_x", "first_y", "column_length", "coef", *merges)
+    return maps.groupBy(*keys).agg(*(merge(name).alias(name) for name, merge in merges.items()))
 
 
 def leading_scores(rasters: DataFrame, bank: TemplateBank, count: int) -> DataFrame:
     """The first ``count`` inner anchors of each score map, by x and then y.
 
     This equals :func:`first_scores` of :func:`ncc`, but an anchor's rank follows from its position,
-    so no score is sorted or shuffled.
+    so no score is sorted or shuffled, and tiles that lie further on are not scored at all.
     """
-    halvings = bank.settings.levels - 1
 
-    def kernel(stack: Stack, variant: Variant) -> Iterator[Piece]:
-        column_length = stack.down.side - (variant.height >> halvings)
-        if variant.fits(stack.grays, halvings) and stack.across.own_start * column_length + stack.down.own_start < count:
-            scores = stack.owned(stack.scores(variant.pattern(halvings), include_last=False))
-            anchors = scores.crop(0, count // max(column_length, 1) + 1, 0, count).all()
-            yield anchors.take(anchors.x * np.int64(column_length) + anchors.y < count)._asdict()
+    def kernel(stack: Stack, pattern: Pattern) -> Iterator[Piece]:
+        column_length = stack.down.side - pattern.height
+        wanted = count - stack.across.own_start * column_length - stack.down.own_start
+        if wanted > 0 and column_length:
+            rectangle = as_rectangle(stack.owned(stack.scores(pattern, include_last=False)))
+            whole_columns, rest = divmod(wanted, column_length)
+            in_tile = whole_columns * rectangle["column_length"] + min(rest, rectangle["column_length"])
+            yield {**rectangle, "coef": rectangle["coef"][:, :in_tile].copy()}
 
-    return bank.scan(bank.tiling(halvings).cut(rasters), kernel, ANCHOR_SCHEMA)
+    return explode_anchors(_scan_level_one(rasters, bank, kernel, f"{RECTANGLE_SCHEMA}, coef array<double>"))
 
 
 def first_scores(scores: DataFrame, count: int) -> DataFrame:
@@ -120,19 +158,17 @@ def first_scores(scores: DataFrame, count: int) -> DataFrame:
 
 def window_moments(rasters: DataFrame, bank: TemplateBank, include_last: bool = False) -> DataFrame:
     """Per window without a hole: the sums of its grays, their squares and their products with the variant's."""
-    halvings = bank.settings.levels - 1
+    divisors = {"gray_sum": 3, "square_sum": 9, "cross_sum": 9}
 
-    def kernel(stack: Stack, variant: Variant) -> Iterator[Piece]:
-        if variant.fits(stack.grays, halvings):
-            pattern = variant.pattern(halvings)
-            planes = (stack.complete(pattern), *stack.moments(pattern))
-            complete, *moments = (stack.owned(stack.placed(plane, pattern, include_last)) for plane in planes)
-            layer, x, y, _ = complete.where(complete.values)
-            sums, squares, products = (moment.values[complete.values] for moment in moments)
-            yield {"layer": layer, "x": x, "y": y, "gray_sum": sums / 3, "square_sum": squares / 9, "cross_sum": products / 9}
+    def kernel(stack: Stack, pattern: Pattern) -> Iterator[Piece]:
+        complete, piece = stack.complete(pattern), {}
+        for (name, divisor), sums in zip(divisors.items(), stack.moments(pattern)):
+            values = stack.placed(np.where(complete, sums / divisor, np.nan), pattern, include_last)
+            piece |= as_rectangle(stack.owned(values), name)
+        yield piece
 
-    schema = "x int, y int, gray_sum double, square_sum double, cross_sum double"
-    return bank.scan(bank.tiling(halvings).cut(rasters), kernel, schema)
+    schema = ", ".join([RECTANGLE_SCHEMA, *(f"{name} array<double>" for name in divisors)])
+    return explode_anchors(_scan_level_one(rasters, bank, kernel, schema), *divisors).where("gray_sum IS NOT NULL")
 
 
 def tile_summaries(rasters: DataFrame, bank: TemplateBank, include_last: bool = True) -> DataFrame:
@@ -142,16 +178,18 @@ def tile_summaries(rasters: DataFrame, bank: TemplateBank, include_last: bool =
     """
     success_rate = bank.settings.success_rate
 
-    def summarize(scores: AnchorMap, pattern: Pattern, _: Stack) -> Iterator[Piece]:
+    def summarize(scores: AnchorMap, pattern: Pattern) -> Iterator[Piece]:
         layers, best = len(scores.values), scores.best()
-        placement = np.full((3, layers), np.nan)
-        placement[:, best.layer] = best.x, best.y, best.coef
+        x, y, coef = np.full((3, layers), np.nan)
+        x[best.layer], y[best.layer], coef[best.layer] = best.x, best.y, best.coef
         yield {
             "layer": np.arange(layers),
             "template_is_flat": not pattern.contrast,
             "match_count": np.bincount(scores.matches(success_rate).layer, minlength=layers),
             "max_coef": np.fmax.reduce(scores.values, axis=(1, 2)),
-            **dict(zip(("x", "y", "coef"), placement)),
+            "x": x,
+            "y": y,
+            "coef": coef,
         }
 
     schema = f"template_is_flat boolean, match_count bigint, max_coef double, {ANCHOR_SCHEMA}"

@@ -6,8 +6,8 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark import TaskContext
-from pyspark.sql import functions as F
 
+from patchscout.operators.scoring import explode_anchors
 from patchscout.plans import exports, images, search
 from patchscout.plans.match_table import MatchTable
 from patchscout.sources import png_files
@@ -76,7 +76,7 @@ def test_one_pyramid_level_can_be_read_alone(spark, awkward, tmp_path):
 
 def test_stored_score_maps_hold_every_score(spark, awkward, tmp_path):
     search.coarse_variant_scores(spark, awkward.folder, str(tmp_path), search.FULL_SIZE)
-    assert_rows(read_table(spark, str(tmp_path)).select("image_id", "template_id", F.inline("scores")), searches.score_maps(awkward))
+    assert_rows(explode_anchors(read_table(spark, str(tmp_path))).select("image_id", "template_id", "x", "y", "coef"), searches.score_maps(awkward))
 
 
 def test_the_match_table_does_not_depend_on_batches_or_their_order(spark, awkward, tmp_path):
