@@ -14,11 +14,12 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
 OUTPUT_BATCH_BYTES = 4 << 20
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 Piece = dict[str, object]
 
@@ -59,15 +60,18 @@ def other_columns(df: DataFrame, *names: str) -> list[str]:
     return [name for name in df.columns if name not in names]
 
 
+def task_count(spark: SparkSession) -> int:
+    """The shuffle partitions if the session sets them, and at least one task per core."""
+    return max(int(spark.conf.get(SHUFFLE_PARTITIONS, None) or 1), spark.sparkContext.defaultParallelism)
+
+
 def spread(df: DataFrame, *keys: str | Column) -> DataFrame:
     """Partition by the keys ahead of work that is heavy for its bytes.
 
-    Adaptive execution merges partitions by their size in bytes, which would leave cores idle. An
-    explicit count is exempt: the configured shuffle partitions, and at least one per core.
+    Adaptive execution merges partitions by their size in bytes, which would leave cores idle; an
+    explicit count is exempt from that.
     """
-    spark = df.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 1)
-    return df.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)
+    return df.repartition(task_count(df.sparkSession), *keys)
 
 
 def index_groups(*columns: Iterable) -> dict[tuple, list[int]]:

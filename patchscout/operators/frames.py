@@ -119,7 +119,8 @@ def search_by_example(
     key = "struct(review_id, image_id AS source_id, unix_micros(captured_at) AS micros)"
     position = F.row_number().over(Window.partitionBy(*slot).orderBy("review_id"))
     blocks = (
-        examples.withColumn("block", F.concat_ws("/", *slot, F.floor(position / EXAMPLES_PER_BLOCK)))
+        spread(examples, *slot)
+        .withColumn("block", F.concat_ws("/", *slot, F.floor(position / EXAMPLES_PER_BLOCK)))
         .groupBy(*slot, "block")
         .agg(F.expr(f"collect_list(struct({key} AS key, image)) AS members"))
     )

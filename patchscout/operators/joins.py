@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patchscout.batches import spread
+from patchscout.batches import spread, task_count
 
 MAX_HOT_KEYS = 10_000
 ROWS_PER_SLICE = 20_000
@@ -16,10 +16,6 @@ LOOKUP_ROWS_PER_BLOCK = 100_000
 MAX_BROADCAST_IDS = 2_000_000
 
 
-def _shuffle_partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 class HotKeys:
     """Salt for the keys of ``facts`` that have more than ``rows_per_slice`` rows.
 
@@ -30,7 +26,7 @@ class HotKeys:
 
     def __init__(self, facts: DataFrame, keys: Sequence[str], rows_per_slice: int = ROWS_PER_SLICE, salt: str = "salt"):
         self.keys, self.salt = list(keys), salt
-        slices = f"int(least(ceil(count / {rows_per_slice}), {4 * _shuffle_partitions(facts)})) AS slices"
+        slices = f"int(least(ceil(count / {rows_per_slice}), {4 * task_count(facts.sparkSession)})) AS slices"
         heavy = facts.groupBy(*keys).count().where(f"count > {rows_per_slice}").dropna()
         heaviest = heavy.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).selectExpr(*keys, slices).toArrow()
         self.found = heaviest.num_rows > 0
@@ -76,15 +72,15 @@ def look_up(facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner"
 def keep_listed(rows: DataFrame, listing: DataFrame, key: str, max_broadcast: int = MAX_BROADCAST_IDS) -> DataFrame:
     """The rows whose numeric id occurs in ``listing``. Files outside its range of ids are not read.
 
-    The listing is counted first. A short one is broadcast; with a long one, the rows' hot keys are salted.
+    The listing is counted first. A short one is broadcast; a long one goes through :func:`look_up`,
+    which salts hot keys and drops copies of a row.
     """
     ids = listing.select(key)
     count, least, greatest = ids.agg(F.count(key), F.min(key), F.max(key)).first()
     in_range = rows.where(F.col(key).between(least, greatest))
     if count <= max_broadcast:
         return in_range.join(F.broadcast(ids), key, "left_semi")
-    hot = HotKeys(in_range, [key])
-    return hot.split(in_range, *rows.columns).join(hot.lookup_side(ids), hot.salted_keys, "left_semi").drop(hot.salt)
+    return look_up(in_range, ids, key, "left_semi")
 
 
 def with_every_block(rows: DataFrame, lookup: DataFrame, blocks: int, identity: Sequence[str]) -> DataFrame:
@@ -92,7 +88,7 @@ def with_every_block(rows: DataFrame, lookup: DataFrame, blocks: int, identity:
 
     This is the way beyond a broadcast: an equi-join in which no task holds more than one block.
     """
-    lanes = math.ceil(4 * _shuffle_partitions(rows) / blocks)
+    lanes = math.ceil(4 * task_count(rows.sparkSession) / blocks)
     members = (
         lookup.groupBy(F.pmod(F.hash(*lookup.columns), F.lit(blocks)).alias("block"))
         .agg(F.collect_list(F.struct(*lookup.columns)).alias("members"))

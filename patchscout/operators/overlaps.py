@@ -2,31 +2,36 @@
 
 Two boxes *clash* if they share more than half of their union. Each then covers the other's centre,
 and their longer sides differ by less than a factor of two. So boxes are dealt out to grid cells,
-with coarser grids for larger boxes: a box is at *home* in the cell of its centre and a *guest* in
-every other cell where it could clash with a box at home. A cell runs the greedy rule and leaves
-open only what hangs on a guest's fate, which the next pass knows.
+in coarser *tiers* of grids the larger they are: a box is at *home* in the cell of its centre and a
+*guest* in every other cell where it could clash with a box at home. A cell runs the greedy rule
+and leaves open only what hangs on a guest's fate, which a later pass knows.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patchscout.batches import Piece, map_batches
+from patchscout.batches import Piece, map_batches, spread
 from patchscout.functions.scores import is_accepted
 from patchscout.operators.placements import PAIR
 from patchscout.operators.reports import BOX
 from patchscout.sources.storage import checkpoint
 
-CELL_SIDE = 512
+CELL_SIDE = 256
 CELL = [*PAIR, "tier", "cell_x", "cell_y"]
 REPORT = ["report_id", *PAIR, *BOX, "coefficient"]
 
+# Within a cell of tier 0, boxes are looked up by their centre in squares of 2 to this power a side.
+BUCKET_BITS = 3
+
 # The kept boxes of this many passes are checkpointed together, to keep the plan short.
 PASSES_PER_MERGE = 16
 
@@ -37,22 +42,23 @@ def suppress_overlaps(reports: DataFrame, cell_side: int = CELL_SIDE) -> DataFra
     Stronger means a greater coefficient, then a smaller ``report_id``.
     """
     # Of equal boxes only the strongest can be kept, which leaves a cell no more boxes than fit into it.
-    undecided = (
+    contenders = (
         reports.where(is_accepted())
         .groupBy(*PAIR, *BOX)
         .agg(F.expr("min(struct(-coefficient AS weakness, report_id)) AS strongest"))
         .selectExpr("strongest.report_id", *PAIR, *BOX, "-strongest.weakness AS coefficient", "false AS kept")
     )
-    contenders, kept = undecided, []
+    kept_per_pass = []
     while True:
         survivors = checkpoint(_sweep(contenders, cell_side))
-        kept.append(survivors.where("kept"))
-        undecided, all_kept = survivors.where("NOT kept"), reduce(DataFrame.union, kept)
+        kept_per_pass.append(survivors.where("kept"))
+        kept, undecided = reduce(DataFrame.union, kept_per_pass), survivors.where("NOT kept")
         if not undecided.count():
-            return all_kept.select(*REPORT)
-        if len(kept) >= PASSES_PER_MERGE:
-            kept = [all_kept := checkpoint(all_kept)]
-        contenders = undecided.unionByName(all_kept.join(undecided.select(*PAIR).distinct(), PAIR, "left_semi"))
+            return kept.select(*REPORT)
+        if len(kept_per_pass) >= PASSES_PER_MERGE:
+            kept = checkpoint(kept)
+            kept_per_pass = [kept]
+        contenders = undecided.unionByName(kept.join(undecided.select(*PAIR), PAIR, "left_semi"))
 
 
 def _sweep(boxes: DataFrame, cell_side: int) -> DataFrame:
@@ -61,56 +67,56 @@ def _sweep(boxes: DataFrame, cell_side: int) -> DataFrame:
     def tier(length: str) -> str:
         return f"length(bin((8 * ({length})) div {cell_side})) - 1"
 
+    # The grid starts a little outside the image, so that boxes which stick out of it need no further pass.
     def cell(position: str) -> str:
-        return f"floor(({position} + {cell_side // 16}L) / shiftleft({cell_side}L, tier))"
+        return f"floor(({position} + {cell_side // 16}) / shiftleft({cell_side}L, tier))"
 
     longer = "bigint(greatest(template_width, template_height))"
     placed = boxes.selectExpr("*", f"explode(sequence({tier(f'{longer} div 2')}, {tier(f'{longer} * 2')})) AS tier")
     home = f"tier = {tier(longer)}"
     for axis, side in (("x", "template_width"), ("y", "template_height")):
-        covered = f"explode(sequence({cell(axis)}, {cell(f'bigint({axis}) + {side} - 1')}))"
-        placed = placed.withColumn(f"cell_{axis}", F.expr(covered))
-        home += f" AND cell_{axis} = {cell(f'{axis} + {side} div 2')}"
-    ordered = (
-        placed.withColumn("home", F.expr(home))
-        .repartition(*CELL)
-        .sortWithinPartitions(*CELL, F.desc("coefficient"), "report_id")
-    )
+        first, centre, last = (cell(f"bigint({axis}) + {offset}") for offset in ("0", f"{side} div 2", f"{side} - 1"))
+        placed = placed.selectExpr("*", f"explode(sequence({first}, {last})) AS cell_{axis}")
+        home += f" AND cell_{axis} = {centre}"
+    cells = spread(placed.withColumn("home", F.expr(home)), *CELL)
+    ordered = cells.sortWithinPartitions(*CELL, F.desc("coefficient"), "report_id")
     return map_batches(ordered, _GreedySweep(), "kept boolean", REPORT)
 
 
 class _GreedySweep:
-    """Streams a task's boxes, sorted by cell and strength. Only a cell's survivors outlast a batch."""
+    """Streams a task's boxes, sorted by cell and strength, and holds only the current cell's survivors."""
 
     def __init__(self) -> None:
-        self.earlier = np.empty((len(CELL) + len(BOX) + 2, 0), np.int64)
+        self.cell = None
+        self.survivors = defaultdict(list)
 
     def __call__(self, batch: pa.RecordBatch) -> Iterator[Piece]:
-        columns = [batch[name].to_numpy(zero_copy_only=False) for name in (*CELL, *BOX, "home", "kept")]
-        table = np.hstack([self.earlier, np.array(columns, np.int64)])
-        *_, x, y, width, height, home, kept = table
-        keys = table[: len(CELL)]
-        cell = np.append(0, (keys[:, 1:] != keys[:, :-1]).any(axis=0).cumsum())
-        decidable = (home == 1) & (kept == 0)
-        sure, survives = (home | kept) == 1, np.zeros(len(cell), bool)
-
-        # Each turn takes the strongest remaining box of every cell and confronts the cell's others with it.
-        remaining = np.arange(len(cell))
-        while len(remaining):
-            leads = np.diff(cell[remaining], prepend=-1) > 0
-            survives[remaining[leads]] = True
-            leader, remaining = remaining[leads][leads.cumsum()[~leads] - 1], remaining[~leads]
-            shared = _shared_length(x, width, leader, remaining) * _shared_length(y, height, leader, remaining)
-            clash = shared > (width[leader] * height[leader] + width[remaining] * height[remaining]) // 3
-            sure[remaining[clash & decidable[remaining]]] = False
-            remaining = remaining[~(clash & sure[leader])]
-
-        answered = np.flatnonzero(survives & decidable)
-        yield {"row": answered - self.earlier.shape[1], "kept": sure[answered]}
-        home[:], kept[:] = 0, sure
-        self.earlier = table[:, survives & (cell == cell[-1])]
-
-
-def _shared_length(start: np.ndarray, length: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    stop = np.minimum(start[first] + length[first], start[second] + length[second])
-    return np.maximum(stop - np.maximum(start[first], start[second]), 0)
+        def tuples(*names: str) -> Iterator[tuple]:
+            return zip(*(batch[name].to_numpy(zero_copy_only=False).tolist() for name in names))
+
+        answers = {}
+        rows = zip(tuples(*CELL), tuples(*BOX), tuples("tier", "home", "kept"))
+        for row, (cell, (x, y, width, height), (tier, home, kept)) in enumerate(rows):
+            if cell != self.cell:
+                self.cell, self.survivors = cell, defaultdict(list)
+            bits = BUCKET_BITS + tier
+            rivals = set() if kept else set(self._rivals(x, y, width, height, bits))
+            if True not in rivals:
+                is_kept = kept or (home and not rivals)
+                bucket = (x + width // 2) >> bits, (y + height // 2) >> bits
+                self.survivors[bucket].append((x, y, x + width, y + height, width * height, is_kept))
+                if home and not kept:
+                    answers[row] = is_kept
+        yield {"row": np.array(list(answers), int), "kept": np.array(list(answers.values()), bool)}
+
+    def _rivals(self, x: int, y: int, width: int, height: int, bits: int) -> Iterator[bool]:
+        """For each survivor that clashes with the box, up to the first kept one, whether it is kept."""
+        right, bottom = x + width, y + height
+        for bucket in product(range(x >> bits, (right >> bits) + 1), range(y >> bits, (bottom >> bits) + 1)):
+            for other_x, other_y, other_right, other_bottom, other_area, is_kept in self.survivors.get(bucket, ()):
+                across = min(right, other_right) - max(x, other_x)
+                down = min(bottom, other_bottom) - max(y, other_y)
+                if across > 0 and 3 * across * down > width * height + other_area:
+                    yield is_kept
+                    if is_kept:
+                        return

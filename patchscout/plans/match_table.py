@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patchscout.operators.bank import TemplateBank
+from patchscout.operators.joins import keep_listed
 from patchscout.operators.matching import find_matches
 from patchscout.sources.change_log import ChangeLog
 from patchscout.sources.storage import checkpoint
@@ -35,7 +36,7 @@ class MatchTable:
         versions = offered.selectExpr(*VERSION, "false AS stored").unionByName(self._versions())
         winners = checkpoint(_newest(versions).where("NOT stored").drop("stored"))
         if not winners.isEmpty():
-            matches = find_matches(offered.join(winners, "image_id", "left_semi"), self.bank)
+            matches = find_matches(keep_listed(offered, winners, "image_id"), self.bank)
             matches = matches.drop("template_width", "template_height", "used_pixels")
             self.log.append(matches.unionByName(winners, allowMissingColumns=True))
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from patchscout.functions.images import IMAGE_TYPE
 from patchscout.operators.joins import keep_listed
-from patchscout.operators.scans import assemble_scans
+from patchscout.operators.scans import assemble_scans, current_lines
 from patchscout.sources.change_log import ChangeLog
 from patchscout.sources.tables import SCHEMAS
 from patchscout.streaming.table import StreamedTable, remember
@@ -32,3 +32,7 @@ class AssembledScans(StreamedTable):
     def changes(self, batch: DataFrame, label: str) -> DataFrame:
         news = remember(self.lines, batch, label)
         return assemble_scans(keep_listed(self.lines.rows(), news, "scan_id"))
+
+    def compact(self) -> None:
+        super().compact()
+        self.lines.compact(current_lines(self.lines.rows()))

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from patchscout.batches import SHUFFLE_PARTITIONS, task_count
 from patchscout.sources.change_log import ChangeLog, latest_per_key
 from patchscout.sources.storage import qualified
 
@@ -46,7 +49,8 @@ class StreamedTable(ABC):
         """Go on where the last run stopped: every ``interval``, or else until all present input is read."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.prepare(*streams).writeStream.outputMode(self.output_mode).trigger(**trigger)
-        return writer.option("checkpointLocation", f"{self.location}/progress").foreachBatch(self.apply).start()
+        with _state_partitions_by_cores(streams[0].sparkSession):
+            return writer.option("checkpointLocation", f"{self.location}/progress").foreachBatch(self.apply).start()
 
     def live_rows(self) -> DataFrame:
         """The rows of the log that still matter."""
@@ -62,6 +66,19 @@ class StreamedTable(ABC):
         self.log.compact(self.live_rows())
 
 
+@contextmanager
+def _state_partitions_by_cores(spark: SparkSession) -> Iterator[None]:
+    """Unless the session sets its shuffle partitions, give a starting stream one per core instead of 200."""
+    if spark.conf.get(SHUFFLE_PARTITIONS, None):
+        yield
+        return
+    spark.conf.set(SHUFFLE_PARTITIONS, task_count(spark))
+    try:
+        yield
+    finally:
+        spark.conf.unset(SHUFFLE_PARTITIONS)
+
+
 def drain(batch: DataFrame) -> None:
     """Evaluate a micro-batch whose rows are not needed, because that is what commits Spark's state."""
     batch.write.format("noop").mode("append").save()
