@@ -18,7 +18,7 @@ TABLE_JOBS: dict[str, Callable[..., DataFrame]] = {
     name: job
     for module in (images, pixels, search, evaluation, cameras, requests, reports, learning, exports)
     for name, job in inspect.getmembers(module, inspect.isfunction)
-    if job.__module__ == module.__name__ and not name.startswith("_") and job is not search.load_bank
+    if job.__module__ == module.__name__ and not name.startswith("_")
 }
 
 FOLDER_SEARCHES = {
@@ -46,8 +46,10 @@ def build_parser() -> argparse.ArgumentParser:
         sub.add_argument("--scale-max", type=Decimal, default=settings.DEFAULT_SCALE_MAX)
         sub.add_argument("--scale-step", type=Decimal, default=settings.DEFAULT_SCALE_STEP)
         sub.add_argument("--success-rate", type=int, default=settings.DEFAULT_SUCCESS_RATE)
-    command("gray", "rewrite a folder as gray PNG files", "images", "output").add_argument("--overwrite", action="store_true")
-    command("ingest", "decode a folder into a table", "images", "output").add_argument("--other-formats", action="store_true")
+    gray = command("gray", "rewrite a folder as gray PNG files", "images", "output")
+    gray.add_argument("--overwrite", action="store_true")
+    ingest = command("ingest", "decode a folder into a table", "images", "output")
+    ingest.add_argument("--other-formats", action="store_true")
     table = command("table", "run a job on a folder of tables")
     table.add_argument("job", choices=sorted(TABLE_JOBS), metavar="job", help=", ".join(sorted(TABLE_JOBS)))
     table.add_argument("tables")

@@ -31,13 +31,20 @@ def source_index(index: str, target_side: str, side: str) -> str:
 
 
 def is_read_by_halving(index: str, side: str) -> str:
-    """Whether halving a side reads the index. Index i of the half reads 2i, or 2i + 1 past the middle of an odd side."""
+    """Whether halving a side reads the index.
+
+    For a half, :func:`source_index` comes down to 2i, or 2i + 1 from the middle of an odd side on.
+    """
     even, half = f"({index} & -2)", f"shiftright({side}, 1)"
     return f"({even} < 2 * {half} AND ({index} & 1) = if({even} >= {half}, {side} & 1, 0))"
 
 
 def turned(rotation: str | int) -> list[str]:
     """The columns width, height, x and y after a counter-clockwise turn by a right angle."""
-    sides = [f"if({rotation} IN (90, 270), {other}, {side}) AS {side}" for side, other in (("width", "height"), ("height", "width"))]
-    cases = (" ".join(f"WHEN {angle} THEN {moved[axis]}" for angle, moved in TURNS.items()) for axis in (0, 1))
-    return [*sides, *(f"CASE {rotation} {case} END AS {name}" for case, name in zip(cases, "xy"))]
+    new_x, new_y = (" ".join(f"WHEN {angle} THEN {moved[axis]}" for angle, moved in TURNS.items()) for axis in (0, 1))
+    return [
+        f"if({rotation} IN (90, 270), height, width) AS width",
+        f"if({rotation} IN (90, 270), width, height) AS height",
+        f"CASE {rotation} {new_x} END AS x",
+        f"CASE {rotation} {new_y} END AS y",
+    ]

@@ -111,7 +111,8 @@ class TemplateBank:
     def _measure(self, members: list[dict] | None) -> tuple[int, int, int, int]:
         """The number of templates, their bytes, and their greatest width and height."""
         if members is None:
-            return self._members.selectExpr("count(*)", "sum(length(image.data))", "max(image.width)", "max(image.height)").first()
+            figures = ("count(*)", "sum(length(image.data))", "max(image.width)", "max(image.height)")
+            return self._members.selectExpr(*figures).first()
         images = [member["image"] for member in members]
         sides = (max((image[side] for image in images), default=1) for side in ("width", "height"))
         return len(images), sum(len(image["data"]) for image in images), *sides

@@ -109,7 +109,8 @@ def _roots(links: DataFrame) -> DataFrame:
     while True:
         links = checkpoint(links.distinct())
         reverse = links.selectExpr(*PAIR, "root AS label", "label AS root")
-        neighbours = links.unionByName(reverse).groupBy(*node).agg(F.min("root").alias("least"), F.count("*").alias("degree"))
+        both_ways = links.unionByName(reverse)
+        neighbours = both_ways.groupBy(*node).agg(F.min("root").alias("least"), F.count("*").alias("degree"))
         if not neighbours.where("least < label AND degree > 1").count():
             return links
         large = reverse.join(neighbours, node).selectExpr(*PAIR, "root AS label", "least(least, label) AS root")

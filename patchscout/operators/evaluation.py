@@ -113,7 +113,8 @@ def score_quantiles(images: DataFrame, bank: TemplateBank, per_mille: Iterable[i
     return (
         points.groupBy(bank.key, "score")
         .agg(F.sum("weight").alias("weight"))
-        .withColumns({"reached": F.sum("weight").over(template.orderBy("score")), "score_count": F.sum("weight").over(template)})
+        .withColumn("reached", F.sum("weight").over(template.orderBy("score")))
+        .withColumn("score_count", F.sum("weight").over(template))
         .withColumn("per_mille", F.explode(F.lit(list(per_mille))))
         .where("greatest(per_mille * score_count, 1) BETWEEN 1000 * (reached - weight) + 1 AND 1000 * reached")
         .selectExpr(bank.key, "per_mille", "score_count", "score / 1e6 AS estimate")

@@ -1,4 +1,4 @@
-"""A camera's images as a sequence of frames, and what can be learned from neighbours in it."""
+"""A camera's images as a sequence of frames, and how the scene moves between them."""
 
 from __future__ import annotations
 
@@ -8,24 +8,13 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from patchscout.batches import Piece, map_rows, spread
+from patchscout.batches import Piece, map_rows
 from patchscout.functions.images import is_valid
-from patchscout.functions.scores import best_of
-from patchscout.functions.times import MICROS_PER_SECOND, time_bucket
-from patchscout.kernels.correlation import Pattern, Stack, millionths, reaches
+from patchscout.kernels.correlation import Pattern, Stack, millionths
 from patchscout.kernels.rasters import lum3_of
-from patchscout.operators.bank import KeyedVariants, scan_blocks
 from patchscout.operators.images import distinct_valid
-from patchscout.operators.joins import HotKeys
-from patchscout.operators.placements import PAIR, crop_windows
-from patchscout.operators.scoring import ANCHOR_SCHEMA
-from patchscout.operators.tiles import TILE_SIDE, Tiling
-from patchscout.settings import DEFAULT_SUCCESS_RATE
 from patchscout.sources.storage import checkpoint
 
-EXAMPLES_PER_BLOCK = 256
-ROWS_PER_PERIOD_SLICE = 1_000
-
 
 def timed_frames(images: DataFrame) -> DataFrame:
     """The valid images whose camera and capture time are known."""
@@ -70,8 +59,8 @@ def frame_shifts(images: DataFrame, radius: int = 3) -> DataFrame:
         _, x, y, coef = Stack.whole(lum3_of(image)).scores(pattern).all()
         dx, dy = x - radius, y - radius
         best = np.lexsort((dy, dx, abs(dx) + abs(dy), -millionths(coef)))[0]
-        found = not np.isnan(coef[best])
-        yield {"dx": dx[best], "dy": dy[best], "coef": coef[best]} if found else dict.fromkeys(("dx", "dy", "coef"))
+        shift = {"dx": dx[best], "dy": dy[best], "coef": coef[best]}
+        yield dict.fromkeys(shift) if np.isnan(coef[best]) else shift
 
     pictures = distinct_valid(timed_frames(images).select("image_id", "image")).hint("merge")
     pairs = (
@@ -79,64 +68,8 @@ def frame_shifts(images: DataFrame, radius: int = 3) -> DataFrame:
         .selectExpr("image_id", "previous.image_id AS previous_id", "camera_id")
         .join(pictures.toDF("previous_id", "before"), "previous_id")
         .join(pictures, "image_id")
-        .where(f"(image.width, image.height) = (before.width, before.height) AND least(image.width, image.height) > {2 * radius}")
+        .where("image.width = before.width AND image.height = before.height")
+        .where(f"least(image.width, image.height) > {2 * radius}")
     )
     carried = ["image_id", "previous_id", "camera_id"]
     return map_rows(pairs, measure, ["image", "before"], "dx int, dy int, coef double", carried)
-
-
-def search_by_example(
-    reviews: DataFrame,
-    images: DataFrame,
-    templates: DataFrame,
-    seconds: int = 300,
-    success_rate: int = DEFAULT_SUCCESS_RATE,
-    tile_side: int = TILE_SIDE,
-) -> DataFrame:
-    """Seek each confirmed review's own window in the camera's other images at most ``seconds`` away.
-
-    Rows have ``review_id``, the image it was ``found_in`` and the best match there. The examples grow
-    with the data, so they are not broadcast but joined to the tiles by camera and period of time.
-    """
-    frames, reach = timed_frames(images), seconds * MICROS_PER_SECOND
-    confirmed = reviews.where("is_match").select(*PAIR, "x", "y", "review_id")
-    examples = checkpoint(crop_windows(confirmed, frames, templates, image_columns=("camera_id", "captured_at")))
-    width, height = examples.selectExpr("coalesce(max(image.width), 1)", "coalesce(max(image.height), 1)").first()
-
-    period = ["camera_id", "period"]
-    frames = frames.withColumn("period", time_bucket("captured_at", 2 * seconds))
-    first, last = (time_bucket(f"captured_at {sign} INTERVAL {seconds} SECONDS", 2 * seconds) for sign in "-+")
-    examples = examples.withColumn("period", F.explode(F.sequence(first, last)))
-
-    # A period may be crowded with frames, with examples or with both, so each side is salted in turn.
-    all_periods = images.select("camera_id", time_bucket("captured_at", 2 * seconds).alias("period"))
-    many_frames = HotKeys(all_periods, period, ROWS_PER_PERIOD_SLICE, "frame_salt")
-    many_examples = HotKeys(examples, period, ROWS_PER_PERIOD_SLICE, "example_salt")
-    frames = many_examples.replicate(many_frames.split(frames, "image_id"), "image_id")
-    examples = many_frames.replicate(many_examples.split(examples, "review_id"), "review_id")
-
-    slot = list(dict.fromkeys(many_frames.salted_keys + many_examples.salted_keys))
-    key = "struct(review_id, image_id AS source_id, unix_micros(captured_at) AS micros)"
-    position = F.row_number().over(Window.partitionBy(*slot).orderBy("review_id"))
-    blocks = (
-        spread(examples, *slot)
-        .withColumn("block", F.concat_ws("/", *slot, F.floor(position / EXAMPLES_PER_BLOCK)))
-        .groupBy(*slot, "block")
-        .agg(F.expr(f"collect_list(struct({key} AS key, image)) AS members"))
-    )
-    tiles = Tiling(width - 1, height - 1, side=tile_side).cut(frames)
-    tiles = spread(tiles, *slot).join(blocks.hint("merge"), slot).drop(*slot)
-
-    def kernel(stack: Stack, variants: KeyedVariants) -> Iterator[Piece]:
-        for example, variant in variants:
-            if variant.fits(stack.grays):
-                best = stack.owned(stack.scores(variant.pattern())).best()
-                yield {**best.take(reaches(best.coef, success_rate))._asdict(), **example}
-
-    found = scan_blocks(tiles, kernel, f"review_id bigint, source_id bigint, micros bigint, {ANCHOR_SCHEMA}")
-    return (
-        found.where(f"image_id != source_id AND abs(unix_micros(captured_at) - micros) <= {reach}")
-        .groupBy("review_id", F.col("image_id").alias("found_in"))
-        .agg(best_of("x", "y").alias("best"))
-        .select("review_id", "found_in", "best.*")
-    )

@@ -23,6 +23,7 @@ AXES = (("x", "width"), ("y", "height"))
 
 # The number of levels of a raster that is halved for as long as anything is left.
 FULL_DEPTH = "length(bin(least(width, height)))"
+MAX_HALVINGS = 31
 
 # So many halvings are tested in generated code. Only one pixel in 64 reaches the slower loop for the rest.
 UNROLLED_HALVINGS = 3
@@ -107,6 +108,17 @@ def _survives(halvings: str | int) -> str:
     return " AND ".join(is_read_by_halving(*(f"shiftright({name}, {halvings})" for name in axis)) for axis in AXES)
 
 
+def _survived_halvings(most: int) -> str:
+    """SQL for how many halvings in a row, up to ``most``, read a pixel."""
+    depth = unrolled = min(most, UNROLLED_HALVINGS)
+    if most > unrolled:
+        onward = f"(depth, done) -> if(depth = done AND {_survives('done')}, depth + 1, depth)"
+        depth = f"aggregate(sequence({unrolled}, least({FULL_DEPTH}, {most}) - 1), {unrolled}, {onward})"
+    for done in reversed(range(unrolled)):
+        depth = f"if({_survives(done)}, {depth}, {done})"
+    return str(depth)
+
+
 def pyramid(pixels: DataFrame, levels: int | None = None) -> DataFrame:
     """Each raster and its repeated halves, keyed by ``level``; level 1 is the smallest.
 
@@ -114,13 +126,8 @@ def pyramid(pixels: DataFrame, levels: int | None = None) -> DataFrame:
     as anything is left. Index ``i`` of a half reads ``2i`` or ``2i + 1``, so a pixel can only land
     on its own coordinates halved, and all levels come out of one pass.
     """
-    top, most = (FULL_DEPTH, 31) if levels is None else (checked_levels(levels), min(levels - 1, 31))
-    depth = min(most, UNROLLED_HALVINGS)
-    if most > depth:
-        onward = f"(depth, done) -> if(depth = done AND {_survives('done')}, depth + 1, depth)"
-        depth = f"aggregate(sequence({depth}, least({FULL_DEPTH}, {most}) - 1), {depth}, {onward})"
-    for done in reversed(range(min(most, UNROLLED_HALVINGS))):
-        depth = f"if({_survives(done)}, {depth}, {done})"
+    top = FULL_DEPTH if levels is None else checked_levels(levels)
+    depth = _survived_halvings(MAX_HALVINGS if levels is None else min(levels - 1, MAX_HALVINGS))
     copies = sized_pixels(pixels).selectExpr("*", f"{top} AS top", f"{depth} AS depth")
     return copies.selectExpr("*", "explode(sequence(0, depth)) AS halvings").selectExpr(
         *raster_keys(pixels),
@@ -132,8 +139,10 @@ def pyramid(pixels: DataFrame, levels: int | None = None) -> DataFrame:
 
 def pyramid_sizes(pixels: DataFrame) -> DataFrame:
     """``level``, ``width`` and ``height`` of every level of each raster's full pyramid, even one without rows."""
-    extent = (f"max({side if side in pixels.columns else f'{axis} + 1'}) AS {side}" for axis, side in AXES)
-    levels = pixels.groupBy(*raster_keys(pixels)).agg(*map(F.expr, extent)).withColumn("halvings", each_between(0, FULL_DEPTH))
+    if "width" not in pixels.columns:
+        pixels = pixels.selectExpr("*", "x + 1 AS width", "y + 1 AS height")
+    sizes = pixels.groupBy(*raster_keys(pixels)).agg(F.max("width").alias("width"), F.max("height").alias("height"))
+    levels = sizes.withColumn("halvings", each_between(0, FULL_DEPTH))
     sides = (f"shiftright({side}, halvings) AS {side}" for side in ("width", "height"))
     return levels.selectExpr(*raster_keys(pixels), f"{FULL_DEPTH} - halvings AS level", *sides)
 
@@ -144,18 +153,27 @@ def remap(pixels: DataFrame, maps: DataFrame, how: str = "left") -> DataFrame:
     Where the raster has no row to copy, ``how="left"`` gives a null and ``"inner"`` no row. Targets
     that read the same run of pixels are joined to it together.
     """
-    keys, packed, entry = raster_keys(pixels), runs.pack(pixels), other_columns(maps, "source_y")
-    read = maps.withColumns({"source_run": F.expr(f"int(floor(source_x / {RUN_LENGTH}))")})
-    position = F.row_number().over(Window.partitionBy("source_y", "source_run").orderBy(*entry))
-    readers = (
-        read.withColumn("lot", F.floor(position / TARGETS_PER_LOT))
-        .groupBy("source_y", "source_run", "lot")
-        .agg(F.collect_list(F.struct(*entry)).alias("targets"))
-        .selectExpr("source_y AS y", "source_run AS run", "targets")
-    )
-    wanted = for_each_entry(pixels.select(*keys).distinct(), readers, LOOKUP_ROWS_PER_BLOCK // TARGETS_PER_LOT)
+    keys = raster_keys(pixels)
     place = [*keys, "y", "run"]
-    found = spread(wanted, *place).join(packed.hint("merge"), place, how)
-    values = found.select(*keys, *runs.WORDS, F.inline("targets")).withColumn("value", F.expr(runs.value_at("source_x")))
+    rasters = pixels.select(*keys).distinct()
+    wanted = for_each_entry(rasters, _targets_per_run(maps), LOOKUP_ROWS_PER_BLOCK // TARGETS_PER_LOT)
+    values = (
+        spread(wanted, *place)
+        .join(runs.pack(pixels).hint("merge"), place, how)
+        .select(*keys, *runs.WORDS, F.inline("targets"))
+        .withColumn("value", F.expr(runs.value_at("source_x")))
+    )
     kept = values if how == "left" else values.where(f"value != {runs.ABSENT}")
     return kept.selectExpr(*keys, *other_columns(maps, "source_x", "source_y"), "if(value >= 0, value, NULL) AS lum3")
+
+
+def _targets_per_run(maps: DataFrame) -> DataFrame:
+    """The maps' entries in bounded arrays of ``targets``, by the ``y`` and ``run`` that they read."""
+    position = F.row_number().over(Window.partitionBy("source_y", "run").orderBy(*maps.columns))
+    return (
+        maps.withColumn("run", F.expr(f"int(floor(source_x / {RUN_LENGTH}))"))
+        .withColumn("lot", F.floor(position / TARGETS_PER_LOT))
+        .groupBy("source_y", "run", "lot")
+        .agg(F.collect_list(F.struct(*other_columns(maps, "source_y"))).alias("targets"))
+        .selectExpr("source_y AS y", "run", "targets")
+    )

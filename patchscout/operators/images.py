@@ -43,9 +43,9 @@ def _lines(images: DataFrame, start: str = "0", stop: str = "height") -> DataFra
 
 
 def _pixels(lines: DataFrame, start: str = "0", stop: str = "width") -> DataFrame:
-    keys = other_columns(lines, "y", "line")
-    bands = spread(lines, *keys, F.expr(f"y div {LINES_PER_BAND}"))
-    return bands.withColumn("x", each_between(start, stop)).select(*keys, "x", "y", pixel_at("line", "x").alias("pixel"))
+    bands = spread(lines, *other_columns(lines, "y", "line"), F.expr(f"y div {LINES_PER_BAND}"))
+    columns = bands.withColumn("x", each_between(start, stop))
+    return columns.select(*other_columns(lines, "y", "line"), "x", "y", pixel_at("line", "x").alias("pixel"))
 
 
 def _as_gray(pixels: DataFrame) -> DataFrame:
@@ -54,9 +54,9 @@ def _as_gray(pixels: DataFrame) -> DataFrame:
 
 def explode_samples(images: DataFrame) -> DataFrame:
     """One row per byte of each valid image: ``x``, ``y``, ``channel`` and the unsigned ``value``."""
-    keys = other_columns(images, "image")
     values = F.slice(F.array(*(sample_of("pixel", channel) for channel in range(4))), 1, F.col("n_channels"))
-    return _pixels(_lines(distinct_valid(images))).select(*keys, "x", "y", F.posexplode(values).alias("channel", "value"))
+    pixels = _pixels(_lines(distinct_valid(images)))
+    return pixels.select(*other_columns(images, "image"), "x", "y", F.posexplode(values).alias("channel", "value"))
 
 
 def to_gray(images: DataFrame) -> DataFrame:

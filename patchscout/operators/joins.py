@@ -59,7 +59,9 @@ class HotKeys:
         return self.replicate(dimension).dropDuplicates(self.salted_keys).hint("merge")
 
 
-def look_up(facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner", rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
+def look_up(
+    facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner", rows_per_slice: int = ROWS_PER_SLICE
+) -> DataFrame:
     """Join each distinct fact to the one row of ``dimension`` that has its key, spreading hot keys over tasks."""
     keyed = facts.where(f"{key} IS NOT NULL")
     hot = HotKeys(keyed, [key], rows_per_slice)

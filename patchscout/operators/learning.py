@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patchscout.batches import Piece, map_batches, map_rows
+from patchscout.batches import Piece, index_groups, map_batches, map_rows
 from patchscout.functions.scores import millionths
 from patchscout.kernels import logistic
 from patchscout.kernels.correlation import Pattern
@@ -65,10 +65,11 @@ def best_success_rates(verdicts: DataFrame) -> DataFrame:
         "template_id",
         "success_rate",
         "true_positives + false_positives + false_negatives + true_negatives AS review_count",
-        "if(true_positives = 0, 0D, 2 * true_positives / (2 * true_positives + false_positives + false_negatives)) AS f1",
+        "coalesce(try_divide(2 * true_positives, 2 * true_positives + false_positives + false_negatives), 0) AS f1",
     )
+    preference = f"(f1, -abs(success_rate - {DEFAULT_SUCCESS_RATE}), success_rate)"
     return rates.groupBy("template_id", "review_count").agg(
-        F.expr(f"max_by(success_rate, (f1, -abs(success_rate - {DEFAULT_SUCCESS_RATE}), success_rate)) AS success_rate"),
+        F.expr(f"max_by(success_rate, {preference}) AS success_rate"),
         F.expr("max(f1) AS f1"),
         F.expr(f"max(f1) FILTER (WHERE success_rate = {DEFAULT_SUCCESS_RATE}) AS default_f1"),
     )
@@ -80,7 +81,10 @@ def fit_calibration(verdicts: DataFrame) -> DataFrame:
         verdicts.groupBy("template_id", "is_match", F.floor(F.col("coef") / CALIBRATION_BIN_WIDTH))
         .agg(F.avg("coef").alias("coef"), F.count("*").alias("count"))
         .groupBy("template_id")
-        .agg(F.expr("sort_array(collect_list(struct(coef, is_match, count))) AS bins"), F.expr("sum(count) AS review_count"))
+        .agg(
+            F.expr("sort_array(collect_list(struct(coef, is_match, count))) AS bins"),
+            F.expr("sum(count) AS review_count"),
+        )
     )
 
     def fit(histogram: np.ndarray) -> Iterator[Piece]:
@@ -100,7 +104,8 @@ def mean_templates(reviews: DataFrame, images: DataFrame, templates: DataFrame)
 
     A placement is confirmed if more of its reviews say true than false.
     """
-    votes = decided_placements(reviews).distinct().groupBy(*PAIR, "x", "y").agg(F.expr("sum(if(is_match, 1, -1)) AS lead"))
+    verdicts = decided_placements(reviews).distinct()
+    votes = verdicts.groupBy(*PAIR, "x", "y").agg(F.expr("sum(if(is_match, 1, -1)) AS lead"))
     return (
         align_template(votes.where("lead > 0").drop("lead"), images, templates)
         .groupBy("template_id", "dx", "dy")
@@ -119,33 +124,37 @@ def correlation_filters(reviews: DataFrame, images: DataFrame, templates: DataFr
     def describe(windows: np.ndarray, pattern: Pattern) -> Piece:
         return {"window": windows, "coef": pattern.score(windows), "width": pattern.width}
 
-    def multiply_out(batch: pa.RecordBatch) -> Iterator[Piece]:
-        template_ids = batch["template_id"].to_numpy()
-        for template_id in np.unique(template_ids):
-            (rows,) = (template_ids == template_id).nonzero()
-            windows = batch["window"].take(rows).flatten().to_numpy().reshape(len(rows), -1)
-            centred = windows - windows.mean(axis=1, keepdims=True)
-            targets = np.where(batch["is_match"].take(rows).to_numpy(zero_copy_only=False), 1.0, -1.0)
-            design = np.column_stack([centred / np.linalg.norm(centred, axis=1, keepdims=True), np.ones(len(rows)), targets])
-            i, j = np.triu_indices(design.shape[1])
-            yield {"row": rows[0], "i": i, "j": j, "product": (design.T @ design)[i, j]}
-
-    def solve(width: int, entries: np.ndarray) -> Iterator[Piece]:
-        size = entries["j"].max()
-        gram = np.empty((size + 1, size + 1))
-        gram[entries["i"], entries["j"]] = gram[entries["j"], entries["i"]] = entries["product"]
-        solution = np.linalg.solve(gram[:size, :size] + np.eye(size), gram[:size, size])
-        dy, dx = np.divmod(np.arange(size - 1), width)
-        yield {"dx": dx, "dy": dy, "weight": solution[:-1], "bias": solution[-1], "review_count": round(gram[size, size])}
-
-    schema, template = "window array<smallint>, coef double, width int", ["template_id", "width"]
-    examples = map_windows(decided_placements(reviews), images, templates, describe, schema).where("coef IS NOT NULL")
+    schema = "window array<smallint>, coef double, width int"
+    windows = map_windows(decided_placements(reviews), images, templates, describe, schema)
+    examples = windows.where("coef IS NOT NULL").sortWithinPartitions("template_id")
     equations = (
-        map_batches(examples.sortWithinPartitions("template_id"), multiply_out, "i int, j int, product double", template)
-        .groupBy(*template, "i", "j")
+        map_batches(examples, _multiply_out, "i int, j int, product double", ["template_id", "width"])
+        .groupBy("template_id", "width", "i", "j")
         .agg(F.sum("product").alias("product"))
-        .groupBy(*template)
+        .groupBy("template_id", "width")
         .agg(F.collect_list(F.struct("i", "j", "product")).alias("entries"))
     )
     schema = "dx int, dy int, weight double, bias double, review_count bigint"
-    return map_rows(equations, solve, ["width", "entries"], schema, ["template_id"])
+    return map_rows(equations, _solve, ["width", "entries"], schema, ["template_id"])
+
+
+def _multiply_out(batch: pa.RecordBatch) -> Iterator[Piece]:
+    """Per template, the upper triangle of the Gram matrix of the rows (scaled window, 1, target)."""
+    targets = np.where(batch["is_match"].to_numpy(zero_copy_only=False), 1.0, -1.0)
+    for rows in index_groups(batch["template_id"].to_pylist()).values():
+        windows = batch["window"].take(rows).flatten().to_numpy().reshape(len(rows), -1)
+        centred = windows - windows.mean(axis=1, keepdims=True)
+        scaled = centred / np.linalg.norm(centred, axis=1, keepdims=True)
+        design = np.column_stack([scaled, np.ones(len(rows)), targets[rows]])
+        i, j = np.triu_indices(design.shape[1])
+        yield {"row": rows[0], "i": i, "j": j, "product": (design.T @ design)[i, j]}
+
+
+def _solve(width: int, entries: np.ndarray) -> Iterator[Piece]:
+    """The filter from a whole Gram matrix, whose last entry, the summed squared targets, counts the reviews."""
+    size = entries["j"].max()
+    gram = np.empty((size + 1, size + 1))
+    gram[entries["i"], entries["j"]] = gram[entries["j"], entries["i"]] = entries["product"]
+    solution = np.linalg.solve(gram[:-1, :-1] + np.eye(size), gram[:-1, -1])
+    dy, dx = np.divmod(np.arange(size - 1), width)
+    yield {"dx": dx, "dy": dy, "weight": solution[:-1], "bias": solution[-1], "review_count": round(gram[-1, -1])}

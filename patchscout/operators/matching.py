@@ -56,7 +56,13 @@ def matches_and_tallies(rasters: DataFrame, bank: TemplateBank, include_last: bo
         yield {**scores.matches(success_rate)._asdict(), "anchor_count": 0}
         best = np.fmax.reduce(scores.values, axis=(1, 2))
         nowhere = np.full(len(best), np.nan)
-        yield {"layer": np.arange(len(best)), "x": nowhere, "y": nowhere, "coef": best, "anchor_count": scores.values[0].size}
+        yield {
+            "layer": np.arange(len(best)),
+            "x": nowhere,
+            "y": nowhere,
+            "coef": best,
+            "anchor_count": scores.values[0].size,
+        }
 
     return reduce_scores(rasters, bank, keep, f"{ANCHOR_SCHEMA}, anchor_count bigint", include_last)
 

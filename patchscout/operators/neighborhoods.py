@@ -52,7 +52,9 @@ def box_sum(pixels: DataFrame, width: int, height: int, block_side: int = BLOCK_
     """``box_sum``, the summed grays, and ``pixel_count`` of every box that fits and holds a value."""
     side = max(block_side, width, height)
 
-    def kernel(block_x: int, block_y: int, raster_width: int, raster_height: int, packed: np.ndarray) -> Iterator[Piece]:
+    def kernel(
+        block_x: int, block_y: int, raster_width: int, raster_height: int, packed: np.ndarray
+    ) -> Iterator[Piece]:
         left, top = block_x * side, block_y * side
         held = min(side + width - 1, raster_width - left), min(side + height - 1, raster_height - top)
         sums, counts = box_totals(_sums_and_counts(runs.paint(packed, left, top, *held)), width, height)
@@ -64,7 +66,9 @@ def box_sum(pixels: DataFrame, width: int, height: int, block_side: int = BLOCK_
     return map_rows(blocks, kernel, ["block_x", "block_y", "width", "height", "runs"], schema, raster_keys(pixels))
 
 
-def neighborhood_sum(pixels: DataFrame, reaches: Mapping[str, tuple[int, int]], block_side: int = BLOCK_SIDE) -> DataFrame:
+def neighborhood_sum(
+    pixels: DataFrame, reaches: Mapping[str, tuple[int, int]], block_side: int = BLOCK_SIDE
+) -> DataFrame:
     """Each stored pixel with its ``color`` and a column of summed grays per entry of ``reaches``.
 
     An entry gives the least and greatest offset on both axes. A sum over no value is null.
@@ -101,7 +105,8 @@ def summed_area_table(pixels: DataFrame, block_side: int = BLOCK_SIDE) -> DataFr
     block = [*keys, "block_x", "block_y"]
     blocks = blocking.gather(packed_rows.drop("width", "height"))
     large = runs.raster_sizes(packed_rows).where(f"greatest(width, height) > {block_side}")
-    all_blocks = runs.grid(large, block_side, block_side, "block_x", "block_y").join(blocks.hint("merge"), block, "left")
+    grid = runs.grid(large, block_side, block_side, "block_x", "block_y")
+    carries = _carries(grid.join(blocks.hint("merge"), block, "left"), keys, block_side)
 
     def kernel(block_x: int, block_y: int, packed: np.ndarray, carried: np.ndarray) -> Iterator[Piece]:
         left, top, values = blocking.paint(block_x, block_y, packed)
@@ -114,7 +119,7 @@ def summed_area_table(pixels: DataFrame, block_side: int = BLOCK_SIDE) -> DataFr
         totals, squares = planes.cumsum(axis=1).cumsum(axis=2)[:, row + 1, column + 1]
         yield {"x": column + left, "y": row + top, "area_sum": totals / 3, "area_square_sum": squares / 9}
 
-    informed = blocks.join(_carries(all_blocks, keys, block_side), block, "left")
+    informed = blocks.join(carries, block, "left")
     schema = "x int, y int, area_sum double, area_square_sum double"
     return map_rows(informed, kernel, ["block_x", "block_y", "runs", "carried"], schema, keys)
 
@@ -133,7 +138,8 @@ def _carries(blocks: DataFrame, keys: list[str], side: int) -> DataFrame:
         return {name: F.coalesce(F.sum(name).over(earlier), F.lit(0)) for name in ("total", "squares")}
 
     block = [*keys, "block_x", "block_y"]
-    lines = map_rows(blocks, line_totals, ["block_x", "block_y", "runs"], "dy int, dx int, total bigint, squares bigint", block)
+    schema = "dy int, dx int, total bigint, squares bigint"
+    lines = map_rows(blocks, line_totals, ["block_x", "block_y", "runs"], schema, block)
     same_line = Window.partitionBy(*keys, "dy", "dx", F.expr("if(dy >= 0, block_y, block_x)"))
     per_block = (
         lines.withColumns(sums_before(same_line.orderBy("block_x", "block_y")))

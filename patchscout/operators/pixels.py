@@ -119,4 +119,5 @@ def to_raster(pixels: DataFrame) -> DataFrame:
                      raise_error('a raster of over {MAX_RASTER_PIXELS} pixels needs to_tiles or to_segments'))"""
     keys = raster_keys(pixels)
     whole = F.expr(f"listagg({checked}) WITHIN GROUP (ORDER BY offset) AS data")
-    return to_segments(pixels).groupBy(*keys, "width", "height").agg(whole).select(*keys, image_struct(1).alias("image"))
+    rasters = to_segments(pixels).groupBy(*keys, "width", "height").agg(whole)
+    return rasters.select(*keys, image_struct(1).alias("image"))

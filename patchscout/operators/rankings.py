@@ -26,7 +26,8 @@ def best_placements(images: DataFrame, bank: TemplateBank) -> DataFrame:
 def best_template_per_image(images: DataFrame, bank: TemplateBank) -> DataFrame:
     """Per valid image, the best template, variant and anchor; all null if it has no score."""
     keys = other_columns(images, "image")
-    candidates = tile_summaries(images, bank).unionByName(images.where(is_valid()).select(*keys), allowMissingColumns=True)
+    every_image = images.where(is_valid()).select(*keys)
+    candidates = tile_summaries(images, bank).unionByName(every_image, allowMissingColumns=True)
     return candidates.groupBy(*keys).agg(best_of(bank.key, *PLACEMENT).alias("best")).select(*keys, "best.*")
 
 
@@ -36,7 +37,8 @@ def top_images(images: DataFrame, bank: TemplateBank, count: int) -> DataFrame:
     Spark applies the limit within each task before the shuffle, so no task sorts all of a template's images.
     """
     best_first = Window.partitionBy(bank.key).orderBy(-millionths(), *other_columns(images, "image"))
-    return best_placements(images, bank).withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= count)
+    ranked = best_placements(images, bank).withColumn("rank", F.row_number().over(best_first))
+    return ranked.where(F.col("rank") <= count)
 
 
 def images_without_match(images: DataFrame, bank: TemplateBank) -> DataFrame:

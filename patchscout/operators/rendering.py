@@ -26,11 +26,16 @@ def draw_boxes(boxes: DataFrame, images: DataFrame) -> DataFrame:
     Outlines are clipped to the image and merged by their starting pixel before they are gathered,
     so an image gets at most two strokes per pixel however many boxes it has.
     """
-    sized = look_up(boxes.select("image_id", *BOX), images.select("image_id", "image.width", "image.height"), "image_id")
+    sizes = images.select("image_id", "image.width", "image.height")
+    sized = look_up(boxes.select("image_id", *BOX), sizes, "image_id")
     right, bottom = "bigint(x) + template_width - 1", "bigint(y) + template_height - 1"
     across = f"greatest(x, 0), least({right}, width - 1), height"
     down = f"greatest(y, 0), least({bottom}, height - 1), width"
-    edges = f"stack(4, false, bigint(y), {across}, false, {bottom}, {across}, true, bigint(x), {down}, true, {right}, {down})"
+    edges = f"""stack(4,
+        false, bigint(y), {across},
+        false, {bottom}, {across},
+        true, bigint(x), {down},
+        true, {right}, {down})"""
     strokes = (
         sized.selectExpr("image_id", f"{edges} AS (upright, line, first, last, lines)")
         .where("line >= 0 AND line < lines AND first <= last")

@@ -89,9 +89,10 @@ def _tiles_in_demand(
 ) -> Iterator[tuple[Stack, list[_Demand]]]:
     """The tiles of the probed images that some region touches, each with those requests."""
     probed, tile_layers = np.unique(probes["layer"], return_inverse=True)
+    requests = probes[["layer", "request_id", *REGION]].tolist()
     demands = [
         _Demand({"layer": layer, "request_id": request_id}, tile_layer, bounds)
-        for (layer, request_id, *bounds), tile_layer in zip(probes[["layer", "request_id", *REGION]].tolist(), tile_layers)
+        for (layer, request_id, *bounds), tile_layer in zip(requests, tile_layers)
     ]
     step = max(tile_side, variant.width, variant.height)
     for tile in Stack.cut(grays[probed], step, variant.width - 1, variant.height - 1, margin):

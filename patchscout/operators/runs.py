@@ -39,7 +39,10 @@ def pack(pixels: DataFrame) -> DataFrame:
     place = [*other_columns(pixels, "x", "y", "lum3"), "y", "run"]
     bits = f"shiftleft(bigint(coalesce(lum3, {NULL}) + {CODE_OFFSET}), 16 * (x & 3)) AS bits"
     coded = pixels.selectExpr("*", "shiftright(x, 5) AS run", "shiftright(x, 2) & 7 AS word", bits)
-    words = (F.expr(f"coalesce(bit_or(bits) FILTER (WHERE word = {index}), 0) AS {name}") for index, name in enumerate(WORDS))
+    words = [
+        F.expr(f"coalesce(bit_or(bits) FILTER (WHERE word = {index}), 0)").alias(name)
+        for index, name in enumerate(WORDS)
+    ]
     return coded.where(" AND ".join(f"{name} IS NOT NULL" for name in place)).groupBy(*place).agg(*words)
 
 
@@ -59,7 +62,8 @@ def positions(runs: DataFrame) -> DataFrame:
     keys = other_columns(runs, "y", "run", *WORDS)
     words = runs.selectExpr(*keys, "y", "run", f"posexplode(array({', '.join(WORDS)})) AS (place, word)")
     lanes = words.selectExpr("*", "explode(array(0, 1, 2, 3)) AS lane")
-    return lanes.selectExpr(*keys, f"run * {RUN_LENGTH} + place * 4 + lane AS x", "y", f"{decoded('word', 'lane')} AS value")
+    x = f"run * {RUN_LENGTH} + place * 4 + lane"
+    return lanes.selectExpr(*keys, f"{x} AS x", "y", f"{decoded('word', 'lane')} AS value")
 
 
 def unpack(runs: DataFrame) -> DataFrame:
@@ -69,8 +73,10 @@ def unpack(runs: DataFrame) -> DataFrame:
 
 
 def _extents(runs: DataFrame, keys: list[str]) -> DataFrame:
-    used = " ".join(f"WHEN {name} != 0 THEN {4 * index} + ceil(length(hex({name})) / 4)" for index, name in [*enumerate(WORDS)][::-1])
-    return runs.groupBy(*keys).agg(F.expr(f"int(max(run * {RUN_LENGTH} + CASE {used} END)) AS width"), F.expr("max(y) + 1 AS height"))
+    """The greatest coordinates plus one. A run ends at the last code of its last word; a code has four hex digits."""
+    ends = [f"WHEN {name} != 0 THEN {4 * index} + ceil(length(hex({name})) / 4)" for index, name in enumerate(WORDS)]
+    width = f"int(max(run * {RUN_LENGTH} + CASE {' '.join(reversed(ends))} END)) AS width"
+    return runs.groupBy(*keys).agg(F.expr(width), F.expr("max(y) + 1 AS height"))
 
 
 def raster_sizes(runs: DataFrame) -> DataFrame:
@@ -85,9 +91,11 @@ def with_size(runs: DataFrame) -> DataFrame:
         return runs
     keys = raster_keys(runs)
     region = [*keys, "region_x", "region_y"]
-    placed = runs.selectExpr("*", f"run div {REGION_SIDE // RUN_LENGTH} AS region_x", f"y div {REGION_SIDE} AS region_y")
-    sides = {side: F.max(side).over(Window.partitionBy(*keys)) for side in ("width", "height")}
-    return spread(placed, *region).join(_extents(placed, region).withColumns(sides), region, "left").drop("region_x", "region_y")
+    runs_across = REGION_SIDE // RUN_LENGTH
+    placed = runs.selectExpr("*", f"run div {runs_across} AS region_x", f"y div {REGION_SIDE} AS region_y")
+    whole_raster = {side: F.max(side).over(Window.partitionBy(*keys)) for side in ("width", "height")}
+    sizes = _extents(placed, region).withColumns(whole_raster)
+    return spread(placed, *region).join(sizes, region, "left").drop("region_x", "region_y")
 
 
 def grid(sizes: DataFrame, step_x: int, step_y: int, column: str, row: str) -> DataFrame:
@@ -139,7 +147,8 @@ class Blocking:
     def gather(self, runs: DataFrame) -> DataFrame:
         """``block_x``, ``block_y`` and the array ``runs`` of every block that has any."""
         block = [*other_columns(runs, "y", "run", *WORDS), "block_x", "block_y"]
-        for axis, start, length, after in (("x", f"run * {RUN_LENGTH}", RUN_LENGTH, self.after_x), ("y", "y", 1, self.after_y)):
+        axes = (("x", f"run * {RUN_LENGTH}", RUN_LENGTH, self.after_x), ("y", "y", 1, self.after_y))
+        for axis, start, length, after in axes:
             first, last = f"greatest({start} - {after}, 0)", f"({start} + {length - 1 + self.before}L)"
             blocks = f"explode(sequence(int({first} div {self.side}), int({last} div {self.side})))"
             runs = runs.selectExpr("*", f"{blocks} AS block_{axis}")

@@ -42,8 +42,9 @@ def assemble_scans(lines: DataFrame) -> DataFrame:
             ),
         )
     )
+    needed = checked.where("is_complete").selectExpr("scan_id", "explode(sequence(0, line_count - 1)) AS y")
     pixels = (
-        current.join(checked.where("is_complete").selectExpr("scan_id", "explode(sequence(0, line_count - 1)) AS y"), ["scan_id", "y"])
+        current.join(needed, ["scan_id", "y"])
         .withColumn("bytes", bgra_bytes(F.col("argb")))
         .groupBy("scan_id")
         .agg(F.expr("listagg(bytes) WITHIN GROUP (ORDER BY y) AS data"))

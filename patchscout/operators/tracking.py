@@ -5,8 +5,9 @@ busy camera out of a single task, its frames are cut into *legs* of bounded leng
 out where it ends for every way of entering it, these tables are composed by pointer doubling,
 and each leg is then walked once from its true entry.
 
-A *state* is the ``rank`` of the match chosen in the next frame (-1 if the track is lost there)
-with the ``start`` of its track, which is null while it lies before the leg.
+A frame's matches are ranked from 0, best first. A *state* is the ``rank`` of the match chosen in
+the next frame, or -1 if the track is lost there, and the ``start`` of its track, which is null
+while that lies before the leg.
 """
 
 from __future__ import annotations
@@ -24,12 +25,9 @@ from patchscout.sources.storage import checkpoint
 FRAMES_PER_LEG = 256
 
 SERIES = ["camera_id", "template_id"]
-START_TYPE = "struct<position:bigint,image_id:bigint>"
-STATE_TYPE = f"struct<rank:int,start:{START_TYPE}>"
-
-# The track that ``state`` is on within ``frame``, and the state in which it leaves the frame.
-CURRENT_START = "if(state.rank < 0, frame.here, state.start)"
-NEXT_STATE = f"struct(frame.next[greatest(state.rank, 0)] AS rank, {CURRENT_START} AS start)"
+FRAME_TYPE = "struct<position:bigint,image_id:bigint>"
+STATE_TYPE = f"struct<rank:int,start:{FRAME_TYPE}>"
+CHOICE_TYPE = f"struct<here:{FRAME_TYPE},rank:int,start:{FRAME_TYPE}>"
 
 
 def track_templates(
@@ -45,41 +43,27 @@ def track_templates(
     next frame has one and follows within ``max_gap_seconds``. Otherwise the frame's best match
     starts a new track.
     """
-    gap = f"unix_micros(captured_at) - unix_micros(previous.captured_at) <= {max_gap_seconds * MICROS_PER_SECOND}"
-    order = number_frames(images).selectExpr("image_id", "camera_id", "position", f"{gap} AS follows")
+    gap = F.expr("unix_micros(captured_at) - unix_micros(previous.captured_at)")
+    order = number_frames(images).withColumn("follows", gap <= max_gap_seconds * MICROS_PER_SECOND)
     best_first = Window.partitionBy("image_id", "template_id").orderBy(-millionths(), "x", "y")
     matches = checkpoint(
         find_matches(timed_frames(images).select("image_id", "image"), bank)
-        .select("image_id", "template_id", "x", "y", "coef")
         .join(order, "image_id")
+        .select(*SERIES, "image_id", "position", "follows", "x", "y", "coef")
         .withColumn("rank", F.row_number().over(best_first) - 1)
     )
-    legs = checkpoint(_legs(matches, radius, frames_per_leg))
-    entered = legs.join(_entries(legs), [*SERIES, "leg"], "left")
-
-    step = f"struct(frame.here AS here, greatest(state.rank, 0) AS rank, {CURRENT_START} AS start)"
-    walk = f"""aggregate(
-        frames,
-        cast((coalesce(entry.rank, -1), entry.start, array())
-             AS struct<rank:int,start:{START_TYPE},path:array<struct<here:{START_TYPE},rank:int,start:{START_TYPE}>>>),
-        (state, frame) -> (frame.next[greatest(state.rank, 0)], {CURRENT_START}, array_append(state.path, {step}))
-    ).path"""
-    chosen = entered.selectExpr("template_id", f"inline({walk})").selectExpr(
-        "template_id",
-        "here.image_id",
-        "rank",
-        "start.image_id AS track_start",
-        "int(here.position - start.position + 1) AS step",
-    )
+    legs = checkpoint(_legs(_with_successors(matches, radius), frames_per_leg))
+    chosen = _walk(legs.join(_entries(legs), [*SERIES, "leg"], "left"))
     tracked = matches.join(chosen, ["image_id", "template_id", "rank"])
     return tracked.select(*SERIES, "image_id", "track_start", "step", "x", "y", "coef")
 
 
-def _legs(matches: DataFrame, radius: int, frames_per_leg: int) -> DataFrame:
-    """Per leg, its ``frames`` with matches; ``next[r]`` is the rank that follows the frame's match r."""
-    side = max(2 * radius, 1)
-    near = {axis: f"explode(sequence(floor(({axis} - {radius}) / {side}), floor(({axis} + {radius}) / {side})))" for axis in "xy"}
-    sources = matches.withColumn("cell_x", F.expr(near["x"])).withColumn("cell_y", F.expr(near["y"]))
+def _with_successors(matches: DataFrame, radius: int) -> DataFrame:
+    """Each match's ``successor``: the best rank near it in the next frame, or -1. Grid cells keep the join local."""
+    side, sources = max(2 * radius, 1), matches
+    for axis in "xy":
+        cells = f"sequence(floor(({axis} - {radius}) / {side}), floor(({axis} + {radius}) / {side}))"
+        sources = sources.selectExpr("*", f"explode({cells}) AS cell_{axis}")
     targets = matches.where("follows").selectExpr(
         *SERIES,
         "position - 1 AS position",
@@ -87,12 +71,18 @@ def _legs(matches: DataFrame, radius: int, frames_per_leg: int) -> DataFrame:
         f"floor(y / {side}) AS cell_y",
         "struct(rank, x, y) AS target",
     )
-    successor = f"coalesce(min(target.rank) FILTER (WHERE greatest(abs(target.x - x), abs(target.y - y)) <= {radius}), -1)"
+    is_near = f"greatest(abs(target.x - x), abs(target.y - y)) <= {radius}"
     return (
         sources.join(targets, [*SERIES, "position", "cell_x", "cell_y"], "left")
         .groupBy(*SERIES, "position", "image_id", "rank")
-        .agg(F.expr(f"{successor} AS successor"))
-        .withColumn("leg", F.expr(f"position div {frames_per_leg}"))
+        .agg(F.expr(f"coalesce(min(target.rank) FILTER (WHERE {is_near}), -1) AS successor"))
+    )
+
+
+def _legs(successors: DataFrame, frames_per_leg: int) -> DataFrame:
+    """Per leg, its ``frames`` that have matches, in order; a frame's ``next`` lists its matches' successors."""
+    return (
+        successors.withColumn("leg", F.expr(f"position div {frames_per_leg}"))
         .repartition(*SERIES, "leg")
         .groupBy(*SERIES, "leg", "position", "image_id")
         .agg(F.expr("sort_array(collect_list(struct(rank, successor))).successor AS next"))
@@ -101,22 +91,57 @@ def _legs(matches: DataFrame, radius: int, frames_per_leg: int) -> DataFrame:
     )
 
 
+def _choice(state: str) -> tuple[str, str]:
+    """SQL for the rank that a state chooses in ``frame``, and for the start of that match's track."""
+    return f"greatest({state}.rank, 0)", f"if({state}.rank < 0, frame.here, {state}.start)"
+
+
+def _advanced(state: str) -> str:
+    """SQL for the state after ``frame``."""
+    rank, start = _choice(state)
+    return f"struct(frame.next[{rank}] AS rank, {start} AS start)"
+
+
 def _entries(legs: DataFrame) -> DataFrame:
     """The ``entry`` state of every leg that a track may run into.
 
-    ``exits[r + 1]`` is the state after a leg, given that the one after leg ``needs`` has rank r.
+    Only legs that can hand a track on matter. Their ``exits[r + 1]`` is the state after them, given
+    that the state after leg ``needs`` has rank r. Each pass doubles how far back that reaches.
     """
     exits = f"""transform(
         sequence(-1, size(frames[0].next) - 1),
-        rank -> aggregate(frames, cast((rank, NULL) AS {STATE_TYPE}), (state, frame) -> {NEXT_STATE}))"""
-    relays = legs.where("array_max(element_at(frames, -1).next) >= 0").selectExpr(
-        *SERIES, "leg", "leg - 1 AS needs", f"{exits} AS exits"
-    )
-    composed = """CASE WHEN earlier IS NULL THEN slice(exits, 1, 1) ELSE transform(earlier.exits, state -> struct(
-        exits[state.rank + 1].rank AS rank, coalesce(exits[state.rank + 1].start, state.start) AS start)) END"""
+        rank -> aggregate(frames, cast((rank, NULL) AS {STATE_TYPE}), (state, frame) -> {_advanced("state")}))"""
+    composed = """CASE
+        WHEN earlier IS NULL THEN slice(exits, 1, 1)
+        ELSE transform(earlier.exits, state -> struct(
+            exits[state.rank + 1].rank AS rank, coalesce(exits[state.rank + 1].start, state.start) AS start)) END"""
+    handing_on = legs.where("array_max(element_at(frames, -1).next) >= 0")
+    relays = handing_on.selectExpr(*SERIES, "leg", "leg - 1 AS needs", f"{exits} AS exits")
     while relays.where("needs IS NOT NULL").count():
         earlier = relays.selectExpr(*SERIES, "leg AS needs", "struct(needs, exits) AS earlier")
-        advanced = relays.where("needs IS NOT NULL").join(earlier, [*SERIES, "needs"], "left")
-        advanced = advanced.selectExpr(*SERIES, "leg", "earlier.needs", f"{composed} AS exits")
-        relays = checkpoint(relays.where("needs IS NULL").unionByName(advanced))
+        extended = (
+            relays.where("needs IS NOT NULL")
+            .join(earlier, [*SERIES, "needs"], "left")
+            .selectExpr(*SERIES, "leg", "earlier.needs", f"{composed} AS exits")
+        )
+        relays = checkpoint(relays.where("needs IS NULL").unionByName(extended))
     return relays.selectExpr(*SERIES, "leg + 1 AS leg", "exits[0] AS entry")
+
+
+def _walk(legs: DataFrame) -> DataFrame:
+    """The chosen ``rank``, ``track_start`` and ``step`` in each frame of legs that know their ``entry``."""
+    rank, start = _choice("walk.state")
+    walk_type = f"struct<state:{STATE_TYPE},path:array<{CHOICE_TYPE}>>"
+    path = f"""aggregate(
+        frames,
+        cast(((coalesce(entry.rank, -1), entry.start), array()) AS {walk_type}),
+        (walk, frame) -> struct(
+            {_advanced("walk.state")} AS state,
+            array_append(walk.path, struct(frame.here AS here, {rank} AS rank, {start} AS start)) AS path)).path"""
+    return legs.selectExpr("template_id", f"inline({path})").selectExpr(
+        "template_id",
+        "here.image_id",
+        "rank",
+        "start.image_id AS track_start",
+        "int(here.position - start.position + 1) AS step",
+    )

@@ -48,9 +48,11 @@ def _cosine(first: np.ndarray, second: np.ndarray) -> np.ndarray:
 
 def _describe(flat_windows: np.ndarray, pattern: Pattern) -> Piece:
     coef = pattern.score(flat_windows)
-    windows, template = flat_windows.reshape(-1, pattern.height, pattern.width).astype(np.float64), pattern.weights[None]
+    windows = flat_windows.reshape(-1, pattern.height, pattern.width).astype(np.float64)
+    template = pattern.weights[None]
     gain = windows.std(axis=(1, 2)) / (template.std() or 1)
     residual = windows - (coef * gain)[:, None, None] * template
+    smoothness = _cosine(residual[:, 1:], residual[:, :-1]) + _cosine(residual[..., 1:], residual[..., :-1])
     halves = [
         _cosine(*pair)
         for axis in (1, 2)
@@ -64,7 +66,7 @@ def _describe(flat_windows: np.ndarray, pattern: Pattern) -> Piece:
         "edge_score": sum(_cosine(np.diff(windows, axis=axis), np.diff(template, axis=axis)) for axis in (1, 2)) / 2,
         "best_half": np.max(halves, axis=0),
         "worst_half": np.min(halves, axis=0),
-        "residual_smoothness": _cosine(residual[:, 1:], residual[:, :-1]) + _cosine(residual[..., 1:], residual[..., :-1]),
+        "residual_smoothness": smoothness,
         "relative_contrast": gain / (1 + gain),
         "clipped_share": ((windows == 0) | (windows == MAX_LUM3)).mean(axis=(1, 2)),
     }
@@ -133,7 +135,8 @@ def _sum_over_batches(decided: DataFrame, statistic: Callable[..., np.ndarray],
         values = statistic(features, batch["is_match"].to_numpy(zero_copy_only=False), counts).ravel()
         yield {"index": np.arange(len(values)), "value": values}
 
+    sums = map_batches(decided, per_batch, "index int, value double").groupBy("index").sum("value")
     total = np.zeros((FOLDS + 1, width))
-    for index, value in map_batches(decided, per_batch, "index int, value double").groupBy("index").sum("value").collect():
+    for index, value in sums.collect():
         total.flat[index] = value
     return total

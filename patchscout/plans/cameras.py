@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from patchscout.operators import frames, rankings, tracking
-from patchscout.plans.search import load_bank
+from patchscout.operators import examples, frames, rankings, tracking
+from patchscout.plans.inputs import load_bank, load_with_rasters
 from patchscout.sources.tables import load
 
 
@@ -21,7 +21,7 @@ def frame_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_by_example(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each window that a person confirmed, found again in the camera's images of the surrounding minutes."""
-    return frames.search_by_example(*(load(spark, data_dir, table) for table in ("reviews", "images", "templates")))
+    return examples.search_by_example(*load_with_rasters(spark, data_dir, "reviews"))
 
 
 def track_templates(spark: SparkSession, data_dir: str) -> DataFrame:

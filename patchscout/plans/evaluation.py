@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from patchscout.operators import evaluation
-from patchscout.plans.search import TURNED, load_bank
-from patchscout.settings import HALF_SIZE
+from patchscout.plans.inputs import load_bank
+from patchscout.settings import HALF_SIZE, TURNED
 from patchscout.sources.tables import load, load_images
 
 

@@ -10,7 +10,7 @@ from patchscout.operators import rendering
 from patchscout.operators.pixels import to_segments
 from patchscout.operators.placements import PAIR, crop_windows
 from patchscout.operators.rankings import best_placements
-from patchscout.plans.search import load_bank
+from patchscout.plans.inputs import load_bank
 from patchscout.sources import png_files
 from patchscout.sources.storage import Output, checkpoint, workspace
 from patchscout.sources.tables import load, load_images, load_pixels
@@ -23,7 +23,9 @@ def _publish(pictures: DataFrame, output: str | None, *keys: str) -> DataFrame:
     return png_files.describe_images(index, commit.folder)
 
 
-def export_rasters_as_png(spark: SparkSession, data_dir: str, output: str | None = None, overwrite: bool = False) -> DataFrame:
+def export_rasters_as_png(
+    spark: SparkSession, data_dir: str, output: str | None = None, overwrite: bool = False
+) -> DataFrame:
     """Write each raster of the pixel table, however large, as one gray PNG. Existing output needs ``overwrite``."""
     segments = to_segments(load_pixels(spark, data_dir))
     with Output(output or workspace(spark, "rasters")).commit(overwrite=overwrite) as commit:
@@ -41,12 +43,13 @@ def export_match_crops(spark: SparkSession, data_dir: str, output: str | None =
 
 def draw_match_boxes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write a gray copy of each reported image with the accepted reports' boxes drawn in."""
-    drawn = rendering.draw_boxes(load(spark, data_dir, "match_reports").where(is_accepted()), load_images(spark, data_dir))
-    files = _publish(drawn, output, "image_id")
+    boxes = load(spark, data_dir, "match_reports").where(is_accepted())
+    files = _publish(rendering.draw_boxes(boxes, load_images(spark, data_dir)), output, "image_id")
     return files.select("image_id", "width", "height", "box_count", F.col("data_sha256").alias("gray_sha256"))
 
 
 def export_score_pngs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write for each image a gray picture of how well any template fits at each position."""
-    files = _publish(rendering.shade_scores(load_images(spark, data_dir), load_bank(spark, data_dir)), output, "image_id")
+    shaded = rendering.shade_scores(load_images(spark, data_dir), load_bank(spark, data_dir))
+    files = _publish(shaded, output, "image_id")
     return files.select("image_id", "width", "height", "max_byte", F.col("data_sha256").alias("gray_sha256"))

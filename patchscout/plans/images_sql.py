@@ -34,7 +34,8 @@ IMAGE_PYRAMID = f"""
 ARGB_CHANNELS = """
     SELECT line_id, scan_id, y, x, pixel >> 24 & 255 AS alpha, pixel >> 16 & 255 AS red, pixel >> 8 & 255 AS green,
         pixel & 255 AS blue
-    FROM (SELECT *, unnest(range(len(argb)))::INT AS x, unnest(argb) AS pixel FROM (SELECT DISTINCT * FROM scan_lines))"""
+    FROM (SELECT *, unnest(range(len(argb)))::INT AS x, unnest(argb) AS pixel
+        FROM (SELECT DISTINCT * FROM scan_lines))"""
 
 GRAY_ARGB = f"""
     SELECT line_id, x, if(alpha < 128, alpha, alpha - 256) * 16777216 + (red + green + blue) // 3 * 65793 AS gray_argb

@@ -16,7 +16,8 @@ def _overlaid(placements: str) -> str:
 
 
 ALIGNED_PIXELS = f"""
-    SELECT review_id, t.x AS dx, t.y AS dy, i.lum3 / 3 AS image_gray, t.lum3 / 3 AS template_gray FROM {_overlaid(_REVIEWS)}"""
+    SELECT review_id, t.x AS dx, t.y AS dy, i.lum3 / 3 AS image_gray, t.lum3 / 3 AS template_gray
+    FROM {_overlaid(_REVIEWS)}"""
 
 OUTCOMES_PER_SUCCESS_RATE = f"""
     WITH sums AS (SELECT review_id, template_id, is_match, {WINDOW_SUMS} FROM {_overlaid(_REVIEWS)} GROUP BY ALL),
@@ -32,5 +33,6 @@ OUTCOMES_PER_SUCCESS_RATE = f"""
     FROM judged WHERE predicted IS NOT NULL AND is_match IS NOT NULL GROUP BY template_id, success_rate"""
 
 MEAN_TEMPLATES = f"""
-    SELECT template_id, t.x AS dx, t.y AS dy, sum(i.lum3)::DOUBLE / (3 * count(*)) AS mean_gray, count(*) AS placement_count
+    SELECT template_id, t.x AS dx, t.y AS dy, sum(i.lum3)::DOUBLE / (3 * count(*)) AS mean_gray,
+        count(*) AS placement_count
     FROM {_overlaid(_CONFIRMED)} GROUP BY ALL"""

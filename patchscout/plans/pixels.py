@@ -59,7 +59,8 @@ def sliding_patches(spark: SparkSession, data_dir: str, width: int = 3, height:
 
 def neighborhood_sums(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pixel with the sums of the 3×3 squares centred on it and starting at it."""
-    return neighborhoods.neighborhood_sum(load_pixels(spark, data_dir), {"centered_sum": (-1, 1), "forward_sum": (0, 2)})
+    reaches = {"centered_sum": (-1, 1), "forward_sum": (0, 2)}
+    return neighborhoods.neighborhood_sum(load_pixels(spark, data_dir), reaches)
 
 
 def box_sums(spark: SparkSession, data_dir: str, width: int = 8, height: int = 6) -> DataFrame:

@@ -62,10 +62,12 @@ SUMMED_AREA_TABLE = f"""{_RASTERS},
         SELECT raster_id, x, y, stored.x IS NOT NULL AS is_stored,
             sum(coalesce(lum3, 0)) OVER line AS total, sum(coalesce(lum3 * lum3, 0)) OVER line AS squares
         FROM grid LEFT JOIN stored USING (raster_id, x, y) WINDOW line AS (PARTITION BY raster_id, y ORDER BY x))
-    SELECT raster_id, x, y, (sum(total) OVER down)::DOUBLE / 3 AS area_sum, (sum(squares) OVER down)::DOUBLE / 9 AS area_square_sum
+    SELECT raster_id, x, y, (sum(total) OVER down)::DOUBLE / 3 AS area_sum,
+        (sum(squares) OVER down)::DOUBLE / 9 AS area_square_sum
     FROM along WINDOW down AS (PARTITION BY raster_id, x ORDER BY y) QUALIFY is_stored"""
 
 RASTER_TILES = f"""{_RASTERS}
-    SELECT raster_id, x // 32 AS tile_x, y // 32 AS tile_y, count(DISTINCT x)::INT AS width, count(DISTINCT y)::INT AS height,
+    SELECT raster_id, x // 32 AS tile_x, y // 32 AS tile_y,
+        count(DISTINCT x)::INT AS width, count(DISTINCT y)::INT AS height,
         string_agg(printf('%02x', coalesce(lum3 // 3, 0)), '' ORDER BY y, x) AS data_hex
     FROM grid LEFT JOIN stored USING (raster_id, x, y) GROUP BY raster_id, tile_x, tile_y HAVING count(stored.x) > 0"""

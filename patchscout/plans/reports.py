@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from patchscout.operators import detections, overlaps, placements, reports
+from patchscout.plans.inputs import load_with_rasters
 from patchscout.sources.storage import write_table
 from patchscout.sources.tables import load
 
@@ -16,13 +17,13 @@ def merge_match_reports(spark: SparkSession, data_dir: str, output: str | None =
 
 def verify_match_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every report rescored from the pixels, and confirmed or rejected."""
-    return reports.verify_reports(*(load(spark, data_dir, table) for table in ("match_reports", "images", "templates")))
+    return reports.verify_reports(*load_with_rasters(spark, data_dir, "match_reports"))
 
 
 def climb_to_peak(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every roughly reported position corrected to the peak of the score map above it."""
-    starts = reports.reported_placements(load(spark, data_dir, "match_reports"))
-    peaks = placements.climb_to_peak(starts, load(spark, data_dir, "images"), load(spark, data_dir, "templates"))
+    reported, images, templates = load_with_rasters(spark, data_dir, "match_reports")
+    peaks = placements.climb_to_peak(reports.reported_placements(reported), images, templates)
     return peaks.select("report_id", "x", "y", "coef", "move_count")
 
 

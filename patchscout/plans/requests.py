@@ -7,18 +7,14 @@ from pyspark.sql import functions as F
 
 from patchscout.operators import requests
 from patchscout.operators.pixels import with_color
+from patchscout.plans.inputs import load_with_rasters
 from patchscout.sources.storage import Output, store, workspace
-from patchscout.sources.tables import load
-
-
-def _tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return [load(spark, data_dir, table) for table in ("search_requests", "images", "templates")]
 
 
 def _store_validated(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
     """Write all requests in one pass: the good ones to ``shelf=sound``, the others to ``shelf=quarantine``."""
     shelf = F.expr("if(status = 'ok', 'sound', 'quarantine')")
-    validated = requests.validate(*_tables(spark, data_dir)).withColumn("shelf", shelf)
+    validated = requests.validate(*load_with_rasters(spark, data_dir, "search_requests")).withColumn("shelf", shelf)
     return store(validated, f"{folder}/requests", partition_by=["shelf"])
 
 
@@ -30,7 +26,7 @@ def validate_search_requests(spark: SparkSession, data_dir: str, output: str | N
 
 def run_search_requests(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run every good request with its own settings and store the ``matches``; bad ones are quarantined."""
-    _, images, templates = _tables(spark, data_dir)
+    _, images, templates = load_with_rasters(spark, data_dir, "search_requests")
     with Output(output or workspace(spark, "answers")).commit() as commit:
         sound = _store_validated(spark, data_dir, commit.folder).where("shelf = 'sound'")
         return store(requests.run_requests(sound, images, templates), f"{commit.folder}/matches")
@@ -38,10 +34,11 @@ def run_search_requests(spark: SparkSession, data_dir: str, output: str | None =
 
 def crop_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gray pixels inside each request's rectangle."""
-    regions, images, _ = _tables(spark, data_dir)
+    regions, images, _ = load_with_rasters(spark, data_dir, "search_requests")
     return with_color(requests.crop_regions(regions, images)).select("request_id", "image_id", "x", "y", "color")
 
 
 def region_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full-size scores of each request's template at the anchors inside its rectangle."""
-    return requests.region_scores(*_tables(spark, data_dir)).select("request_id", "x", "y", "coef")
+    scores = requests.region_scores(*load_with_rasters(spark, data_dir, "search_requests"))
+    return scores.select("request_id", "x", "y", "coef")

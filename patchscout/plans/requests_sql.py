@@ -9,7 +9,8 @@ _VALID_TEMPLATES = f"(SELECT template_id FROM templates WHERE {is_valid()})"
 REQUEST_STATUSES = f"""
     WITH filled AS (
         SELECT * REPLACE (
-            coalesce(levels, 2) AS levels, coalesce(success_rate, 70) AS success_rate, coalesce(rotations, [0]) AS rotations,
+            coalesce(levels, 2) AS levels, coalesce(success_rate, 70) AS success_rate,
+            coalesce(rotations, [0]) AS rotations,
             (100 * coalesce(scale_min, 1))::INT AS scale_min, (100 * coalesce(scale_max, 1))::INT AS scale_max,
             (100 * coalesce(scale_step, 0.5))::INT AS scale_step)
         FROM {_REQUESTS}),
@@ -28,7 +29,9 @@ REQUEST_STATUSES = f"""
     FROM judged"""
 
 CROPPED_REGIONS = f"""
-    SELECT request_id, image_id, x, y, lum3 / 3 AS color FROM {_REQUESTS} JOIN {IMAGE_GRAYS} USING (image_id) WHERE {in_region()}"""
+    SELECT request_id, image_id, x, y, lum3 / 3 AS color
+    FROM {_REQUESTS} JOIN {IMAGE_GRAYS} USING (image_id) WHERE {in_region()}"""
 
 REGION_SCORES = f"""
-    SELECT request_id, x, y, coef FROM {_REQUESTS} JOIN {FULL_SIZE_SCORES} USING (image_id, template_id) WHERE {in_region()}"""
+    SELECT request_id, x, y, coef
+    FROM {_REQUESTS} JOIN {FULL_SIZE_SCORES} USING (image_id, template_id) WHERE {in_region()}"""

@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from patchscout.operators import matching, rankings, scoring
-from patchscout.operators.bank import TemplateBank
-from patchscout.settings import FULL_SIZE, HALF_SIZE, RIGHT_ANGLES, SearchSettings, scale_range
+from patchscout.plans.inputs import load_bank
+from patchscout.settings import HALF_SIZE, RIGHT_ANGLES, TURNED, SearchSettings, scale_range
 from patchscout.sources.storage import write_table
-from patchscout.sources.tables import load, load_images, load_pixels
+from patchscout.sources.tables import load_images, load_pixels
 
-TURNED = SearchSettings(levels=1, rotations=RIGHT_ANGLES)
 RESCALED = SearchSettings(levels=1, scales=scale_range(0.5, 2.0, 0.5))
 COARSE_VARIANTS = SearchSettings(levels=2, rotations=RIGHT_ANGLES, scales=scale_range(1.0, 2.0, 0.5))
 
@@ -18,11 +17,6 @@ VARIANT = ("rotation", "scale")
 SIZE = ("template_width", "template_height")
 
 
-def load_bank(spark: SparkSession, data_dir: str, settings: SearchSettings = FULL_SIZE, masked: bool = False) -> TemplateBank:
-    """The templates table, ready for a search with these settings."""
-    return TemplateBank(load(spark, data_dir, "templates"), settings, masked)
-
-
 def window_moments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three window sums behind every half-size score, for building other similarity measures."""
     return scoring.window_moments(load_images(spark, data_dir), load_bank(spark, data_dir, HALF_SIZE)).drop(*VARIANT)
@@ -54,7 +48,8 @@ def exhaustive_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rotated_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every place where a template occurs in any of the four right-angle orientations."""
-    return matching.find_matches(load_images(spark, data_dir), load_bank(spark, data_dir, TURNED)).drop("scale", "used_pixels")
+    matches = matching.find_matches(load_images(spark, data_dir), load_bank(spark, data_dir, TURNED))
+    return matches.drop("scale", "used_pixels")
 
 
 def multi_scale_matches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +60,8 @@ def multi_scale_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pixel_table_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every match in the rasters of the pixel table; windows that touch a hole do not count."""
-    return matching.find_matches(load_pixels(spark, data_dir), load_bank(spark, data_dir)).drop(*VARIANT, *SIZE, "used_pixels")
+    matches = matching.find_matches(load_pixels(spark, data_dir), load_bank(spark, data_dir))
+    return matches.drop(*VARIANT, *SIZE, "used_pixels")
 
 
 def masked_matches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +93,8 @@ def best_placements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_template_per_image(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid image identified by the template and orientation that fit it best."""
-    return rankings.best_template_per_image(load_images(spark, data_dir), load_bank(spark, data_dir, TURNED)).drop("scale")
+    best = rankings.best_template_per_image(load_images(spark, data_dir), load_bank(spark, data_dir, TURNED))
+    return best.drop("scale")
 
 
 def top_images_per_template(spark: SparkSession, data_dir: str, count: int = 20) -> DataFrame:

@@ -44,17 +44,16 @@ def grays(table: str, key: str) -> str:
         FROM {samples(table, key)} GROUP BY {key}, width, height, n_channels, x, y)"""
 
 
-def source_index(index: str, new_side: str, side: str) -> str:
-    return f"round({index}::DOUBLE / {new_side} * {side})"
-
-
 def resampling(sizes: str, scale: str) -> str:
     """For each row with a width and height, every position of the resized grid and the position it reads."""
     return f"""(
-        SELECT *, {source_index("new_x", "new_width", "width")} AS x, {source_index("new_y", "new_height", "height")} AS y
-        FROM (SELECT *, unnest(range(new_width))::INT AS new_x FROM (SELECT *, unnest(range(new_height))::INT AS new_y FROM (
-            SELECT *, floor(width * {scale}::DOUBLE)::INT AS new_width, floor(height * {scale}::DOUBLE)::INT AS new_height
-            FROM {sizes}))))"""
+        WITH resized AS (
+            SELECT *, floor(width * {scale}::DOUBLE)::INT AS new_width,
+                floor(height * {scale}::DOUBLE)::INT AS new_height
+            FROM {sizes}),
+        lines AS (SELECT *, unnest(range(new_height))::INT AS new_y FROM resized),
+        targets AS (SELECT *, unnest(range(new_width))::INT AS new_x FROM lines)
+        SELECT *, round(new_x / new_width * width) AS x, round(new_y / new_height * height) AS y FROM targets)"""
 
 
 def halved(pixels: str, key: str) -> str:
@@ -69,9 +68,12 @@ def scores(images: str, templates: str, inner: bool) -> str:
     """The window sums and ``coef`` of every template at every fitting or inner anchor of every image."""
     return f"""(
         WITH i AS MATERIALIZED (FROM {images}),
-        shapes AS (SELECT template_id, width, height, list({{x: x, y: y, lum3: lum3}}) AS cells FROM {templates} GROUP BY ALL),
+        shapes AS (
+            SELECT template_id, width, height, list({{x: x, y: y, lum3: lum3}}) AS cells
+            FROM {templates} GROUP BY ALL),
         overlays AS (
-            SELECT image_id, template_id, x, y, s.width AS template_width, s.height AS template_height, unnest(cells) AS t
+            SELECT image_id, template_id, x, y, s.width AS template_width, s.height AS template_height,
+                unnest(cells) AS t
             FROM i JOIN shapes s ON x + s.width + {int(inner)} <= i.width AND y + s.height + {int(inner)} <= i.height)
         SELECT *, {COEF} AS coef FROM (
             SELECT a.* EXCLUDE (t), {WINDOW_SUMS}

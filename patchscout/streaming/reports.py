@@ -17,6 +17,9 @@ from patchscout.streaming.table import StreamedTable
 
 LATE_AFTER_SECONDS = 600
 SIGHTING_GAP_SECONDS = 60
+SIGHTING_GAP_MICROS = SIGHTING_GAP_SECONDS * MICROS_PER_SECOND
+
+SERIES = ["camera_id", "template_id"]
 
 
 class HourlyMatches(StreamedTable):
@@ -30,7 +33,8 @@ class HourlyMatches(StreamedTable):
         late = f"unix_micros(received_at) - unix_micros(seen_at) > {LATE_AFTER_SECONDS * MICROS_PER_SECOND}"
         return (
             reports.where(is_accepted() & F.col("seen_at").isNotNull())
-            .select("report_id", utc_hour("seen_at").alias("hour_start"), "template_id", F.expr(f"{late} AS late"), "coefficient")
+            .withColumns({"hour_start": utc_hour("seen_at"), "late": F.expr(late)})
+            .select("report_id", *self.keys, "late", "coefficient")
             .dropDuplicates(["report_id"])
             .groupBy(*self.keys)
             .agg(
@@ -47,18 +51,13 @@ class CurrentMatches(StreamedTable):
     schema = """image_id bigint, template_id bigint, rotation int, scale double, x int, y int,
                 report_id bigint, coefficient double, received_at timestamp, withdrawn boolean"""
     keys = ("image_id", "template_id", "rotation", "scale", "x", "y")
+    tombstone = "withdrawn"
     output_mode = "update"
 
     def prepare(self, reports: DataFrame) -> DataFrame:
         report = F.struct("received_at", "report_id", "coefficient", (~is_accepted()).alias("withdrawn"))
         return reports.groupBy(*self.keys).agg(F.max(report).alias("newest")).select(*self.keys, "newest.*")
 
-    def live_rows(self) -> DataFrame:
-        return super().live_rows().where("NOT withdrawn")
-
-    def read(self) -> DataFrame:
-        return self.live_rows().drop("withdrawn")
-
 
 class Sightings(StreamedTable):
     """Spells in which a camera kept seeing a template, with no gap of over a minute between reports.
@@ -71,15 +70,19 @@ class Sightings(StreamedTable):
     schema = """camera_id bigint, template_id bigint, first_seen timestamp, last_seen timestamp,
                 report_count bigint, best_coefficient double, absorbed boolean"""
     keys = ("camera_id", "template_id", "first_seen")
+    tombstone = "absorbed"
 
     def prepare(self, reports: DataFrame) -> DataFrame:
-        counted = reports.where(is_accepted()).dropna(subset=["camera_id", "seen_at"])
-        return counted.select("report_id", "camera_id", "template_id", "seen_at", "coefficient").dropDuplicates(["report_id"])
+        return (
+            reports.where(is_accepted())
+            .dropna(subset=["camera_id", "seen_at"])
+            .select("report_id", *SERIES, "seen_at", "coefficient")
+            .dropDuplicates(["report_id"])
+        )
 
     def changes(self, batch: DataFrame, label: str) -> DataFrame:
-        series, gap = ["camera_id", "template_id"], SIGHTING_GAP_SECONDS * MICROS_PER_SECOND
         spells = checkpoint(
-            batch.groupBy(*series, time_bucket("seen_at", SIGHTING_GAP_SECONDS).alias("minute")).agg(
+            batch.groupBy(*SERIES, time_bucket("seen_at", SIGHTING_GAP_SECONDS).alias("minute")).agg(
                 F.min("seen_at").alias("first_seen"),
                 F.max("seen_at").alias("last_seen"),
                 F.count("*").alias("report_count"),
@@ -87,32 +90,31 @@ class Sightings(StreamedTable):
             )
         )
 
-        # A sighting only ever grows, so whatever ended too early to be reached has no later version that can be.
-        (horizon,) = spells.selectExpr(f"unix_micros(min(first_seen)) - {gap}").first()
+        # A sighting only ever grows, so this filter never hides a key's latest row while showing an older one.
+        (horizon,) = spells.selectExpr(f"unix_micros(min(first_seen)) - {SIGHTING_GAP_MICROS}").first()
         recent = self.log.rows().where(F.col("last_seen") >= F.timestamp_micros(F.lit(horizon).cast("bigint")))
-        stored = latest_per_key(recent, self.keys).where("NOT absorbed")
-
-        in_order = Window.partitionBy(*series).orderBy("first_seen", "last_seen")
-        reached = F.max(F.unix_micros("last_seen")).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        merged = (
-            spells.unionByName(stored, allowMissingColumns=True)
-            .withColumn("opens", F.unix_micros("first_seen") - reached > gap)
-            .withColumn("sighting", F.count_if("opens").over(in_order))
-            .groupBy(*series, "sighting")
-            .agg(
-                F.min("first_seen").alias("start"),
-                F.max("last_seen").alias("last_seen"),
-                F.sum("report_count").alias("report_count"),
-                F.max("best_coefficient").alias("best_coefficient"),
-                F.expr("collect_list(first_seen) FILTER (WHERE minute IS NULL) AS stored_starts"),
-                F.expr("count(minute) > 0 AS changed"),
-            )
+        return _merge_spells(spells, latest_per_key(recent, self.keys).where("NOT absorbed"))
+
+
+def _merge_spells(spells: DataFrame, stored: DataFrame) -> DataFrame:
+    """The sightings that new spells start or extend, and the stored ones that these have ``absorbed``."""
+    in_order = Window.partitionBy(*SERIES).orderBy("first_seen", "last_seen")
+    reached = F.max(F.unix_micros("last_seen")).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        spells.unionByName(stored, allowMissingColumns=True)
+        .withColumn("opens", F.unix_micros("first_seen") - reached > SIGHTING_GAP_MICROS)
+        .withColumn("sighting", F.count_if("opens").over(in_order))
+        .groupBy(*SERIES, "sighting")
+        .agg(
+            F.min("first_seen").alias("start"),
+            F.max("last_seen").alias("last_seen"),
+            F.sum("report_count").alias("report_count"),
+            F.max("best_coefficient").alias("best_coefficient"),
+            F.expr("collect_list(first_seen) FILTER (WHERE minute IS NULL) AS stored_starts"),
+            F.count("minute").alias("new_spells"),
         )
-        versions = merged.where("changed").withColumn("first_seen", F.expr("explode(array_union(array(start), stored_starts))"))
-        return versions.selectExpr(*self.keys, "last_seen", "report_count", "best_coefficient", "first_seen > start AS absorbed")
-
-    def live_rows(self) -> DataFrame:
-        return super().live_rows().where("NOT absorbed")
-
-    def read(self) -> DataFrame:
-        return self.live_rows().drop("absorbed")
+        .where("new_spells > 0")
+        .withColumn("first_seen", F.expr("explode(array_union(array(start), stored_starts))"))
+        .withColumn("absorbed", F.expr("first_seen > start"))
+        .select(*SERIES, "first_seen", "last_seen", "report_count", "best_coefficient", "absorbed")
+    )

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from patchscout.functions.images import IMAGE_TYPE, is_valid
 from patchscout.operators.images import REGION
 from patchscout.operators.joins import keep_listed
+from patchscout.operators.placements import PAIR
 from patchscout.operators.requests import best_in_region
 from patchscout.sources.change_log import ChangeLog
 from patchscout.sources.storage import checkpoint
@@ -32,7 +33,7 @@ class RequestAnswers(StreamedTable):
         self.arrivals = ChangeLog(spark, f"{self.location}/arrivals", ARRIVALS_SCHEMA)
 
     def prepare(self, requests: DataFrame, images: DataFrame) -> DataFrame:
-        questions = requests.select("request_id", "image_id", "template_id", *REGION).dropna(subset=["image_id", "template_id"])
+        questions = requests.dropna(subset=PAIR).select("request_id", *PAIR, *REGION)
         pictures = images.where(is_valid()).select("image_id", "image")
         return questions.unionByName(pictures, allowMissingColumns=True).dropDuplicates(["request_id", "image_id"])
 

@@ -18,11 +18,13 @@ class StreamedTable(ABC):
     """A stored table, and the stream that keeps it current; both live under ``location``.
 
     A commit is labelled with its micro-batch, so a batch that is replayed after a failure adds
-    nothing. With ``keys``, a later row replaces the earlier one of its key.
+    nothing. With ``keys``, a later row replaces the earlier one of its key, or removes it if the
+    row's ``tombstone`` column is true.
     """
 
     schema: str
     keys: tuple[str, ...] = ()
+    tombstone: str | None = None
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, location: str):
@@ -52,18 +54,20 @@ class StreamedTable(ABC):
         with _state_partitions_by_cores(streams[0].sparkSession):
             return writer.option("checkpointLocation", f"{self.location}/progress").foreachBatch(self.apply).start()
 
-    def live_rows(self) -> DataFrame:
+    def _live_rows(self) -> DataFrame:
         """The rows of the log that still matter."""
         rows = self.log.rows()
-        return latest_per_key(rows, self.keys) if self.keys else rows.drop("commit")
+        latest = latest_per_key(rows, self.keys) if self.keys else rows.drop("commit")
+        return latest.where(f"NOT {self.tombstone}") if self.tombstone else latest
 
     def read(self) -> DataFrame:
         """The table as of the last finished micro-batch."""
-        return self.live_rows()
+        rows = self._live_rows()
+        return rows.drop(self.tombstone) if self.tombstone else rows
 
     def compact(self) -> None:
         """Fold all commits into one, to keep reads quick. Call it while the stream is stopped."""
-        self.log.compact(self.live_rows())
+        self.log.compact(self._live_rows())
 
 
 @contextmanager

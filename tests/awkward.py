@@ -27,7 +27,14 @@ def image_struct(pixels, origin=None):
     pixels = np.atleast_3d(np.asarray(pixels, np.uint8))
     height, width, channels = pixels.shape
     mode = 8 * (channels - 1)
-    return {"origin": origin, "height": height, "width": width, "n_channels": channels, "mode": mode, "data": pixels.tobytes()}
+    return {
+        "origin": origin,
+        "height": height,
+        "width": width,
+        "n_channels": channels,
+        "mode": mode,
+        "data": pixels.tobytes(),
+    }
 
 
 def png_chunk(kind, body):
@@ -41,10 +48,20 @@ def png_file(stored, colour_type, filters=(0, 1, 2, 3, 4), extra=b"", bits=8):
     for y in range(height):
         kind, above, line = filters[y % len(filters)], lines[y], lines[y + 1]
         raw.append(kind)
-        raw.extend((line[i + step] - predicted_byte(kind, line[i], above[i + step], above[i])) % 256 for i in range(width * step))
+        raw.extend(
+            (line[i + step] - predicted_byte(kind, line[i], above[i + step], above[i])) % 256
+            for i in range(width * step)
+        )
     data = zlib.compress(raw)
     header = png_chunk(b"IHDR", struct.pack(">IIBBBBB", width, height, bits, colour_type, 0, 0, 0))
-    return b"\x89PNG\r\n\x1a\n" + header + extra + png_chunk(b"IDAT", data[:9]) + png_chunk(b"IDAT", data[9:]) + png_chunk(b"IEND", b"")
+    return (
+        b"\x89PNG\r\n\x1a\n"
+        + header
+        + extra
+        + png_chunk(b"IDAT", data[:9])
+        + png_chunk(b"IDAT", data[9:])
+        + png_chunk(b"IEND", b"")
+    )
 
 
 def png_of(pixels):
@@ -79,7 +96,9 @@ class AwkwardTables:
             rows = getattr(self, table)()
             if table not in ("image_files", "template_files", "templates", "pixel_maps"):
                 rows += rows[::7] + rows[:1] * 20
-            write_rows(folder / f"{table}.parquet", table, [rows[index] for index in self.random.permutation(len(rows))])
+            write_rows(
+                folder / f"{table}.parquet", table, [rows[index] for index in self.random.permutation(len(rows))]
+            )
         return folder
 
     def _noise(self, *shape, low=0, high=256):
@@ -109,11 +128,15 @@ class AwkwardTables:
         }
 
     def _plant(self, key, canvas, x, y):
-        template_id, rotation, scale = self._pick(1, 2, BIG_ID + 3), self._mostly(0, 90, 180, 270), self._mostly(1.0, 1.5)
+        template_id = self._pick(1, 2, BIG_ID + 3)
+        rotation, scale = self._mostly(0, 90, 180, 270), self._mostly(1.0, 1.5)
         patch = resize(np.rot90(self.patterns[template_id][..., :3].mean(axis=2), rotation // 90), scale)
         x, y = min(x, canvas.shape[1] - patch.shape[1]), min(y, canvas.shape[0] - patch.shape[0])
-        canvas[y : y + patch.shape[0], x : x + patch.shape[1], :3] = (0.8 * patch + self._noise(*patch.shape, high=40))[..., None]
-        self.planted.append({"image_id": key, "template_id": template_id, "rotation": rotation, "scale": scale, "x": x, "y": y})
+        noisy = 0.8 * patch + self._noise(*patch.shape, high=40)
+        canvas[y : y + patch.shape[0], x : x + patch.shape[1], :3] = noisy[..., None]
+        self.planted.append(
+            {"image_id": key, "template_id": template_id, "rotation": rotation, "scale": scale, "x": x, "y": y}
+        )
 
     def _pictures(self):
         pictures = {}
@@ -135,10 +158,15 @@ class AwkwardTables:
 
     def templates(self):
         rows = [{"template_id": key, "image": image_struct(pixels)} for key, pixels in self.patterns.items()]
-        return [*rows, {"template_id": 9, "image": None}, {"template_id": 10, "image": {**rows[0]["image"], "data": b"x"}}]
+        return [
+            *rows, {"template_id": 9, "image": None}, {"template_id": 10, "image": {**rows[0]["image"], "data": b"x"}}
+        ]
 
     def images(self):
-        structs = {key: image_struct(pixels, self._mostly(f"cam/{key % 29}", None, "Cam/1")) for key, pixels in self.pictures.items()}
+        structs = {
+            key: image_struct(pixels, self._mostly(f"cam/{key % 29}", None, "Cam/1"))
+            for key, pixels in self.pictures.items()
+        }
         sound = image_struct(self._noise(8, 8, 1), "cam/3")
         faults = [
             {"data": None},
@@ -152,18 +180,33 @@ class AwkwardTables:
         rows, moment = [], START
         for key, image in structs.items():
             moment += timedelta(seconds=self._pick(0, 0, 5, 30, 60, 60.000001, 300))
-            times = {"captured_at": self._mostly(moment, None, START), "arrived_at": START + timedelta(hours=self._pick(0, 1, 30))}
+            times = {
+                "captured_at": self._mostly(moment, None, START),
+                "arrived_at": START + timedelta(hours=self._pick(0, 1, 30)),
+            }
             rows.append({"image_id": key, "camera_id": self._mostly(7, BIG_ID, None), **times, "image": image})
         return rows
 
     def _files(self, pictures):
-        names = ["_hidden {}.png", ".{}", "50% [a]#{},+.PNG", "zdjęcie 検査 {}.bmp", "a:b{{c}}*{}?", "%41{}", "x" * 230 + "{}", "{}.gz"]
+        names = [
+            "_hidden {}.png",
+            ".{}",
+            "50% [a]#{},+.PNG",
+            "zdjęcie 検査 {}.bmp",
+            "a:b{{c}}*{}?",
+            "%41{}",
+            "x" * 230 + "{}",
+            "{}.gz",
+        ]
         files = {}
         for index, pixels in enumerate(pictures):
             as_bmp = pixels.shape[2] == 3 and index % 3
-            files[names[index % len(names)].format(index)] = bmp_of(pixels, top_down=index % 3 == 1) if as_bmp else png_of(pixels)
+            name = names[index % len(names)].format(index)
+            files[name] = bmp_of(pixels, top_down=index % 3 == 1) if as_bmp else png_of(pixels)
         whole, palette = png_of(self._noise(6, 7, 2)), png_chunk(b"PLTE", self._noise(5, 3).tobytes())
-        files |= {"twin.png": whole, "Twin.png": whole, "palette": png_file(self._noise(9, 8, 1, high=5), 3, extra=palette)}
+        files |= {
+            "twin.png": whole, "Twin.png": whole, "palette": png_file(self._noise(9, 8, 1, high=5), 3, extra=palette)
+        }
         files |= {"cut.png": whole[:-1], "half.png": whole[:60], "cut.bmp": bmp_of(self._noise(4, 4, 3))[:-2]}
         files |= {"empty.png": b"", "notes.txt": b"BM is not a bitmap", "folder.png": None}
         return [{"file_name": name, "modified_at": START, "content": content} for name, content in files.items()]
@@ -182,13 +225,18 @@ class AwkwardTables:
             for (y, x), color in np.ndenumerate(raster):
                 chance = self.random.random() if key in (BIG_ID, 30, 51) else 1
                 if chance > (0.9 if key == 51 else 0.004):
-                    rows.append({"raster_id": key, "x": x, "y": y, "color": None if 0.995 < chance < 1 else float(color)})
+                    rows.append(
+                        {"raster_id": key, "x": x, "y": y, "color": None if 0.995 < chance < 1 else float(color)}
+                    )
         sparse = [(52, 3, 2, None), (52, 0, 0, None), (53, 300, 5, 255.0), (53, 1, 270, 0.0), (53, 299, 269, 1 / 3)]
         return rows + [dict(zip(("raster_id", "x", "y", "color"), row)) for row in sparse]
 
     def pixel_maps(self):
         sources = [(0, 0), (0, 0), (3, 2), (None, 1), (1, None), (-1, 0), (300, 5), (INT_MAX, INT_MAX)]
-        return [{"map_id": index % 2, "x": index, "y": 0, "source_x": x, "source_y": y} for index, (x, y) in enumerate(sources)]
+        return [
+            {"map_id": index % 2, "x": index, "y": 0, "source_x": x, "source_y": y}
+            for index, (x, y) in enumerate(sources)
+        ]
 
     def scan_lines(self):
         rows = []
@@ -196,7 +244,10 @@ class AwkwardTables:
             height = self._number(1, 4)
             for y in [*range(height), self._mostly(0, -1, height, INT_MAX)][self._mostly(0, 2) :]:
                 argb = [self._number(-(2**31), 2**31), self._pick(-1, 0, INT_MAX, -(2**31))]
-                line = {"height": self._mostly(height, height, None, 9), "argb": self._mostly(argb, None, [], [None, 5], [7])}
+                line = {
+                    "height": self._mostly(height, height, None, 9),
+                    "argb": self._mostly(argb, None, [], [None, 5], [7]),
+                }
                 sent_at = START + timedelta(seconds=self._number(0, 2))
                 rows.append({"line_id": BIG_ID + len(rows), "scan_id": scan_id, "y": y, **line, "sent_at": sent_at})
         return rows
@@ -211,7 +262,14 @@ class AwkwardTables:
 
     def search_requests(self):
         rows = []
-        ranges = [("0.9", "1.2", "0.1"), ("0.1", "0.3", "0.1"), ("1", "99.99", "49"), ("1", "2", "0"), ("0", "1", "1"), ("2", None, None)]
+        ranges = [
+            ("0.9", "1.2", "0.1"),
+            ("0.1", "0.3", "0.1"),
+            ("1", "99.99", "49"),
+            ("1", "2", "0"),
+            ("0", "1", "1"),
+            ("2", None, None),
+        ]
         for index in range(160):
             place = self._near_planted()
             scales = self._pick((None, None, None), ("1", "1.5", None), self._pick(*ranges))
@@ -224,7 +282,9 @@ class AwkwardTables:
                     **{name: self._pick(None, None, None, -(2**31), 0, 3, INT_MAX) for name in ("x_min", "y_min")},
                     **{name: self._pick(None, None, None, INT_MAX, 300, 9, -4) for name in ("x_max", "y_max")},
                     "rotations": self._mostly(self._pick(None, [0, 90, 90], [270, 180, 0]), [], [0, None], [45]),
-                    **{f"scale_{name}": value and Decimal(value) for name, value in zip(("min", "max", "step"), scales)},
+                    **{
+                        f"scale_{name}": value and Decimal(value) for name, value in zip(("min", "max", "step"), scales)
+                    },
                     "levels": self._mostly(self._pick(None, 1, 2, 3), 0, -1, 6, INT_MAX),
                     "success_rate": self._mostly(self._pick(None, 60, 90), 0, 0, 100, 101, -1),
                 }
@@ -244,8 +304,13 @@ class AwkwardTables:
                     "report_id": BIG_ID + index,
                     "camera_id": self._mostly(7, BIG_ID, None),
                     **place,
-                    **{f"template_{side}": self._mostly(self._pick(4, 6, 9), None, 0, 1, 70, INT_MAX) for side in ("width", "height")},
-                    "coefficient": self._mostly(claim, None, math.nan, math.inf, -math.inf, 0.6999996, 0.6999994, 1e308),
+                    **{
+                        f"template_{side}": self._mostly(self._pick(4, 6, 9), None, 0, 1, 70, INT_MAX)
+                        for side in ("width", "height")
+                    },
+                    "coefficient": self._mostly(
+                        claim, None, math.nan, math.inf, -math.inf, 0.6999996, 0.6999994, 1e308
+                    ),
                     "seen_at": self._mostly(seen_at, None),
                     "received_at": seen_at + timedelta(seconds=self._pick(0, 600, 600.000001, 90_000)),
                 }

@@ -90,7 +90,11 @@ def micro(coef):
 
 def anchors(scores):
     """(x, y, coef) of every anchor, ordered by x and then y."""
-    return [(x, y, None if math.isnan(coef) else coef) for x, line in enumerate(scores.T.tolist()) for y, coef in enumerate(line)]
+    return [
+        (x, y, None if math.isnan(coef) else coef)
+        for x, line in enumerate(scores.T.tolist())
+        for y, coef in enumerate(line)
+    ]
 
 
 def above(scores, least):
@@ -116,8 +120,12 @@ def refine(image, template, levels, rate=70):
         return {}
     found = {1: matches(score_map(halve(image, levels - 1), halve(template, levels - 1), inner=True), rate)}
     for level in range(2, levels + 1):
-        proposed = {(2 * x + dx, 2 * y + dy) for x, y, _ in found[level - 1] for dx in range(-2, 3) for dy in range(-2, 3)}
-        everywhere = matches(score_map(halve(image, levels - level), halve(template, levels - level)), rate) if proposed else []
+        proposed = {
+            (2 * x + dx, 2 * y + dy) for x, y, _ in found[level - 1] for dx in range(-2, 3) for dy in range(-2, 3)
+        }
+        everywhere = (
+            matches(score_map(halve(image, levels - level), halve(template, levels - level)), rate) if proposed else []
+        )
         found[level] = [match for match in everywhere if match[:2] in proposed]
     return found
 
@@ -147,7 +155,8 @@ def grouped(rows, *keys):
 
 def predicted_byte(kind, left, upper, corner):
     estimate = left + upper - corner
-    return (0, left, upper, (left + upper) // 2, min((left, upper, corner), key=lambda value: abs(estimate - value)))[kind]
+    nearest = min((left, upper, corner), key=lambda value: abs(estimate - value))
+    return (0, left, upper, (left + upper) // 2, nearest)[kind]
 
 
 def decode(content):
@@ -172,7 +181,9 @@ def decode(content):
     for start in range(0, len(raw), width * step + 1):
         line = [0] * step
         for index, residual in enumerate(raw[start + 1 : start + 1 + width * step]):
-            line.append((residual + predicted_byte(raw[start], line[index], lines[-1][index + step], lines[-1][index])) % 256)
+            line.append(
+                (residual + predicted_byte(raw[start], line[index], lines[-1][index + step], lines[-1][index])) % 256
+            )
         lines.append(line)
     pixels = np.array(lines, np.uint8).reshape(height + 1, width + 1, step)[1:, 1:]
     if colour_type == 3:
@@ -227,7 +238,9 @@ class Tables:
         colors = defaultdict(dict)
         for row in self.rows("pixels"):
             colors[row["raster_id"]][row["x"], row["y"]] = row["color"]
-        return [(key, max(x for x, _ in cells) + 1, max(y for _, y in cells) + 1, cells) for key, cells in colors.items()]
+        return [
+            (key, max(x for x, _ in cells) + 1, max(y for _, y in cells) + 1, cells) for key, cells in colors.items()
+        ]
 
     @cached_property
     def accepted(self):
@@ -236,5 +249,11 @@ class Tables:
     @cached_property
     def pictures(self):
         """The samples of each picture, by role and file name."""
-        decoded = {role: {row["file_name"]: decode(row["content"]) for row in self.rows(f"{role}_files")} for role in ("image", "template")}
-        return {role: {name: pixels for name, pixels in files.items() if pixels is not None} for role, files in decoded.items()}
+        decoded = {
+            role: {row["file_name"]: decode(row["content"]) for row in self.rows(f"{role}_files")}
+            for role in ("image", "template")
+        }
+        return {
+            role: {name: pixels for name, pixels in files.items() if pixels is not None}
+            for role, files in decoded.items()
+        }

@@ -63,7 +63,9 @@ def resume_folder_search(tables):
     templates = [halve(gray(pixels)) for pixels in tables.pictures["template"].values()]
     for row in tables.rows("image_files"):
         pixels = tables.pictures["image"].get(row["file_name"])
-        maps = [] if pixels is None else [score_map(halve(gray(pixels)), template, inner=True) for template in templates]
+        maps = (
+            [] if pixels is None else [score_map(halve(gray(pixels)), template, inner=True) for template in templates]
+        )
         counts = sum(scores.size for scores in maps), sum(len(matches(scores)) for scores in maps)
         greatest = max((value for scores in maps for value in present(scores)), default=None)
         yield row["file_name"], "skipped" if pixels is None else "searched", *counts, greatest

@@ -7,7 +7,17 @@ from itertools import product
 
 import numpy as np
 
-from tests.brute_force.basics import ANGLES, centered_norm, grouped, halve, in_region, is_valid, resize, sources, variant
+from tests.brute_force.basics import (
+    ANGLES,
+    centered_norm,
+    grouped,
+    halve,
+    in_region,
+    is_valid,
+    resize,
+    sources,
+    variant,
+)
 
 
 def sha256(values):
@@ -38,7 +48,9 @@ def image_headers(tables):
 
 def channel_samples(tables):
     for key, pixels in tables.image_samples.items():
-        yield from ((key, x, y, channel, value) for x, y, values in cells_of(pixels) for channel, value in enumerate(values))
+        yield from (
+            (key, x, y, channel, value) for x, y, values in cells_of(pixels) for channel, value in enumerate(values)
+        )
 
 
 def drop_alpha(tables):
@@ -61,7 +73,8 @@ def image_pyramid(tables):
 
 
 def template_variant_bank(tables):
-    for (key, template), rotation, scale, level in product(tables.templates.items(), ANGLES, (0.5, 1.0, 1.5, 2.0), (1, 2)):
+    scales = (0.5, 1.0, 1.5, 2.0)
+    for (key, template), rotation, scale, level in product(tables.templates.items(), ANGLES, scales, (1, 2)):
         raster = halve(variant(template, rotation, scale), 2 - level)
         if raster.size:
             yield key, rotation, scale, level, raster.shape[1], raster.shape[0], raster.mean(), centered_norm(raster)
@@ -84,7 +97,9 @@ def unpack_argb(tables):
 
 def grayscale_argb(tables):
     for line_id, _, _, x, alpha, *colours in unpack_argb(tables):
-        yield line_id, x, None if alpha is None else int.from_bytes([alpha, *[sum(colours) // 3] * 3], "big", signed=True)
+        yield (
+            line_id, x, None if alpha is None else int.from_bytes([alpha, *[sum(colours) // 3] * 3], "big", signed=True)
+        )
 
 
 def pixel_extent(tables):
@@ -136,7 +151,10 @@ def pack_raster_tiles(tables):
 
 
 def export_rasters_as_png(tables):
-    return [(key, width, height, sha256(np.nan_to_num(dense(width, height, cells)))) for key, width, height, cells in tables.rasters]
+    return [
+        (key, width, height, sha256(np.nan_to_num(dense(width, height, cells))))
+        for key, width, height, cells in tables.rasters
+    ]
 
 
 def sliding_patches(tables):
@@ -153,7 +171,9 @@ def _values_in(cells, columns, rows):
 def neighborhood_sums(tables):
     for key, _, _, cells in tables.rasters:
         for (x, y), color in cells.items():
-            squares = (_values_in(cells, range(x + shift, x + shift + 3), range(y + shift, y + shift + 3)) for shift in (-1, 0))
+            squares = (
+                _values_in(cells, range(x + shift, x + shift + 3), range(y + shift, y + shift + 3)) for shift in (-1, 0)
+            )
             yield key, x, y, color, *(sum(values) if values else None for values in squares)
 
 

@@ -35,7 +35,11 @@ def verify_match_reports(tables):
     scores = {report["report_id"]: coef for report, _, _, coef in _scored_reports(tables)}
     for report in tables.rows("match_reports", "report_id"):
         coef = scores.get(report["report_id"])
-        yield report["report_id"], "unscored" if coef is None else "confirmed" if micro(coef) >= 700_000 else "rejected", coef
+        yield (
+            report["report_id"],
+            "unscored" if coef is None else "confirmed" if micro(coef) >= 700_000 else "rejected",
+            coef,
+        )
 
 
 def climb_to_peak(tables):
@@ -86,7 +90,9 @@ def suggest_search_regions(tables):
         count, bounds = len(reports), []
         for axis in "xy":
             ordered = sorted(report[axis] for report in reports)
-            bounds += [ordered[math.ceil(Fraction(count, 20)) - 1], ordered[math.ceil(Fraction(19 * count, 20)) - 1] + 1]
+            bounds += [
+                ordered[math.ceil(Fraction(count, 20)) - 1], ordered[math.ceil(Fraction(19 * count, 20)) - 1] + 1
+            ]
         if group[0] is not None:
             yield *group, count, *bounds
 
@@ -107,7 +113,8 @@ def stream_hourly_matches(tables):
 
 
 def stream_current_matches(tables):
-    for placement, reports in grouped(tables.rows("match_reports"), "image_id", "template_id", "rotation", "scale", "x", "y").items():
+    keys = ("image_id", "template_id", "rotation", "scale", "x", "y")
+    for placement, reports in grouped(tables.rows("match_reports"), *keys).items():
         current = max(reports, key=lambda report: (report["received_at"], report["report_id"]))
         if is_accepted(current):
             yield *placement, current["report_id"], current["coefficient"], current["received_at"]
@@ -115,22 +122,32 @@ def stream_current_matches(tables):
 
 def stream_sightings(tables):
     timed = [report for report in tables.accepted if report["seen_at"] and report["camera_id"] is not None]
-    for group, reports in grouped(sorted(timed, key=lambda report: report["seen_at"]), "camera_id", "template_id").items():
+    timed.sort(key=lambda report: report["seen_at"])
+    for group, reports in grouped(timed, "camera_id", "template_id").items():
         spells = [[reports[0]]]
         for report in reports[1:]:
             if report["seen_at"] - spells[-1][-1]["seen_at"] > timedelta(seconds=60):
                 spells.append([])
             spells[-1].append(report)
         for spell in spells:
-            yield *group, spell[0]["seen_at"], spell[-1]["seen_at"], len(spell), max(report["coefficient"] for report in spell)
+            yield (
+                *group,
+                spell[0]["seen_at"],
+                spell[-1]["seen_at"],
+                len(spell),
+                max(report["coefficient"] for report in spell),
+            )
 
 
 def stream_assemble_scans(tables):
     in_order = sorted(tables.rows("scan_lines"), key=lambda line: (line["sent_at"], line["line_id"]))
     for (scan_id,), sent in grouped(in_order, "scan_id").items():
         lines = {line["y"]: line for line in sent}
-        whole = all(line["height"] == len(lines) and line["argb"] and None not in line["argb"] for line in lines.values())
-        if whole and sorted(lines) == list(range(len(lines))) and len({len(line["argb"]) for line in lines.values()}) == 1:
+        whole = all(
+            line["height"] == len(lines) and line["argb"] and None not in line["argb"] for line in lines.values()
+        )
+        lengths = {len(line["argb"] or []) for line in lines.values()}
+        if whole and sorted(lines) == list(range(len(lines))) and len(lengths) == 1:
             data = np.array([lines[y]["argb"] for y in sorted(lines)], "<i4").tobytes()
             yield scan_id, len(lines), True, len(lines[0]["argb"]), hashlib.sha256(data).hexdigest()
         else:
@@ -156,7 +173,9 @@ def _verdicts_per_template(tables):
 def align_template(tables):
     for review in _fitting_reviews(tables):
         template = tables.templates[review["template_id"]]
-        yield from ((review["review_id"], dx, dy, value, template[dy, dx]) for dx, dy, value in cells_of(review["window"]))
+        yield from (
+            (review["review_id"], dx, dy, value, template[dy, dx]) for dx, dy, value in cells_of(review["window"])
+        )
 
 
 def _outcomes(reviews, rate):
@@ -167,7 +186,12 @@ def _outcomes(reviews, rate):
 def success_rate_sweep(tables):
     for (key, reviews), rate in product(_verdicts_per_template(tables), range(50, 100, 5)):
         hits, false_alarms, misses, _ = counts = _outcomes(reviews, rate)
-        yield key, rate, *counts, *(hits / (hits + errors) if hits + errors else None for errors in (false_alarms, misses))
+        yield (
+            key,
+            rate,
+            *counts,
+            *(hits / (hits + errors) if hits + errors else None for errors in (false_alarms, misses)),
+        )
 
 
 def learn_success_rates(tables):
@@ -192,7 +216,11 @@ def calibrate_scores(tables):
 
 def learn_mean_templates(tables):
     placements = grouped(_fitting_reviews(tables), "image_id", "template_id", "x", "y").values()
-    confirmed = [reviews[0] for reviews in placements if sum({True: 1, False: -1, None: 0}[review["is_match"]] for review in reviews) > 0]
+    confirmed = [
+        reviews[0]
+        for reviews in placements
+        if sum({True: 1, False: -1, None: 0}[review["is_match"]] for review in reviews) > 0
+    ]
     for (key,), reviews in grouped(confirmed, "template_id").items():
         mean = np.mean([review["window"] for review in reviews], axis=0)
         yield from ((key, *cell, len(reviews)) for cell in cells_of(mean))

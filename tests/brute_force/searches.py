@@ -58,7 +58,9 @@ def first_scores(tables):
     for key, *raster in tables.rasters:
         halved = halve(dense(*raster))
         for template_id, template in tables.templates.items():
-            scored = [anchor for anchor in anchors(score_map(halved, halve(template), inner=True)) if anchor[2] is not None]
+            scored = [
+                anchor for anchor in anchors(score_map(halved, halve(template), inner=True)) if anchor[2] is not None
+            ]
             yield from ((key, template_id, *anchor) for anchor in scored[:200])
 
 
@@ -69,7 +71,16 @@ def coarse_variant_scores(tables):
         if scores.size:
             values = present(scores)
             counts = scores.size, scores.size - len(values), len(matches(scores))
-            yield image_id, template_id, rotation, scale, *shaped.shape[::-1], *counts, min(values, default=None), max(values, default=None)
+            yield (
+                image_id,
+                template_id,
+                rotation,
+                scale,
+                *shaped.shape[::-1],
+                *counts,
+                min(values, default=None),
+                max(values, default=None),
+            )
 
 
 def exhaustive_matches(tables):
@@ -112,7 +123,11 @@ def peak_matches(tables):
     for pair, scores in tables.full_maps.items():
         padded = np.pad(scores, 1, constant_values=np.nan)
         for x, y, coef in matches(scores):
-            around = {(dx - 1, dy - 1): micro(value) for dx, dy, value in anchors(padded[y : y + 3, x : x + 3]) if value is not None}
+            around = {
+                (dx - 1, dy - 1): micro(value)
+                for dx, dy, value in anchors(padded[y : y + 3, x : x + 3])
+                if value is not None
+            }
             centre, offsets = around[0, 0], []
             for dx, dy in ((1, 0), (0, 1)):
                 before, after = around.get((-dx, -dy)), around.get((dx, dy))
@@ -196,7 +211,9 @@ def search_coverage(tables):
     for (key, template), levels in product(tables.templates.items(), (1, 2, 3)):
         height, width = (side >> levels - 1 for side in template.shape)
         sizes = ([side >> levels - 1 for side in image.shape] for image in tables.images.values())
-        counts = [(rows - height) * (columns - width) for rows, columns in sizes if 0 < height < rows and 0 < width < columns]
+        counts = [
+            (rows - height) * (columns - width) for rows, columns in sizes if 0 < height < rows and 0 < width < columns
+        ]
         yield key, levels, width, height, len(counts), len(tables.images) - len(counts), sum(counts)
 
 
@@ -232,7 +249,11 @@ def upsert_match_table(tables):
 
 
 def _sequences(tables):
-    timed = [row for row in tables.image_rows if row["image_id"] in tables.images and None not in (row["camera_id"], row["captured_at"])]
+    timed = [
+        row
+        for row in tables.image_rows
+        if row["image_id"] in tables.images and None not in (row["camera_id"], row["captured_at"])
+    ]
     return grouped(sorted(timed, key=lambda row: (row["captured_at"], row["image_id"])), "camera_id")
 
 
@@ -291,7 +312,10 @@ def _checked_requests(tables):
 
 
 def validate_search_requests(tables):
-    return [(request["request_id"], status, len(variants) or None) for request, status, variants in _checked_requests(tables)]
+    return [
+        (request["request_id"], status, len(variants) or None)
+        for request, status, variants in _checked_requests(tables)
+    ]
 
 
 def run_search_requests(tables):

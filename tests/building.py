@@ -46,7 +46,9 @@ def as_matrix(pixels):
 def report(report_id, x, y, coefficient=0.9, width=8, height=6, **others):
     placement = {"image_id": 1, "template_id": 1, "rotation": 0, "scale": 1.0, "x": int(x), "y": int(y)}
     box = {"template_width": int(width), "template_height": int(height), "coefficient": coefficient}
-    return {"report_id": report_id, "camera_id": 1, **placement, **box, "seen_at": START, "received_at": START, **others}
+    return {
+        "report_id": report_id, "camera_id": 1, **placement, **box, "seen_at": START, "received_at": START, **others
+    }
 
 
 def tables_of(folder: Path, **rows) -> Tables:

@@ -46,7 +46,10 @@ def test_search_lists_scores(spark, awkward, both, output, settings):
 
 def test_dumped_rasters(spark, awkward, both, output):
     dumped = folders.dump_coarse_rasters(spark, *both, output)
-    assert_rows(dumped.select("role", "file_name", "width", "height", *STATISTICS, "gray_sha256"), files.dump_coarse_rasters(awkward))
+    assert_rows(
+        dumped.select("role", "file_name", "width", "height", *STATISTICS, "gray_sha256"),
+        files.dump_coarse_rasters(awkward),
+    )
     assert len({path.name.lower() for path in written_pictures(output)}) == dumped.count()
 
 
@@ -67,7 +70,9 @@ def test_conversion_is_idempotent_and_guards_its_target(spark, awkward, both, ou
 
 def test_conversion_keeps_the_alpha_of_gray_pictures(spark, tmp_path, output):
     picture = np.array([[[10, 99], [200, 50]]], np.uint8)
-    folders.convert_folder_to_gray(spark, lay_out([{"file_name": "a", "content": png_of(picture)}], tmp_path / "in"), output)
+    folders.convert_folder_to_gray(
+        spark, lay_out([{"file_name": "a", "content": png_of(picture)}], tmp_path / "in"), output
+    )
     ((_, written),) = codecs.decode_pictures(path.read_bytes() for path in written_pictures(output))
     assert written.tolist() == picture.tolist()
 
@@ -84,13 +89,19 @@ def test_ingest_quarantines_and_can_be_rerun(spark, awkward, both, output):
 def test_ingest_of_other_formats(spark, tmp_path, output):
     picture = np.add.outer(np.add.outer(np.arange(12) * 5, np.arange(16) * 4), [0, 40, 90]).astype(np.uint8)
     deep = png_file(picture[..., :2], 0, bits=16)
-    folder = lay_out([{"file_name": "plain", "content": png_of(picture)}, {"file_name": "deep", "content": deep}], tmp_path / "in")
+    folder = lay_out(
+        [{"file_name": "plain", "content": png_of(picture)}, {"file_name": "deep", "content": deep}], tmp_path / "in"
+    )
     image_io, java_file = spark._jvm.javax.imageio.ImageIO, spark._jvm.java.io.File
     for source, kind in (("plain", "jpeg"), ("plain", "gif"), ("plain", "tiff"), ("deep", "tiff")):
-        assert image_io.write(image_io.read(java_file(f"{folder}/{source}")), kind, java_file(f"{folder}/_{source}[1].{kind}"))
+        assert image_io.write(
+            image_io.read(java_file(f"{folder}/{source}")), kind, java_file(f"{folder}/_{source}[1].{kind}")
+        )
     (tmp_path / "in" / "cut.jpeg").write_bytes((tmp_path / "in" / "_plain[1].jpeg").read_bytes()[:-20])
 
-    images = {row.file_name: row.image for row in folders.ingest_folder(spark, folder, output, other_formats=True).collect()}
+    images = {
+        row.file_name: row.image for row in folders.ingest_folder(spark, folder, output, other_formats=True).collect()
+    }
     assert images.pop("cut.jpeg") is None and images.pop("_deep[1].tiff") is None
     assert (basics.samples(images.pop("deep")) == picture[..., :1]).all()
     errors = {name: np.abs(basics.samples(image) - picture.astype(int)).max() for name, image in images.items()}

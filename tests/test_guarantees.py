@@ -32,9 +32,16 @@ def test_fast_matches_are_true_and_include_all_clear_ones(spark, tables):
 
 
 def test_quantile_ranks_are_within_their_bound(spark, tables):
-    scores = {key: np.array([value for image_id in tables.images for value in searches.present(tables.full_maps[image_id, key])]) for key in tables.templates}
+    scores = {
+        key: np.array(
+            [value for image_id in tables.images for value in searches.present(tables.full_maps[image_id, key])]
+        )
+        for key in tables.templates
+    }
     rows = evaluation.approx_score_quantiles(spark, tables.folder).collect()
-    assert sorted(row[:2] for row in rows) == [(key, share) for key in sorted(scores) if len(scores[key]) for share in (500, 900, 990, 999)]
+    assert sorted(row[:2] for row in rows) == [
+        (key, share) for key in sorted(scores) if len(scores[key]) for share in (500, 900, 990, 999)
+    ]
     for key, per_mille, count, estimate in rows:
         assert count == len(scores[key])
         assert (scores[key] < estimate - 1e-6).sum() <= (per_mille / 1000 + 0.00045) * count + 1
@@ -53,7 +60,9 @@ def area_under_curve(scores, truth):
 def test_verifier_beats_the_bare_score_on_unseen_images(spark, medium, tmp_path):
     result = learning.learn_match_verifier(spark, medium.folder, str(tmp_path))
     reviews = {review["review_id"]: review for review in records.scored_reviews(medium)}
-    assert_rows(result.drop("probability"), [[review[name] for name in result.columns[:-1]] for review in reviews.values()])
+    assert_rows(
+        result.drop("probability"), [[review[name] for name in result.columns[:-1]] for review in reviews.values()]
+    )
 
     decided = [row for row in result.collect() if reviews[row.review_id]["is_match"] is not None]
     truth = np.array([reviews[row.review_id]["is_match"] for row in decided])
@@ -72,12 +81,16 @@ def test_verifier_is_held_out_repeatable_and_can_be_loaded(spark, medium, tmp_pa
     assert examples.where(chosen & (held_out != held_out_again)).isEmpty()
 
     model.save(spark, str(tmp_path))
-    assert verifier.MatchVerifier.load(spark, str(tmp_path)) == model == verifier.train_verifier(examples.repartition(3))[0]
+    assert verifier.MatchVerifier.load(spark, str(tmp_path)) == model
+    assert verifier.train_verifier(examples.repartition(3))[0] == model
 
 
 def test_mean_templates_are_stored_as_searchable_images(spark, awkward, tmp_path):
     means = learning.learn_mean_templates(spark, awkward.folder, str(tmp_path)).collect()
-    stored = {row.template_id: basics.samples(row.image) for row in TemplateBank(read_table(spark, str(tmp_path))).templates.collect()}
+    stored = {
+        row.template_id: basics.samples(row.image)
+        for row in TemplateBank(read_table(spark, str(tmp_path))).templates.collect()
+    }
     assert sum(pixels.size for pixels in stored.values()) == len(means)
     assert all(stored[row.template_id][row.dy, row.dx] == int(row.mean_gray) for row in means)
 
@@ -89,7 +102,9 @@ def test_discovery_proposes_the_unknown_mark_and_not_the_known_one(spark):
     for index, picture in enumerate(pictures):
         x, y = random.integers(2, 14, 2)
         picture[y : y + 8, x : x + 8] = known + random.integers(0, 20, (8, 8))
-        picture[y : y + 8, x + 24 : x + 32] = unknown + random.integers(0, 20, (8, 8)) if index < 20 else random.integers(0, 256, (8, 8))
-    (proposal,) = discovery.discover_templates(image_rows(spark, pictures), TemplateBank(template_rows(spark, [known]))).collect()
+        other = unknown + random.integers(0, 20, (8, 8)) if index < 20 else random.integers(0, 256, (8, 8))
+        picture[y : y + 8, x + 24 : x + 32] = other
+    bank = TemplateBank(template_rows(spark, [known]))
+    (proposal,) = discovery.discover_templates(image_rows(spark, pictures), bank).collect()
     assert proposal.image_count == 20
     assert np.corrcoef(basics.samples(proposal.image).ravel(), unknown.ravel())[0, 1] > 0.99

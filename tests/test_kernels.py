@@ -51,7 +51,9 @@ def test_gain_and_offset_change_nothing_and_inversion_negates(image, template, g
 def test_products_stay_exact_for_large_bright_rasters():
     image = np.random.default_rng(0).integers(760, 766, (1500, 2000)).astype(np.int16)
     template = image[2:-1, 1:-2]
-    expected = [[np.vdot(image[y : y + 1497, x : x + 1997].astype(np.int64), template) for x in range(4)] for y in range(4)]
+    expected = [
+        [np.vdot(image[y : y + 1497, x : x + 1997].astype(np.int64), template) for x in range(4)] for y in range(4)
+    ]
     assert Stack.whole(image).moments(Pattern(template))[2][0].tolist() == expected
     assert np.isnan(scores(np.full_like(image, 761), template)).all()
 
@@ -125,5 +127,7 @@ def test_separately_deflated_segments_form_one_png():
 
 def test_newton_settles_from_a_bad_start_on_separable_data():
     features, truth, counts = np.array([[1, 0.69], [1, 0.71]]), np.array([False, True]), np.full((1, 2), 1e9)
-    weights = logistic.minimise(lambda at: logistic.loss_terms(at, features, truth, counts), np.array([[30.0, -5.0]]), 0.05)
+    weights = logistic.minimise(
+        lambda at: logistic.loss_terms(at, features, truth, counts), np.array([[30.0, -5.0]]), 0.05
+    )
     np.testing.assert_allclose(logistic.loss_terms(weights, features, truth, counts)[:, 1:3], -0.1 * weights, rtol=1e-6)

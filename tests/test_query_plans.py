@@ -42,7 +42,9 @@ def test_joins_are_equi_joins_and_nothing_is_gathered_in_one_task(spark, small,
     assert not [word for word in ("Cartesian", "NestedLoop", "SinglePartition", "BatchEvalPython") if word in plan]
 
 
-@pytest.mark.parametrize("job", [images.channel_samples, pixels.rotation_sweep, pixels.scale_sweep, pixels.missing_pixels])
+@pytest.mark.parametrize(
+    "job", [images.channel_samples, pixels.rotation_sweep, pixels.scale_sweep, pixels.missing_pixels]
+)
 def test_pixel_arithmetic_stays_in_the_jvm(spark, small, plan_of, job):
     assert "Arrow" not in plan_of(job(spark, small.folder))
 

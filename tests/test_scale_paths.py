@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from patchscout import SearchSettings
 from patchscout.operators import (
     detections,
-    frames,
+    examples,
     joins,
     matching,
     neighborhoods,
@@ -27,7 +27,7 @@ from patchscout.operators.bank import TemplateBank
 from patchscout.operators.images import to_gray
 from patchscout.plans import cameras
 from patchscout.sources import png_files
-from patchscout.sources.tables import load, load_images, load_pixels
+from patchscout.sources.tables import load, load_pixels
 from tests.awkward import START, image_struct
 from tests.brute_force import basics, rasters, records, searches
 from tests.building import frame, image_rows, report, tables_of, template_rows
@@ -51,7 +51,9 @@ def scene(spark):
     noise = np.random.default_rng(3).integers(0, 28, (106, 122))
     texture = sum(np.roll(noise, (dy, dx), (0, 1)) for dx in range(3) for dy in range(3))
     templates = [texture[8:17, 4:15], texture[40:52, 60:68], texture[1:5, 3:8]]
-    return image_rows(spark, [texture[:103, :119], texture[:70, :96], texture[:9, :11]]), template_rows(spark, templates)
+    return (
+        image_rows(spark, [texture[:103, :119], texture[:70, :96], texture[:9, :11]]), template_rows(spark, templates)
+    )
 
 
 @pytest.mark.parametrize("name", SEARCHES)
@@ -69,7 +71,10 @@ def test_tiles_blocks_and_the_form_of_rasters_change_no_result(scene, name):
 def test_score_pictures_are_pasted_from_tiles_and_blocks(scene):
     images, templates = scene
     split = TemplateBank(templates, tile_side=16, max_broadcast=0, block_weight=1)
-    whole, pasted = (rendering.shade_scores(images, bank).select("image_id", "image.data") for bank in (TemplateBank(templates), split))
+    whole, pasted = (
+        rendering.shade_scores(images, bank).select("image_id", "image.data")
+        for bank in (TemplateBank(templates), split)
+    )
     assert_same(pasted, whole)
 
 
@@ -90,7 +95,10 @@ def test_a_hot_key_is_spread_and_loses_no_row(spark):
 
 def test_bundles_of_a_hot_image_stay_bounded(spark, scene):
     probes = spark.range(5000).selectExpr("0L AS image_id", "0L AS template_id", "id % 4000 AS probe_id")
-    sizes = [len(row.probes) for row in placements.bundle_probes(probes, *scene, rows_per_slice=50).select("probes").collect()]
+    sizes = [
+        len(row.probes)
+        for row in placements.bundle_probes(probes, *scene, rows_per_slice=50).select("probes").collect()
+    ]
     assert sum(sizes) == 4000 and max(sizes) <= 50
 
 
@@ -103,7 +111,9 @@ def test_listed_rows_are_kept_with_or_without_a_broadcast(spark, max_broadcast):
 
 def test_a_large_lookup_is_joined_in_blocks(spark):
     rows, lookup = spark.range(5).toDF("row"), spark.range(23).toDF("entry")
-    assert_rows(joins.for_each_entry(rows, lookup, rows_per_block=4), [(row, entry) for row in range(5) for entry in range(23)])
+    assert_rows(
+        joins.for_each_entry(rows, lookup, rows_per_block=4), [(row, entry) for row in range(5) for entry in range(23)]
+    )
 
 
 def test_requests_on_hot_and_tiled_images(spark, awkward, monkeypatch):
@@ -115,10 +125,10 @@ def test_requests_on_hot_and_tiled_images(spark, awkward, monkeypatch):
 
 
 def test_examples_in_crowded_periods(spark, awkward, monkeypatch):
-    monkeypatch.setattr(frames, "ROWS_PER_PERIOD_SLICE", 4)
-    monkeypatch.setattr(frames, "EXAMPLES_PER_BLOCK", 3)
+    monkeypatch.setattr(examples, "ROWS_PER_PERIOD_SLICE", 4)
+    monkeypatch.setattr(examples, "EXAMPLES_PER_BLOCK", 3)
     tables = (load(spark, awkward.folder, table) for table in ("reviews", "images", "templates"))
-    assert_rows(frames.search_by_example(*tables, tile_side=9), searches.search_by_example(awkward))
+    assert_rows(examples.search_by_example(*tables, tile_side=9), searches.search_by_example(awkward))
 
 
 def test_periods_that_share_an_example_keep_their_others_apart(spark, tmp_path):
@@ -141,7 +151,10 @@ def test_window_sums_across_many_blocks(spark, awkward):
 def test_a_vast_sparse_raster_is_sized_without_a_grid(spark):
     far = 2**31 - 2
     rows = frame(spark, [(1, 0, 0, 3), (1, far, 5, None), (1, 5, far, 6)], "raster_id bigint, x int, y int, lum3 int")
-    assert_rows(pixels.sized_pixels(rows).select("x", "y", "width", "height"), [(x, y, far + 1, far + 1) for x, y in ((0, 0), (far, 5), (5, far))])
+    assert_rows(
+        pixels.sized_pixels(rows).select("x", "y", "width", "height"),
+        [(x, y, far + 1, far + 1) for x, y in ((0, 0), (far, 5), (5, far))],
+    )
 
 
 def test_one_png_from_many_segments(spark, awkward, tmp_path):
@@ -177,7 +190,9 @@ def test_suppression_across_cells_sizes_and_batches(spark, tmp_path, tiny_batche
 def test_detections_that_wind_through_many_cells(spark, tmp_path, tiny_batches):
     scattered = np.argwhere(np.random.default_rng(6).random((40, 40)) < 0.38) - 20
     anchors = [*scattered, *((step, 100 - step) for step in range(30, 130))]
-    tables = tables_of(tmp_path, match_reports=[report(index, x, y, 0.7 + index / 9999) for index, (x, y) in enumerate(anchors)])
+    tables = tables_of(
+        tmp_path, match_reports=[report(index, x, y, 0.7 + index / 9999) for index, (x, y) in enumerate(anchors)]
+    )
     found = detections.group_adjacent(load(spark, tables.folder, "match_reports"), cell_side=4)
     assert_rows(found, records.group_adjacent_matches(tables))
 
@@ -190,7 +205,15 @@ def test_tracks_that_run_through_many_legs(spark, tmp_path):
         for x in positions[random.random(3) < 0.93]:
             canvas[1:5, x : x + 4] = 0.8 * template + random.integers(0, 45, (4, 4))
         moment += timedelta(seconds=61 if index in (50, 54) else int(random.choice([0, 60])))
-        rows.append({"image_id": index, "camera_id": 1, "captured_at": moment, "arrived_at": moment, "image": image_struct(canvas)})
+        rows.append(
+            {
+                "image_id": index,
+                "camera_id": 1,
+                "captured_at": moment,
+                "arrived_at": moment,
+                "image": image_struct(canvas),
+            }
+        )
     tables = tables_of(tmp_path, images=rows, templates=[{"template_id": 1, "image": image_struct(template)}])
     expected = list(searches.track_templates(tables))
     assert max(row[4] for row in expected) > 12

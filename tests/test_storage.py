@@ -9,7 +9,9 @@ from pyspark import TaskContext
 
 from patchscout.operators.scoring import explode_anchors
 from patchscout.plans import exports, images, search
+from patchscout.plans.inputs import load_bank
 from patchscout.plans.match_table import MatchTable
+from patchscout.settings import FULL_SIZE
 from patchscout.sources import png_files
 from patchscout.sources.storage import Output, file_writer, read_table, shared_folder, write_table
 from patchscout.sources.tables import load
@@ -47,7 +49,9 @@ def test_a_task_that_fails_after_writing_doubles_no_file(spark, tmp_path):
             raise OSError("made up for the test")
 
     pictures = image_rows(spark, [[[value]] for value in range(20)]).coalesce(2)
-    index = png_files.write_images(pictures.mapInArrow(fail_once, pictures.schema), str(tmp_path), png_files.png_name("image_id"))
+    index = png_files.write_images(
+        pictures.mapInArrow(fail_once, pictures.schema), str(tmp_path), png_files.png_name("image_id")
+    )
     assert index.count() == 20
     written = {path.name: basics.decode(path.read_bytes()).item() for path in (tmp_path / "png").iterdir()}
     assert written == {f"{value}.png": value for value in range(20)}
@@ -71,16 +75,20 @@ def test_a_cluster_must_name_a_shared_folder():
 
 def test_one_pyramid_level_can_be_read_alone(spark, awkward, tmp_path):
     images.image_pyramid(spark, awkward.folder, str(tmp_path))
-    assert read_table(spark, str(tmp_path), "level=2").count() == sum(basics.halve(image).size for image in awkward.images.values())
+    expected = sum(basics.halve(image).size for image in awkward.images.values())
+    assert read_table(spark, str(tmp_path), "level=2").count() == expected
 
 
 def test_stored_score_maps_hold_every_score(spark, awkward, tmp_path):
-    search.coarse_variant_scores(spark, awkward.folder, str(tmp_path), search.FULL_SIZE)
-    assert_rows(explode_anchors(read_table(spark, str(tmp_path))).select("image_id", "template_id", "x", "y", "coef"), searches.score_maps(awkward))
+    search.coarse_variant_scores(spark, awkward.folder, str(tmp_path), FULL_SIZE)
+    assert_rows(
+        explode_anchors(read_table(spark, str(tmp_path))).select("image_id", "template_id", "x", "y", "coef"),
+        searches.score_maps(awkward),
+    )
 
 
 def test_the_match_table_does_not_depend_on_batches_or_their_order(spark, awkward, tmp_path):
-    table = MatchTable(spark, str(tmp_path), search.load_bank(spark, awkward.folder))
+    table = MatchTable(spark, str(tmp_path), load_bank(spark, awkward.folder))
     batches = [load(spark, awkward.folder, "images").where(f"image_id % 3 = {part}") for part in (2, 0, 1)]
     table.upsert(batches[0])
     table.upsert(batches[1])
@@ -89,4 +97,6 @@ def test_the_match_table_does_not_depend_on_batches_or_their_order(spark, awkwar
     commits = table.log.output.commits()
     table.upsert(batches[0])
     assert table.log.output.commits() == commits
-    assert_rows(table.read().select("origin", "image_id", "template_id", "x", "y", "coef"), searches.upsert_match_table(awkward))
+    assert_rows(
+        table.read().select("origin", "image_id", "template_id", "x", "y", "coef"), searches.upsert_match_table(awkward)
+    )

@@ -63,12 +63,16 @@ def test_report_streams(spark, awkward, tmp_path, kind, expected):
 
 def test_requests_wait_for_their_images(spark, awkward, tmp_path):
     table = streaming.RequestAnswers(spark, tmp_path / "out", load(spark, awkward.folder, "templates"))
-    assert_rows(feed(spark, awkward, tmp_path, table, "search_requests", "images"), searches.stream_request_answers(awkward))
+    assert_rows(
+        feed(spark, awkward, tmp_path, table, "search_requests", "images"), searches.stream_request_answers(awkward)
+    )
 
 
 def test_scans_are_assembled_and_corrected(spark, awkward, tmp_path):
     scans = feed(spark, awkward, tmp_path, streaming.AssembledScans(spark, tmp_path / "out"), "scan_lines")
-    described = scans.selectExpr("scan_id", "line_count", "is_complete", "image.width", "sha2(image.data, 256) AS digest")
+    described = scans.selectExpr(
+        "scan_id", "line_count", "is_complete", "image.width", "sha2(image.data, 256) AS digest"
+    )
     assert_rows(described, records.stream_assemble_scans(awkward))
 
 
@@ -78,7 +82,9 @@ def test_delivered_files_are_searched(spark, awkward, tmp_path, bank):
 
 
 def test_a_watched_folder_counts_files_of_any_age(spark, awkward, tmp_path, bank):
-    visible = [row for row in awkward.rows("image_files") if row["file_name"][0] not in "._" and ":" not in row["file_name"]]
+    visible = [
+        row for row in awkward.rows("image_files") if row["file_name"][0] not in "._" and ":" not in row["file_name"]
+    ]
     table = streaming.FolderMatches(spark, tmp_path / "out", bank)
     for delivery, modified in ((visible[::2], 1_700_000_000), (visible[1::2], 86_400)):
         folder = lay_out(delivery, tmp_path / "in")
@@ -86,4 +92,6 @@ def test_a_watched_folder_counts_files_of_any_age(spark, awkward, tmp_path, bank
             os.utime(f"{folder}/{row['file_name']}", (modified, modified))
         table.start(streaming.watch_folder(spark, folder, files_per_batch=6)).awaitTermination()
     names = {row["file_name"] for row in visible}
-    assert_rows(table.read().drop("rotation", "scale"), [row for row in files.stream_folder_matches(awkward) if row[0] in names])
+    assert_rows(
+        table.read().drop("rotation", "scale"), [row for row in files.stream_folder_matches(awkward) if row[0] in names]
+    )

@@ -8,8 +8,15 @@ from patchscout.cli import TABLE_JOBS
 from tests.brute_force import rasters, records, searches
 from tests.comparing import assert_rows
 
-BRUTE_FORCE = {name: getattr(module, name) for module in (rasters, records, searches) for name in TABLE_JOBS if hasattr(module, name)}
-TESTED_BY_THEIR_GUARANTEES = {"fast_matches", "approx_score_quantiles", "approx_matched_images", "learn_match_verifier", "discover_templates"}
+BRUTE_FORCE = {
+    name: getattr(module, name)
+    for module in (rasters, records, searches)
+    for name in TABLE_JOBS
+    if hasattr(module, name)
+}
+TESTED_BY_THEIR_GUARANTEES = {
+    "fast_matches", "approx_score_quantiles", "approx_matched_images", "learn_match_verifier", "discover_templates"
+}
 
 
 def test_no_job_goes_untested():

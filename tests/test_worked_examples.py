@@ -50,7 +50,12 @@ def test_thresholded_score_sets_merge_without_doubles(search):
 
 @pytest.mark.parametrize(
     ("degrees", "expected"),
-    [(0, [[1, 2, 3], [4, 5, 6]]), (90, [[3, 6], [2, 5], [1, 4]]), (180, [[6, 5, 4], [3, 2, 1]]), (270, [[4, 1], [5, 2], [6, 3]])],
+    [
+        (0, [[1, 2, 3], [4, 5, 6]]),
+        (90, [[3, 6], [2, 5], [1, 4]]),
+        (180, [[6, 5, 4], [3, 2, 1]]),
+        (270, [[4, 1], [5, 2], [6, 3]]),
+    ],
 )
 def test_turns_are_counter_clockwise(spark, degrees, expected):
     assert as_matrix(geometry.rotate(pixel_rows(spark, [[1, 2, 3], [4, 5, 6]]), degrees)) == expected
