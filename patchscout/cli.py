@@ -9,10 +9,11 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from patchscout import settings
+from patchscout import settings, streaming
 from patchscout.plans import cameras, evaluation, exports, folders, images, learning, pixels, reports, requests, search
 from patchscout.plans.resumable import ResumableSearch
 from patchscout.sources.storage import read_table, write_table
+from patchscout.sources.tables import load_stream
 
 TABLE_JOBS: dict[str, Callable[..., DataFrame]] = {
     name: job
@@ -27,6 +28,14 @@ FOLDER_SEARCHES = {
     "resume": "search level 1 of the pictures that are not done yet",
 }
 
+# The streamed tables that need nothing but one input, and that input's schema.
+STREAMS = {
+    "hourly": (streaming.HourlyMatches, "match_reports"),
+    "current": (streaming.CurrentMatches, "match_reports"),
+    "sightings": (streaming.Sightings, "match_reports"),
+    "scans": (streaming.AssembledScans, "scan_lines"),
+}
+
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="patchscout", description="Find small templates in large image collections.")
@@ -54,13 +63,28 @@ def build_parser() -> argparse.ArgumentParser:
     table.add_argument("job", choices=sorted(TABLE_JOBS), metavar="job", help=", ".join(sorted(TABLE_JOBS)))
     table.add_argument("tables")
     table.add_argument("output")
+    table.add_argument("--overwrite", action="store_true", help="for the jobs that refuse an existing output")
+    stream = command("stream", "keep a table current from Parquet files that arrive in a folder")
+    stream.add_argument("table", choices=STREAMS)
+    stream.add_argument("incoming")
+    stream.add_argument("output")
+    stream.add_argument("--interval", help="such as '1 minute'; without it, stop once all present files are read")
     return parser
 
 
-def _run_table_job(spark: SparkSession, job: Callable[..., DataFrame], tables: str, output: str) -> DataFrame:
-    if "output" in inspect.signature(job).parameters:
-        return job(spark, tables, output=output)
-    return write_table(job(spark, tables), output)
+def _run_table_job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    job = TABLE_JOBS[args.job]
+    accepted = inspect.signature(job).parameters
+    options = {name: getattr(args, name) for name in ("output", "overwrite") if name in accepted}
+    result = job(spark, args.tables, **options)
+    return result if "output" in options else write_table(result, args.output)
+
+
+def _run_stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    kind, source = STREAMS[args.table]
+    table = kind(spark, args.output)
+    table.start(load_stream(spark, args.incoming, source), interval=args.interval).awaitTermination()
+    return table.read()
 
 
 def _run_folder_search(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -88,7 +112,9 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     spark = SparkSession.builder.appName("patchscout").getOrCreate()
     if args.command == "table":
-        result = _run_table_job(spark, TABLE_JOBS[args.job], args.tables, args.output)
+        result = _run_table_job(spark, args)
+    elif args.command == "stream":
+        result = _run_stream(spark, args)
     elif args.command == "gray":
         result = folders.convert_folder_to_gray(spark, args.images, args.output, args.overwrite)
     elif args.command == "ingest":

@@ -26,6 +26,10 @@ HOLE = -1
 # Below this many multiplications, summing products directly is quicker than three FFTs.
 DIRECT_PRODUCTS = 60_000
 
+# For so many layers of up to this side, the inverse transform is quicker as matrix products than as FFTs.
+MATRIX_DFT_LAYERS = 8
+MATRIX_DFT_SIDE = 80
+
 # At most this many window pixels are copied out of a tile at a time.
 GATHER_PIXELS = 1 << 18
 
@@ -45,6 +49,12 @@ def _fast_length(length: int) -> int:
     return min(odd << ((length - 1) // odd).bit_length() for odd in (1, 3, 5, 9, 15))
 
 
+def _inverse_dft_matrices(height: int, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The inverse of ``rfft2`` as a complex matrix for the rows and a real one for the columns."""
+    units = np.eye(2 * (width // 2 + 1)).view(np.complex128)
+    return np.fft.ifft(np.eye(height)), np.fft.irfft(units, width)
+
+
 class Pattern:
     """The grays of one template raster; ``mask``, if given, marks the pixels that count."""
 
@@ -242,8 +252,11 @@ class Stack:
             return windows.reshape(layers, rows, columns, weights.size) @ weights.ravel()
         shape = [_fast_length(side) for side in self.grays.shape[1:]]
         spectrum = self._once(("spectrum", exponent), lambda: np.fft.rfft2(self._power(exponent), shape))
-        lines = np.fft.ifft(spectrum * np.fft.rfft2(weights, shape).conj(), axis=1)[:, :rows]
-        return np.rint(np.fft.irfft(lines, shape[1])[..., :columns])
+        product = spectrum * np.fft.rfft2(weights, shape).conj()
+        if layers >= MATRIX_DFT_LAYERS and max(shape) <= MATRIX_DFT_SIDE:
+            down, across = self._once("inverse", lambda: _inverse_dft_matrices(*shape))
+            return np.rint((down[:rows] @ product).view(np.float64) @ across[:, :columns])
+        return np.rint(np.fft.irfft(np.fft.ifft(product, axis=1)[:, :rows], shape[1])[..., :columns])
 
     def _plain_sums(self, pattern: Pattern, exponent: int) -> np.ndarray:
         if pattern.mask is not None:

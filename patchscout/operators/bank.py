@@ -104,7 +104,7 @@ class TemplateBank:
     def _fetch_if_small(self, most: int) -> list[dict] | None:
         """All templates, or None if there are too many or one is too large. The fetch itself is bounded."""
         capped = f"if(length(image.data) <= {BROADCAST_TEMPLATE_BYTES}, image, NULL) AS image"
-        rows = self._members.selectExpr("key", capped).take(most + 1)
+        rows = self._members.selectExpr("key", capped).coalesce(1).take(most + 1)
         small = len(rows) <= most and all(row.image for row in rows)
         return [row.asDict(recursive=True) for row in rows] if small else None
 

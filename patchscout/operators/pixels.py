@@ -103,7 +103,8 @@ def to_segments(pixels: DataFrame, runs_per_segment: int = RUNS_PER_SEGMENT) ->
     """
     raster = [*raster_keys(pixels), "width", "height"]
     segment = F.expr(f"(y * ceil(width / {RUN_LENGTH}) + run) div {runs_per_segment}")
-    segments = runs.with_gaps_filled(runs.pack(pixels)).groupBy(*raster, segment).agg(F.expr(runs.collect_runs()))
+    numbered = runs.with_gaps_filled(runs.pack(pixels)).withColumn("segment", segment)
+    segments = spread(numbered, *raster, "segment").groupBy(*raster, "segment").agg(F.expr(runs.collect_runs()))
 
     def join(width: int, packed: np.ndarray) -> Iterator[Piece]:
         packed = packed[np.lexsort((packed["run"], packed["y"]))]

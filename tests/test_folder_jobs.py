@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyarrow import fs
 
 from patchscout import SearchSettings, cli, scale_range
 from patchscout.kernels import codecs
@@ -37,6 +38,12 @@ def test_listing(spark, awkward, both):
     assert_rows(folders.list_folders(spark, *both), files.list_folder_entries(awkward))
 
 
+def test_listing_through_a_file_system_that_is_not_mounted(spark, awkward, both, monkeypatch):
+    remote = fs.SubTreeFileSystem("/", fs.LocalFileSystem())
+    monkeypatch.setattr("patchscout.sources.folders.file_system", lambda uri: (remote, uri.removeprefix("file:/")))
+    assert_rows(folders.list_folders(spark, *both), files.list_folder_entries(awkward))
+
+
 @pytest.mark.parametrize("settings", [HALF_SIZE, SearchSettings(1, (90, 180), scale_range(0.9, 1.1, 0.2))])
 def test_search_lists_scores(spark, awkward, both, output, settings):
     expected = files.search_folders(awkward, settings.levels, settings.rotations, settings.scales)

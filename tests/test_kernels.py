@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
+from numpy.lib.stride_tricks import sliding_window_view
 
 from patchscout.kernels import codecs, logistic, rasters
 from patchscout.kernels.correlation import Pattern, Stack
@@ -48,6 +49,14 @@ def test_gain_and_offset_change_nothing_and_inversion_negates(image, template, g
     np.testing.assert_allclose(scores(image, 765 - template), -scores(image, template), atol=1e-12)
 
 
+@pytest.mark.parametrize("shape", [(1, 9, 9), (3, 45, 31), (20, 45, 31), (20, 30, 15), (9, 100, 20)])
+def test_every_way_of_multiplying_is_exact(shape):
+    random = np.random.default_rng(0)
+    layers, template = random.integers(0, 766, shape).astype(np.int16), random.integers(0, 766, (7, 8))
+    expected = np.einsum("lyxij,ij->lyx", sliding_window_view(layers, template.shape, (1, 2)), template)
+    assert (Stack.whole(layers).moments(Pattern(template))[2] == expected).all()
+
+
 def test_products_stay_exact_for_large_bright_rasters():
     image = np.random.default_rng(0).integers(760, 766, (1500, 2000)).astype(np.int16)
     template = image[2:-1, 1:-2]

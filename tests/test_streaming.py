@@ -7,7 +7,8 @@ import os
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from patchscout import streaming
+from patchscout import cli, streaming
+from patchscout.batches import SHUFFLE_PARTITIONS
 from patchscout.plans.folders import read_bank
 from patchscout.settings import FULL_SIZE
 from patchscout.sources.tables import load, load_stream
@@ -61,6 +62,20 @@ def test_report_streams(spark, awkward, tmp_path, kind, expected):
     assert_rows(feed(spark, awkward, tmp_path, kind(spark, tmp_path / "out"), "match_reports"), expected(awkward))
 
 
+def test_command_line_in_a_session_without_a_partition_count(spark, awkward, tmp_path):
+    (tmp_path / "in").mkdir()
+    write_rows(tmp_path / "in" / "all.parquet", "match_reports", awkward.rows("match_reports"))
+    configured = spark.conf.get(SHUFFLE_PARTITIONS)
+    spark.conf.unset(SHUFFLE_PARTITIONS)
+    try:
+        cli.main(["stream", "hourly", str(tmp_path / "in"), str(tmp_path / "out")])
+        assert spark.conf.get(SHUFFLE_PARTITIONS, None) is None
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, configured)
+    assert len(list((tmp_path / "out/progress/state/0").glob("[0-9]*"))) == spark.sparkContext.defaultParallelism
+    assert_rows(streaming.HourlyMatches(spark, tmp_path / "out").read(), records.stream_hourly_matches(awkward))
+
+
 def test_requests_wait_for_their_images(spark, awkward, tmp_path):
     table = streaming.RequestAnswers(spark, tmp_path / "out", load(spark, awkward.folder, "templates"))
     assert_rows(
