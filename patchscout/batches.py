@@ -82,6 +82,12 @@ def index_groups(*columns: Iterable) -> dict[tuple, list[int]]:
     return groups
 
 
+def first_of_each(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
+    """The row at which each key of a batch first occurs."""
+    numbered = pa.table(batch.select(keys)).append_column("row", pa.array(np.arange(batch.num_rows)))
+    return numbered.group_by(list(keys), use_threads=False).aggregate([("row", "min")])["row_min"].to_numpy()
+
+
 def as_records(structs: pa.StructArray, **more: pa.Array) -> np.ndarray:
     """An array with a named field for each of the structs' and for each further column."""
     fields = dict(zip((field.name for field in structs.type), structs.flatten())) | more

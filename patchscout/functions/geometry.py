@@ -31,12 +31,9 @@ def source_index(index: str, target_side: str, side: str) -> str:
 
 
 def is_read_by_halving(index: str, side: str) -> str:
-    """Whether halving a side reads the index.
-
-    For a half, :func:`source_index` comes down to 2i, or 2i + 1 from the middle of an odd side on.
-    """
-    even, half = f"({index} & -2)", f"shiftright({side}, 1)"
-    return f"({even} < 2 * {half} AND ({index} & 1) = if({even} >= {half}, {side} & 1, 0))"
+    """Whether halving a side reads the index. Index i of the half reads 2i or 2i + 1, so only one can."""
+    target, half = f"shiftright({index}, 1)", f"shiftright({side}, 1)"
+    return f"if({target} < {half}, {source_index(target, half, side)} = {index}, false)"
 
 
 def turned(rotation: str | int) -> list[str]:

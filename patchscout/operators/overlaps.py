@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from patchscout.batches import Piece, map_batches, spread
 from patchscout.functions.scores import is_accepted
+from patchscout.operators.joins import keep_listed
 from patchscout.operators.placements import PAIR
 from patchscout.operators.reports import BOX
 from patchscout.sources.storage import checkpoint
@@ -58,7 +59,7 @@ def suppress_overlaps(reports: DataFrame, cell_side: int = CELL_SIDE) -> DataFra
         if len(kept_per_pass) >= PASSES_PER_MERGE:
             kept = checkpoint(kept)
             kept_per_pass = [kept]
-        contenders = undecided.unionByName(kept.join(undecided.select(*PAIR), PAIR, "left_semi"))
+        contenders = undecided.unionByName(keep_listed(kept, undecided, "image_id"))
 
 
 def _sweep(boxes: DataFrame, cell_side: int) -> DataFrame:

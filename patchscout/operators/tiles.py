@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patchscout.batches import Piece, map_batches, map_rows, other_columns, spread
+from patchscout.batches import Piece, first_of_each, map_batches, map_rows, other_columns, spread
 from patchscout.functions.images import is_valid
 from patchscout.kernels.correlation import HOLE, Span, Stack
 from patchscout.kernels.rasters import halve, lum3_of
@@ -72,10 +72,9 @@ class Tiling:
         keys = other_columns(images, "image")
 
         def kernel(batch: pa.RecordBatch) -> Iterator[Piece]:
-            distinct = {key: row for row, key in enumerate(zip(*(batch[name].to_pylist() for name in keys)))}
-            structs = batch["image"].to_pylist()
-            for row in distinct.values():
-                grays = halve(lum3_of(structs[row]), self.halvings)
+            rows = first_of_each(batch, keys)
+            for row, image in zip(rows.tolist(), batch["image"].take(rows).to_pylist()):
+                grays = halve(lum3_of(image), self.halvings)
                 for tile in Stack.cut(grays, self.step, self.reach_x, self.reach_y, self.margin):
                     yield {"row": row, **self._tile(tile.grays[0], tile.across, tile.down)}
 

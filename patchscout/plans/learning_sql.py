@@ -22,7 +22,7 @@ ALIGNED_PIXELS = f"""
 OUTCOMES_PER_SUCCESS_RATE = f"""
     WITH sums AS (SELECT review_id, template_id, is_match, {WINDOW_SUMS} FROM {_overlaid(_REVIEWS)} GROUP BY ALL),
     rated AS (SELECT template_id, is_match, {COEF} AS coef, unnest(range(50, 100, 5))::INT AS success_rate FROM sums),
-    judged AS (SELECT *, round(coef * 1e6) >= success_rate * 10000 AS predicted FROM rated)
+    classified AS (SELECT *, round(coef * 1e6) >= success_rate * 10000 AS predicted FROM rated)
     SELECT template_id, success_rate,
         count(*) FILTER (predicted AND is_match) AS true_positives,
         count(*) FILTER (predicted AND NOT is_match) AS false_positives,
@@ -30,7 +30,7 @@ OUTCOMES_PER_SUCCESS_RATE = f"""
         count(*) FILTER (NOT predicted AND NOT is_match) AS true_negatives,
         true_positives / nullif(true_positives + false_positives, 0) AS "precision",
         true_positives / nullif(true_positives + false_negatives, 0) AS recall
-    FROM judged WHERE predicted IS NOT NULL AND is_match IS NOT NULL GROUP BY template_id, success_rate"""
+    FROM classified WHERE predicted IS NOT NULL AND is_match IS NOT NULL GROUP BY template_id, success_rate"""
 
 MEAN_TEMPLATES = f"""
     SELECT template_id, t.x AS dx, t.y AS dy, sum(i.lum3)::DOUBLE / (3 * count(*)) AS mean_gray,

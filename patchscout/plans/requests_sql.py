@@ -14,7 +14,7 @@ REQUEST_STATUSES = f"""
             (100 * coalesce(scale_min, 1))::INT AS scale_min, (100 * coalesce(scale_max, 1))::INT AS scale_max,
             (100 * coalesce(scale_step, 0.5))::INT AS scale_step)
         FROM {_REQUESTS}),
-    judged AS (
+    classified AS (
         SELECT *, CASE
             WHEN levels < 1 THEN 'bad_levels'
             WHEN success_rate NOT BETWEEN 0 AND 100 THEN 'bad_rate'
@@ -26,7 +26,7 @@ REQUEST_STATUSES = f"""
         FROM filled)
     SELECT request_id, status, CASE WHEN status = 'ok' THEN
         len(list_distinct(rotations)) * ((scale_max - scale_min) // scale_step + 1) END AS variant_count
-    FROM judged"""
+    FROM classified"""
 
 CROPPED_REGIONS = f"""
     SELECT request_id, image_id, x, y, lum3 / 3 AS color

@@ -13,7 +13,7 @@ from patchscout.functions.scores import is_accepted
 from patchscout.functions.times import MICROS_PER_SECOND, time_bucket, utc_hour
 from patchscout.sources.change_log import latest_per_key
 from patchscout.sources.storage import checkpoint
-from patchscout.streaming.table import StreamedTable
+from patchscout.streaming.table import StreamedTable, each_once
 
 LATE_AFTER_SECONDS = 600
 SIGHTING_GAP_SECONDS = 60
@@ -35,7 +35,7 @@ class HourlyMatches(StreamedTable):
             reports.where(is_accepted() & F.col("seen_at").isNotNull())
             .withColumns({"hour_start": utc_hour("seen_at"), "late": F.expr(late)})
             .select("report_id", *self.keys, "late", "coefficient")
-            .dropDuplicates(["report_id"])
+            .transform(each_once, "report_id")
             .groupBy(*self.keys)
             .agg(
                 F.count("*").alias("report_count"),
@@ -77,7 +77,7 @@ class Sightings(StreamedTable):
             reports.where(is_accepted())
             .dropna(subset=["camera_id", "seen_at"])
             .select("report_id", *SERIES, "seen_at", "coefficient")
-            .dropDuplicates(["report_id"])
+            .transform(each_once, "report_id")
         )
 
     def changes(self, batch: DataFrame, label: str) -> DataFrame:

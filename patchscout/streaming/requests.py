@@ -11,7 +11,7 @@ from patchscout.operators.placements import PAIR
 from patchscout.operators.requests import best_in_region
 from patchscout.sources.change_log import ChangeLog
 from patchscout.sources.storage import checkpoint
-from patchscout.streaming.table import StreamedTable, remember
+from patchscout.streaming.table import StreamedTable, each_once, remember
 
 ARRIVALS_SCHEMA = f"""request_id bigint, image_id bigint, template_id bigint,
                       x_min int, x_max int, y_min int, y_max int, image {IMAGE_TYPE}"""
@@ -35,7 +35,7 @@ class RequestAnswers(StreamedTable):
     def prepare(self, requests: DataFrame, images: DataFrame) -> DataFrame:
         questions = requests.dropna(subset=PAIR).select("request_id", *PAIR, *REGION)
         pictures = images.where(is_valid()).select("image_id", "image")
-        return questions.unionByName(pictures, allowMissingColumns=True).dropDuplicates(["request_id", "image_id"])
+        return each_once(questions.unionByName(pictures, allowMissingColumns=True), "request_id", "image_id")
 
     def changes(self, batch: DataFrame, label: str) -> DataFrame:
         new_requests, new_images = _by_kind(remember(self.arrivals, batch, label))

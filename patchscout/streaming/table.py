@@ -6,10 +6,11 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from patchscout.batches import SHUFFLE_PARTITIONS, task_count
+from patchscout.batches import SHUFFLE_PARTITIONS, first_of_each, task_count
 from patchscout.sources.change_log import ChangeLog, latest_per_key
 from patchscout.sources.storage import qualified
 
@@ -83,6 +84,19 @@ def _state_partitions_by_cores(spark: SparkSession) -> Iterator[None]:
         spark.conf.unset(SHUFFLE_PARTITIONS)
 
 
+def each_once(stream: DataFrame, *keys: str) -> DataFrame:
+    """Drop a stream's repeats, however far apart they come.
+
+    Spark's streaming de-duplication does not combine before its shuffle, so a flood of copies of one
+    row would all go to one task. They are therefore thinned out within each batch of rows first.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (batch.take(first_of_each(batch, keys)) for batch in batches)
+
+    return stream.mapInArrow(thin, stream.schema).dropDuplicates(list(keys))
+
+
 def drain(batch: DataFrame) -> None:
     """Evaluate a micro-batch whose rows are not needed, because that is what commits Spark's state."""
     batch.write.format("noop").mode("append").save()

@@ -13,8 +13,8 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from patchscout.kernels import codecs, logistic, rasters
 from patchscout.kernels.correlation import Pattern, Stack
-from patchscout.kernels.search import screened_matches
-from tests.awkward import bmp_of, png_chunk, png_file, png_of
+from patchscout.kernels.search import Variant, coarse_to_fine, pyramid_margin, screened_matches
+from tests.awkward import bmp_of, image_struct, png_chunk, png_file, png_of
 from tests.brute_force import basics
 
 repeatably = settings(max_examples=60, deadline=None, derandomize=True, database=None)
@@ -77,6 +77,22 @@ def test_screening_loses_no_clear_match(shape):
     assert clear and clear <= set(zip(*screened_matches(stack, pattern, 70, 90))) <= every
 
 
+@pytest.mark.parametrize("seed", range(12))
+def test_tiles_with_the_pyramid_margin_find_what_the_whole_image_does(seed):
+    random, levels = np.random.default_rng(seed), 2 + seed % 3
+    image = random.normal(size=random.integers(100, 190, 2)).cumsum(axis=0).cumsum(axis=1)
+    image = (255 * (image - image.min()) / np.ptp(image)).astype(np.int16)
+    height, width = random.integers(2**levels, 2**levels + 6, 2)
+    template, step = image[9 : 9 + height, 30 : 30 + width], int(random.integers(15, 40))
+    variant, found = Variant(image_struct(template)), []
+    for tile in Stack.cut(3 * image, step, width - 1, height - 1, pyramid_margin(levels, variant.width)):
+        for level, anchors in coarse_to_fine(tile, variant, levels, 50):
+            found += [(level, *anchor) for anchor in zip(anchors.x, anchors.y)]
+    expected = basics.refine(image.astype(float), template.astype(float), levels, 50)
+    assert expected[levels]
+    assert sorted(found) == [(level, x, y) for level, matches in expected.items() for x, y, _ in matches]
+
+
 @pytest.mark.parametrize("scale", [0.1, 0.5, 0.75, 1.1, 1.5, 2.0, 3.0])
 def test_resampling_rounds_half_up_in_doubles(scale):
     for side in range(10, 120):
