@@ -5,7 +5,6 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
-from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -51,9 +50,9 @@ def build_parser() -> argparse.ArgumentParser:
         sub = command(name, purpose, "images", "templates", "output")
         sub.add_argument("--levels", type=int, default=settings.DEFAULT_LEVELS)
         sub.add_argument("--rotations", type=int, nargs="+", default=[0])
-        sub.add_argument("--scale-min", type=Decimal, default=settings.DEFAULT_SCALE_MIN)
-        sub.add_argument("--scale-max", type=Decimal, default=settings.DEFAULT_SCALE_MAX)
-        sub.add_argument("--scale-step", type=Decimal, default=settings.DEFAULT_SCALE_STEP)
+        sub.add_argument("--scale-min", type=float, default=settings.DEFAULT_SCALE_MIN)
+        sub.add_argument("--scale-max", type=float, default=settings.DEFAULT_SCALE_MAX)
+        sub.add_argument("--scale-step", type=float, default=settings.DEFAULT_SCALE_STEP)
         sub.add_argument("--success-rate", type=int, default=settings.DEFAULT_SUCCESS_RATE)
     gray = command("gray", "rewrite a folder as gray PNG files", "images", "output")
     gray.add_argument("--overwrite", action="store_true")

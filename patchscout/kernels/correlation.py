@@ -44,6 +44,15 @@ def reaches(coef: np.ndarray, success_rate: int) -> np.ndarray:
     return coef * 1e6 + 0.5 >= success_rate * 10_000
 
 
+def correlate(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """The correlation of two stacks of rasters, layer by layer; 0 where either is flat or empty."""
+    if not first.size:
+        return np.zeros(len(first))
+    first, second = (values - values.mean(axis=(1, 2), keepdims=True) for values in (first, second))
+    norms = np.sqrt((first * first).sum(axis=(1, 2)) * (second * second).sum(axis=(1, 2)))
+    return (first * second).sum(axis=(1, 2)) / (norms + 1e-6)
+
+
 def _fast_length(length: int) -> int:
     """The next length that is a power of two times 1, 3, 5, 9 or 15, on which FFTs are quick."""
     return min(odd << ((length - 1) // odd).bit_length() for odd in (1, 3, 5, 9, 15))

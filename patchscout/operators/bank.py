@@ -17,13 +17,14 @@ from patchscout.operators.joins import with_every_block
 from patchscout.operators.tiles import TILE_COLUMNS, TILE_SIDE, Tiling, stack_tiles
 from patchscout.settings import FULL_SIZE, SearchSettings
 
-# A bank is broadcast if it has at most this many templates, none larger than this, within this weight in all.
-BROADCAST_TEMPLATES = 256
-BROADCAST_TEMPLATE_BYTES = 256 << 10
+# A bank is broadcast up to this weight in bytes, and otherwise joined in blocks of that.
 BROADCAST_WEIGHT = 32 << 20
-
 BLOCK_WEIGHT = 1 << 20
 
+# So many templates of up to this size are fetched without being measured first, which saves a job.
+QUICK_FETCH_TEMPLATES = 256
+QUICK_FETCH_BYTES = 128 << 10
+
 # What a template weighs beyond its pixels: its key, its header and the objects that hold them.
 TEMPLATE_OVERHEAD = 1024
 
@@ -68,8 +69,8 @@ def scan_blocks(
 class TemplateBank:
     """The valid templates of a search with its settings, measured once and reusable.
 
-    ``templates`` has one key column and ``image``. A small bank is broadcast, and a search needs no
-    join. A larger one stays on the cluster and is joined to the tiles in blocks of ``block_weight``.
+    ``templates`` has one key column and ``image``. Up to ``broadcast_weight`` they are broadcast, and a
+    search needs no join. A heavier bank stays on the cluster and is joined to the tiles in blocks.
     With ``masked``, template pixels whose alpha is 0 are left out of the scores.
     """
 
@@ -79,7 +80,7 @@ class TemplateBank:
         settings: SearchSettings = FULL_SIZE,
         masked: bool = False,
         tile_side: int = TILE_SIDE,
-        max_broadcast: int = BROADCAST_TEMPLATES,
+        broadcast_weight: int = BROADCAST_WEIGHT,
         block_weight: int = BLOCK_WEIGHT,
     ):
         (self.key,) = other_columns(templates, "image")
@@ -88,7 +89,7 @@ class TemplateBank:
         self._members = self.templates.selectExpr(
             f"{self.key} AS key", "struct(image.width, image.height, image.n_channels, image.data) AS image"
         )
-        members = self._fetch_if_small(max_broadcast)
+        members = self._quick_fetch()
         count, size, width, height = self._measure(members)
         if any(rotation % 180 for rotation in settings.rotations):
             width = height = max(width, height)
@@ -98,15 +99,17 @@ class TemplateBank:
         growth = len(settings.rotations) * sum(max(scale * scale, 1) for scale in settings.scales)
         weight = (size + count * TEMPLATE_OVERHEAD) * growth
         self._blocks = math.ceil(min(weight / block_weight, count))
-        self.is_broadcast = members is not None and weight <= BROADCAST_WEIGHT
-        self._broadcast = templates.sparkSession.sparkContext.broadcast(members) if self.is_broadcast else None
+        self.is_broadcast, self._broadcast = weight <= broadcast_weight, None
+        if self.is_broadcast:
+            members = self._members.toArrow().to_pylist() if members is None else members
+            self._broadcast = templates.sparkSession.sparkContext.broadcast(members)
 
-    def _fetch_if_small(self, most: int) -> list[dict] | None:
+    def _quick_fetch(self) -> list[dict] | None:
         """All templates, or None if there are too many or one is too large. The fetch itself is bounded."""
-        capped = f"if(length(image.data) <= {BROADCAST_TEMPLATE_BYTES}, image, NULL) AS image"
-        rows = self._members.selectExpr("key", capped).coalesce(1).take(most + 1)
-        small = len(rows) <= most and all(row.image for row in rows)
-        return [row.asDict(recursive=True) for row in rows] if small else None
+        capped = f"if(length(image.data) <= {QUICK_FETCH_BYTES}, image, NULL) AS image"
+        rows = self._members.selectExpr("key", capped).coalesce(1).take(QUICK_FETCH_TEMPLATES + 1)
+        is_whole = len(rows) <= QUICK_FETCH_TEMPLATES and all(row.image for row in rows)
+        return [row.asDict(recursive=True) for row in rows] if is_whole else None
 
     def _measure(self, members: list[dict] | None) -> tuple[int, int, int, int]:
         """The number of templates, their bytes, and their greatest width and height."""

@@ -32,7 +32,7 @@ def image_header(images: DataFrame) -> DataFrame:
     keys = other_columns(images, "image")
     fields = [f"image.{name}" for name in ("origin", "width", "height", "n_channels")]
     headers = images.select(*keys, *fields, is_valid().alias("is_valid"), is_grayscale().alias("is_gray"))
-    return headers.dropDuplicates(keys)
+    return headers.distinct()
 
 
 def _lines(images: DataFrame, start: str = "0", stop: str = "height") -> DataFrame:

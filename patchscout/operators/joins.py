@@ -31,6 +31,7 @@ class HotKeys:
         heaviest = heavy.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).selectExpr(*keys, slices).toArrow()
         self.found = heaviest.num_rows > 0
         self.salted_keys = [*keys, salt] if self.found else self.keys
+        self._leading_values = heaviest[keys[0]].unique().to_pylist()
         self._slices = F.broadcast(facts.sparkSession.createDataFrame(heaviest)) if self.found else None
 
     def split(self, facts: DataFrame, *identity: str) -> DataFrame:
@@ -45,7 +46,9 @@ class HotKeys:
         if not self.found:
             return other
         cold = other.join(self._slices, self.keys, "left_anti").withColumn(self.salt, F.lit(0))
-        hot = other.join(self._slices, self.keys).dropDuplicates([*self.keys, *identity])
+        # The filter lets this second scan skip the row groups without a hot key.
+        candidates = other.where(F.col(self.keys[0]).isin(self._leading_values))
+        hot = candidates.join(self._slices, self.keys).dropDuplicates([*self.keys, *identity])
         return cold.unionByName(hot.withColumn(self.salt, F.expr("explode(sequence(0, slices - 1))")).drop("slices"))
 
     def fact_side(self, facts: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from patchscout.batches import Piece, map_batches
 from patchscout.functions.color import MAX_LUM3
 from patchscout.kernels import logistic
-from patchscout.kernels.correlation import Pattern
+from patchscout.kernels.correlation import Pattern, correlate
 from patchscout.operators.placements import map_windows
 from patchscout.sources.storage import read_table, write_table
 
@@ -37,24 +37,15 @@ FOLDS = 5
 PENALTY = 0.1
 
 
-def _cosine(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """The correlation of two stacks of rasters, layer by layer; 0 where either is flat or empty."""
-    if not first.size:
-        return np.zeros(len(first))
-    first, second = (values - values.mean(axis=(1, 2), keepdims=True) for values in (first, second))
-    norms = np.sqrt((first * first).sum(axis=(1, 2)) * (second * second).sum(axis=(1, 2)))
-    return (first * second).sum(axis=(1, 2)) / (norms + 1e-6)
-
-
 def _describe(flat_windows: np.ndarray, pattern: Pattern) -> Piece:
     coef = pattern.score(flat_windows)
     windows = flat_windows.reshape(-1, pattern.height, pattern.width).astype(np.float64)
     template = pattern.weights[None]
     gain = windows.std(axis=(1, 2)) / (template.std() or 1)
     residual = windows - (coef * gain)[:, None, None] * template
-    smoothness = _cosine(residual[:, 1:], residual[:, :-1]) + _cosine(residual[..., 1:], residual[..., :-1])
+    smoothness = correlate(residual[:, 1:], residual[:, :-1]) + correlate(residual[..., 1:], residual[..., :-1])
     halves = [
-        _cosine(*pair)
+        correlate(*pair)
         for axis in (1, 2)
         for pair in zip(np.array_split(windows, 2, axis), np.array_split(template, 2, axis))
     ]
@@ -63,7 +54,7 @@ def _describe(flat_windows: np.ndarray, pattern: Pattern) -> Piece:
         "score": coef,
         "positive_score": np.maximum(coef, 0),
         "score_above_half": np.maximum(coef - 0.5, 0),
-        "edge_score": sum(_cosine(np.diff(windows, axis=axis), np.diff(template, axis=axis)) for axis in (1, 2)) / 2,
+        "edge_score": sum(correlate(np.diff(windows, axis=axis), np.diff(template, axis=axis)) for axis in (1, 2)) / 2,
         "best_half": np.max(halves, axis=0),
         "worst_half": np.min(halves, axis=0),
         "residual_smoothness": smoothness,

@@ -95,10 +95,11 @@ def test_mean_templates_are_stored_as_searchable_images(spark, awkward, tmp_path
     assert all(stored[row.template_id][row.dy, row.dx] == int(row.mean_gray) for row in means)
 
 
-def test_discovery_proposes_the_unknown_mark_and_not_the_known_one(spark):
+def test_discovery_proposes_the_unknown_mark_but_neither_the_known_one_nor_an_edge(spark):
     random = np.random.default_rng(8)
     known, unknown = (random.choice([10, 235], (4, 4)).repeat(2, 0).repeat(2, 1) for _ in range(2))
-    pictures = random.integers(115, 135, (30, 24, 48))
+    pictures = random.integers(115, 135, (30, 24, 70))
+    pictures[..., 60:] += 100
     for index, picture in enumerate(pictures):
         x, y = random.integers(2, 14, 2)
         picture[y : y + 8, x : x + 8] = known + random.integers(0, 20, (8, 8))

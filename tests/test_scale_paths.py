@@ -60,7 +60,7 @@ def scene(spark):
 def test_tiles_blocks_and_the_form_of_rasters_change_no_result(scene, name):
     (images, templates), (settings, search) = scene, SEARCHES[name]
     whole = TemplateBank(templates, settings)
-    split = TemplateBank(templates, settings, tile_side=7, max_broadcast=2, block_weight=1)
+    split = TemplateBank(templates, settings, tile_side=7, broadcast_weight=0, block_weight=1)
     assert whole.is_broadcast and not split.is_broadcast
     expected = search(images, whole).cache()
     assert expected.count()
@@ -70,7 +70,7 @@ def test_tiles_blocks_and_the_form_of_rasters_change_no_result(scene, name):
 
 def test_score_pictures_are_pasted_from_tiles_and_blocks(scene):
     images, templates = scene
-    split = TemplateBank(templates, tile_side=16, max_broadcast=0, block_weight=1)
+    split = TemplateBank(templates, tile_side=16, broadcast_weight=0, block_weight=1)
     whole, pasted = (
         rendering.shade_scores(images, bank).select("image_id", "image.data")
         for bank in (TemplateBank(templates), split)
@@ -78,13 +78,24 @@ def test_score_pictures_are_pasted_from_tiles_and_blocks(scene):
     assert_same(pasted, whole)
 
 
-def test_a_large_template_is_not_broadcast(spark):
+@pytest.mark.parametrize(("budget", "fits"), [(200_000, False), (300_000, True)])
+def test_a_large_template_is_broadcast_only_within_the_budget(spark, budget, fits):
     image = np.random.default_rng(4).integers(0, 256, (540, 530))
-    bank = TemplateBank(template_rows(spark, [image[9:529, 3:523]]))
-    assert not bank.is_broadcast
+    bank = TemplateBank(template_rows(spark, [image[9:529, 3:523]]), broadcast_weight=budget)
+    assert bank.is_broadcast == fits
     assert_rows(matching.find_matches(image_rows(spark, [image]), bank).select("x", "y", "coef"), [(3, 9, 1.0)])
 
 
+@pytest.mark.parametrize("budget", [100_000, 10_000_000])
+def test_no_template_of_a_long_bank_is_lost(spark, budget):
+    image = np.random.default_rng(4).integers(0, 256, (27, 27))
+    places = [(x, y) for x in range(20) for y in range(20)]
+    templates = template_rows(spark, [image[y : y + 8, x : x + 8] for x, y in places])
+    bank = TemplateBank(templates, broadcast_weight=budget, block_weight=50_000)
+    found = matching.find_matches(image_rows(spark, [image]), bank).select("template_id", "x", "y")
+    assert_rows(found, [(key, *place) for key, place in enumerate(places)])
+
+
 def test_a_hot_key_is_spread_and_loses_no_row(spark):
     facts = spark.range(3000).selectExpr("if(id % 3 = 0, 7, nullif(id % 50, 49)) AS key", "id")
     dimension = spark.range(200).selectExpr("id % 40 AS key", "id % 40 * 2 AS value")
