@@ -37,6 +37,7 @@ STREAMS = {
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """The commands and their options."""
     parser = argparse.ArgumentParser(prog="patchscout", description="Find small templates in large image collections.")
     commands = parser.add_subparsers(dest="command", required=True)
 

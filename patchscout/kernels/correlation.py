@@ -30,6 +30,9 @@ DIRECT_PRODUCTS = 60_000
 MATRIX_DFT_LAYERS = 8
 MATRIX_DFT_SIDE = 80
 
+# Scoring all windows costs about as much per pixel as copying this many window pixels out one by one.
+GATHERS_PER_FFT_PIXEL = 12
+
 # At most this many window pixels are copied out of a tile at a time.
 GATHER_PIXELS = 1 << 18
 
@@ -58,6 +61,13 @@ def _fast_length(length: int) -> int:
     return min(odd << ((length - 1) // odd).bit_length() for odd in (1, 3, 5, 9, 15))
 
 
+def _padded_spectrum(weights: np.ndarray, height: int, width: int) -> np.ndarray:
+    """``rfft2`` of weights padded with zeros; for a few rows, a matrix product skips the padding."""
+    if len(weights) > MATRIX_DFT_SIDE:
+        return np.fft.rfft2(weights, (height, width))
+    return np.fft.fft(np.eye(len(weights), height)).T @ np.fft.rfft(weights, width)
+
+
 def _inverse_dft_matrices(height: int, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The inverse of ``rfft2`` as a complex matrix for the rows and a real one for the columns."""
     units = np.eye(2 * (width // 2 + 1)).view(np.complex128)
@@ -112,6 +122,7 @@ class Span(NamedTuple):
 
     @classmethod
     def cut(cls, side: int, step: int, before: int, after: int) -> list[Span]:
+        """The spans that together own a whole side."""
         return [cls.around(own, side, step, before, after) for own in range(0, side, step)]
 
     def halved(self) -> tuple[Span, np.ndarray]:
@@ -134,6 +145,7 @@ class Anchors(NamedTuple):
     coef: np.ndarray
 
     def take(self, chosen: np.ndarray) -> Anchors:
+        """Those at the indices, or where the mask is true."""
         return Anchors(*(values[chosen] for values in self))
 
     def inside(self, x_min: int, x_max: int, y_min: int, y_max: int) -> np.ndarray:
@@ -156,10 +168,12 @@ class AnchorMap(NamedTuple):
         return AnchorMap(left, top, self.values[:, rows, columns])
 
     def all(self) -> Anchors:
+        """Every anchor with its value."""
         layer, y, x = np.indices(self.values.shape, np.int32).reshape(3, -1)
         return Anchors(layer, x + self.left, y + self.top, self.values.ravel())
 
     def where(self, chosen: np.ndarray) -> Anchors:
+        """The anchors at which a mask of the values' shape is true."""
         layer, y, x = np.unravel_index(np.flatnonzero(chosen), chosen.shape)
         return Anchors(layer, x + self.left, y + self.top, self.values[layer, y, x])
 
@@ -170,6 +184,7 @@ class AnchorMap(NamedTuple):
         return np.where((row == y - self.top) & (column == x - self.left), self.values[layer, row, column], np.nan)
 
     def matches(self, success_rate: int) -> Anchors:
+        """The anchors whose score reaches ``success_rate`` percent."""
         close = self.where(self.values > success_rate / 100 - 1e-6)
         return close.take(reaches(close.coef, success_rate))
 
@@ -209,6 +224,8 @@ class Stack:
         return self._memo[key]
 
     def halved(self) -> Stack:
+        """The same tiles, one pyramid level down."""
+
         def compute():
             (across, columns), (down, rows) = self.across.halved(), self.down.halved()
             return Stack(self.grays.take(rows, 1).take(columns, 2), across, down)
@@ -233,6 +250,7 @@ class Stack:
         return anchors.inside(*self._own_rectangle)
 
     def owned(self, values: AnchorMap) -> AnchorMap:
+        """The part of a map that this tile answers for."""
         return values.crop(*self._own_rectangle)
 
     def touches(self, x_min: int, x_max: int, y_min: int, y_max: int) -> bool:
@@ -261,7 +279,7 @@ class Stack:
             return windows.reshape(layers, rows, columns, weights.size) @ weights.ravel()
         shape = [_fast_length(side) for side in self.grays.shape[1:]]
         spectrum = self._once(("spectrum", exponent), lambda: np.fft.rfft2(self._power(exponent), shape))
-        product = spectrum * np.fft.rfft2(weights, shape).conj()
+        product = spectrum * _padded_spectrum(weights, *shape).conj()
         if layers >= MATRIX_DFT_LAYERS and max(shape) <= MATRIX_DFT_SIDE:
             down, across = self._once("inverse", lambda: _inverse_dft_matrices(*shape))
             return np.rint((down[:rows] @ product).view(np.float64) @ across[:, :columns])
@@ -314,7 +332,8 @@ class Stack:
 
     def scores_at(self, pattern: Pattern, layer: np.ndarray, x: np.ndarray, y: np.ndarray) -> Anchors:
         """The scores of held windows, one by one unless scoring all windows is cheaper."""
-        if pattern.mask is not None or len(x) * pattern.count > 12 * self.grays.size + DIRECT_PRODUCTS:
+        all_windows_cost = GATHERS_PER_FFT_PIXEL * self.grays.size + DIRECT_PRODUCTS
+        if pattern.mask is not None or len(x) * pattern.count > all_windows_cost:
             coef = self.scores(pattern).values[layer, y - self.down.start, x - self.across.start]
             return Anchors(layer, x, y, coef)
         coef = np.empty(len(x))

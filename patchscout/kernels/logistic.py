@@ -11,6 +11,7 @@ MAX_STEPS = 200
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:
+    """1 / (1 + exp(-logits)), without overflow."""
     return np.exp(-np.logaddexp(0, -logits))
 
 

@@ -27,6 +27,8 @@ class Variant:
         self._patterns: dict[int, Pattern] = {}
 
     def pattern(self, halvings: int = 0) -> Pattern:
+        """The variant after that many halvings."""
+
         def shaped(raster: np.ndarray) -> np.ndarray:
             return halve(turn_and_resize(raster, self.rotation, self.scale), halvings)
 

@@ -21,13 +21,31 @@ WHITE = 255
 
 
 def draw_boxes(boxes: DataFrame, images: DataFrame) -> DataFrame:
-    """Each valid image that has a box, in gray with the outlines in white, and its distinct ``box_count``.
-
-    Outlines are clipped to the image and merged by their starting pixel before they are gathered,
-    so an image gets at most two strokes per pixel however many boxes it has.
-    """
+    """Each valid image that has a box, in gray with the outlines in white, and its distinct ``box_count``."""
     sizes = images.select("image_id", "image.width", "image.height")
     sized = look_up(boxes.select("image_id", *BOX), sizes, "image_id")
+    canvases = (
+        distinct_valid(images.select("image_id", "image"))
+        .hint("merge")
+        .join(sized.groupBy("image_id").agg(F.count("*").alias("box_count")), "image_id")
+        .join(_strokes(sized), "image_id", "left")
+    )
+
+    def draw(image: dict, lines: np.ndarray) -> Iterator[Piece]:
+        canvas = lum3_of(image) // 3
+        for upright, line, first, last in lines.tolist():
+            (canvas.T if upright else canvas)[line, first : last + 1] = WHITE
+        yield {"image": as_image(canvas)}
+
+    return map_rows(canvases, draw, ["image", "strokes"], f"image {IMAGE_TYPE}", ["image_id", "box_count"])
+
+
+def _strokes(boxes: DataFrame) -> DataFrame:
+    """Per image, the visible edges of its boxes: whether upright, in which line, from where to where.
+
+    Edges are clipped to the image and merged by their first pixel before they are gathered, so an
+    image gets at most two strokes per pixel however many boxes it has.
+    """
     right, bottom = "bigint(x) + template_width - 1", "bigint(y) + template_height - 1"
     across = f"greatest(x, 0), least({right}, width - 1), height"
     down = f"greatest(y, 0), least({bottom}, height - 1), width"
@@ -36,28 +54,14 @@ def draw_boxes(boxes: DataFrame, images: DataFrame) -> DataFrame:
         false, {bottom}, {across},
         true, bigint(x), {down},
         true, {right}, {down})"""
-    strokes = (
-        sized.selectExpr("image_id", f"{edges} AS (upright, line, first, last, lines)")
+    return (
+        boxes.selectExpr("image_id", f"{edges} AS (upright, line, first, last, lines)")
         .where("line >= 0 AND line < lines AND first <= last")
         .groupBy("image_id", "upright", "line", "first")
         .agg(F.max("last").alias("last"))
         .groupBy("image_id")
         .agg(F.collect_list(F.struct("upright", "line", "first", "last")).alias("strokes"))
     )
-    canvases = (
-        distinct_valid(images.select("image_id", "image"))
-        .hint("merge")
-        .join(sized.groupBy("image_id").agg(F.count("*").alias("box_count")), "image_id")
-        .join(strokes, "image_id", "left")
-    )
-
-    def draw(image: dict, lines: np.ndarray) -> Iterator[Piece]:
-        canvas = lum3_of(image) // 3
-        for upright, line, first, last in lines.tolist():
-            (canvas.T if upright else canvas)[line, first : last + 1] = WHITE
-        yield {"image": as_image(canvas)}
-
-    return map_rows(canvases, draw, ["image", "strokes"], f"image {IMAGE_TYPE}", ["image_id", "box_count"])
 
 
 def shade_scores(images: DataFrame, bank: TemplateBank) -> DataFrame:

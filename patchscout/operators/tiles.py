@@ -52,6 +52,7 @@ class Tiling:
 
     @property
     def step(self) -> int:
+        """The side of the square that a tile owns. It grows with the overlap, which would otherwise dominate."""
         return max(self.side, self.reach_x, self.reach_y, 2 * self.margin)
 
     def cut(self, rasters: DataFrame) -> DataFrame:

@@ -82,11 +82,13 @@ class MatchVerifier:
         return F.expr(f"1 / (1 + exp(-({logit})))")
 
     def save(self, spark: SparkSession, output: str | None) -> None:
+        """Store the weights as a table of one row, with a column per feature."""
         weights = (F.lit(weight).alias(name) for name, weight in zip(FEATURES, self.weights))
         write_table(spark.range(1, numPartitions=1).select(*weights), output)
 
     @classmethod
     def load(cls, spark: SparkSession, output: str) -> MatchVerifier:
+        """The model that was last saved there."""
         return cls(tuple(read_table(spark, output).select(*FEATURES).first()))
 
 

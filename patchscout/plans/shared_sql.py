@@ -21,6 +21,7 @@ ACCEPTED_REPORTS = """(
 
 
 def is_valid(image: str = "image") -> str:
+    """Whether an image struct is usable."""
     return f"""coalesce({image}.width > 0 AND {image}.height > 0 AND {image}.n_channels IN (1, 3, 4)
         AND octet_length({image}.data) = {image}.width::HUGEINT * {image}.height * {image}.n_channels, false)"""
 
@@ -57,6 +58,7 @@ def resampling(sizes: str, scale: str) -> str:
 
 
 def halved(pixels: str, key: str) -> str:
+    """Sized pixel rows at half their size."""
     return f"""(
         WITH whole AS MATERIALIZED (FROM {pixels})
         SELECT {key}, new_width AS width, new_height AS height, new_x AS x, new_y AS y, lum3
@@ -81,6 +83,7 @@ def scores(images: str, templates: str, inner: bool) -> str:
 
 
 def in_region(x: str = "x", y: str = "y") -> str:
+    """Whether a position lies in a request's region."""
     bounds = (f"{x} >= x_min", f"{x} < x_max", f"{y} >= y_min", f"{y} < y_max")
     return " AND ".join(f"coalesce({bound}, true)" for bound in bounds)
 

@@ -23,6 +23,7 @@ class ChangeLog:
         return self.spark.read.schema(self.schema).parquet(*folders)
 
     def has(self, label: str) -> bool:
+        """Whether rows were ever appended under the label."""
         return any(commit.label == label for commit in self.output.commits())
 
     def append(self, changes: DataFrame, label: str = "changes") -> None:

@@ -80,6 +80,8 @@ def file_writer(folder: str, subfolder: str) -> Callable[[str, Iterable[bytes]],
 
 
 class Commit(NamedTuple):
+    """One change of an output: its place in the order, what made it, and where its files are."""
+
     number: int
     label: str
     folder: str

@@ -34,5 +34,6 @@ class AssembledScans(StreamedTable):
         return assemble_scans(keep_listed(self.lines.rows(), news, "scan_id"))
 
     def compact(self) -> None:
+        """Also forget the lines that have been sent anew."""
         super().compact()
         self.lines.compact(current_lines(self.lines.rows()))

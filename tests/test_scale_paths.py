@@ -20,6 +20,7 @@ from patchscout.operators import (
     placements,
     rendering,
     requests,
+    runs,
     scoring,
     tracking,
 )
@@ -159,6 +160,14 @@ def test_window_sums_across_many_blocks(spark, awkward):
     assert_rows(neighborhoods.summed_area_table(rows, block_side=13), rasters.summed_area_table(awkward))
 
 
+def test_grids_and_sizes_come_in_many_lots_and_regions(spark, awkward, monkeypatch):
+    monkeypatch.setattr(runs, "RUNS_PER_LOT", 11)
+    monkeypatch.setattr(runs, "REGION_SIDE", 32)
+    rows = load_pixels(spark, awkward.folder)
+    assert_rows(pixels.missing_pixels(rows), rasters.missing_pixels(awkward))
+    assert_rows(pixels.with_color(neighborhoods.sliding_patches(rows, 3, 2)), rasters.sliding_patches(awkward))
+
+
 def test_a_vast_sparse_raster_is_sized_without_a_grid(spark):
     far = 2**31 - 2
     rows = frame(spark, [(1, 0, 0, 3), (1, far, 5, None), (1, 5, far, 6)], "raster_id bigint, x int, y int, lum3 int")

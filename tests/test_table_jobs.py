@@ -6,6 +6,7 @@ import pytest
 
 from patchscout.cli import TABLE_JOBS
 from tests.brute_force import rasters, records, searches
+from tests.building import tables_of
 from tests.comparing import assert_rows
 
 BRUTE_FORCE = {
@@ -28,3 +29,12 @@ def test_job_equals_brute_force_on_edge_cases(spark, awkward, name):
     expected = list(BRUTE_FORCE[name](awkward))
     assert expected
     assert_rows(TABLE_JOBS[name](spark, awkward.folder), expected)
+
+
+@pytest.mark.parametrize("absent", ["images", "templates"])
+@pytest.mark.parametrize(
+    "name", ["search_coverage", "coarse_search_recall", "images_without_match", "export_score_pngs", "track_templates"]
+)
+def test_job_copes_with_an_empty_table(spark, awkward, tmp_path, name, absent):
+    tables = tables_of(tmp_path, **{table: awkward.rows(table) for table in {"images", "templates"} - {absent}})
+    assert_rows(TABLE_JOBS[name](spark, tables.folder), BRUTE_FORCE[name](tables))
