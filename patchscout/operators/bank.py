@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 from collections.abc import Callable, Iterable, Iterator
+from functools import cached_property
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -120,6 +122,12 @@ class TemplateBank:
         sides = (max((image[side] for image in images), default=1) for side in ("width", "height"))
         return len(images), sum(len(image["data"]) for image in images), *sides
 
+    @cached_property
+    def fingerprint(self) -> str:
+        """A short name that changes with the templates or the settings."""
+        (content,) = self._members.selectExpr("bit_xor(xxhash64(key, image))").first()
+        return hashlib.sha256(repr((content, self.settings, self.masked)).encode()).hexdigest()[:12]
+
     def tiling(self, halvings: int = 0, margin: int = 0, padded: bool = False) -> Tiling:
         """Tiles that hold the windows of the largest variant after that many halvings."""
         reach_x, reach_y = (max((side >> halvings) - 1, 0) for side in self._largest)

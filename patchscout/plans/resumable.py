@@ -23,8 +23,8 @@ class ResumableSearch:
     """The level-1 matches of a bank in a folder, and a record of every entry that is done.
 
     Entries are searched in portions. A portion's matches and records are committed together, so
-    after any stop an entry has either both or neither. A later run also picks up new files. Use
-    one output for one bank: finished entries are not searched again for other templates.
+    after any stop an entry has either both or neither. A later run also picks up new files, but
+    refuses to go on with other templates or settings.
     """
 
     def __init__(self, spark: SparkSession, image_folder: str, bank: TemplateBank, output: str):
@@ -43,6 +43,8 @@ class ResumableSearch:
 
     def run(self, entries_per_commit: int = ENTRIES_PER_COMMIT, max_commits: int | None = None) -> bool:
         """Search the unfinished entries, or only ``max_commits`` portions of them. True if none is left."""
+        if any(commit.label != self.bank.fingerprint for commit in self.output.commits()):
+            raise ValueError(f"{self.output.location} was begun with other templates or settings")
         listed = list_entries(self.spark, self.image_folder)
         pending = checkpoint(listed.join(self.entries(), "file_name", "left_anti"))
         count = math.ceil(pending.count() / entries_per_commit)
@@ -57,7 +59,7 @@ class ResumableSearch:
 
     def _search(self, entries: DataFrame) -> None:
         decoded = checkpoint(read_entries(spread(entries, "file_name"), self.image_folder))
-        with self.output.commit() as commit:
+        with self.output.commit(self.bank.fingerprint) as commit:
             findings = matches_and_tallies(decoded.drop("status"), self.bank, include_last=False)
             findings = store(findings, f"{commit.folder}/findings")
             records = (

@@ -21,11 +21,12 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+URI_SCHEME = re.compile(r"[a-zA-Z][\w+.-]+:/")
 
 
 def file_system(location: str) -> tuple[fs.FileSystem, str]:
     """The file system of a mounted path or a URI, and the path within it."""
-    if "://" not in location or location.startswith("file:"):
+    if not URI_SCHEME.match(location) or location.startswith("file:"):
         return fs.LocalFileSystem(), os.path.abspath(re.sub(r"^file:(//)?", "", location))
     return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", location))
 
@@ -33,7 +34,7 @@ def file_system(location: str) -> tuple[fs.FileSystem, str]:
 def qualified(location: str | os.PathLike) -> str:
     """The location in a form that means the same to Spark and to every task."""
     location = os.fspath(location)
-    return location.rstrip("/") if re.match(r"[a-zA-Z][\w+.-]+:/", location) else f"file:{os.path.abspath(location)}"
+    return location.rstrip("/") if URI_SCHEME.match(location) else f"file:{os.path.abspath(location)}"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -109,16 +110,15 @@ class Output:
             raise FileNotFoundError(f"nothing has been committed to {self.location}")
         return commits[-1].folder
 
-    def refuse_existing(self) -> None:
-        """Raise unless the location is unused or an empty folder."""
-        if self._system.get_file_info(self._path).is_file or self._names(self._path):
-            raise FileExistsError(f"{self.location} already holds data; pass overwrite=True to replace it")
+    def is_unused(self) -> bool:
+        """Whether there is nothing at the location, or only an empty folder."""
+        return not (self._system.get_file_info(self._path).is_file or self._names(self._path))
 
     @contextmanager
     def commit(self, label: str = "run", overwrite: bool = True) -> Iterator[Commit]:
         """A new commit to write into. It becomes visible if the block ends without an error."""
-        if not overwrite:
-            self.refuse_existing()
+        if not (overwrite or self.is_unused()):
+            raise FileExistsError(f"{self.location} already holds data; ask to overwrite it to replace that")
         number = max((commit.number for commit in self.commits()), default=0) + 1
         name = f"{number:08d}-{label}-{uuid.uuid4().hex[:12]}"
         yield Commit(number, label, f"{self.location}/{name}")

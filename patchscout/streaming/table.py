@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from patchscout.batches import SHUFFLE_PARTITIONS, first_of_each, task_count
 from patchscout.sources.change_log import ChangeLog, latest_per_key
-from patchscout.sources.storage import qualified
+from patchscout.sources.storage import Output, qualified
 
 
 class StreamedTable(ABC):
@@ -50,10 +50,13 @@ class StreamedTable(ABC):
 
     def start(self, *streams: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Go on where the last run stopped: every ``interval``, or else until all present input is read."""
+        progress = f"{self.location}/progress"
+        if self.log.has("batch0") and Output(progress).is_unused():
+            raise FileNotFoundError(f"{progress} is gone, so new batches would be mistaken for replayed ones")
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.prepare(*streams).writeStream.outputMode(self.output_mode).trigger(**trigger)
         with _state_partitions_by_cores(streams[0].sparkSession):
-            return writer.option("checkpointLocation", f"{self.location}/progress").foreachBatch(self.apply).start()
+            return writer.option("checkpointLocation", progress).foreachBatch(self.apply).start()
 
     def _live_rows(self) -> DataFrame:
         """The rows of the log that still matter."""

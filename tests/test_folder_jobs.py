@@ -8,6 +8,7 @@ from pyarrow import fs
 
 from patchscout import SearchSettings, cli, scale_range
 from patchscout.kernels import codecs
+from patchscout.operators.bank import TemplateBank
 from patchscout.plans import folders
 from patchscout.plans.resumable import ResumableSearch
 from patchscout.settings import HALF_SIZE, RIGHT_ANGLES
@@ -130,6 +131,10 @@ def test_a_stopped_search_goes_on_without_redoing_anything(spark, awkward, both,
     assert_rows(restarted.entries(), expected)
     assert restarted.matches().count() == sum(row[3] for row in expected)
 
+    for other in (TemplateBank(job.bank.templates), TemplateBank(job.bank.templates.limit(1), HALF_SIZE)):
+        with pytest.raises(ValueError, match="other templates or settings"):
+            ResumableSearch(spark, folder, other, output).run()
+
 
 def test_a_missing_folder_is_an_error(spark, both, output):
     with pytest.raises(FileNotFoundError):

@@ -76,6 +76,13 @@ def test_command_line_in_a_session_without_a_partition_count(spark, awkward, tmp
     assert_rows(streaming.HourlyMatches(spark, tmp_path / "out").read(), records.stream_hourly_matches(awkward))
 
 
+def test_a_table_without_its_progress_is_not_fed_again(spark, awkward, tmp_path):
+    table = streaming.AssembledScans(spark, tmp_path / "out")
+    table.apply(load(spark, awkward.folder, "scan_lines"), 0)
+    with pytest.raises(FileNotFoundError, match="progress"):
+        table.start(load_stream(spark, str(tmp_path), "scan_lines"))
+
+
 def test_requests_wait_for_their_images(spark, awkward, tmp_path):
     table = streaming.RequestAnswers(spark, tmp_path / "out", load(spark, awkward.folder, "templates"))
     assert_rows(
