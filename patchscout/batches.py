@@ -33,7 +33,7 @@ def map_batches(
     carry = list(carry)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _keep_heap_warm()
+        keep_heap_warm()
         for batch in batches:
             for pieces in _bounded(kernel(batch)):
                 yield _assemble(pieces, batch.select(carry), fields)
@@ -109,7 +109,7 @@ def as_piece(records: np.ndarray) -> Piece:
     return {name: records[name] for name in records.dtype.names}
 
 
-def _keep_heap_warm() -> None:
+def keep_heap_warm() -> None:
     """Free one large block. glibc then reuses the memory of temporary arrays instead of mapping new pages for each."""
     np.empty(30 << 20, np.uint8)
 
