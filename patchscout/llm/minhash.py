@@ -28,6 +28,7 @@ from patchscout.llm.arrays import GOLDEN, Ragged, dense_codes, mix, offsets_of,
 from patchscout.llm.cluster import materialize, small_side, splittable
 from patchscout.llm.components import connected_components, with_components
 from patchscout.llm.corpus import distinct_texts, one_row_per_id
+from patchscout.llm.meetings import block_meetings
 from patchscout.llm.tasks import Columns, map_chunks, map_groups
 from patchscout.llm.words import hashed_words
 
@@ -202,19 +203,9 @@ def _visiting_seats(texts: DataFrame, crowded: DataFrame, settings: MinHashSetti
     smallest = members.groupBy("crowd").agg(F.min("n_shingles").alias("smallest"))
     in_reach = _is_link(F.col("shared"), F.col("n_shingles"), F.col("smallest"), settings.percent)
     members = members.join(splittable(smallest), "crowd").where(in_reach)
-
-    outside, load = F.col("component_id") != F.col("crowd"), _load(settings)
-    sizes = members.groupBy("crowd").agg(
-        F.ceil(F.sum(F.when(outside, load).otherwise(0))).alias("outer_blocks"),
-        F.ceil(F.sum(F.when(outside, 0).otherwise(load))).alias("inner_blocks"),
-    )
-    inner_block = F.expr("outer_blocks + pmod(hash(doc_id), greatest(inner_blocks, 1))")
-    block = F.when(outside, F.expr("pmod(hash(doc_id), outer_blocks)")).otherwise(inner_block)
-    partners = F.col("outer_blocks") + F.when(outside, F.col("inner_blocks")).otherwise(0)
-    seated = members.join(splittable(sizes.where("outer_blocks > 0")), "crowd").withColumn("block", block)
-    seated = seated.withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
-    meeting = "xxhash64(crowd, least(block, partner), greatest(block, partner)) AS meeting"
-    return seated.selectExpr(meeting, "doc_id", "component_id")
+    outside = F.col("component_id") != F.col("crowd")
+    seats = block_meetings(members, "crowd", "doc_id", outside, _load(settings))
+    return seats.select("meeting", "doc_id", "component_id")
 
 
 def _with_shared_shingles(texts: DataFrame, members: DataFrame, settings: MinHashSettings) -> DataFrame:

@@ -5,15 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patchscout.llm.cluster import small_side
 from patchscout.llm.corpus import in_fold, load
 from patchscout.llm.language import identify_languages, learn_languages
+from patchscout.llm.language_model import score_documents
 from patchscout.llm.minhash import MinHashSettings, near_duplicate_groups
+from patchscout.llm.mixing import fit_rates, predict_domains, target_tokens, tempered_weights, train_domain_classifier
+from patchscout.llm.neighbors import near_duplicate_vectors
 from patchscout.llm.packing import pack
 from patchscout.llm.repeats import remove_repeats
+from patchscout.llm.secrets import scan_secrets
+from patchscout.llm.starter_findings import starter_filter
 from patchscout.llm.tokenization import tokenizer_file
+from patchscout.llm.toxicity import score_toxicity, train_toxicity
 
 VOCABULARY = "word_bpe_49k.json"
 END_ID = 2
+LOW_QUALITY = "low_quality"
+LOW_QUALITY_WEIGHT = 0.25
+TOXIC_SCORE = 0.3
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,3 +54,48 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def mixing_rates(docs: DataFrame, labels: DataFrame, max_rate: float) -> DataFrame:
+    """Rates for a mix of each language's good text and of low-quality text, as ``labels`` tells them apart.
+
+    Small domains are lifted, and low-quality text gets a quarter of the weight that its size would give it.
+    """
+    verdicts = small_side(labels.select("doc_id", "quality").where("quality IS NOT NULL"))
+    domain = F.when(F.col("quality") == 0, LOW_QUALITY).otherwise(F.col("lang"))
+    labelled = docs.select("doc_id", "text", "lang").join(verdicts, "doc_id").withColumn("domain", domain)
+    memberships = predict_domains(docs, train_domain_classifier(labelled))
+    weights = tempered_weights(memberships.tokens)
+    if LOW_QUALITY in weights:
+        weights[LOW_QUALITY] *= LOW_QUALITY_WEIGHT
+    return fit_rates(memberships, target_tokens(memberships.tokens, weights, max_rate), max_rate)
+
+
+def document_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's domain posteriors, and how often it appears in a mix of the corpus's size, four times at most."""
+    return mixing_rates(load(spark, data_dir, "documents"), load(spark, data_dir, "labels"), max_rate=4.0)
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's links and group at a cosine of 0.98 within its label, and the recall that the audit measured."""
+    groups, recall = near_duplicate_vectors(load(spark, data_dir, "embeddings"))
+    return groups.withColumn("audited_recall", F.lit(recall))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log10 probability of each document under a model that learned from six sevenths of them."""
+    return score_documents(load(spark, data_dir, "documents"), training=~in_fold(7, 2))
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's candidates and secrets, and its text with the secrets redacted."""
+    docs = load(spark, data_dir, "documents")
+    return scan_secrets(docs, starter_filter(docs)).select("doc_id", "n_candidates", "n_secrets", "findings", "text")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, learned from three quarters of the labels. The others are ``held_out``."""
+    docs, held_out = load(spark, data_dir, "documents"), in_fold(4, 2)
+    scored = score_toxicity(docs, train_toxicity(docs, load(spark, data_dir, "labels").where(~held_out)))
+    predicted = (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
