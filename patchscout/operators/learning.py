@@ -1,7 +1,7 @@
 """What people's verdicts on placements teach about each template.
 
 Every job first reduces the reviews to statistics whose size depends on the template alone: a
-histogram of scores, pixel sums or a Gram matrix. Only those are gathered per template.
+histogram of scores or pixel sums. Only those are gathered per template.
 """
 
 from __future__ import annotations
@@ -9,15 +9,13 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patchscout.batches import Piece, index_groups, map_batches, map_rows
+from patchscout.batches import Piece, map_rows
 from patchscout.functions.scores import millionths
 from patchscout.kernels import logistic
-from patchscout.kernels.correlation import Pattern
-from patchscout.operators.placements import PAIR, align_template, map_windows, score_placements
+from patchscout.operators.placements import PAIR, align_template, score_placements
 from patchscout.settings import DEFAULT_SUCCESS_RATE
 
 CALIBRATION_PENALTY = 0.05
@@ -112,49 +110,3 @@ def mean_templates(reviews: DataFrame, images: DataFrame, templates: DataFrame)
         .agg(F.sum("image_lum3").alias("total"), F.count("*").alias("placement_count"))
         .withColumn("mean_gray", F.expr("total / (3 * placement_count)"))
     )
-
-
-def correlation_filters(reviews: DataFrame, images: DataFrame, templates: DataFrame) -> DataFrame:
-    """Per template, a ``weight`` per offset and a ``bias`` that separate confirmed from rejected windows.
-
-    This is ridge regression, with penalty 1, of the verdicts (1 or -1) on the centred windows scaled
-    to length 1. Tasks multiply out their share of the normal equations, and Spark adds up the entries.
-    """
-
-    def describe(windows: np.ndarray, pattern: Pattern) -> Piece:
-        return {"window": windows, "coef": pattern.score(windows), "width": pattern.width}
-
-    schema = "window array<smallint>, coef double, width int"
-    windows = map_windows(decided_placements(reviews), images, templates, describe, schema)
-    examples = windows.where("coef IS NOT NULL").sortWithinPartitions("template_id")
-    equations = (
-        map_batches(examples, _multiply_out, "i int, j int, product double", ["template_id", "width"])
-        .groupBy("template_id", "width", "i", "j")
-        .agg(F.sum("product").alias("product"))
-        .groupBy("template_id", "width")
-        .agg(F.collect_list(F.struct("i", "j", "product")).alias("entries"))
-    )
-    schema = "dx int, dy int, weight double, bias double, review_count bigint"
-    return map_rows(equations, _solve, ["width", "entries"], schema, ["template_id"])
-
-
-def _multiply_out(batch: pa.RecordBatch) -> Iterator[Piece]:
-    """Per template, the upper triangle of the Gram matrix of the rows (scaled window, 1, target)."""
-    targets = np.where(batch["is_match"].to_numpy(zero_copy_only=False), 1.0, -1.0)
-    for rows in index_groups(batch["template_id"].to_pylist()).values():
-        windows = batch["window"].take(rows).flatten().to_numpy().reshape(len(rows), -1)
-        centred = windows - windows.mean(axis=1, keepdims=True)
-        scaled = centred / np.linalg.norm(centred, axis=1, keepdims=True)
-        design = np.column_stack([scaled, np.ones(len(rows)), targets[rows]])
-        i, j = np.triu_indices(design.shape[1])
-        yield {"row": rows[0], "i": i, "j": j, "product": (design.T @ design)[i, j]}
-
-
-def _solve(width: int, entries: np.ndarray) -> Iterator[Piece]:
-    """The filter from a whole Gram matrix, whose last entry, the summed squared targets, counts the reviews."""
-    size = entries["j"].max()
-    gram = np.empty((size + 1, size + 1))
-    gram[entries["i"], entries["j"]] = gram[entries["j"], entries["i"]] = entries["product"]
-    solution = np.linalg.solve(gram[:-1, :-1] + np.eye(size), gram[:-1, -1])
-    dy, dx = np.divmod(np.arange(size - 1), width)
-    yield {"dx": dx, "dy": dy, "weight": solution[:-1], "bias": solution[-1], "review_count": round(gram[-1, -1])}

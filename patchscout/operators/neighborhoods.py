@@ -99,14 +99,13 @@ def summed_area_table(pixels: DataFrame, block_side: int = BLOCK_SIDE) -> DataFr
     """For each stored pixel, the sums of the grays and of their squares at or above and left of it.
 
     A running sum over a whole raster would pass it through one task. Instead each block is told
-    what lies before it, as an extra first row and column, and then sums itself.
+    what lies before it, as an extra first row and column, and then sums itself. Only blocks that
+    hold a pixel take part, so the cost does not depend on how far apart they lie.
     """
-    blocking, keys, packed_rows = Blocking(block_side), raster_keys(pixels), runs.pack(pixels)
+    blocking, keys = Blocking(block_side), raster_keys(pixels)
     block = [*keys, "block_x", "block_y"]
-    blocks = blocking.gather(packed_rows.drop("width", "height"))
-    large = runs.raster_sizes(packed_rows).where(f"greatest(width, height) > {block_side}")
-    grid = runs.grid(large, block_side, block_side, "block_x", "block_y")
-    carries = _carries(grid.join(blocks.hint("merge"), block, "left"), keys, block_side)
+    blocks = blocking.gather(runs.pack(pixels).drop("width", "height"))
+    carries = _carries(blocks, keys, blocking)
 
     def kernel(block_x: int, block_y: int, packed: np.ndarray, carried: np.ndarray) -> Iterator[Piece]:
         left, top, values = blocking.paint(block_x, block_y, packed)
@@ -124,31 +123,44 @@ def summed_area_table(pixels: DataFrame, block_side: int = BLOCK_SIDE) -> DataFr
     return map_rows(informed, kernel, ["block_x", "block_y", "runs", "carried"], schema, keys)
 
 
-def _carries(blocks: DataFrame, keys: list[str], side: int) -> DataFrame:
-    """Per block, the sums left of each row (dx = -1), above each column (dy = -1) and of the corner."""
+def _carries(blocks: DataFrame, keys: list[str], blocking: Blocking) -> DataFrame:
+    """Per block, the sums left of each row (dx = -1), above each column (dy = -1) and of the corner, unless 0."""
 
     def line_totals(block_x: int, block_y: int, packed: np.ndarray) -> Iterator[Piece]:
-        powers = _powers(runs.paint(packed, block_x * side, block_y * side, side, side))
+        powers = _powers(blocking.paint(block_x, block_y, packed)[2])
         for along, across, axis in (("dy", "dx", 2), ("dx", "dy", 1)):
             totals, squares = powers.sum(axis=axis)
-            yield {along: np.arange(side), across: np.full(side, -1), "total": totals, "squares": squares}
-
-    def sums_before(window: WindowSpec) -> dict[str, Column]:
-        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
-        return {name: F.coalesce(F.sum(name).over(earlier), F.lit(0)) for name in ("total", "squares")}
+            yield {along: np.arange(len(totals)), across: np.full(len(totals), -1), "total": totals, "squares": squares}
 
     block = [*keys, "block_x", "block_y"]
     schema = "dy int, dx int, total bigint, squares bigint"
     lines = map_rows(blocks, line_totals, ["block_x", "block_y", "runs"], schema, block)
     same_line = Window.partitionBy(*keys, "dy", "dx", F.expr("if(dy >= 0, block_y, block_x)"))
-    per_block = (
-        lines.withColumns(sums_before(same_line.orderBy("block_x", "block_y")))
-        .groupBy(*block)
-        .agg(
-            F.expr("collect_list(struct(dy, dx, total, squares)) AS edges"),
-            F.expr("sum(total) FILTER (WHERE dy >= 0) AS total"),
-            F.expr("sum(squares) FILTER (WHERE dy >= 0) AS squares"),
-        )
-    )
-    corners = per_block.withColumns(sums_before(Window.partitionBy(*keys, "block_x").orderBy("block_y")))
-    return corners.selectExpr(*block, "array_append(edges, struct(-1 AS dy, -1 AS dx, total, squares)) AS carried")
+    edges = lines.withColumns(_sums_before(same_line.orderBy("block_x", "block_y")))
+    corners = _corners(lines.where("dy >= 0").groupBy(*block).agg(*_sums()), keys)
+    carried = edges.unionByName(corners.withColumns({"dy": F.lit(-1), "dx": F.lit(-1)})).where("total > 0")
+    return carried.groupBy(*block).agg(F.expr("collect_list(struct(dy, dx, total, squares)) AS carried"))
+
+
+def _corners(totals: DataFrame, keys: list[str]) -> DataFrame:
+    """Per block, the sums of all blocks above and left of it.
+
+    The columns left of a block split into one aligned range for each set bit of ``block_x``. Each
+    range is summed down its occupied rows, as in a Fenwick tree.
+    """
+    bits = totals.groupBy(*keys).agg(F.expr("length(bin(nullif(max(block_x), 0))) AS bits")).where("bits > 0")
+    ranged = totals.join(bits, keys).withColumn("bit", F.expr("explode(sequence(0, bits - 1))"))
+    ranged = ranged.selectExpr("*", "shiftright(block_x, bit + 1) AS pair", "getbit(block_x, bit) = 1 AS asks")
+    askers = F.expr("collect_list(block_x) FILTER (WHERE asks) AS askers")
+    rows = ranged.groupBy(*keys, "bit", "pair", "block_y").agg(*_sums("NOT asks"), askers)
+    above = rows.withColumns(_sums_before(Window.partitionBy(*keys, "bit", "pair").orderBy("block_y")))
+    return above.withColumn("block_x", F.explode("askers")).groupBy(*keys, "block_x", "block_y").agg(*_sums())
+
+
+def _sums(condition: str = "true") -> list[Column]:
+    return [F.expr(f"sum(if({condition}, {name}, 0)) AS {name}") for name in ("total", "squares")]
+
+
+def _sums_before(window: WindowSpec) -> dict[str, Column]:
+    earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+    return {name: F.coalesce(F.sum(name).over(earlier), F.lit(0)) for name in ("total", "squares")}

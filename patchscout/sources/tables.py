@@ -29,6 +29,8 @@ SCHEMAS = {
     "reviews": """
         review_id bigint, image_id bigint, template_id bigint, x int, y int,
         is_match boolean, reviewed_at timestamp""",
+    "mixed_files": FILES_SCHEMA,
+    "panels": f"image_id bigint, image {IMAGE_TYPE}",
 }
 
 

@@ -94,7 +94,7 @@ class AwkwardTables:
     def write(self, folder: Path) -> Path:
         for table in SCHEMAS:
             rows = getattr(self, table)()
-            if table not in ("image_files", "template_files", "templates", "pixel_maps"):
+            if table not in ("image_files", "template_files", "mixed_files", "templates", "pixel_maps"):
                 rows += rows[::7] + rows[:1] * 20
             write_rows(
                 folder / f"{table}.parquet", table, [rows[index] for index in self.random.permutation(len(rows))]
@@ -217,6 +217,12 @@ class AwkwardTables:
     def template_files(self):
         return self._files(self.patterns.values())
 
+    def mixed_files(self):
+        return self.template_files()
+
+    def panels(self):
+        return self.images()
+
     def pixels(self):
         rows = []
         rasters = {key: self.pictures[key][..., :3].mean(axis=2) for key in (BIG_ID, BIG_ID + 1, 30, 31, 32, 34, 35)}

@@ -16,7 +16,12 @@ BRUTE_FORCE = {
     if hasattr(module, name)
 }
 TESTED_BY_THEIR_GUARANTEES = {
-    "fast_matches", "approx_score_quantiles", "approx_matched_images", "learn_match_verifier", "discover_templates"
+    "fast_matches",
+    "approx_score_quantiles",
+    "approx_matched_images",
+    "learn_match_verifier",
+    "discover_templates",
+    "discover_panel_marks",
 }
 
 
