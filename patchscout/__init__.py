@@ -4,9 +4,9 @@ import sys
 
 from pyspark import cloudpickle
 
-from patchscout.settings import SearchSettings, scale_range
+from patchscout.settings import Region, SearchSettings, scale_range
 
 # Task code travels with the plan, so executors need NumPy and PyArrow but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-__all__ = ["SearchSettings", "scale_range"]
+__all__ = ["Region", "SearchSettings", "scale_range"]

@@ -24,6 +24,7 @@ TABLE_JOBS: dict[str, Callable[..., DataFrame]] = {
 FOLDER_SEARCHES = {
     "scores": "list the first level-1 scores of every picture and template",
     "matches": "search coarse to fine and store the full-size matches",
+    "exhaustive": "score every anchor at full size, and list the entries that are no pictures",
     "resume": "search level 1 of the pictures that are not done yet",
 }
 
@@ -49,7 +50,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     for name, purpose in FOLDER_SEARCHES.items():
         sub = command(name, purpose, "images", "templates", "output")
-        sub.add_argument("--levels", type=int, default=settings.DEFAULT_LEVELS)
+        sub.add_argument("--levels", type=int, default=1 if name == "exhaustive" else settings.DEFAULT_LEVELS)
         sub.add_argument("--rotations", type=int, nargs="+", default=[0])
         sub.add_argument("--scale-min", type=float, default=settings.DEFAULT_SCALE_MIN)
         sub.add_argument("--scale-max", type=float, default=settings.DEFAULT_SCALE_MAX)
@@ -57,8 +58,7 @@ def build_parser() -> argparse.ArgumentParser:
         sub.add_argument("--success-rate", type=int, default=settings.DEFAULT_SUCCESS_RATE)
     gray = command("gray", "rewrite a folder as gray PNG files", "images", "output")
     gray.add_argument("--overwrite", action="store_true")
-    ingest = command("ingest", "decode a folder into a table", "images", "output")
-    ingest.add_argument("--other-formats", action="store_true")
+    command("ingest", "decode a folder into a table", "images", "output")
     table = command("table", "run a job on a folder of tables")
     table.add_argument("job", choices=sorted(TABLE_JOBS), metavar="job", help=", ".join(sorted(TABLE_JOBS)))
     table.add_argument("tables")
@@ -90,6 +90,8 @@ def _run_stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _run_folder_search(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if args.command == "matches":
         return folders.find_matches_in_folders(spark, args.images, args.templates, args.output, args.settings)
+    if args.command == "exhaustive":
+        return folders.find_all_matches_in_folders(spark, args.images, args.templates, args.output, args.settings)
     if args.command == "resume":
         job = ResumableSearch(spark, args.images, folders.read_bank(spark, args.templates, args.settings), args.output)
         job.run()
@@ -118,7 +120,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     elif args.command == "gray":
         result = folders.convert_folder_to_gray(spark, args.images, args.output, args.overwrite)
     elif args.command == "ingest":
-        result = folders.ingest_folder(spark, args.images, args.output, args.other_formats).groupBy("status").count()
+        result = folders.ingest_folder(spark, args.images, args.output).groupBy("status").count()
     else:
         result = _run_folder_search(spark, args)
     result.show(truncate=40)

@@ -12,7 +12,7 @@ has a denominator of exactly 0, and its score is NaN, which reaches Spark as nul
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -120,10 +120,14 @@ class Span(NamedTuple):
         """The span that owns ``step`` anchors from ``own`` on and overlaps its neighbours by the two margins."""
         return cls(side, max(own - before, 0), min(own + step + after, side), own, min(own + step, side))
 
-    @classmethod
-    def cut(cls, side: int, step: int, before: int, after: int) -> list[Span]:
-        """The spans that together own a whole side."""
-        return [cls.around(own, side, step, before, after) for own in range(0, side, step)]
+    def part(self, own_start: int, own_stop: int, before: int, after: int) -> Span:
+        """What it owns of a range of anchors, with the held pixels within the two margins of that."""
+        first, stop = max(own_start, self.own_start), min(own_stop, self.own_stop)
+        return Span(self.side, max(first - before, self.start), min(stop + after, self.stop), first, stop)
+
+    def parts(self, step: int, before: int, after: int) -> list[Span]:
+        """Spans of ``step`` anchors that together own what this one does."""
+        return [self.part(own, own + step, before, after) for own in range(self.own_start, self.own_stop, step)]
 
     def halved(self) -> tuple[Span, np.ndarray]:
         """The same stretch of the halved raster, and which of the held pixels it reads."""
@@ -208,15 +212,29 @@ class Stack:
     @classmethod
     def whole(cls, grays: np.ndarray) -> Stack:
         """One raster, or several of one size, as a single tile."""
-        return next(cls.cut(grays, max(grays.shape), 0, 0, 0))
-
-    @classmethod
-    def cut(cls, grays: np.ndarray, step: int, reach_x: int, reach_y: int, margin: int) -> Iterator[Stack]:
-        """Such rasters as tiles that hold every window anchored within ``margin`` of what they own."""
         layers = grays if grays.ndim == 3 else grays[None]
-        for down in Span.cut(layers.shape[1], step, margin, margin + reach_y):
-            for across in Span.cut(layers.shape[2], step, margin, margin + reach_x):
-                yield cls(layers[:, down.start : down.stop, across.start : across.stop], across, down)
+        down, across = (Span(side, 0, side, 0, side) for side in layers.shape[1:])
+        return cls(layers, across, down)
+
+    def _part(self, across: Span, down: Span) -> Stack:
+        if (across, down) == (self.across, self.down):
+            return self
+        left, top = self.across.start, self.down.start
+        return Stack(self.grays[:, down.start - top : down.stop - top, across.start - left : across.stop - left], across, down)
+
+    def tiles(self, step: int, reach_x: int, reach_y: int, margin: int) -> Iterator[Stack]:
+        """Smaller tiles that hold every window anchored within ``margin`` of what they own."""
+        for down in self.down.parts(step, margin, margin + reach_y):
+            for across in self.across.parts(step, margin, margin + reach_x):
+                yield self._part(across, down)
+
+    def within(self, x_min: int, x_max: int, y_min: int, y_max: int, reach_x: int, reach_y: int) -> Stack:
+        """Only its own anchors in a rectangle that it touches, and the pixels that their windows reach."""
+        return self._part(self.across.part(x_min, x_max, 0, reach_x), self.down.part(y_min, y_max, 0, reach_y))
+
+    def layers(self, chosen: Sequence[int]) -> Stack:
+        """Only the layers with these ascending indices."""
+        return self if len(chosen) == len(self.grays) else Stack(self.grays[list(chosen)], self.across, self.down)
 
     def _once(self, key, compute):
         if key not in self._memo:
@@ -256,7 +274,7 @@ class Stack:
     def touches(self, x_min: int, x_max: int, y_min: int, y_max: int) -> bool:
         """Whether it owns an anchor in a half-open rectangle."""
         left, right, top, bottom = self._own_rectangle
-        return x_min < right and x_max > left and y_min < bottom and y_max > top
+        return max(x_min, left) < min(x_max, right) and max(y_min, top) < min(y_max, bottom)
 
     def placed(self, values: np.ndarray, pattern: Pattern, include_last: bool = True) -> AnchorMap:
         """Values per held anchor in raster coordinates, with or without the last fitting column and row."""
@@ -305,11 +323,15 @@ class Stack:
         if self._last_windows[0] != shape:
             sums = self._plain_sums(pattern, 1)
             contrast = pattern.window_contrast(sums, self._plain_sums(pattern, 2))
-            if self._once("has holes", lambda: self.grays.min() == HOLE):
+            if self.has_holes():
                 contrast[~self.complete(pattern)] = np.nan
             self._last_windows = (shape, sums, contrast)
         return self._last_windows[1:]
 
+    def has_holes(self) -> bool:
+        """Whether any held position lacks a value."""
+        return self._once("has holes", lambda: self.grays.min() == HOLE)
+
     def complete(self, pattern: Pattern) -> np.ndarray:
         """Which held windows have no hole."""
         holes = self._once("holes", lambda: summed_area(self.grays == HOLE))

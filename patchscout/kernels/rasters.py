@@ -34,6 +34,14 @@ def lum3_of(image: dict) -> np.ndarray:
     return first * 3 if image["n_channels"] < 3 else first + samples[..., 1] + samples[..., 2]
 
 
+def desaturated(samples: np.ndarray) -> np.ndarray:
+    """The samples with every colour set to the mean of the three, rounded down; alpha stays."""
+    levelled = samples.copy()
+    if samples.shape[2] >= 3:
+        levelled[..., :3] = samples[..., :3].sum(axis=2, keepdims=True, dtype=np.int16) // 3
+    return levelled
+
+
 def source_indices(indices: np.ndarray, target_side: int, side: int) -> np.ndarray:
     """The indices that nearest-neighbour resampling reads, rounded half up and kept inside the side."""
     doubled = (indices / target_side * side * 2).astype(np.int64)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 
@@ -12,8 +13,8 @@ from patchscout.kernels.rasters import halve, lum3_of, samples_of, turn_and_resi
 # A match at (x, y) proposes the anchors within this distance of (2x, 2y) on the next finer level.
 REFINE_RADIUS = 2
 
-# Screening adds up at most this many bright pixels, which fits 16 bits. Beyond that, the FFT is cheaper.
-MAX_SCREEN_TAPS = 42
+# Screening compares this many pairs of pixels per window at most, whatever the size of the template.
+SCREEN_PAIRS = 32
 
 
 class Variant:
@@ -25,6 +26,7 @@ class Variant:
         sides = ("height", "width") if rotation % 180 else ("width", "height")
         self.width, self.height = (int(min(template[side] * scale, 2**31)) for side in sides)
         self._patterns: dict[int, Pattern] = {}
+        self._screens: dict[int, Screen] = {}
 
     def pattern(self, halvings: int = 0) -> Pattern:
         """The variant after that many halvings."""
@@ -37,6 +39,12 @@ class Variant:
             self._patterns[halvings] = Pattern(shaped(lum3_of(self.template)), mask)
         return self._patterns[halvings]
 
+    def screen(self, sure_rate: int) -> Screen:
+        """The cheap test for its full-size matches of that rate."""
+        if sure_rate not in self._screens:
+            self._screens[sure_rate] = Screen.of(self.pattern(), sure_rate)
+        return self._screens[sure_rate]
+
     def fits(self, grays: np.ndarray, halvings: int = 0) -> bool:
         """Whether it has an anchor in the pixels; known without building a variant that may be huge."""
         return 0 < self.height >> halvings <= grays.shape[-2] and 0 < self.width >> halvings <= grays.shape[-1]
@@ -92,35 +100,46 @@ def _matches_among(stack: Stack, pattern: Pattern, chosen: np.ndarray, success_r
     return scored.take(reaches(scored.coef, success_rate))
 
 
-def _window_sums(grays: np.ndarray, pixels: np.ndarray, width: int) -> np.ndarray:
-    """At each anchor, the sum of some pixels of its window, which are numbered row by row."""
-    flat, total = grays.ravel(), np.zeros(grays.size, grays.dtype)
-    for offset in (pixels // width * grays.shape[2] + pixels % width).tolist():
-        total[: grays.size - offset] += flat[offset:]
-    return total.reshape(grays.shape)
+class Screen(NamedTuple):
+    """Pairs of a bright and a dark pixel of a template, numbered row by row, and how many a window may reverse."""
+
+    bright: np.ndarray
+    dark: np.ndarray
+    allowance: int
+
+    @classmethod
+    def of(cls, pattern: Pattern, sure_rate: int) -> Screen:
+        """Pair the brightest third with the darkest, and sample the pairs evenly.
+
+        To reverse a pair, a window must depart from the template by half its squared gap, and a
+        window that scores ``sure_rate`` has only so much departure to spend. So such a window always
+        passes if all pairs are sampled, and otherwise unless its flaws single out the sampled ones.
+        """
+        used = np.arange(pattern.weights.size) if pattern.mask is None else np.flatnonzero(pattern.mask)
+        weights = pattern.weights.ravel()
+        order, third = used[np.argsort(weights[used], kind="stable")], (len(used) + 1) // 3
+        sampled = np.linspace(0, third - 1, min(third, SCREEN_PAIRS)).astype(int)
+        bright, dark = order[len(used) - third + sampled], order[sampled]
+        costs = np.sort((weights[bright] - weights[dark]) ** 2 / 2) * third / max(len(sampled), 1)
+        budget = (1 - (sure_rate / 100 - 1e-6) ** 2) * pattern.contrast**2 / max(pattern.count, 1)
+        return cls(bright, dark, int((costs.cumsum() <= budget).sum()))
 
 
-def screened_matches(stack: Stack, pattern: Pattern, success_rate: int, sure_rate: int) -> Anchors:
-    """Own matches among the windows that pass a cheap test, which all at ``sure_rate`` or above do.
+def screened_matches(stack: Stack, pattern: Pattern, success_rate: int, screen: Screen) -> Anchors:
+    """Own matches among the windows in which the screen's bright pixels mostly outshine its dark ones.
 
-    The test correlates each window with a sketch of the template: +1 on its brightest pixels and
-    -1 on its darkest, which takes only integer additions. Scores are cosines, and the angle from a
-    window to the sketch is at most the angle to the template plus the template's to the sketch.
+    That takes a few integer comparisons per anchor, and neither window sums nor a transform.
     """
-    taps = max(pattern.weights.size // 6, 1)
     _, rows, columns = stack.anchor_shape(pattern)
-    weights = pattern.weights.ravel()
-    order = np.argsort(weights, kind="stable")
-    dark, bright = order[:taps], order[-taps:]
-    unit = np.sqrt(2 * taps / len(weights))
-    likeness = min((weights[bright].sum() - weights[dark].sum()) / (unit * pattern.contrast or 1), 1)
-    least = np.cos(np.arccos(likeness) + np.arccos(sure_rate / 100 - 1e-6))
-    if least <= 0 or pattern.mask is not None or taps > MAX_SCREEN_TAPS:
-        return stack.owned(stack.scores(pattern)).matches(success_rate)
-
-    response = _window_sums(stack.grays, bright, pattern.width) - _window_sums(stack.grays, dark, pattern.width)
-    _, contrast = stack.sums_and_contrast(pattern)
-    passed = response[:, :rows, :columns] >= least * unit * contrast
+    flat, votes = stack.grays.ravel(), np.zeros(stack.grays.shape, np.uint8)
+    stride = stack.grays.shape[2]
+    length = len(flat) - (pattern.height - 1) * stride - pattern.width + 1
+    counted = votes.ravel()[:length]
+    for bright, dark in zip(*((pixels // pattern.width * stride + pixels % pattern.width).tolist() for pixels in screen[:2])):
+        counted += (flat[bright : bright + length] > flat[dark : dark + length]).view(np.uint8)
+    passed = votes[:, :rows, :columns] >= (len(screen.bright) - screen.allowance if pattern.contrast else SCREEN_PAIRS + 1)
+    if stack.has_holes():
+        passed &= stack.complete(pattern)
     found = _matches_among(stack, pattern, passed, success_rate)
     return found.take(stack.owns(found))
 

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import hashlib
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cached_property
+from itertools import groupby, product
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,13 +18,16 @@ from patchscout.batches import Piece, index_groups, map_batches, other_columns
 from patchscout.functions.images import is_valid
 from patchscout.kernels.correlation import Stack
 from patchscout.kernels.search import Variant, pyramid_margin
-from patchscout.operators.joins import with_every_block
+from patchscout.operators.joins import behind_every_block
 from patchscout.operators.tiles import TILE_COLUMNS, TILE_SIDE, Tiling, stack_tiles
-from patchscout.settings import FULL_SIZE, SearchSettings
+from patchscout.settings import FULL_SIZE, Region, SearchSettings
 
-# A bank is broadcast up to this weight in bytes, and otherwise joined in blocks of that.
-BROADCAST_WEIGHT = 32 << 20
-BLOCK_WEIGHT = 1 << 20
+# A bank is broadcast up to this weight in bytes, and otherwise shuffled to the tiles in blocks of that.
+BROADCAST_WEIGHT = 128 << 20
+BLOCK_WEIGHT = 32 << 20
+
+# A task builds variants in groups of about this many pixels.
+VARIANT_GROUP_PIXELS = 1 << 22
 
 # So many templates of up to this size are fetched without being measured first, which saves a job.
 QUICK_FETCH_TEMPLATES = 256
@@ -34,45 +40,86 @@ KeyedVariants = list[tuple[object, Variant]]
 TileKernel = Callable[[Stack, KeyedVariants], Iterable[Piece]]
 VariantKernel = Callable[[Stack, Variant], Iterable[Piece]]
 
+# Some layers of a stack, or a part of them, with the row of each and the variants to seek there.
+Part = tuple[np.ndarray, Stack, KeyedVariants]
+
+
+class Narrowing(NamedTuple):
+    """Decides, before anything is scored, which variants are sought where. It uses up the ``columns`` of the tiles."""
+
+    parts: Callable[[pa.RecordBatch, np.ndarray, Stack, KeyedVariants], Iterable[Part]]
+    columns: tuple[str, ...] = ()
+
+
+EVERYWHERE = Narrowing(lambda _, *part: [part])
+
 
-def _variants(templates: Iterable[dict], settings: SearchSettings, masked: bool) -> KeyedVariants:
-    variants = (
-        (template["key"], Variant(template["image"], rotation, scale, masked))
-        for template in templates
-        for rotation in settings.rotations
-        for scale in settings.scales
-    )
-    return sorted(variants, key=lambda keyed: (keyed[1].width, keyed[1].height))
+class _Visitor(NamedTuple):
+    """What a task does with tiles and templates, however the templates reached it."""
 
+    kernel: TileKernel
+    narrowing: Narrowing
+    settings: SearchSettings = FULL_SIZE
+    masked: bool = False
 
-def _visit(batch: pa.RecordBatch, rows: Iterable[int], variants: KeyedVariants, kernel: TileKernel) -> Iterator[Piece]:
-    for sources, stack in stack_tiles(batch, rows):
-        for piece in kernel(stack, variants):
-            piece["row"] = sources[piece.pop("layer")]
-            yield piece
+    def _variant_groups(self, templates: Iterable[dict]) -> Iterator[KeyedVariants]:
+        group, pixels = [], 0
+        for template, rotation, scale in product(templates, self.settings.rotations, self.settings.scales):
+            if pixels >= VARIANT_GROUP_PIXELS:
+                yield group
+                group, pixels = [], 0
+            variant = Variant(template["image"], rotation, scale, self.masked)
+            group.append((template["key"], variant))
+            pixels += variant.width * variant.height + TEMPLATE_OVERHEAD // 8
+        yield group
 
+    def visit(self, batch: pa.RecordBatch, rows: Sequence[int], templates: Iterable[dict]) -> Iterator[Piece]:
+        """The kernel's pieces for some tile rows and every variant of the templates."""
+        for variants in self._variant_groups(templates):
+            variants.sort(key=lambda keyed: (keyed[1].width, keyed[1].height))
+            for whole in stack_tiles(batch, rows):
+                for sources, stack, sought in self.narrowing.parts(batch, *whole, variants):
+                    for piece in self.kernel(stack, sought):
+                        piece["row"] = sources[piece.pop("layer")]
+                        yield piece
 
-def scan_blocks(
-    tiles: DataFrame, kernel: TileKernel, schema: str, settings: SearchSettings = FULL_SIZE, masked: bool = False
-) -> DataFrame:
-    """Run a kernel over tiles that were joined to their templates.
+
+def scan_blocks(tiles: DataFrame, kernel: TileKernel, schema: str, narrowing: Narrowing = EVERYWHERE) -> DataFrame:
+    """Run a kernel over tiles that were joined to their own few templates.
 
     Each row has the unique name of a ``block`` and that block's ``members``: structs of ``key`` and ``image``.
     """
 
     def per_batch(batch: pa.RecordBatch) -> Iterator[Piece]:
         for rows in index_groups(batch["block"].to_pylist()).values():
-            members = batch["members"][rows[0]].as_py()
-            yield from _visit(batch, rows, _variants(members, settings, masked), kernel)
+            yield from _Visitor(kernel, narrowing).visit(batch, rows, batch["members"][rows[0]].as_py())
 
     return map_batches(tiles, per_batch, schema, other_columns(tiles, *TILE_COLUMNS, "block", "members"))
 
 
+class _BlockScanner:
+    """Visits the tiles of :func:`behind_every_block`, holding only the block whose tiles are passing."""
+
+    def __init__(self, visitor: _Visitor):
+        self.visitor, self.block, self.members = visitor, None, []
+
+    def __call__(self, batch: pa.RecordBatch) -> Iterator[Piece]:
+        start = 0
+        for (block, is_head), run in groupby(zip(batch["block"].to_pylist(), batch["members"].is_valid().to_pylist())):
+            rows = batch.slice(start, len(list(run)))
+            if is_head:
+                self.block, self.members = block, rows["members"][0].as_py()
+            elif block == self.block:
+                for piece in self.visitor.visit(rows, range(len(rows)), self.members):
+                    yield {**piece, "row": piece["row"] + start}
+            start += len(rows)
+
+
 class TemplateBank:
     """The valid templates of a search with its settings, measured once and reusable.
 
     ``templates`` has one key column and ``image``. Up to ``broadcast_weight`` they are broadcast, and a
-    search needs no join. A heavier bank stays on the cluster and is joined to the tiles in blocks.
+    search needs no join. A heavier bank stays on the cluster and meets the tiles block by block.
     With ``masked``, template pixels whose alpha is 0 are left out of the scores.
     """
 
@@ -95,11 +142,9 @@ class TemplateBank:
         count, size, width, height = self._measure(members)
         if any(rotation % 180 for rotation in settings.rotations):
             width = height = max(width, height)
-        self._largest = [int(min(side * max(settings.scales), 2**30)) for side in (width, height)]
+        self.largest = [int(min(side * max(settings.scales), 2**30)) for side in (width, height)]
 
-        # Tasks keep every variant, so those are what is weighed, not just the stored bytes.
-        growth = len(settings.rotations) * sum(max(scale * scale, 1) for scale in settings.scales)
-        weight = (size + count * TEMPLATE_OVERHEAD) * growth
+        weight = size + count * TEMPLATE_OVERHEAD
         self._blocks = math.ceil(min(weight / block_weight, count))
         self.is_broadcast, self._broadcast = weight <= broadcast_weight, None
         if self.is_broadcast:
@@ -128,29 +173,25 @@ class TemplateBank:
         (content,) = self._members.selectExpr("bit_xor(xxhash64(key, image))").first()
         return hashlib.sha256(repr((content, self.settings, self.masked)).encode()).hexdigest()[:12]
 
-    def tiling(self, halvings: int = 0, margin: int = 0, padded: bool = False) -> Tiling:
+    def tiling(self, halvings: int = 0, margin: int = 0, padded: bool = False, region: Region = Region()) -> Tiling:
         """Tiles that hold the windows of the largest variant after that many halvings."""
-        reach_x, reach_y = (max((side >> halvings) - 1, 0) for side in self._largest)
-        return Tiling(reach_x, reach_y, halvings, margin, padded, self.tile_side)
+        reach_x, reach_y = (max((side >> halvings) - 1, 0) for side in self.largest)
+        return Tiling(reach_x, reach_y, halvings, margin, padded, self.tile_side, region)
 
     def pyramid_tiling(self) -> Tiling:
         """Full-size tiles within which a search through all levels is exact."""
-        return self.tiling(margin=pyramid_margin(self.settings.levels, min(self._largest)))
+        return self.tiling(margin=pyramid_margin(self.settings.levels, min(self.largest)))
 
-    def scan_tiles(self, tiles: DataFrame, kernel: TileKernel, schema: str) -> DataFrame:
-        """Run a kernel over stacks of tiles with all variants, or with each block of them in turn."""
-        settings, masked, broadcast = self.settings, self.masked, self._broadcast
-        keys = other_columns(tiles, *TILE_COLUMNS)
+    def scan_tiles(self, tiles: DataFrame, kernel: TileKernel, schema: str, narrowing: Narrowing = EVERYWHERE) -> DataFrame:
+        """Run a kernel over stacks of tiles with each bounded group of variants in turn."""
+        visitor, broadcast = _Visitor(kernel, narrowing, self.settings, self.masked), self._broadcast
+        keys = other_columns(tiles, *TILE_COLUMNS, *narrowing.columns)
         if broadcast is None:
-            joined = with_every_block(tiles, self._members, self._blocks, [*keys, "across", "down"])
-            return scan_blocks(joined, kernel, schema, settings, masked)
-
-        def per_batch(batch: pa.RecordBatch) -> Iterator[Piece]:
-            return _visit(batch, range(batch.num_rows), _variants(broadcast.value, settings, masked), kernel)
-
-        return map_batches(tiles, per_batch, schema, keys)
+            queued = behind_every_block(tiles, self._members, self._blocks, [*keys, "across", "down"])
+            return map_batches(queued, _BlockScanner(visitor), schema, keys)
+        return map_batches(tiles, lambda batch: visitor.visit(batch, range(len(batch)), broadcast.value), schema, keys)
 
-    def scan(self, tiles: DataFrame, kernel: VariantKernel, schema: str) -> DataFrame:
+    def scan(self, tiles: DataFrame, kernel: VariantKernel, schema: str, narrowing: Narrowing = EVERYWHERE) -> DataFrame:
         """Run a kernel for every stack of tiles and variant; its pieces name their tile by ``layer``.
 
         Rows have the raster's keys, the template's key, ``rotation``, ``scale`` and the kernel's columns.
@@ -167,6 +208,6 @@ class TemplateBank:
         fixed = {name: F.lit(values[0]) for (name, _), values in labels.items() if len(values) == 1}
         varying = [f"{name} {kind}" for name, kind in labels if name not in fixed]
         key_field = f"{key} {self.templates.schema[key].dataType.simpleString()}"
-        rows = self.scan_tiles(tiles, per_stack, ", ".join([key_field, *varying, schema])).withColumns(fixed)
-        leading = [*other_columns(tiles, *TILE_COLUMNS), key, "rotation", "scale"]
+        rows = self.scan_tiles(tiles, per_stack, ", ".join([key_field, *varying, schema]), narrowing).withColumns(fixed)
+        leading = [*other_columns(tiles, *TILE_COLUMNS, *narrowing.columns), key, "rotation", "scale"]
         return rows.select(*leading, *other_columns(rows, *leading))

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from patchscout.batches import Piece, spread
+from patchscout.batches import Piece, index_groups, spread
 from patchscout.functions.scores import best_of
 from patchscout.functions.times import MICROS_PER_SECOND, time_bucket
 from patchscout.kernels.correlation import Stack, reaches
-from patchscout.operators.bank import KeyedVariants, scan_blocks
+from patchscout.operators.bank import KeyedVariants, Narrowing, Part, scan_blocks
 from patchscout.operators.frames import timed_frames
 from patchscout.operators.joins import HotKeys
 from patchscout.operators.placements import PAIR, crop_windows
@@ -49,12 +51,19 @@ def search_by_example(
                 if pixels not in found:
                     best = stack.owned(stack.scores(variant.pattern())).best()
                     found[pixels] = best.take(reaches(best.coef, success_rate))._asdict()
-                yield found[pixels] | example
+                yield found[pixels] | {"review_id": example["review_id"]}
+
+    def in_reach(batch: pa.RecordBatch, rows: np.ndarray, stack: Stack, variants: KeyedVariants) -> Iterator[Part]:
+        ids, micros = (batch[name].take(rows).cast(pa.int64()).to_numpy() for name in ("image_id", "captured_at"))
+        sources, moments = (np.array([[key[name]] for key, _ in variants]) for name in ("source_id", "micros"))
+        wanted = (ids != sources) & (np.abs(micros - moments) <= seconds * MICROS_PER_SECOND)
+        for (layers,), alike in index_groups(tuple(np.flatnonzero(line)) for line in wanted).items():
+            if layers:
+                yield rows[list(layers)], stack.layers(layers), [variants[at] for at in alike]
 
     tiles = _tiles_with_examples(images, examples, seconds, tile_side)
     return (
-        scan_blocks(tiles, kernel, f"review_id bigint, source_id bigint, micros bigint, {ANCHOR_SCHEMA}")
-        .where(f"image_id != source_id AND abs(unix_micros(captured_at) - micros) <= {seconds * MICROS_PER_SECOND}")
+        scan_blocks(tiles, kernel, f"review_id bigint, {ANCHOR_SCHEMA}", Narrowing(in_reach))
         .groupBy("review_id", F.col("image_id").alias("found_in"))
         .agg(best_of("x", "y").alias("best"))
         .select("review_id", "found_in", "best.*")

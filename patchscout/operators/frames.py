@@ -5,16 +5,18 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from patchscout.batches import Piece, map_rows
+from patchscout.batches import Piece, map_rows, spread
 from patchscout.functions.images import is_valid
-from patchscout.kernels.correlation import Pattern, Stack, millionths
-from patchscout.kernels.rasters import lum3_of
-from patchscout.operators.images import distinct_valid
+from patchscout.functions.scores import best_of
+from patchscout.kernels.rasters import box_totals, lum3_of, summed_area
 from patchscout.sources.storage import checkpoint
 
+BAND_PIXELS = 1 << 17
+
 
 def timed_frames(images: DataFrame) -> DataFrame:
     """The valid images whose camera and capture time are known."""
@@ -52,24 +54,43 @@ def frame_shifts(images: DataFrame, radius: int = 3) -> DataFrame:
 
     The predecessor less a border of ``radius`` is the template. ``dx``, ``dy`` and ``coef`` are those
     of the best score, null if there is none; ties go to the shortest shift, then the smallest dx and dy.
+    Frames are paired by their headers. A pair then meets in bands of lines, whose sums Spark adds up.
     """
+    sums = ("pixels", "total", "squares", "template_total", "template_squares", "products")
+
+    def band_sums(image: dict, before: dict) -> Iterator[Piece]:
+        grays, pattern = lum3_of(image).astype(np.int64), lum3_of(before)[radius:-radius, radius:-radius].astype(np.int64)
+        totals = box_totals(summed_area(np.array([grays, grays * grays])), *pattern.shape[::-1]).reshape(2, -1)
+        products = np.einsum("yxij,ij->yx", sliding_window_view(grays, pattern.shape), pattern)
+        dy, dx = np.indices(products.shape).reshape(2, -1) - radius
+        values = (pattern.size, *totals, pattern.sum(), np.vdot(pattern, pattern), products.ravel())
+        yield {"dx": dx, "dy": dy, **dict(zip(sums, values))}
+
+    pair = ["image_id", "previous_id", "camera_id"]
+    schema = ", ".join(["dx int, dy int", *(f"{name} bigint" for name in sums)])
+    parts = map_rows(_paired_bands(images, radius), band_sums, ["image", "before"], schema, pair)
+    totals = spread(parts, *pair).groupBy(*pair, "dx", "dy").agg(*(F.sum(name).cast("decimal(18)").alias(name) for name in sums))
+    contrasts = (f"sqrt(pixels * {side}squares - {side}total * {side}total)" for side in ("", "template_"))
+    ratio = f"try_divide(double(pixels * products - total * template_total), {' * '.join(contrasts)})"
+    scored = totals.selectExpr("*", "abs(dx) + abs(dy) AS distance", f"{ratio} / greatest(abs({ratio}), 1) AS coef")
+    best = scored.groupBy(*pair).agg(best_of("distance", "dx", "dy").alias("best"))
+    return best.select(*pair, "best.dx", "best.dy", "best.coef")
+
 
-    def measure(image: dict, before: dict) -> Iterator[Piece]:
-        pattern = Pattern(lum3_of(before)[radius:-radius, radius:-radius])
-        _, x, y, coef = Stack.whole(lum3_of(image)).scores(pattern).all()
-        dx, dy = x - radius, y - radius
-        best = np.lexsort((dy, dx, abs(dx) + abs(dy), -millionths(coef)))[0]
-        shift = {"dx": dx[best], "dy": dy[best], "coef": coef[best]}
-        yield dict.fromkeys(shift) if np.isnan(coef[best]) else shift
-
-    pictures = distinct_valid(timed_frames(images).select("image_id", "image")).hint("merge")
-    pairs = (
-        number_frames(images)
-        .selectExpr("image_id", "previous.image_id AS previous_id", "camera_id")
-        .join(pictures.toDF("previous_id", "before"), "previous_id")
-        .join(pictures, "image_id")
-        .where("image.width = before.width AND image.height = before.height")
-        .where(f"least(image.width, image.height) > {2 * radius}")
+def _paired_bands(images: DataFrame, radius: int) -> DataFrame:
+    """For consecutive frames of one size, the same lines of the ``image`` and of the one ``before``, band by band."""
+    pair, border = ["image_id", "previous_id", "camera_id"], 2 * radius
+    sizes = images.select("image_id", "image.width", "image.height").where(f"least(width, height) > {border}").distinct()
+    frames = number_frames(images).selectExpr("image_id", "previous.image_id AS previous_id", "camera_id")
+    pairs = frames.join(sizes, "image_id").join(sizes.toDF("previous_id", "width", "height"), ["previous_id", "width", "height"])
+    members = pairs.withColumn("member", F.explode(F.array("image_id", "previous_id")))
+    step, line = f"greatest({BAND_PIXELS} div width, {border})", "width * image.n_channels"
+    data = F.expr(f"substring(image.data, top * {line} + 1, lines * {line})")
+    bands = (
+        members.join(images.selectExpr("image_id AS member", "image"), "member")
+        .withColumn("top", F.expr(f"explode(sequence(0, height - {border} - 1, int({step})))"))
+        .withColumn("lines", F.expr(f"int(least({step} + {border}, height - top))"))
+        .withColumn("band", F.col("image").withField("data", data).withField("height", F.col("lines")))
     )
-    carried = ["image_id", "previous_id", "camera_id"]
-    return map_rows(pairs, measure, ["image", "before"], "dx int, dy int, coef double", carried)
+    both = (F.expr(f"first(band) FILTER (WHERE member = {key}) AS {name}") for key, name in zip(pair, ("image", "before")))
+    return spread(bands.select(*pair, "top", "member", "band"), *pair, "top").groupBy(*pair, "top").agg(*both)

@@ -35,17 +35,24 @@ def image_header(images: DataFrame) -> DataFrame:
     return headers.distinct()
 
 
-def _lines(images: DataFrame, start: str = "0", stop: str = "height") -> DataFrame:
-    """One row per ``line`` of bytes. Cutting lines first keeps whole images out of the pixel rows."""
+def _bands(images: DataFrame, start: str = "0", stop: str = "height") -> DataFrame:
+    """The lines from ``start`` up to ``stop`` as distinct bands of ``data`` from line ``top`` on, spread over tasks."""
     keys = [*other_columns(images, "image"), "width", "height", "n_channels"]
-    line = "substring(data, y * width * n_channels + 1, width * n_channels) AS line"
-    return images.select("*", "image.*").withColumn("y", each_between(start, stop)).selectExpr(*keys, "y", line)
+    bands = each_between("0", f"int(ceil((bigint({stop}) - {start}) / {LINES_PER_BAND}))")
+    topped = images.select("*", "image.*").withColumn("band", bands)
+    topped = topped.withColumn("top", F.expr(f"{start} + band * {LINES_PER_BAND}"))
+    lines = f"least({stop} - top, {LINES_PER_BAND})"
+    data = f"substring(data, top * width * n_channels + 1, {lines} * width * n_channels) AS data"
+    return spread(topped.selectExpr(*keys, "top", data), *keys, "top").distinct()
 
 
-def _pixels(lines: DataFrame, start: str = "0", stop: str = "width") -> DataFrame:
-    bands = spread(lines, *other_columns(lines, "y", "line"), F.expr(f"y div {LINES_PER_BAND}"))
-    columns = bands.withColumn("x", each_between(start, stop))
-    return columns.select(*other_columns(lines, "y", "line"), "x", "y", pixel_at("line", "x").alias("pixel"))
+def _pixels(bands: DataFrame, start: str = "0", stop: str = "width") -> DataFrame:
+    """One row per ``pixel``. Cutting lines first keeps the bands' bytes out of the pixel rows."""
+    keys = other_columns(bands, "top", "data")
+    line = "substring(data, dy * width * n_channels + 1, width * n_channels) AS line"
+    lines = bands.withColumn("dy", each_between("0", "int(length(data) div (width * n_channels))"))
+    columns = lines.selectExpr(*keys, "top + dy AS y", line).withColumn("x", each_between(start, stop))
+    return columns.select(*keys, "x", "y", pixel_at("line", "x").alias("pixel"))
 
 
 def _as_gray(pixels: DataFrame) -> DataFrame:
@@ -55,13 +62,13 @@ def _as_gray(pixels: DataFrame) -> DataFrame:
 def explode_samples(images: DataFrame) -> DataFrame:
     """One row per byte of each valid image: ``x``, ``y``, ``channel`` and the unsigned ``value``."""
     values = F.slice(F.array(*(sample_of("pixel", channel) for channel in range(4))), 1, F.col("n_channels"))
-    pixels = _pixels(_lines(distinct_valid(images)))
+    pixels = _pixels(_bands(images.where(is_valid())))
     return pixels.select(*other_columns(images, "image"), "x", "y", F.posexplode(values).alias("channel", "value"))
 
 
 def to_gray(images: DataFrame) -> DataFrame:
     """The pixel rows of each valid image. Gray is the plain mean of the colours; alpha is ignored."""
-    return _as_gray(_pixels(_lines(distinct_valid(images))))
+    return _as_gray(_pixels(_bands(images.where(is_valid()))))
 
 
 def crop_to_gray(regions: DataFrame) -> DataFrame:
@@ -69,8 +76,8 @@ def crop_to_gray(regions: DataFrame) -> DataFrame:
 
     Only the region's bytes are unpacked, and pixels keep their coordinates in the image.
     """
-    lines = _lines(regions, "greatest(y_min, 0)", "least(y_max, height)")
-    return _as_gray(_pixels(lines, "greatest(x_min, 0)", "least(x_max, width)")).drop(*REGION)
+    bands = _bands(regions, "greatest(y_min, 0)", "least(y_max, height)")
+    return _as_gray(_pixels(bands, "greatest(x_min, 0)", "least(x_max, width)")).drop(*REGION)
 
 
 def _map_samples(images: DataFrame, change: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
@@ -93,18 +100,6 @@ def resize_images(images: DataFrame, scale: float) -> DataFrame:
     return _map_samples(distinct_valid(images), lambda samples: rasters.resize(samples, scale))
 
 
-def desaturate(pictures: DataFrame) -> DataFrame:
-    """Decoded pictures with every colour set to the mean of the three, rounded down; alpha stays."""
-
-    def level(samples: np.ndarray) -> np.ndarray:
-        levelled = samples.copy()
-        if samples.shape[2] >= 3:
-            levelled[..., :3] = samples[..., :3].sum(axis=2, keepdims=True, dtype=np.int16) // 3
-        return levelled
-
-    return _map_samples(pictures, level)
-
-
 def scored_rasters(pictures: DataFrame, settings: SearchSettings) -> DataFrame:
     """Each picture's gray variants on level 1, as one-channel ``image`` rows with grays rounded down.
 

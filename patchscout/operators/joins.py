@@ -14,6 +14,7 @@ MAX_HOT_KEYS = 10_000
 ROWS_PER_SLICE = 20_000
 LOOKUP_ROWS_PER_BLOCK = 100_000
 MAX_BROADCAST_IDS = 2_000_000
+ID_RANGE_BITS = 5
 
 
 class HotKeys:
@@ -75,24 +76,29 @@ def look_up(
 
 
 def keep_listed(rows: DataFrame, listing: DataFrame, key: str, max_broadcast: int = MAX_BROADCAST_IDS) -> DataFrame:
-    """The rows whose numeric id occurs in ``listing``. Files outside its range of ids are not read.
+    """The rows whose integer id occurs in ``listing``, copies included.
 
-    The listing is counted first. A short one is broadcast; a long one goes through :func:`look_up`,
-    which salts hot keys and drops copies of a row.
+    The listed ids are covered by a few tight ranges, and files outside these are not read. So one
+    stray id adds its own file to a scan, not all files between it and the others. The listing is
+    counted on the way. A short one is broadcast, and a long one is joined with hot keys salted.
     """
-    ids = listing.select(key)
+    ids = listing.select(key).dropna()
     count, least, greatest = ids.agg(F.count(key), F.min(key), F.max(key)).first()
-    in_range = rows.where(F.col(key).between(least, greatest))
+    if not count:
+        return rows.limit(0)
+    stretch = F.shiftright(F.col(key).cast("bigint"), max((greatest - least).bit_length() - ID_RANGE_BITS, 0))
+    ranges = ids.groupBy(stretch).agg(F.min(key), F.max(key)).collect()
+    in_range = rows.where(" OR ".join(f"{key} >= {first} AND {key} <= {last}" for _, first, last in ranges))
     if count <= max_broadcast:
-        return in_range.join(F.broadcast(ids), key, "left_semi")
-    return look_up(in_range, ids, key, "left_semi")
+        return in_range.join(F.broadcast(ids), key, "left_semi").select(*rows.columns)
+    hot = HotKeys(in_range, [key])
+    return hot.split(in_range, *rows.columns).join(hot.lookup_side(ids), hot.salted_keys, "left_semi").select(*rows.columns)
 
 
-def with_every_block(rows: DataFrame, lookup: DataFrame, blocks: int, identity: Sequence[str]) -> DataFrame:
-    """Repeat each row once per ``block`` of a lookup table, with the block's rows in the array ``members``.
-
-    This is the way beyond a broadcast: an equi-join in which no task holds more than one block.
-    """
+def _in_blocks_and_lanes(
+    rows: DataFrame, lookup: DataFrame, blocks: int, identity: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Each row in one ``lane`` of every ``block``, and each block's ``members`` of the lookup in all its lanes."""
     lanes = math.ceil(4 * task_count(rows.sparkSession) / blocks)
     members = (
         lookup.groupBy(F.pmod(F.hash(*lookup.columns), F.lit(blocks)).alias("block"))
@@ -100,8 +106,18 @@ def with_every_block(rows: DataFrame, lookup: DataFrame, blocks: int, identity:
         .withColumn("lane", F.expr(f"explode(sequence(0, {lanes - 1}))"))
     )
     dealt = rows.withColumn("lane", F.pmod(F.hash(*identity), F.lit(lanes)))
-    repeated = dealt.withColumn("block", F.expr(f"explode(sequence(0, {blocks - 1}))"))
-    return repeated.join(members.hint("merge"), ["block", "lane"]).drop("lane")
+    return dealt.withColumn("block", F.expr(f"explode(sequence(0, {blocks - 1}))")), members
+
+
+def behind_every_block(rows: DataFrame, lookup: DataFrame, blocks: int, identity: Sequence[str]) -> DataFrame:
+    """Each row once per ``block`` of a lookup table, in partitions where the block's ``members`` come first.
+
+    This is the way beyond a broadcast. A task holds one block at a time, and a block travels once
+    per lane of rows instead of once per row.
+    """
+    repeated, members = _in_blocks_and_lanes(rows, lookup, blocks, identity)
+    queued = spread(repeated.unionByName(members, allowMissingColumns=True), "block", "lane")
+    return queued.sortWithinPartitions("block", F.isnull("members")).drop("lane")
 
 
 def for_each_entry(rows: DataFrame, lookup: DataFrame, rows_per_block: int = LOOKUP_ROWS_PER_BLOCK) -> DataFrame:
@@ -111,6 +127,7 @@ def for_each_entry(rows: DataFrame, lookup: DataFrame, rows_per_block: int = LOO
     """
     blocks = math.ceil(lookup.count() / rows_per_block)
     if blocks > 1:
-        return with_every_block(rows, lookup, blocks, rows.columns).select(*rows.columns, F.inline("members"))
+        repeated, members = _in_blocks_and_lanes(rows, lookup, blocks, rows.columns)
+        return repeated.join(members.hint("merge"), ["block", "lane"]).select(*rows.columns, F.inline("members"))
     members = lookup.agg(F.collect_list(F.struct(*lookup.columns))).scalar()
     return rows.withColumn("members", members).select(*rows.columns, F.inline("members"))

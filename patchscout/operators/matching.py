@@ -18,8 +18,9 @@ from patchscout.functions.scores import is_match
 from patchscout.kernels.correlation import AnchorMap, Pattern, Stack, millionths
 from patchscout.kernels.search import Variant, coarse_to_fine, screened_matches
 from patchscout.operators.bank import TemplateBank
+from patchscout.operators.overlaps import best_explanations
 from patchscout.operators.scoring import ANCHOR_SCHEMA, SIZE_SCHEMA, reduce_scores, size_of
-from patchscout.settings import DEFAULT_SUCCESS_RATE
+from patchscout.settings import DEFAULT_SUCCESS_RATE, Region
 
 MATCH_SCHEMA = f"x int, y int, {SIZE_SCHEMA}, coef double"
 
@@ -34,7 +35,9 @@ def merge_matches(*matches: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, matches).distinct()
 
 
-def find_matches(rasters: DataFrame, bank: TemplateBank, include_last: bool = True) -> DataFrame:
+def find_matches(
+    rasters: DataFrame, bank: TemplateBank, include_last: bool = True, region: Region | DataFrame | None = None
+) -> DataFrame:
     """All matches on level 1, with the variant's size there and its number of ``used_pixels``."""
     success_rate = bank.settings.success_rate
 
@@ -42,7 +45,12 @@ def find_matches(rasters: DataFrame, bank: TemplateBank, include_last: bool = Tr
         yield {**scores.matches(success_rate)._asdict(), **size_of(pattern), "used_pixels": int(pattern.count)}
 
     padded = include_last and "image" not in rasters.columns
-    return reduce_scores(rasters, bank, keep, f"{MATCH_SCHEMA}, used_pixels int", include_last, padded)
+    return reduce_scores(rasters, bank, keep, f"{MATCH_SCHEMA}, used_pixels int", include_last, padded, region)
+
+
+def detect_objects(images: DataFrame, bank: TemplateBank) -> DataFrame:
+    """The objects in each image: of matches that overlap, only the variant that explains the place best."""
+    return best_explanations(find_matches(images, bank).drop("used_pixels"), max(bank.largest))
 
 
 def matches_and_tallies(rasters: DataFrame, bank: TemplateBank, include_last: bool = True) -> DataFrame:
@@ -85,12 +93,12 @@ def refine_matches(rasters: DataFrame, bank: TemplateBank) -> DataFrame:
 
 
 def clear_matches(rasters: DataFrame, bank: TemplateBank, sure_rate: int = 90) -> DataFrame:
-    """Full-size matches after a cheap screening: all that reach ``sure_rate`` and some weaker ones."""
+    """Full-size matches after a cheap screening: nearly all that reach ``sure_rate`` and some weaker ones."""
     success_rate = bank.settings.success_rate
 
     def kernel(stack: Stack, variant: Variant) -> Iterator[Piece]:
         if variant.fits(stack.grays):
-            yield screened_matches(stack, variant.pattern(), success_rate, sure_rate)._asdict()
+            yield screened_matches(stack, variant.pattern(), success_rate, variant.screen(sure_rate))._asdict()
 
     return bank.scan(bank.tiling().cut(rasters), kernel, ANCHOR_SCHEMA)
 

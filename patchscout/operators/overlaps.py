@@ -1,123 +1,113 @@
-"""Greedy non-maximum suppression, exact for any number of boxes per image and template.
+"""Greedy non-maximum suppression, exact for any number of boxes per image.
 
-Two boxes *clash* if they share more than half of their union. Each then covers the other's centre,
-and their longer sides differ by less than a factor of two. So boxes are dealt out to grid cells,
-in coarser *tiers* of grids the larger they are: a box is at *home* in the cell of its centre and a
-*guest* in every other cell where it could clash with a box at home. A cell runs the greedy rule
-and leaves open only what hangs on a guest's fate, which a later pass knows.
+Boxes are dealt out to grid cells: a box is at *home* in the cell of its centre and a *guest* in
+every other cell where it could *clash* with a box at home. A cell runs the greedy rule and leaves
+open only what hangs on a guest's fate, which a later pass knows.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
-from itertools import product
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patchscout.batches import Piece, map_batches, spread
-from patchscout.functions.scores import is_accepted
+from patchscout.batches import Piece, as_piece, as_records, map_batches, other_columns, spread
+from patchscout.functions.scores import is_accepted, millionths
+from patchscout.kernels import overlaps
 from patchscout.operators.joins import keep_listed
 from patchscout.operators.placements import PAIR
 from patchscout.operators.reports import BOX
 from patchscout.sources.storage import checkpoint
 
 CELL_SIDE = 256
-CELL = [*PAIR, "tier", "cell_x", "cell_y"]
-REPORT = ["report_id", *PAIR, *BOX, "coefficient"]
-
-# Within a cell of tier 0, boxes are looked up by their centre in squares of 2 to this power a side.
-BUCKET_BITS = 3
+GRID = ["tier", "cell_x", "cell_y"]
 
 # The kept boxes of this many passes are checkpointed together, to keep the plan short.
 PASSES_PER_MERGE = 16
 
 
 def suppress_overlaps(reports: DataFrame, cell_side: int = CELL_SIDE) -> DataFrame:
-    """The accepted reports that clash with no stronger kept report of their image and template.
+    """The accepted reports that share at most half of the union with each stronger kept one of their pair.
 
-    Stronger means a greater coefficient, then a smaller ``report_id``.
+    Stronger means a greater coefficient, then a smaller ``report_id``. Boxes that clash cover each
+    other's centre, and their longer sides differ by less than a factor of two. So larger boxes go to
+    coarser *tiers* of grids, and a box is a guest only in the cells that it touches.
     """
+
+    def tier(length: str) -> str:
+        return f"length(bin((8 * ({length})) div {cell_side})) - 1"
+
+    def sweep(boxes: DataFrame) -> DataFrame:
+        longer = "bigint(greatest(template_width, template_height))"
+        tiers = f"explode(sequence({tier(f'{longer} div 2')}, {tier(f'{longer} * 2')})) AS tier"
+        placed = _in_cells(boxes.selectExpr("*", tiers).withColumn("home", F.expr(f"tier = {tier(longer)}")), cell_side)
+        return _sweep(placed, PAIR, ["weakness", "report_id"], overlaps.over_half_of_union)
+
     # Of equal boxes only the strongest can be kept, which leaves a cell no more boxes than fit into it.
-    contenders = (
-        reports.where(is_accepted())
-        .groupBy(*PAIR, *BOX)
-        .agg(F.expr("min(struct(-coefficient AS weakness, report_id)) AS strongest"))
-        .selectExpr("strongest.report_id", *PAIR, *BOX, "-strongest.weakness AS coefficient", "false AS kept")
-    )
-    kept_per_pass = []
+    strongest = F.expr("min(struct(-coefficient AS weakness, report_id)) AS strongest")
+    contenders = reports.where(is_accepted()).groupBy(*PAIR, *BOX).agg(strongest).select(*PAIR, *BOX, "strongest.*")
+    return _in_passes(contenders, sweep).selectExpr("report_id", *PAIR, *BOX, "-weakness AS coefficient")
+
+
+def best_explanations(matches: DataFrame, longest_side: int, cell_side: int = CELL_SIDE) -> DataFrame:
+    """The matches that share at most half of the smaller window with each better kept match in their ``image_id``.
+
+    All variants compete, by rounded score and then ``template_id``, rotation, scale, x and y. None of
+    their sides may exceed ``longest_side``.
+    """
+    order = ["weakness", "template_id", "rotation", "scale", "x", "y"]
+
+    def sweep(boxes: DataFrame) -> DataFrame:
+        one_tier = boxes.withColumns({"tier": F.lit(0), "home": F.lit(True)})
+        placed = _in_cells(one_tier, max(cell_side, 2 * longest_side), margin=longest_side // 2 + 1)
+        return _sweep(placed, ["image_id"], order, overlaps.over_half_of_smaller)
+
+    return _in_passes(matches.withColumn("weakness", -millionths()), sweep).select(*matches.columns)
+
+
+def _in_passes(boxes: DataFrame, sweep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The boxes that are kept once no sweep leaves any open."""
+    contenders, kept_per_pass = boxes.withColumn("kept", F.lit(False)), []
     while True:
-        survivors = checkpoint(_sweep(contenders, cell_side))
+        survivors = checkpoint(sweep(contenders))
         kept_per_pass.append(survivors.where("kept"))
-        kept, undecided = reduce(DataFrame.union, kept_per_pass), survivors.where("NOT kept")
+        kept, undecided = reduce(DataFrame.unionByName, kept_per_pass), survivors.where("NOT kept")
         if not undecided.count():
-            return kept.select(*REPORT)
+            return kept
         if len(kept_per_pass) >= PASSES_PER_MERGE:
             kept = checkpoint(kept)
             kept_per_pass = [kept]
         contenders = undecided.unionByName(keep_listed(kept, undecided, "image_id"))
 
 
-def _sweep(boxes: DataFrame, cell_side: int) -> DataFrame:
-    """One pass: the undecided boxes that are not suppressed, and whether they are now ``kept``."""
-
-    def tier(length: str) -> str:
-        return f"length(bin((8 * ({length})) div {cell_side})) - 1"
+def _in_cells(boxes: DataFrame, cell_side: int, margin: int = 0) -> DataFrame:
+    """Each box in every cell of its ``tier`` that lies within the margin of it. It is at ``home`` in one at most."""
 
     # The grid starts a little outside the image, so that boxes which stick out of it need no further pass.
     def cell(position: str) -> str:
-        return f"floor(({position} + {cell_side // 16}) / shiftleft({cell_side}L, tier))"
+        return f"floor(({position} + {cell_side // 16 + margin}) / shiftleft({cell_side}L, tier))"
 
-    longer = "bigint(greatest(template_width, template_height))"
-    placed = boxes.selectExpr("*", f"explode(sequence({tier(f'{longer} div 2')}, {tier(f'{longer} * 2')})) AS tier")
-    home = f"tier = {tier(longer)}"
     for axis, side in (("x", "template_width"), ("y", "template_height")):
-        first, centre, last = (cell(f"bigint({axis}) + {offset}") for offset in ("0", f"{side} div 2", f"{side} - 1"))
-        placed = placed.selectExpr("*", f"explode(sequence({first}, {last})) AS cell_{axis}")
-        home += f" AND cell_{axis} = {centre}"
-    cells = spread(placed.withColumn("home", F.expr(home)), *CELL)
-    ordered = cells.sortWithinPartitions(*CELL, F.desc("coefficient"), "report_id")
-    return map_batches(ordered, _GreedySweep(), "kept boolean", REPORT)
-
-
-class _GreedySweep:
-    """Streams a task's boxes, sorted by cell and strength, and holds only the current cell's survivors."""
-
-    def __init__(self) -> None:
-        self.cell = None
-        self.survivors = defaultdict(list)
-
-    def __call__(self, batch: pa.RecordBatch) -> Iterator[Piece]:
-        def tuples(*names: str) -> Iterator[tuple]:
-            return zip(*(batch[name].to_numpy(zero_copy_only=False).tolist() for name in names))
-
-        answers = {}
-        rows = zip(tuples(*CELL), tuples(*BOX), tuples("tier", "home", "kept"))
-        for row, (cell, (x, y, width, height), (tier, home, kept)) in enumerate(rows):
-            if cell != self.cell:
-                self.cell, self.survivors = cell, defaultdict(list)
-            bits = BUCKET_BITS + tier
-            rivals = set() if kept else set(self._rivals(x, y, width, height, bits))
-            if True not in rivals:
-                is_kept = kept or (home and not rivals)
-                bucket = (x + width // 2) >> bits, (y + height // 2) >> bits
-                self.survivors[bucket].append((x, y, x + width, y + height, width * height, is_kept))
-                if home and not kept:
-                    answers[row] = is_kept
-        yield {"row": np.array(list(answers), int), "kept": np.array(list(answers.values()), bool)}
-
-    def _rivals(self, x: int, y: int, width: int, height: int, bits: int) -> Iterator[bool]:
-        """For each survivor that clashes with the box, up to the first kept one, whether it is kept."""
-        right, bottom = x + width, y + height
-        for bucket in product(range(x >> bits, (right >> bits) + 1), range(y >> bits, (bottom >> bits) + 1)):
-            for other_x, other_y, other_right, other_bottom, other_area, is_kept in self.survivors.get(bucket, ()):
-                across = min(right, other_right) - max(x, other_x)
-                down = min(bottom, other_bottom) - max(y, other_y)
-                if across > 0 and 3 * across * down > width * height + other_area:
-                    yield is_kept
-                    if is_kept:
-                        return
+        offsets = (-margin, f"{side} div 2", f"{side} - 1 + {margin}")
+        first, centre, last = (cell(f"bigint({axis}) + {offset}") for offset in offsets)
+        boxes = boxes.selectExpr("*", f"explode(sequence({first}, {last})) AS cell_{axis}")
+        boxes = boxes.withColumn("home", F.expr(f"home AND cell_{axis} = {centre}"))
+    return boxes
+
+
+def _sweep(placed: DataFrame, keys: Sequence[str], order: Sequence[str], clashes: overlaps.ClashRule) -> DataFrame:
+    """One pass: the undecided boxes that are not suppressed, and whether they are now ``kept``."""
+    fields = [*order, *other_columns(placed, *keys, *GRID, *order)]
+
+    def kernel(batch: pa.RecordBatch) -> Iterator[Piece]:
+        boxes = as_records(batch["boxes"].flatten(), cell=batch["boxes"].value_parent_indices())
+        fates = overlaps.settle(boxes, clashes)
+        news = boxes["home"] & ~boxes["kept"] & (fates != overlaps.SUPPRESSED)
+        yield {**as_piece(boxes[news]), "row": boxes["cell"][news], "kept": fates[news] == overlaps.KEPT}
+
+    ordered = F.sort_array(F.collect_list(F.struct(*fields))).alias("boxes")
+    cells = spread(placed, *keys, *GRID).groupBy(*keys, *GRID).agg(ordered)
+    return map_batches(cells, kernel, placed.select(*fields).drop("home").schema.toNullable().toDDL(), keys)

@@ -16,9 +16,6 @@ from patchscout.operators.runs import ABSENT, RUN_LENGTH, Blocking, raster_keys
 
 RUNS_PER_SEGMENT = 8192
 
-# The largest raster that is reassembled into a single value. Larger ones go into tiles or segments.
-MAX_RASTER_PIXELS = 1 << 26
-
 
 def with_color(pixels: DataFrame) -> DataFrame:
     """The rows with ``lum3`` turned back into the gray value ``color``."""
@@ -115,10 +112,8 @@ def to_segments(pixels: DataFrame, runs_per_segment: int = RUNS_PER_SEGMENT) ->
 
 
 def to_raster(pixels: DataFrame) -> DataFrame:
-    """Rasters as one-channel image rows, with the bytes of :func:`to_segments`; too large a one fails the job."""
-    checked = f"""if(bigint(width) * height <= {MAX_RASTER_PIXELS}, data,
-                     raise_error('a raster of over {MAX_RASTER_PIXELS} pixels needs to_tiles or to_segments'))"""
+    """Rasters as one-channel image rows, with the bytes of :func:`to_segments`. Spark's rows hold up to 2 GB."""
     keys = raster_keys(pixels)
-    whole = F.expr(f"listagg({checked}) WITHIN GROUP (ORDER BY offset) AS data")
+    whole = F.expr("listagg(data) WITHIN GROUP (ORDER BY offset) AS data")
     rasters = to_segments(pixels).groupBy(*keys, "width", "height").agg(whole)
     return rasters.select(*keys, image_struct(1).alias("image"))

@@ -1,21 +1,22 @@
 """Work on given places: rows that name an image, a template and where to look.
 
-Reports, reviews and requests are such *probes*. They are bundled by image and template, so that
-an image is joined and unpacked once per bundle instead of once per probe.
+Reports, reviews and requests are such *probes*. They are bundled by image and template, and an
+image is joined and unpacked once for all its bundles. A large image is shared by several tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from patchscout.batches import Piece, as_piece, as_records, index_groups, map_batches, map_rows, other_columns
+from patchscout.batches import Piece, as_piece, as_records, index_groups, map_batches, map_rows, other_columns, spread
 from patchscout.functions.images import IMAGE_TYPE, is_valid
-from patchscout.kernels.correlation import GATHER_PIXELS, Pattern, Stack
+from patchscout.kernels.correlation import GATHER_PIXELS, Pattern, Span, Stack
 from patchscout.kernels.rasters import as_image, lum3_of, samples_of
 from patchscout.kernels.search import Variant, climb
 from patchscout.operators.joins import ROWS_PER_SLICE, HotKeys
@@ -26,16 +27,19 @@ PAIR = ["image_id", "template_id"]
 # Images of one size that are probed for one template are stacked up to this many pixels.
 STACK_PIXELS = 1 << 19
 
-ProbeKernel = Callable[[np.ndarray, Variant, np.ndarray], Iterable[Piece]]
+# An image of more pixels is cut into bands of lines of about so many.
+BAND_PIXELS = 1 << 18
 
+ProbeKernel = Callable[[Stack, Variant, np.ndarray], Iterable[Piece]]
 
-def bundle_probes(
+
+def bundle_by_image(
     probes: DataFrame, images: DataFrame, templates: DataFrame, rows_per_slice: int = ROWS_PER_SLICE
 ) -> DataFrame:
-    """Rows of an image's columns, ``template_id``, ``template`` and an array of their ``probes``.
+    """Rows of an image's columns and its ``bundles``: structs of ``template_id``, ``template`` and their ``probes``.
 
     Copies count once, and probes whose image or template is unknown or invalid are left out. An
-    image that draws many probes is salted over several tasks, and no bundle exceeds ``rows_per_slice``.
+    image that draws many probes is salted over several tasks, and no row has more than ``rows_per_slice``.
     """
     fields = other_columns(probes, *PAIR)
     probes = probes.dropna(subset=PAIR)
@@ -47,11 +51,18 @@ def bundle_probes(
         .withColumn("bundle", F.floor(position / rows_per_slice))
         .groupBy(*hot.salted_keys, "template_id", "bundle")
         .agg(F.expr(f"collect_list(struct({', '.join(fields)})) AS probes"))
+        .join(templates.where(is_valid()).selectExpr("template_id", "image AS template"), "template_id")
+        .groupBy(*hot.salted_keys, "bundle")
+        .agg(F.expr("collect_list(struct(template_id, template, probes)) AS bundles"))
     )
-    pictures = hot.lookup_side(images.where(is_valid()))
-    patterns = templates.where(is_valid()).selectExpr("template_id", "image AS template")
-    joined = bundles.join(pictures, hot.salted_keys).join(patterns, "template_id")
-    return joined.select(*images.columns, "template_id", "template", "probes")
+    return bundles.join(hot.lookup_side(images.where(is_valid())), hot.salted_keys).select(*images.columns, "bundles")
+
+
+def bundle_probes(
+    probes: DataFrame, images: DataFrame, templates: DataFrame, rows_per_slice: int = ROWS_PER_SLICE
+) -> DataFrame:
+    """The bundles of :func:`bundle_by_image` as one row each."""
+    return bundle_by_image(probes, images, templates, rows_per_slice).select(*images.columns, F.inline("bundles"))
 
 
 def group_records(records: np.ndarray, *names: str) -> Iterator[tuple[tuple, np.ndarray]]:
@@ -70,38 +81,73 @@ def map_probes(
     kernel: ProbeKernel,
     schema: str,
     rows_per_slice: int = ROWS_PER_SLICE,
+    margin: str = "0",
 ) -> DataFrame:
-    """Call ``kernel(grays, variant, probes)`` for stacks of images and each variant that fits into them.
+    """Call ``kernel(stack, variant, probes)`` for stacks of bands of images and each variant that fits into them.
 
     Probes and the kernel's pieces name their image by ``layer``. Probes name their variant by
-    ``rotation`` and ``scale``; without these columns it is the plain template.
+    ``rotation`` and ``scale``; without these columns it is the plain template. Every band gets all
+    probes of its image and answers for the anchors that it owns. ``margin`` is SQL for how many lines
+    beyond those a ``probe`` may need to score.
     """
     shaping = ("rotation", "scale") if "rotation" in probes.columns else ()
     if shaping:
         probes = probes.where(f"rotation IN {RIGHT_ANGLES} AND scale > 0 AND scale < double('inf')")
 
     def per_batch(batch: pa.RecordBatch) -> Iterator[Piece]:
-        for rows, grays, records in _stack_bundles(batch):
-            template = batch["template"][rows[0]].as_py()
+        for rows, stack, template_id, template, records in _stack_bundles(batch):
             for shape, chosen in group_records(records, *shaping):
                 variant = Variant(template, *shape)
-                if variant.fits(grays):
-                    yield from ({**piece, "row": rows[piece["layer"]]} for piece in kernel(grays, variant, chosen))
+                if variant.fits(stack.grays):
+                    for piece in kernel(stack, variant, chosen):
+                        yield {**piece, "row": rows[piece["layer"]], "template_id": template_id}
+
+    bundles = bundle_by_image(probes, images.select("image_id", "image"), templates, rows_per_slice)
+    bands = _in_bands(bundles, "probe.scale" if shaping else "1", margin)
+    return map_batches(bands, per_batch, f"template_id bigint, {schema}", ["image_id"])
+
+
+def _in_bands(bundles: DataFrame, scale: str, margin: str) -> DataFrame:
+    """The rows with ``image`` cut to a band, and its span as ``down``. Only the bands of large images move."""
+
+    def greatest(lines: str) -> str:
+        per_bundle = f"bundle -> array_max(transform(bundle.probes, probe -> double({lines})))"
+        return f"bigint(least(array_max(transform(bundles, {per_bundle})), image.height))"
+
+    reach = greatest(f"greatest(bundle.template.width, bundle.template.height) * {scale}")
+    sized = bundles.selectExpr("*", f"{reach} AS reach", f"{greatest(margin)} AS margin")
+    sized = sized.withColumn("step", F.expr(f"greatest({BAND_PIXELS} div image.width, reach, 2 * margin, 1)"))
+    span = "image.height, greatest(own - margin, 0), least(own + step + margin + reach, image.height), own"
+    line = "image.width * image.n_channels"
+    data = F.expr(f"substring(image.data, down[1] * {line} + 1, (down[2] - down[1]) * {line})")
+    bands = (
+        sized.withColumn("own", F.expr("explode(sequence(0, image.height - 1, step))"))
+        .withColumn("down", F.expr(f"cast(array({span}, least(own + step, image.height)) AS array<int>)"))
+        .withColumn("is_whole", F.expr("step >= image.height"))
+        .withColumn("image", F.col("image").withField("data", data).withField("height", F.expr("down[2] - down[1]")))
+    )
+    whole, parts = (bands.where(test).select(*bundles.columns, "down") for test in ("is_whole", "NOT is_whole"))
+    return whole.union(spread(parts, "image_id", "down", F.xxhash64("bundles")))
+
 
-    bundles = bundle_probes(probes, images.select("image_id", "image"), templates, rows_per_slice)
-    return map_batches(bundles, per_batch, schema, PAIR)
+def _stack_bundles(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, Stack, int, dict, np.ndarray]]:
+    """Bundles of one template and shape of band together: their rows, their grays, the template and their probes."""
+    grays = [lum3_of(image.as_py()) for image in batch["image"]]
+    spans = [Span(*span) for span in batch["down"].to_pylist()]
+    bundles, owners = batch["bundles"].flatten(), batch["bundles"].value_parent_indices().to_numpy()
+    shapes = [(grays[row].shape[1], spans[row]) for row in owners]
+    for (template_id, (width, down)), alike in index_groups(bundles.field("template_id").to_pylist(), shapes).items():
+        template = bundles.field("template")[alike[0]].as_py()
+        for some in map(list, batched(alike, max(STACK_PIXELS // (width * (down.stop - down.start)), 1))):
+            stack = Stack(np.array([grays[row] for row in owners[some]]), Span(width, 0, width, 0, width), down)
+            probes = bundles.field("probes").take(some)
+            yield owners[some], stack, template_id, template, as_records(probes.flatten(), layer=probes.value_parent_indices())
 
 
-def _stack_bundles(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Bundles of one template and image size together: their rows, their images' grays and their probes."""
-    sides = (batch["image"].field(side).to_pylist() for side in ("width", "height"))
-    for (_, width, height), alike in index_groups(batch["template_id"].to_pylist(), *sides).items():
-        layers = max(STACK_PIXELS // (width * height), 1)
-        for start in range(0, len(alike), layers):
-            rows = np.array(alike[start : start + layers])
-            grays = np.array([lum3_of(image) for image in batch["image"].take(rows).to_pylist()])
-            bundles = batch["probes"].take(rows)
-            yield rows, grays, as_records(bundles.flatten(), layer=bundles.value_parent_indices())
+def _own_windows(stack: Stack, pattern: Pattern, probes: np.ndarray) -> np.ndarray:
+    """The probes whose anchor the band owns and whose window fits."""
+    owned = (probes["y"] >= stack.down.own_start) & (probes["y"] < stack.down.own_stop)
+    return probes[owned & stack.holds(pattern, probes["x"], probes["y"])]
 
 
 def _with_own_fields(placements: DataFrame, schema: str) -> str:
@@ -120,9 +166,9 @@ def map_windows(
     ``describe`` gets the windows' lum3 values, one window per row, and the variant.
     """
 
-    def kernel(grays: np.ndarray, variant: Variant, probes: np.ndarray) -> Iterator[Piece]:
-        stack, pattern = Stack.whole(grays), variant.pattern()
-        inside = probes[stack.holds(pattern, probes["x"], probes["y"])]
+    def kernel(stack: Stack, variant: Variant, probes: np.ndarray) -> Iterator[Piece]:
+        pattern = variant.pattern()
+        inside = _own_windows(stack, pattern, probes)
         step = GATHER_PIXELS // pattern.weights.size + 1
         for start in range(0, len(inside), step):
             part = inside[start : start + step]
@@ -186,13 +232,14 @@ def climb_to_peak(placements: DataFrame, images: DataFrame, templates: DataFrame
     ``x``, ``y`` and ``coef`` are those of the peak, reached after ``move_count`` moves.
     """
 
-    def kernel(grays: np.ndarray, variant: Variant, probes: np.ndarray) -> Iterator[Piece]:
-        stack, pattern = Stack.whole(grays), variant.pattern()
-        inside = probes[stack.holds(pattern, probes["x"], probes["y"])]
+    def kernel(stack: Stack, variant: Variant, probes: np.ndarray) -> Iterator[Piece]:
+        pattern = variant.pattern()
+        inside = _own_windows(stack, pattern, probes)
         start = stack.scores_at(pattern, inside["layer"], inside["x"], inside["y"])
         scored = ~np.isnan(start.coef)
         peak, moves = climb(stack, pattern, start.take(scored))
         yield {**as_piece(inside[scored]), **peak._asdict(), "move_count": moves}
 
     schema = _with_own_fields(placements, "coef double, move_count int")
-    return map_probes(placements, images, templates, kernel, schema)
+    # A climb can lead anywhere, so its margin is the whole image.
+    return map_probes(placements, images, templates, kernel, schema, margin="image.height")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -13,8 +12,9 @@ from patchscout import settings
 from patchscout.batches import Piece
 from patchscout.functions.images import is_valid
 from patchscout.functions.scores import best_of
-from patchscout.kernels.correlation import AnchorMap, Stack
-from patchscout.kernels.search import Variant, coarse_to_fine, pyramid_margin
+from patchscout.kernels.correlation import AnchorMap, Anchors, Stack
+from patchscout.kernels.pairing import equal_pairs
+from patchscout.kernels.search import REFINE_RADIUS, Variant, coarse_to_fine, pyramid_margin
 from patchscout.operators.images import REGION, crop_to_gray
 from patchscout.operators.joins import look_up
 from patchscout.operators.placements import PAIR, group_records, map_probes
@@ -24,15 +24,10 @@ from patchscout.operators.tiles import TILE_SIDE
 # A request can cover a whole image, so an image counts as hot with fewer requests than reports.
 REQUESTS_PER_SLICE = 1_000
 
-SCALE_STEPS = "(scale_max - scale_min) div scale_step"
-
-
-class _Demand(NamedTuple):
-    """A request within a task: the columns that name it, its image's layer in the tiles, and its region."""
+# A task lists about this many pairs of a request and a match at a time.
+PAIRS_PER_STEP = 1 << 20
 
-    labels: Piece
-    tile_layer: int
-    bounds: list[int]
+SCALE_STEPS = "(scale_max - scale_min) div scale_step"
 
 
 def with_defaults(requests: DataFrame) -> DataFrame:
@@ -85,20 +80,26 @@ def _bounded(requests: DataFrame, *columns: str) -> DataFrame:
 
 
 def _tiles_in_demand(
-    grays: np.ndarray, variant: Variant, probes: np.ndarray, tile_side: int, margin: int = 0
-) -> Iterator[tuple[Stack, list[_Demand]]]:
-    """The tiles of the probed images that some region touches, each with those requests."""
-    probed, tile_layers = np.unique(probes["layer"], return_inverse=True)
-    requests = probes[["layer", "request_id", *REGION]].tolist()
-    demands = [
-        _Demand({"layer": layer, "request_id": request_id}, tile_layer, bounds)
-        for (layer, request_id, *bounds), tile_layer in zip(requests, tile_layers)
-    ]
+    stack: Stack, variant: Variant, probes: np.ndarray, tile_side: int, margin: int = 0
+) -> Iterator[tuple[Stack, np.ndarray, np.ndarray]]:
+    """The tiles that some region touches, with only the layers in demand, those requests, and the layer of each."""
     step = max(tile_side, variant.width, variant.height)
-    for tile in Stack.cut(grays[probed], step, variant.width - 1, variant.height - 1, margin):
-        touching = [demand for demand in demands if tile.touches(*demand.bounds)]
-        if touching:
-            yield tile, touching
+    for tile in stack.tiles(step, variant.width - 1, variant.height - 1, margin):
+        across = (probes["x_min"] < tile.across.own_stop) & (probes["x_max"] > tile.across.own_start)
+        touching = probes[across & (probes["y_min"] < tile.down.own_stop) & (probes["y_max"] > tile.down.own_start)]
+        if len(touching):
+            probed, layers = np.unique(touching["layer"], return_inverse=True)
+            yield tile.layers(probed), touching, layers
+
+
+def _answers(found: Anchors, requests: np.ndarray, layers: np.ndarray) -> Iterator[Piece]:
+    """Each request with the matches in its layer and region."""
+    step = PAIRS_PER_STEP // np.bincount(found.layer).max(initial=1) + 1
+    for first in range(0, len(requests), step):
+        asking, match = equal_pairs(layers[first : first + step], found.layer)
+        asked, matches = requests[first + asking], found.take(match)
+        inside = matches.inside(*(asked[bound] for bound in REGION))
+        yield matches.take(inside)._asdict() | {name: asked[name][inside] for name in ("layer", "request_id")}
 
 
 def _reduce_regions(
@@ -109,11 +110,12 @@ def _reduce_regions(
     schema: str,
     tile_side: int,
 ) -> DataFrame:
-    def kernel(grays: np.ndarray, variant: Variant, probes: np.ndarray) -> Iterator[Piece]:
-        for tile, demands in _tiles_in_demand(grays, variant, probes, tile_side):
+    def kernel(stack: Stack, variant: Variant, probes: np.ndarray) -> Iterator[Piece]:
+        for tile, touching, layers in _tiles_in_demand(stack, variant, probes, tile_side):
             left, top, values = tile.owned(tile.scores(variant.pattern()))
-            for labels, tile_layer, bounds in demands:
-                yield reducer(AnchorMap(left, top, values[tile_layer, None]).crop(*bounds)) | labels
+            for (layer, request_id, *bounds), own in zip(touching[["layer", "request_id", *REGION]].tolist(), layers):
+                scores = AnchorMap(left, top, values[own, None]).crop(*bounds)
+                yield reducer(scores) | {"layer": layer, "request_id": request_id}
 
     return map_probes(_bounded(requests), images, templates, kernel, f"request_id bigint, {schema}", REQUESTS_PER_SLICE)
 
@@ -150,15 +152,15 @@ def run_requests(sound: DataFrame, images: DataFrame, templates: DataFrame, tile
     )
     probes = _bounded(variants, "rotation", "double(scale_min + steps * scale_step) AS scale", "levels", "success_rate")
 
-    def kernel(grays: np.ndarray, variant: Variant, bundle: np.ndarray) -> Iterator[Piece]:
+    def kernel(stack: Stack, variant: Variant, bundle: np.ndarray) -> Iterator[Piece]:
         shape = {"rotation": variant.rotation, "scale": variant.scale}
         for (levels, success_rate), alike in group_records(bundle, "levels", "success_rate"):
             margin = pyramid_margin(levels, min(variant.width, variant.height))
-            for tile, demands in _tiles_in_demand(grays, variant, alike, tile_side, margin):
+            for tile, touching, layers in _tiles_in_demand(stack, variant, alike, tile_side, margin):
                 found = dict(coarse_to_fine(tile, variant, levels, success_rate)).get(levels)
                 if found is not None:
-                    for labels, tile_layer, bounds in demands:
-                        yield found.take((found.layer == tile_layer) & found.inside(*bounds))._asdict() | labels | shape
+                    yield from (piece | shape for piece in _answers(found, touching, layers))
 
     schema = f"request_id bigint, rotation int, scale double, {ANCHOR_SCHEMA}"
-    return map_probes(probes, images, templates, kernel, schema, REQUESTS_PER_SLICE).drop(*PAIR)
+    widest_margin = f"{REFINE_RADIUS + 2} * pow(2, probe.levels - 1)"
+    return map_probes(probes, images, templates, kernel, schema, REQUESTS_PER_SLICE, widest_margin).drop(*PAIR)

@@ -7,11 +7,15 @@ key, ``rotation`` and ``scale``.
 
 ``include_last=False`` keeps only *inner* anchors, which leave out the last column and row at
 which the variant fits.
+
+A ``region`` limits a search to some level-1 anchors, and no other is scored. It is one rectangle for
+all rasters, or a table of rectangles as :func:`~patchscout.operators.regions.with_regions` takes it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from dataclasses import replace
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
@@ -20,7 +24,9 @@ from pyspark.sql import functions as F
 from patchscout.batches import Piece, other_columns
 from patchscout.kernels.correlation import AnchorMap, Pattern, Stack, reaches
 from patchscout.kernels.search import Variant
-from patchscout.operators.bank import TemplateBank
+from patchscout.operators.bank import EVERYWHERE, TemplateBank
+from patchscout.operators.regions import with_regions, within_region
+from patchscout.settings import Region
 
 ANCHOR_SCHEMA = "x int, y int, coef double"
 SIZE_SCHEMA = "template_width int, template_height int"
@@ -64,13 +70,21 @@ def _scan_level_one(
     kernel: Callable[[Stack, Pattern], Iterable[Piece]],
     schema: str,
     padded: bool = False,
+    region: Region | DataFrame | None = None,
+    halved: bool = False,
 ) -> DataFrame:
     halvings = bank.settings.levels - 1
 
     def if_it_fits(stack: Stack, variant: Variant) -> Iterable[Piece]:
         return kernel(stack, variant.pattern(halvings)) if variant.fits(stack.grays, halvings) else ()
 
-    return bank.scan(bank.tiling(halvings, padded=padded).cut(rasters), if_it_fits, schema)
+    is_single = isinstance(region, Region)
+    tiling = bank.tiling(halvings, padded=padded, region=region if is_single else Region())
+    tiles = (replace(tiling, halvings=0) if halved else tiling).cut(rasters)
+    narrowing = within_region(region, halvings) if is_single else EVERYWHERE
+    if isinstance(region, DataFrame):
+        tiles, narrowing = with_regions(tiles, region, bank.key, halvings)
+    return bank.scan(tiles, if_it_fits, schema, narrowing)
 
 
 def reduce_scores(
@@ -80,6 +94,7 @@ def reduce_scores(
     schema: str,
     include_last: bool,
     padded: bool = False,
+    region: Region | DataFrame | None = None,
 ) -> DataFrame:
     """Hand each tile's own scores to a reducer, so that only what it keeps leaves the task."""
 
@@ -87,13 +102,30 @@ def reduce_scores(
         scores = stack.owned(stack.scores(pattern, include_last))
         return reducer(scores, pattern) if scores.values.size else ()
 
-    return _scan_level_one(rasters, bank, kernel, schema, padded)
+    return _scan_level_one(rasters, bank, kernel, schema, padded, region)
 
 
-def ncc(rasters: DataFrame, bank: TemplateBank, include_last: bool = False) -> DataFrame:
+def ncc(
+    rasters: DataFrame, bank: TemplateBank, include_last: bool = False, region: Region | DataFrame | None = None
+) -> DataFrame:
     """The whole score maps: ``x``, ``y`` and ``coef`` of every anchor."""
+
+    def whole(scores: AnchorMap, _: Pattern) -> Iterator[Piece]:
+        yield as_rectangle(scores)
+
     schema = f"{RECTANGLE_SCHEMA}, coef array<double>"
-    return explode_anchors(reduce_scores(rasters, bank, lambda scores, _: [as_rectangle(scores)], schema, include_last))
+    return explode_anchors(reduce_scores(rasters, bank, whole, schema, include_last, region=region))
+
+
+def complete_scores(rasters: DataFrame, bank: TemplateBank) -> DataFrame:
+    """As :func:`ncc`, but only the windows without a hole, so that a null score always means flat."""
+
+    def kernel(stack: Stack, pattern: Pattern) -> Iterator[Piece]:
+        marked = np.where(stack.complete(pattern), stack.scores(pattern).values, np.inf)
+        yield as_rectangle(stack.owned(stack.placed(marked, pattern, include_last=False)))
+
+    scores = explode_anchors(_scan_level_one(rasters, bank, kernel, f"{RECTANGLE_SCHEMA}, coef array<double>"))
+    return scores.where("coef IS NULL OR coef <= 1")
 
 
 def match_templates(rasters: DataFrame, bank: TemplateBank) -> DataFrame:
@@ -131,11 +163,12 @@ def summarize_scores(maps: DataFrame) -> DataFrame:
     return maps.groupBy(*keys).agg(*(merge(name).alias(name) for name, merge in merges.items()))
 
 
-def leading_scores(rasters: DataFrame, bank: TemplateBank, count: int) -> DataFrame:
+def leading_scores(rasters: DataFrame, bank: TemplateBank, count: int, halved: bool = False) -> DataFrame:
     """The first ``count`` inner anchors of each score map, by x and then y.
 
     This equals :func:`first_scores` of :func:`ncc`, but an anchor's rank follows from its position,
-    so no score is sorted or shuffled, and tiles that lie further on are not scored at all.
+    so no score is sorted or shuffled, and pixels that lie further on are dropped before the shuffle.
+    With ``halved``, the rasters are already on level 1.
     """
 
     def kernel(stack: Stack, pattern: Pattern) -> Iterator[Piece]:
@@ -147,7 +180,19 @@ def leading_scores(rasters: DataFrame, bank: TemplateBank, count: int) -> DataFr
             in_tile = whole_columns * rectangle["column_length"] + min(rest, rectangle["column_length"])
             yield {**rectangle, "coef": rectangle["coef"][:, :in_tile].copy()}
 
-    return explode_anchors(_scan_level_one(rasters, bank, kernel, f"{RECTANGLE_SCHEMA}, coef array<double>"))
+    schema, corner = f"{RECTANGLE_SCHEMA}, coef array<double>", Region(x_max=count, y_max=count)
+    return explode_anchors(_scan_level_one(rasters, bank, kernel, schema, region=corner, halved=halved))
+
+
+def first_present_scores(rasters: DataFrame, bank: TemplateBank, count: int) -> DataFrame:
+    """The first ``count`` inner anchors of each score map that have a score. Each tile hands on only its own first."""
+
+    def first(scores: AnchorMap, _: Pattern) -> Iterator[Piece]:
+        present = ~np.isnan(scores.values.transpose(0, 2, 1))
+        ranks = present.reshape(len(present), -1).cumsum(axis=1).reshape(present.shape)
+        yield scores.where((present & (ranks <= count)).transpose(0, 2, 1))._asdict()
+
+    return first_scores(reduce_scores(rasters, bank, first, ANCHOR_SCHEMA, include_last=False), count)
 
 
 def first_scores(scores: DataFrame, count: int) -> DataFrame:

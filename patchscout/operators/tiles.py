@@ -21,7 +21,8 @@ from patchscout.functions.images import is_valid
 from patchscout.kernels.correlation import HOLE, Span, Stack
 from patchscout.kernels.rasters import halve, lum3_of
 from patchscout.operators import runs
-from patchscout.operators.geometry import pyramid
+from patchscout.operators.geometry import filter_region, pyramid
+from patchscout.settings import Region
 
 TILE_SIDE = 256
 TILE_COLUMNS = ("across", "down", "grays")
@@ -40,7 +41,8 @@ class Tiling:
 
     They are halved ``halvings`` times first. A window reaches ``reach_x`` and ``reach_y`` pixels
     beyond its anchor, and a tile can also score the anchors within ``margin`` of its own. With
-    ``padded``, the rasters' sizes do not matter: whatever lies outside is a hole.
+    ``padded``, the rasters' sizes do not matter: whatever lies outside is a hole. Tiles outside the
+    ``region`` are dropped before they are shuffled, as far as their rasters' sizes allow.
     """
 
     reach_x: int
@@ -49,6 +51,7 @@ class Tiling:
     margin: int = 0
     padded: bool = False
     side: int = TILE_SIDE
+    region: Region = Region()
 
     @property
     def step(self) -> int:
@@ -75,9 +78,11 @@ class Tiling:
         def kernel(batch: pa.RecordBatch) -> Iterator[Piece]:
             rows = first_of_each(batch, keys)
             for row, image in zip(rows.tolist(), batch["image"].take(rows).to_pylist()):
-                grays = halve(lum3_of(image), self.halvings)
-                for tile in Stack.cut(grays, self.step, self.reach_x, self.reach_y, self.margin):
-                    yield {"row": row, **self._tile(tile.grays[0], tile.across, tile.down)}
+                whole = Stack.whole(halve(lum3_of(image), self.halvings))
+                if whole.touches(*self.region):
+                    wanted = whole.within(*self.region, self.reach_x, self.reach_y)
+                    for tile in wanted.tiles(self.step, self.reach_x, self.reach_y, self.margin):
+                        yield {"row": row, **self._tile(tile.grays[0], tile.across, tile.down)}
 
         valid = images.where(is_valid()).withColumn("image", F.col("image").dropFields("origin", "mode"))
         tile = [*keys, "across", "down"]
@@ -86,6 +91,9 @@ class Tiling:
     def _cut_pixels(self, pixels: DataFrame) -> DataFrame:
         if self.halvings:
             pixels = pyramid(pixels, self.halvings + 1).where("level = 1").drop("level")
+        if self.padded and self.region != Region():
+            x_min, x_max, y_min, y_max = self.region
+            pixels = filter_region(pixels, x_min, x_max + self.reach_x, y_min, y_max + self.reach_y)
         blocking = runs.Blocking(self.step, self.margin, self.margin + self.reach_x, self.margin + self.reach_y)
 
         def kernel(block_x: int, block_y: int, packed: np.ndarray, *size: int) -> Iterator[Piece]:

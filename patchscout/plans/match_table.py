@@ -12,7 +12,7 @@ from patchscout.sources.change_log import ChangeLog
 from patchscout.sources.storage import checkpoint
 
 VERSION = ["origin", "arrived_at", "image_id"]
-SCHEMA = """origin string, arrived_at timestamp, image_id bigint,
+SCHEMA = """origin string, origin_hash bigint, arrived_at timestamp, image_id bigint,
             template_id bigint, rotation int, scale double, x int, y int, coef double"""
 
 
@@ -25,16 +25,17 @@ class MatchTable:
     """
 
     def __init__(self, spark: SparkSession, location: str, bank: TemplateBank):
-        self.log, self.bank = ChangeLog(spark, location, SCHEMA), bank
+        self.log, self.bank = ChangeLog(spark, location, SCHEMA, order=["origin_hash"]), bank
 
     def _versions(self) -> DataFrame:
-        return self.log.rows().where("template_id IS NULL").selectExpr(*VERSION, "true AS stored")
+        return self.log.rows().where("template_id IS NULL").selectExpr(*VERSION, "origin_hash", "true AS stored")
 
     def upsert(self, images: DataFrame) -> None:
-        """Apply a batch of images. Only those that become current are searched."""
+        """Apply a batch of images. Only their origins' versions are looked up, and only new winners are searched."""
         offered = images.select("image.origin", "arrived_at", "image_id", "image").where("origin IS NOT NULL")
-        versions = offered.selectExpr(*VERSION, "false AS stored").unionByName(self._versions())
-        winners = checkpoint(_newest(versions).where("NOT stored").drop("stored"))
+        news = offered.selectExpr(*VERSION, "xxhash64(origin) AS origin_hash", "false AS stored")
+        versions = news.unionByName(keep_listed(self._versions(), news, "origin_hash"))
+        winners = checkpoint(_newest(versions).where("NOT stored").selectExpr(*VERSION, "xxhash64(origin) AS origin_hash"))
         if not winners.isEmpty():
             matches = find_matches(keep_listed(offered, winners, "image_id"), self.bank)
             matches = matches.drop("template_width", "template_height", "used_pixels")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from patchscout.batches import spread
 from patchscout.operators.bank import TemplateBank
 from patchscout.operators.matching import matches_and_tallies
-from patchscout.sources.folders import list_entries, read_entries
+from patchscout.sources.folders import list_entries, only_pictures, read_entries, skipped_entries, sort_entries
 from patchscout.sources.storage import Output, checkpoint, store, workspace
 
 ENTRIES_PER_COMMIT = 5_000_000
@@ -58,15 +58,16 @@ class ResumableSearch:
         return max_commits is None or count <= max_commits
 
     def _search(self, entries: DataFrame) -> None:
-        decoded = checkpoint(read_entries(spread(entries, "file_name"), self.image_folder))
+        entries = sort_entries(spread(entries, "file_name"), self.image_folder)
+        pictures = only_pictures(read_entries(entries, self.image_folder))
         with self.output.commit(self.bank.fingerprint) as commit:
-            findings = matches_and_tallies(decoded.drop("status"), self.bank, include_last=False)
-            findings = store(findings, f"{commit.folder}/findings")
+            findings = store(matches_and_tallies(pictures, self.bank, include_last=False), f"{commit.folder}/findings")
             records = (
-                findings.unionByName(decoded.drop("image"), allowMissingColumns=True)
+                findings.unionByName(entries.select("file_name"), allowMissingColumns=True)
+                .unionByName(skipped_entries(entries, findings, self.image_folder), allowMissingColumns=True)
                 .groupBy("file_name")
                 .agg(
-                    F.expr("if(any(status = 'ok'), 'searched', 'skipped') AS status"),
+                    F.expr("if(count(reason) = 0, 'searched', 'skipped') AS status"),
                     F.expr("coalesce(sum(anchor_count), 0) AS anchor_count"),
                     F.expr("count(x) AS match_count"),
                     F.expr("max(coef) AS best_coef"),

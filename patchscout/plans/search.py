@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from patchscout.operators import matching, rankings, scoring
+from patchscout.operators import matching, rankings, reports, scoring
 from patchscout.plans.inputs import load_bank
 from patchscout.settings import HALF_SIZE, RIGHT_ANGLES, TURNED, SearchSettings, scale_range
-from patchscout.sources.storage import write_table
-from patchscout.sources.tables import load_images, load_pixels
+from patchscout.sources.storage import checkpoint, write_table
+from patchscout.sources.tables import load, load_images, load_pixels
 
 RESCALED = SearchSettings(levels=1, scales=scale_range(0.5, 2.0, 0.5))
 COARSE_VARIANTS = SearchSettings(levels=2, rotations=RIGHT_ANGLES, scales=scale_range(1.0, 2.0, 0.5))
+ALL_VARIANTS = SearchSettings(levels=1, rotations=RIGHT_ANGLES, scales=scale_range(1.0, 2.0, 0.5))
 
 VARIANT = ("rotation", "scale")
 SIZE = ("template_width", "template_height")
@@ -29,8 +31,13 @@ def score_maps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_scores(spark: SparkSession, data_dir: str, count: int = 200) -> DataFrame:
     """A quick look at each half-size score map of the pixel table: its first anchors by x, then y."""
-    scores = scoring.ncc(load_pixels(spark, data_dir), load_bank(spark, data_dir, HALF_SIZE))
-    return scoring.first_scores(scores.drop(*VARIANT).where("coef IS NOT NULL"), count)
+    pixels, bank = load_pixels(spark, data_dir), load_bank(spark, data_dir, HALF_SIZE)
+    return scoring.first_present_scores(pixels, bank, count).drop(*VARIANT)
+
+
+def pixel_table_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every half-size score of every template in the pixel table, at the inner anchors whose window has no hole."""
+    return scoring.complete_scores(load_pixels(spark, data_dir), load_bank(spark, data_dir, HALF_SIZE)).drop(*VARIANT)
 
 
 def coarse_variant_scores(
@@ -46,6 +53,27 @@ def exhaustive_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.find_matches(load_images(spark, data_dir), load_bank(spark, data_dir)).drop(*VARIANT, "used_pixels")
 
 
+def search_suggested_regions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store the matches where each camera's reports of a template usually lie, or anywhere if it has none.
+
+    ``narrowed`` tells whether such a rectangle applied.
+    """
+    series = ["camera_id", "template_id"]
+    regions = checkpoint(reports.usual_regions(load(spark, data_dir, "match_reports")).drop("report_count"))
+    images = load(spark, data_dir, "images").select("image_id", "camera_id", "image")
+    matches = matching.find_matches(images, load_bank(spark, data_dir), region=regions)
+    marked = matches.join(regions.select(*series, F.lit(True).alias("narrowed")), series, "left").fillna(False, "narrowed")
+    return write_table(marked.select("image_id", "template_id", "x", "y", "coef", "narrowed"), output)
+
+
+def detect_objects(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: SearchSettings = ALL_VARIANTS
+) -> DataFrame:
+    """Store the objects on the panels: each place goes to the template, rotation and scale that explain it best."""
+    objects = matching.detect_objects(load(spark, data_dir, "panels"), load_bank(spark, data_dir, settings))
+    return write_table(objects, output)
+
+
 def rotated_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every place where a template occurs in any of the four right-angle orientations."""
     matches = matching.find_matches(load_images(spark, data_dir), load_bank(spark, data_dir, TURNED))
@@ -76,7 +104,7 @@ def peak_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fast_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All matches that score 0.9 or more, and some weaker ones, without scoring most windows."""
+    """Nearly all matches that score 0.9 or more, and some weaker ones, without scoring most windows."""
     return matching.clear_matches(load_images(spark, data_dir), load_bank(spark, data_dir)).drop(*VARIANT)
 
 

@@ -6,6 +6,7 @@ import math
 from collections.abc import Iterable
 from dataclasses import dataclass
 from decimal import Decimal
+from typing import NamedTuple
 
 RIGHT_ANGLES = (0, 90, 180, 270)
 
@@ -54,6 +55,15 @@ def checked_levels(levels: int) -> int:
     return levels
 
 
+class Region(NamedTuple):
+    """A half-open rectangle of anchors. A bound that is not given leaves its side open."""
+
+    x_min: int = 0
+    x_max: int = 2**31 - 1
+    y_min: int = 0
+    y_max: int = 2**31 - 1
+
+
 @dataclass(frozen=True)
 class SearchSettings:
     """Which variants of the templates are sought, on which pyramid, and what counts as a match.

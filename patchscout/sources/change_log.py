@@ -14,10 +14,14 @@ COMPACTED = "compacted"
 
 
 class ChangeLog:
-    """Parquet commits of one schema. Every row is tagged with the number of its ``commit``."""
+    """Parquet commits of one schema. Every row is tagged with the number of its ``commit``.
 
-    def __init__(self, spark: SparkSession, location: str, schema: str):
+    Files are sorted by ``order``, so that a look-up by those columns reads only the pages that can hold it.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, schema: str, order: Sequence[str] = ()):
         self.spark, self.output, self.schema = spark, Output(location), f"{schema}, commit bigint"
+        self.order = order
 
     def _read(self, folders: list[str]) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*folders)
@@ -28,6 +32,8 @@ class ChangeLog:
 
     def append(self, changes: DataFrame, label: str = "changes") -> None:
         """Add the rows in one step."""
+        if self.order:
+            changes = changes.sortWithinPartitions(*self.order)
         with self.output.commit(label) as commit:
             changes.withColumn("commit", F.lit(commit.number).cast("bigint")).write.parquet(commit.folder)
 

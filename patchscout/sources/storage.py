@@ -2,13 +2,14 @@
 
 An output folder holds numbered commit folders, and under ``_commits`` a marker for each one that
 was written to its end. Readers follow the markers only. A job that dies leaves the earlier result
-readable, a rerun replaces it in one step, and nothing is ever deleted to make room: expiring old
-commits is left to whoever owns the folder. One job at a time may write to an output.
+readable, and a rerun replaces it in one step. No job deletes what an earlier one wrote: expiring the
+superseded commits is left to whoever owns the folder. One job at a time may write to an output.
 """
 
 from __future__ import annotations
 
 import os
+import posixpath
 import re
 import tempfile
 import uuid
@@ -18,6 +19,7 @@ from typing import NamedTuple
 from urllib.parse import urlsplit
 
 from pyarrow import fs
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -32,9 +34,25 @@ def file_system(location: str) -> tuple[fs.FileSystem, str]:
 
 
 def qualified(location: str | os.PathLike) -> str:
-    """The location in a form that means the same to Spark and to every task."""
+    """The location in a form that means the same to Spark and to every task.
+
+    A path without a scheme lies on Hadoop's default file system, as it does for Spark's readers.
+    """
     location = os.fspath(location)
-    return location.rstrip("/") if URI_SCHEME.match(location) else f"file:{os.path.abspath(location)}"
+    if URI_SCHEME.match(location):
+        return location.rstrip("/")
+    home = urlsplit(_hadoop_working_directory())
+    if home.scheme == "file":
+        return f"file:{os.path.abspath(location)}"
+    return f"{home.scheme}://{home.netloc}{posixpath.normpath(posixpath.join(home.path, location))}"
+
+
+def _hadoop_working_directory() -> str:
+    context = SparkContext._active_spark_context
+    if context is None:
+        return "file:"
+    system = context._jvm.org.apache.hadoop.fs.FileSystem.get(context._jsc.hadoopConfiguration())
+    return system.getWorkingDirectory().toString()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -55,6 +73,18 @@ def workspace(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_workspace(spark: SparkSession, name: str) -> Iterator[str]:
+    """A workspace that is made for the block and removed after it."""
+    location = workspace(spark, name)
+    system, path = file_system(location)
+    system.create_dir(path)
+    try:
+        yield location
+    finally:
+        system.delete_dir(path)
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """The DataFrame computed once into the shared folder, where it outlives any executor."""
     shared_folder(df.sparkSession)
@@ -110,6 +140,10 @@ class Output:
             raise FileNotFoundError(f"nothing has been committed to {self.location}")
         return commits[-1].folder
 
+    def superseded(self) -> list[str]:
+        """The folders of the whole results that a later one has replaced, for their owner to expire."""
+        return [commit.folder for commit in self.commits() if commit.label == "run"][:-1]
+
     def is_unused(self) -> bool:
         """Whether there is nothing at the location, or only an empty folder."""
         return not (self._system.get_file_info(self._path).is_file or self._names(self._path))

@@ -89,11 +89,18 @@ class Sightings(StreamedTable):
                 F.max("coefficient").alias("best_coefficient"),
             )
         )
-
-        # A sighting only ever grows, so this filter never hides a key's latest row while showing an older one.
-        (horizon,) = spells.selectExpr(f"unix_micros(min(first_seen)) - {SIGHTING_GAP_MICROS}").first()
-        recent = self.log.rows().where(F.col("last_seen") >= F.timestamp_micros(F.lit(horizon).cast("bigint")))
-        return _merge_spells(spells, latest_per_key(recent, self.keys).where("NOT absorbed"))
+        return _merge_spells(spells, self.within_reach(spells))
+
+    def within_reach(self, spells: DataFrame) -> DataFrame:
+        """The stored sightings that new spells of their own camera and template could join."""
+        gap = F.expr(f"INTERVAL {SIGHTING_GAP_SECONDS} SECONDS")
+        reach = spells.groupBy(*SERIES).agg((F.min("first_seen") - gap).alias("since"), (F.max("last_seen") + gap).alias("until"))
+        (earliest,) = reach.selectExpr("unix_micros(min(since))").first()
+        recent = self.log.rows().where(F.col("last_seen") >= F.timestamp_micros(F.lit(earliest).cast("bigint")))
+
+        # A sighting only ever grows, so these filters never hide a key's latest row while showing an older one.
+        reached = recent.join(reach, SERIES).where("last_seen >= since AND first_seen <= until").drop("since", "until")
+        return latest_per_key(reached, self.keys).where("NOT absorbed")
 
 
 def _merge_spells(spells: DataFrame, stored: DataFrame) -> DataFrame:

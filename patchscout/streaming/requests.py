@@ -30,7 +30,7 @@ class RequestAnswers(StreamedTable):
     def __init__(self, spark: SparkSession, location: str, templates: DataFrame):
         super().__init__(spark, location)
         self.templates = templates
-        self.arrivals = ChangeLog(spark, f"{self.location}/arrivals", ARRIVALS_SCHEMA)
+        self.arrivals = ChangeLog(spark, f"{self.location}/arrivals", ARRIVALS_SCHEMA, order=["image_id"])
 
     def prepare(self, requests: DataFrame, images: DataFrame) -> DataFrame:
         questions = requests.dropna(subset=PAIR).select("request_id", *PAIR, *REGION)
@@ -43,6 +43,15 @@ class RequestAnswers(StreamedTable):
         due = checkpoint(new_requests.unionByName(keep_listed(requests, new_images, "image_id")))
         return best_in_region(due, keep_listed(images, due, "image_id"), self.templates)
 
+    def compact(self) -> None:
+        """Also fold the arrivals into one commit ordered by image, keeping only the requests that still wait."""
+        super().compact()
+        unanswered = {commit.label for commit in self.arrivals.output.commits()} - {commit.label for commit in self.log.output.commits()}
+        if not unanswered:
+            requests, images = _by_kind(self.arrivals.rows().drop("commit"))
+            needed = requests.join(images, "image_id", "left_anti").unionByName(images, allowMissingColumns=True)
+            self.arrivals.compact(needed.repartitionByRange("image_id", "request_id"))
+
 
 def _by_kind(arrivals: DataFrame) -> tuple[DataFrame, DataFrame]:
     requests, images = arrivals.where("request_id IS NOT NULL"), arrivals.where("request_id IS NULL")

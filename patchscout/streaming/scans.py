@@ -24,7 +24,7 @@ class AssembledScans(StreamedTable):
 
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
-        self.lines = ChangeLog(spark, f"{self.location}/lines", SCHEMAS["scan_lines"])
+        self.lines = ChangeLog(spark, f"{self.location}/lines", SCHEMAS["scan_lines"], order=["scan_id"])
 
     def prepare(self, lines: DataFrame) -> DataFrame:
         return lines
@@ -36,4 +36,4 @@ class AssembledScans(StreamedTable):
     def compact(self) -> None:
         """Also forget the lines that have been sent anew."""
         super().compact()
-        self.lines.compact(current_lines(self.lines.rows()))
+        self.lines.compact(current_lines(self.lines.rows()).repartitionByRange("scan_id", "y"))

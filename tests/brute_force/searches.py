@@ -9,11 +9,13 @@ from itertools import pairwise, permutations, product
 
 import numpy as np
 
+from tests.brute_force import records
 from tests.brute_force.basics import (
     ANGLES,
     anchors,
     best,
     best_anchor,
+    gray,
     grouped,
     halve,
     in_region,
@@ -64,6 +66,14 @@ def first_scores(tables):
             yield from ((key, template_id, *anchor) for anchor in scored[:200])
 
 
+def pixel_table_scores(tables):
+    for (key, *raster), (template_id, template) in product(tables.rasters, tables.templates.items()):
+        grays, template = halve(dense(*raster)), halve(template)
+        for x, y, coef in anchors(score_map(grays, template, inner=True)):
+            if not np.isnan(window(grays, template.shape, x, y)).any():
+                yield key, template_id, x, y, coef
+
+
 def coarse_variant_scores(tables):
     for (image_id, image, template_id, template), rotation, scale in product(tables.pairs(), ANGLES, (1.0, 1.5, 2.0)):
         shaped = halve(variant(template, rotation, scale))
@@ -89,6 +99,40 @@ def exhaustive_matches(tables):
             yield image_id, template_id, x, y, *tables.templates[template_id].shape[::-1], coef
 
 
+def search_suggested_regions(tables):
+    regions = {row[:2]: row[3:] for row in records.suggest_search_regions(tables)}
+    cameras = {row["image_id"]: row["camera_id"] for row in tables.image_rows}
+    for image_id, template_id, x, y, _, _, coef in exhaustive_matches(tables):
+        region = regions.get((cameras[image_id], template_id))
+        if region is None or (region[0] <= x < region[1] and region[2] <= y < region[3]):
+            yield image_id, template_id, x, y, coef, region is not None
+
+
+def unexplained(found):
+    """Of tuples that end with x, y, width, height and score, those that no better one of them displaces."""
+    objects = []
+    for match in sorted(found, key=lambda row: (-micro(row[-1]), row)):
+        x, y, width, height = match[-5:-1]
+        for other_x, other_y, other_width, other_height in (other[-5:-1] for other in objects):
+            across = min(x + width, other_x + other_width) - max(x, other_x)
+            down = min(y + height, other_y + other_height) - max(y, other_y)
+            if across > 0 and 2 * across * down > min(width * height, other_width * other_height):
+                break
+        else:
+            objects.append(match)
+    return objects
+
+
+def detect_objects(tables):
+    for row in (row for row in tables.rows("panels", "image_id") if is_valid(row["image"])):
+        image, found = gray(samples(row["image"])), []
+        for (template_id, template), rotation, scale in product(tables.templates.items(), ANGLES, (1.0, 1.5, 2.0)):
+            shaped = variant(template, rotation, scale)
+            for x, y, coef in matches(score_map(image, shaped)):
+                found.append((row["image_id"], template_id, rotation, scale, x, y, *shaped.shape[::-1], coef))
+        yield from unexplained(found)
+
+
 def _variant_matches(tables, labels, shape):
     for (image_id, image, template_id, template), label in product(tables.pairs(), labels):
         shaped = shape(template, label)

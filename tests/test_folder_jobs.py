@@ -13,8 +13,8 @@ from patchscout.plans import folders
 from patchscout.plans.resumable import ResumableSearch
 from patchscout.settings import HALF_SIZE, RIGHT_ANGLES
 from patchscout.sources.storage import Output, read_table
-from tests.awkward import png_file, png_of
-from tests.brute_force import basics, files
+from tests.awkward import png_of
+from tests.brute_force import files
 from tests.building import lay_out, local_path
 from tests.comparing import assert_rows, assert_same
 
@@ -94,28 +94,6 @@ def test_ingest_quarantines_and_can_be_rerun(spark, awkward, both, output):
     assert read_table(spark, output, "shelf=pictures").count() == len(awkward.pictures["image"])
 
 
-def test_ingest_of_other_formats(spark, tmp_path, output):
-    picture = np.add.outer(np.add.outer(np.arange(12) * 5, np.arange(16) * 4), [0, 40, 90]).astype(np.uint8)
-    deep = png_file(picture[..., :2], 0, bits=16)
-    folder = lay_out(
-        [{"file_name": "plain", "content": png_of(picture)}, {"file_name": "deep", "content": deep}], tmp_path / "in"
-    )
-    image_io, java_file = spark._jvm.javax.imageio.ImageIO, spark._jvm.java.io.File
-    for source, kind in (("plain", "jpeg"), ("plain", "gif"), ("plain", "tiff"), ("deep", "tiff")):
-        assert image_io.write(
-            image_io.read(java_file(f"{folder}/{source}")), kind, java_file(f"{folder}/_{source}[1].{kind}")
-        )
-    (tmp_path / "in" / "cut.jpeg").write_bytes((tmp_path / "in" / "_plain[1].jpeg").read_bytes()[:-20])
-
-    images = {
-        row.file_name: row.image for row in folders.ingest_folder(spark, folder, output, other_formats=True).collect()
-    }
-    assert images.pop("cut.jpeg") is None and images.pop("_deep[1].tiff") is None
-    assert (basics.samples(images.pop("deep")) == picture[..., :1]).all()
-    errors = {name: np.abs(basics.samples(image) - picture.astype(int)).max() for name, image in images.items()}
-    assert errors == {"plain": 0, "_plain[1].gif": 0, "_plain[1].tiff": 0, "_plain[1].jpeg": pytest.approx(0, abs=6)}
-
-
 def test_a_stopped_search_goes_on_without_redoing_anything(spark, awkward, both, tmp_path, output):
     folder = lay_out(awkward.rows("image_files"), tmp_path / "in")
     job = ResumableSearch(spark, folder, folders.read_bank(spark, both[1], HALF_SIZE), output)

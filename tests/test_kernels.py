@@ -13,7 +13,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from patchscout.kernels import codecs, logistic, rasters
 from patchscout.kernels.correlation import Pattern, Stack
-from patchscout.kernels.search import Variant, coarse_to_fine, pyramid_margin, screened_matches
+from patchscout.kernels.search import Screen, Variant, coarse_to_fine, pyramid_margin, screened_matches
 from tests.awkward import bmp_of, image_struct, png_chunk, png_file, png_of
 from tests.brute_force import basics
 
@@ -74,7 +74,7 @@ def test_screening_loses_no_clear_match(shape):
     image = (700 * (smooth - smooth.min()) / np.ptp(smooth) + random.integers(0, 9, smooth.shape)).astype(np.int16)
     stack, pattern = Stack.whole(image), Pattern(image[30 : 30 + shape[0], 20 : 20 + shape[1]])
     clear, every = (set(zip(*stack.scores(pattern).matches(rate))) for rate in (90, 70))
-    assert clear and clear <= set(zip(*screened_matches(stack, pattern, 70, 90))) <= every
+    assert clear and clear <= set(zip(*screened_matches(stack, pattern, 70, Screen.of(pattern, 90)))) <= every
 
 
 @pytest.mark.parametrize("seed", range(12))
@@ -85,7 +85,7 @@ def test_tiles_with_the_pyramid_margin_find_what_the_whole_image_does(seed):
     height, width = random.integers(2**levels, 2**levels + 6, 2)
     template, step = image[9 : 9 + height, 30 : 30 + width], int(random.integers(15, 40))
     variant, found = Variant(image_struct(template)), []
-    for tile in Stack.cut(3 * image, step, width - 1, height - 1, pyramid_margin(levels, variant.width)):
+    for tile in Stack.whole(3 * image).tiles(step, width - 1, height - 1, pyramid_margin(levels, variant.width)):
         for level, anchors in coarse_to_fine(tile, variant, levels, 50):
             found += [(level, *anchor) for anchor in zip(anchors.x, anchors.y)]
     expected = basics.refine(image.astype(float), template.astype(float), levels, 50)

@@ -12,6 +12,8 @@ from patchscout import SearchSettings
 from patchscout.operators import (
     detections,
     examples,
+    filters,
+    frames,
     joins,
     matching,
     neighborhoods,
@@ -26,7 +28,7 @@ from patchscout.operators import (
 )
 from patchscout.operators.bank import TemplateBank
 from patchscout.operators.images import to_gray
-from patchscout.plans import cameras
+from patchscout.plans import cameras, learning, reports
 from patchscout.sources import png_files
 from patchscout.sources.tables import load, load_pixels
 from tests.awkward import START, image_struct
@@ -116,7 +118,7 @@ def test_bundles_of_a_hot_image_stay_bounded(spark, scene):
 
 @pytest.mark.parametrize("max_broadcast", [0, 100])
 def test_listed_rows_are_kept_with_or_without_a_broadcast(spark, max_broadcast):
-    rows = spark.range(90_000).selectExpr("if(id % 3 = 0, 7, id % 50) AS key", "id")
+    rows = spark.range(90_000).selectExpr("if(id % 3 = 0, 7, id % 50) AS key", "id % 60000 AS id")
     listing = spark.range(20).selectExpr("id % 10 * 2 + 1 AS key")
     assert_same(joins.keep_listed(rows, listing, "key", max_broadcast), rows.where("key % 2 = 1 AND key < 20"))
 
@@ -130,12 +132,35 @@ def test_a_large_lookup_is_joined_in_blocks(spark):
 
 def test_requests_on_hot_and_tiled_images(spark, awkward, monkeypatch):
     monkeypatch.setattr(requests, "REQUESTS_PER_SLICE", 3)
+    monkeypatch.setattr(requests, "PAIRS_PER_STEP", 1)
+    monkeypatch.setattr(placements, "BAND_PIXELS", 1)
     asked, *sources = (load(spark, awkward.folder, table) for table in ("search_requests", "images", "templates"))
     sound = requests.validate(asked, *sources).where("status = 'ok'").cache()
     assert_rows(requests.run_requests(sound, *sources, tile_side=5), searches.run_search_requests(awkward))
     assert_rows(requests.best_in_region(asked, *sources, tile_side=5), searches.stream_request_answers(awkward))
 
 
+def test_reports_and_frames_on_images_in_bands(spark, awkward, monkeypatch):
+    monkeypatch.setattr(placements, "BAND_PIXELS", 1)
+    monkeypatch.setattr(frames, "BAND_PIXELS", 1)
+    assert_rows(reports.verify_match_reports(spark, awkward.folder), records.verify_match_reports(awkward))
+    assert_rows(cameras.frame_shifts(spark, awkward.folder), searches.frame_shifts(awkward))
+
+
+@pytest.mark.parametrize("sample_pixels", [8, 120])
+def test_filters_converge_from_a_sample_of_the_windows(spark, tmp_path, monkeypatch, sample_pixels):
+    monkeypatch.setattr(filters, "SAMPLE_PIXELS", sample_pixels)
+    monkeypatch.setattr(filters, "BLOCK_PIXELS", 50)
+    picture = np.random.default_rng(10).integers(0, 256, (12, 12))
+    reviews = [
+        {"review_id": key, "image_id": 1, "template_id": int(key > 0), "x": key % 10, "y": key // 10, "is_match": key % 3 == 0}
+        for key in range(100)
+    ]
+    templates = [{"template_id": key, "image": image_struct(picture[:2, :2])} for key in (0, 1)]
+    tables = tables_of(tmp_path, images=[{"image_id": 1, "image": image_struct(picture)}], reviews=reviews, templates=templates)
+    assert_rows(learning.learn_correlation_filters(spark, tables.folder), records.learn_correlation_filters(tables))
+
+
 def test_examples_in_crowded_periods(spark, awkward, monkeypatch):
     monkeypatch.setattr(examples, "ROWS_PER_PERIOD_SLICE", 4)
     monkeypatch.setattr(examples, "EXAMPLES_PER_BLOCK", 3)
@@ -207,6 +232,17 @@ def test_suppression_across_cells_sizes_and_batches(spark, tmp_path, tiny_batche
     assert_same(overlaps.suppress_overlaps(kept), kept)
 
 
+@pytest.mark.parametrize("cell_side", [1, 256])
+def test_objects_of_very_different_sizes_across_cells(spark, cell_side):
+    random = np.random.default_rng(11)
+    found = [
+        (1, key, 0, 1.0, *random.integers(0, 150, 2).tolist(), *random.choice([2, 3, 9, 20], 2).tolist(), round(random.random(), 2))
+        for key in range(900)
+    ]
+    schema = f"image_id bigint, template_id bigint, rotation int, scale double, {matching.MATCH_SCHEMA}"
+    assert_rows(overlaps.best_explanations(frame(spark, found, schema), 20, cell_side), searches.unexplained(found))
+
+
 def test_detections_that_wind_through_many_cells(spark, tmp_path, tiny_batches):
     scattered = np.argwhere(np.random.default_rng(6).random((40, 40)) < 0.38) - 20
     anchors = [*scattered, *((step, 100 - step) for step in range(30, 130))]

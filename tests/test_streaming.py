@@ -88,6 +88,9 @@ def test_requests_wait_for_their_images(spark, awkward, tmp_path):
     assert_rows(
         feed(spark, awkward, tmp_path, table, "search_requests", "images"), searches.stream_request_answers(awkward)
     )
+    table.compact()
+    waiting = table.arrivals.rows().where("request_id IS NOT NULL").collect()
+    assert waiting and not {row.image_id for row in waiting} & set(awkward.images)
 
 
 def test_scans_are_assembled_and_corrected(spark, awkward, tmp_path):
