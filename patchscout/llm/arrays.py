@@ -161,7 +161,8 @@ class HashIndex:
         self._shift = 64 - bits
         self._keys = np.append(keys[order], ~np.uint64(0))
         self._rows = np.append(order, -1).astype(np.int32)
-        self._first = offsets_of(np.bincount((keys >> self._shift).view(np.int64), minlength=1 << bits)).astype(np.int32)
+        per_prefix = np.bincount((keys >> self._shift).view(np.int64), minlength=1 << bits)
+        self._first = offsets_of(per_prefix).astype(np.int32)
 
     def find(self, hashes: np.ndarray) -> np.ndarray:
         """The position of each hash in the table as it was given, or -1."""

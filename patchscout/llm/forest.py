@@ -36,7 +36,9 @@ class Forest(NamedTuple):
         return self.votes[trees, nodes].mean(axis=0)
 
 
-def grow_forest(spark: SparkSession, samples: np.ndarray, labels: np.ndarray, trees: int = 48, depth: int = 10) -> Forest:
+def grow_forest(
+    spark: SparkSession, samples: np.ndarray, labels: np.ndarray, trees: int = 48, depth: int = 10
+) -> Forest:
     """Grow each tree on a bootstrap sample of a bounded training set, with random features at each node."""
     shared = share(spark, (samples, labels))
 

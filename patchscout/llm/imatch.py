@@ -111,7 +111,8 @@ def _add_by_join(docs: DataFrame, lexicon: DataFrame, text: str, output: str, ke
         return {output: _signatures(hashed_words(texts), terms.holding(terms.values.view(np.uint64)), keep_rates)}
 
     digest = F.unhex(F.sha1(valid_text(text)))
-    terms = map_chunks(docs.select(digest, valid_text(text)).toDF("digest", "text"), list_terms, "digest binary, term long")
+    texts = docs.select(digest, valid_text(text)).toDF("digest", "text")
+    terms = map_chunks(texts, list_terms, "digest binary, term long")
     listed = terms.join(lexicon, "term", "left_semi").groupBy("digest").agg(F.collect_set("term").alias("terms"))
     listed = materialize(listed, "lexicon-terms")
     joined = docs.join(listed, digest == listed["digest"], "left")

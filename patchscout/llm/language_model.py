@@ -199,4 +199,5 @@ def _scored(encoded: DataFrame, network: Network) -> DataFrame:
         scores = shared.value.log_likelihoods(Ragged.of_bytes(chunk["symbols"], np.uint16))
         yield dict(zip(chunk.schema.names, chunk.columns)) | {"log_symbols": scores / math.log(10)}
 
-    return map_chunks(encoded.drop("uncommon"), score, f"{SUMS}, sweep long, log_symbols double", SYMBOL_BYTES_PER_CHUNK)
+    schema = f"{SUMS}, sweep long, log_symbols double"
+    return map_chunks(encoded.drop("uncommon"), score, schema, SYMBOL_BYTES_PER_CHUNK)

@@ -100,10 +100,11 @@ def near_duplicate_vectors(embeddings: DataFrame, settings: DescentSettings = De
 def _descend(points: DataFrame, truth: DataFrame, settings: DescentSettings) -> tuple[DataFrame, DataFrame]:
     """The final neighbour lists, and pairs of nodes that connect all that any link found on the way connects."""
     is_link = f"cosine >= {settings.threshold}"
+    share = f"1 / least(true_neighbors, {settings.max_neighbors})"
     figures = (
         f"count_if({is_link})",
         "ifnull(sum(1 + cosine), 0)",
-        f"ifnull(sum(1 / least(true_neighbors, {settings.max_neighbors})) FILTER (WHERE {is_link} AND true_links > 0), 0)",
+        f"ifnull(sum({share}) FILTER (WHERE {is_link} AND true_links > 0), 0)",
     )
     probes, found, proposals = truth.count(), _seeds(points, 0, settings), []
     graph, links, closeness = None, -1, 0.0
@@ -201,7 +202,8 @@ def _seeds(points: DataFrame, seed: int, settings: DescentSettings) -> DataFrame
 
 def _neighbors_of_neighbors(points: DataFrame, graph: DataFrame, seed: int, settings: DescentSettings) -> DataFrame:
     """Proposals from one local join. A host with many visitors receives them in several meetings."""
-    choice = Window.partitionBy("node").orderBy(F.col("cosine") < settings.threshold, F.xxhash64("neighbor", F.lit(seed)))
+    links_first = (F.col("cosine") < settings.threshold, F.xxhash64("neighbor", F.lit(seed)))
+    choice = Window.partitionBy("node").orderBy(*links_first)
     chosen = graph.withColumn("choice", F.row_number().over(choice)).where(F.col("choice") <= settings.visits)
     visits = chosen.select(F.col("neighbor").alias("host"), "node")
     sittings = visits.groupBy("host").agg(F.ceil(F.count("*") / settings.block_size).alias("sittings"))
@@ -262,7 +264,7 @@ def _with_link_counts(points: DataFrame, graph: DataFrame, settings: DescentSett
 
 
 def _true_links_of_probes(points: DataFrame, settings: DescentSettings) -> DataFrame:
-    """For those of a bounded sample of points that have any: ``true_neighbors``, and ``true_links`` with their copies."""
+    """``true_neighbors`` and, counting copies, ``true_links`` of the linked points among a bounded sample."""
     points = points.select("space", "node", "copies", "embedding")
     sample = fetch(points.orderBy(F.xxhash64("node")).limit(settings.probes)).combine_chunks().to_batches()
     by_space = {space: (rows["node"].to_numpy(), units) for batch in sample for space, rows, units in _by_space(batch)}

@@ -206,7 +206,8 @@ def _bucketed(listed: DataFrame, window: int) -> DataFrame:
         for some in bounded_slices(stretches.windows[hot], STRETCHES_PER_STEP):
             start, _, windows = stretches.take(hot[some])
             starts = ranges(start, windows)
-            single, lengths = Stretches(starts, np.zeros_like(starts), np.ones_like(starts)), np.full_like(starts, window)
+            single = Stretches(starts, np.zeros_like(starts), np.ones_like(starts))
+            lengths = np.full_like(starts, window)
             yield rows(hash_spans(data, starts, lengths), hot[some].repeat(windows), single, lengths)
 
     def run(chunk: pa.RecordBatch) -> Iterator[Columns]:

@@ -13,7 +13,7 @@ import re
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import pairwise, product
 from typing import NamedTuple
 
 import ahocorasick
@@ -31,7 +31,8 @@ from patchscout.llm.tasks import Columns, annotate, count_values, map_chunks
 # Candidate patterns, most specific first. Each has one group, the value, and suits both RE2 and Python.
 RULES = {
     "private_key": r"-----BEGIN[A-Z ]{0,20} PRIVATE KEY[A-Z ]{0,8}-----\s{0,8}((?:[^-]|-[^-])*[^\s-])",
-    "provider_token": r"\b((?:AKIA|ASIA)[0-9A-Z]{16,}|(?:gh[pousr]_|github_pat_|glpat-|xox[abprs]-|sk[-_]|AIza)[\w-]{16,}"
+    "provider_token": r"\b((?:AKIA|ASIA)[0-9A-Z]{16,}"
+    r"|(?:gh[pousr]_|github_pat_|glpat-|xox[abprs]-|sk[-_]|AIza)[\w-]{16,}"
     r"|eyJ[\w-]{8,}\.[\w-]{8,}\.[\w-]{8,})",
     "url_password": r"://[^\s:/@]{1,64}:([^\s/@]{3,256})@",
     "assignment": r"""(?i)(?:(?:key|token|secret|passw(?:or)?d|pwd|credential)\w{0,16}["']? {0,3}[:=]>? {0,3}["']?"""
@@ -43,10 +44,11 @@ RULES = {
 SECRET_CUES = re.compile(r"key|token|secret|passw|pwd|credential|bearer|auth|login|private")
 DIGEST_CUES = re.compile(r"commit|sha\d|md5|hash|checksum|digest|uuid|etag|revision|integrity|\bid\b|_id\b|public")
 EXAMPLE_CUES = re.compile(r"example|sample|dummy|placeholder|fake|\btest|your|replace|changeme|xxx|todo")
+WORD_CUES = (SECRET_CUES, DIGEST_CUES, EXAMPLE_CUES)
 CONFIG_PATHS = re.compile(r"\.env|config|settings|secret|credential|deploy|\.pem|\.ya?ml|\.ini")
 EXAMPLE_PATHS = re.compile(r"test|fixture|example|sample|docs?/|readme|\.lock|\.sum")
-PLACEHOLDER_WORDS = """access change config default dummy enter environ example false getenv here hidden insert none null
-    password placeholder redacted replace required sample secret settings string test token true value your""".split()
+PLACEHOLDER_WORDS = """access change config default dummy enter environ example false getenv here hidden insert none
+    null password placeholder redacted replace required sample secret settings string test token true value your""".split()
 
 REDACTION = "[SECRET]"
 CONTEXT_CHARS = 48
@@ -209,7 +211,7 @@ def _of_surroundings(candidate: Candidate) -> list[bool]:
     nearest = " ".join(before.split()[-3:])
     return [
         *(candidate.rule == rule for rule in RULES),
-        *(bool(cues.search(words)) for cues in (SECRET_CUES, DIGEST_CUES, EXAMPLE_CUES) for words in (nearest, before, after)),
+        *(bool(cues.search(words)) for cues, words in product(WORD_CUES, (nearest, before, after))),
         before.endswith(("'", '"')),
         *(bool(cues.search(path)) for cues in (CONFIG_PATHS, EXAMPLE_PATHS)),
     ]

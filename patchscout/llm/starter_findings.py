@@ -80,7 +80,7 @@ def _secret(rng: random.Random, words: Sequence[str]) -> str:
         [
             *[_assigned(rng, SECRET_NAMES, opaque)] * 3,
             _assigned(rng, SECRET_NAMES, chosen),
-            rng.choice(["AKIA", "ASIA"]) + _noise(rng, rng.choice([BASE32, string.ascii_uppercase + string.digits]), 16),
+            rng.choice(["AKIA", "ASIA"]) + _noise(rng, rng.choice([BASE32, f"{BASE32}0189"]), 16),
             prefix + _noise(rng, rng.choice([HEX, ALPHANUMERIC]), 20, 48),
             "eyJ" + ".".join(_noise(rng, ALPHANUMERIC + "-_", 16, 60) for _ in range(3)),
             f"Authorization: Bearer {opaque}",

@@ -104,7 +104,9 @@ def swap_identities(texts: pa.Array, identity_terms: Sequence[Sequence[str]] = I
     return pc.replace_with_mask(texts, mentions, pa.array(map(swapped, texts.filter(mentions).to_pylist()), texts.type))
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()) -> ToxicityModel:
+def train_toxicity(
+    docs: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()
+) -> ToxicityModel:
     """Fit the model to the texts of at most ``max_labels`` ids of ``labels``, chosen by a hash of the id.
 
     A null id or ``toxic`` is no label, and an id with several labels is toxic if any says so. A
@@ -134,7 +136,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySetting
         columns, values = (Ragged.of_lists(rows[f"{name}_{part}"].combine_chunks()) for part in ("columns", "values"))
         return SparseRows(columns.owners(), columns.values.astype(np.intp), values.values, (len(rows), len(chosen)))
 
-    return ToxicityModel(HashIndex(chosen), *_fit(matrix("given"), matrix("changed"), rows["toxic"].to_numpy(), settings))
+    weights, bias = _fit(matrix("given"), matrix("changed"), rows["toxic"].to_numpy(), settings)
+    return ToxicityModel(HashIndex(chosen), weights, bias)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -173,7 +176,8 @@ def _evidence(texts: pa.Array, features: HashIndex, width: int) -> SparseRows:
 
 
 def _difference(left: SparseRows, right: SparseRows) -> SparseRows:
-    cells, codes = np.unique(np.append(*(side.rows << 32 | side.columns for side in (left, right))), return_inverse=True)
+    entries = np.append(left.rows << 32 | left.columns, right.rows << 32 | right.columns)
+    cells, codes = np.unique(entries, return_inverse=True)
     values = np.bincount(codes, np.append(left.values, -right.values), len(cells))
     cells, values = cells[values != 0], values[values != 0]
     return SparseRows(cells >> 32, cells & 0xFFFFFFFF, values, left.shape)
@@ -198,7 +202,9 @@ def _sigmoid(logits: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(logits / 2)
 
 
-def _fit(given: SparseRows, changed: SparseRows, toxic: np.ndarray, settings: ToxicitySettings) -> tuple[np.ndarray, float]:
+def _fit(
+    given: SparseRows, changed: SparseRows, toxic: np.ndarray, settings: ToxicitySettings
+) -> tuple[np.ndarray, float]:
     """Accelerated projected gradient descent, with a step for each weight from a bound on its curvature.
 
     ``changed`` holds what the swap takes from each row. A few imagined clean texts keep the bias finite.
@@ -212,7 +218,8 @@ def _fit(given: SparseRows, changed: SparseRows, toxic: np.ndarray, settings: To
     for iteration in range(settings.iterations):
         weights, bias = ahead[:-1], ahead[-1]
         errors = _sigmoid(given @ weights + bias) - toxic
-        penalties = settings.sparsity + settings.ridge * weights + pairing * (changed.transposed() @ (changed @ weights))
+        unfairness = pairing * (changed.transposed() @ (changed @ weights))
+        penalties = settings.sparsity + settings.ridge * weights + unfairness
         gradient = np.append(given.transposed() @ errors + penalties, errors.sum() + _sigmoid(bias) - 0.05)
         current, previous = np.maximum(ahead - gradient / curvature, floor), current
         ahead = current + iteration / (iteration + 3) * (current - previous)

@@ -65,7 +65,8 @@ def test_unreachable_targets_end_at_the_least_squares_optimum(spark):
 
 
 def test_odd_rows(spark, classifier):
-    assert train_domain_classifier(odd_documents(spark).withColumn("domain", F.col("lang"))).domains == ["aa", "bb", "cc"]
+    labelled = odd_documents(spark).withColumn("domain", F.col("lang"))
+    assert train_domain_classifier(labelled).domains == ["aa", "bb", "cc"]
     odd = predict_domains(odd_documents(spark), classifier)
     rates = fit_rates(odd, odd.tokens)
     sizes = {doc_id: len(words_of(text)) for doc_id, text in odd_texts().items()}
