@@ -220,7 +220,8 @@ class Stack:
         if (across, down) == (self.across, self.down):
             return self
         left, top = self.across.start, self.down.start
-        return Stack(self.grays[:, down.start - top : down.stop - top, across.start - left : across.stop - left], across, down)
+        grays = self.grays[:, down.start - top : down.stop - top, across.start - left : across.stop - left]
+        return Stack(grays, across, down)
 
     def tiles(self, step: int, reach_x: int, reach_y: int, margin: int) -> Iterator[Stack]:
         """Smaller tiles that hold every window anchored within ``margin`` of what they own."""

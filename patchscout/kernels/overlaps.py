@@ -61,7 +61,8 @@ def _covered_squares(cells: np.ndarray, starts: np.ndarray, stops: np.ndarray) -
     across, down = (stops - 1) // sides[cells] - first + 1
     owners = np.arange(len(cells)).repeat(across * down)
     row, column = np.divmod(places_in_runs(across * down), across[owners])
-    return owners, cells[owners] << 40 | (first[0, owners] + column) % (1 << 20) << 20 | (first[1, owners] + row) % (1 << 20)
+    x, y = (first[:, owners] + (column, row)) % (1 << 20)
+    return owners, cells[owners] << 40 | x << 20 | y
 
 
 def _decide(fates: np.ndarray, pending: np.ndarray, weaker: np.ndarray, stronger: np.ndarray, home: np.ndarray) -> None:

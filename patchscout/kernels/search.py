@@ -135,9 +135,11 @@ def screened_matches(stack: Stack, pattern: Pattern, success_rate: int, screen:
     stride = stack.grays.shape[2]
     length = len(flat) - (pattern.height - 1) * stride - pattern.width + 1
     counted = votes.ravel()[:length]
-    for bright, dark in zip(*((pixels // pattern.width * stride + pixels % pattern.width).tolist() for pixels in screen[:2])):
+    offsets = [(pixels // pattern.width * stride + pixels % pattern.width).tolist() for pixels in screen[:2]]
+    for bright, dark in zip(*offsets):
         counted += (flat[bright : bright + length] > flat[dark : dark + length]).view(np.uint8)
-    passed = votes[:, :rows, :columns] >= (len(screen.bright) - screen.allowance if pattern.contrast else SCREEN_PAIRS + 1)
+    needed = len(screen.bright) - screen.allowance if pattern.contrast else SCREEN_PAIRS + 1
+    passed = votes[:, :rows, :columns] >= needed
     if stack.has_holes():
         passed &= stack.complete(pattern)
     found = _matches_among(stack, pattern, passed, success_rate)

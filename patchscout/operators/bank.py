@@ -182,7 +182,9 @@ class TemplateBank:
         """Full-size tiles within which a search through all levels is exact."""
         return self.tiling(margin=pyramid_margin(self.settings.levels, min(self.largest)))
 
-    def scan_tiles(self, tiles: DataFrame, kernel: TileKernel, schema: str, narrowing: Narrowing = EVERYWHERE) -> DataFrame:
+    def scan_tiles(
+        self, tiles: DataFrame, kernel: TileKernel, schema: str, narrowing: Narrowing = EVERYWHERE
+    ) -> DataFrame:
         """Run a kernel over stacks of tiles with each bounded group of variants in turn."""
         visitor, broadcast = _Visitor(kernel, narrowing, self.settings, self.masked), self._broadcast
         keys = other_columns(tiles, *TILE_COLUMNS, *narrowing.columns)
@@ -191,7 +193,9 @@ class TemplateBank:
             return map_batches(queued, _BlockScanner(visitor), schema, keys)
         return map_batches(tiles, lambda batch: visitor.visit(batch, range(len(batch)), broadcast.value), schema, keys)
 
-    def scan(self, tiles: DataFrame, kernel: VariantKernel, schema: str, narrowing: Narrowing = EVERYWHERE) -> DataFrame:
+    def scan(
+        self, tiles: DataFrame, kernel: VariantKernel, schema: str, narrowing: Narrowing = EVERYWHERE
+    ) -> DataFrame:
         """Run a kernel for every stack of tiles and variant; its pieces name their tile by ``layer``.
 
         Rows have the raster's keys, the template's key, ``rotation``, ``scale`` and the kernel's columns.

@@ -46,7 +46,8 @@ def correlation_filters(reviews: DataFrame, images: DataFrame, templates: DataFr
         products = _weighted_sums(blocks.join(unsolved.select("template_id", "direction"), "template_id"))
         stepped = advance(unsolved.join(products, "template_id"), _next_step, *state.columns[-5:])
         state = checkpoint(stepped.union(state.where("energy <= goal")))
-    weights = state.selectExpr(*FILTER, "weights[size] AS bias", "posexplode(slice(weights, 1, size)) AS (place, weight)")
+    each_weight = "posexplode(slice(weights, 1, size)) AS (place, weight)"
+    weights = state.selectExpr(*FILTER, "weights[size] AS bias", each_weight)
     offsets = ("place % width AS dx", "int(place div width) AS dy")
     return weights.selectExpr("template_id", *offsets, "weight", "bias", "review_count")
 
@@ -67,7 +68,7 @@ def _blocks(reviews: DataFrame, images: DataFrame, templates: DataFrame) -> Data
     windows = map_windows(decided_placements(reviews), images, templates, describe, schema).where("coef IS NOT NULL")
     examples = windows.selectExpr("template_id", "width", "size(window) AS size", "review_id", "is_match", "window")
     numbered = map_batches(examples.sortWithinPartitions("template_id"), number, "block bigint", examples.columns)
-    example = "struct(window, if(is_match, 1D, -1D) AS factor, pmod(xxhash64(review_id), 1000000007) / 1000000007 AS draw)"
+    example = "struct(window, if(is_match, 1D, -1D) AS factor, xxhash64(review_id) / pow(2, 64) + 0.5 AS draw)"
     grouped = numbered.groupBy(*FILTER[:-1], "block").agg(F.expr(f"collect_list({example}) AS examples"))
     lists = (f"examples.{name} AS {name}s" for name in ("window", "factor", "draw"))
     return grouped.selectExpr(*FILTER[:-1], *lists)

@@ -59,7 +59,8 @@ def frame_shifts(images: DataFrame, radius: int = 3) -> DataFrame:
     sums = ("pixels", "total", "squares", "template_total", "template_squares", "products")
 
     def band_sums(image: dict, before: dict) -> Iterator[Piece]:
-        grays, pattern = lum3_of(image).astype(np.int64), lum3_of(before)[radius:-radius, radius:-radius].astype(np.int64)
+        grays = lum3_of(image).astype(np.int64)
+        pattern = lum3_of(before)[radius:-radius, radius:-radius].astype(np.int64)
         totals = box_totals(summed_area(np.array([grays, grays * grays])), *pattern.shape[::-1]).reshape(2, -1)
         products = np.einsum("yxij,ij->yx", sliding_window_view(grays, pattern.shape), pattern)
         dy, dx = np.indices(products.shape).reshape(2, -1) - radius
@@ -69,7 +70,8 @@ def frame_shifts(images: DataFrame, radius: int = 3) -> DataFrame:
     pair = ["image_id", "previous_id", "camera_id"]
     schema = ", ".join(["dx int, dy int", *(f"{name} bigint" for name in sums)])
     parts = map_rows(_paired_bands(images, radius), band_sums, ["image", "before"], schema, pair)
-    totals = spread(parts, *pair).groupBy(*pair, "dx", "dy").agg(*(F.sum(name).cast("decimal(18)").alias(name) for name in sums))
+    exact_sums = (F.sum(name).cast("decimal(18)").alias(name) for name in sums)
+    totals = spread(parts, *pair).groupBy(*pair, "dx", "dy").agg(*exact_sums)
     contrasts = (f"sqrt(pixels * {side}squares - {side}total * {side}total)" for side in ("", "template_"))
     ratio = f"try_divide(double(pixels * products - total * template_total), {' * '.join(contrasts)})"
     scored = totals.selectExpr("*", "abs(dx) + abs(dy) AS distance", f"{ratio} / greatest(abs({ratio}), 1) AS coef")
@@ -80,9 +82,11 @@ def frame_shifts(images: DataFrame, radius: int = 3) -> DataFrame:
 def _paired_bands(images: DataFrame, radius: int) -> DataFrame:
     """For consecutive frames of one size, the same lines of the ``image`` and of the one ``before``, band by band."""
     pair, border = ["image_id", "previous_id", "camera_id"], 2 * radius
-    sizes = images.select("image_id", "image.width", "image.height").where(f"least(width, height) > {border}").distinct()
+    headers = images.select("image_id", "image.width", "image.height")
+    sizes = headers.where(f"least(width, height) > {border}").distinct()
     frames = number_frames(images).selectExpr("image_id", "previous.image_id AS previous_id", "camera_id")
-    pairs = frames.join(sizes, "image_id").join(sizes.toDF("previous_id", "width", "height"), ["previous_id", "width", "height"])
+    same_size = ["previous_id", "width", "height"]
+    pairs = frames.join(sizes, "image_id").join(sizes.toDF(*same_size), same_size)
     members = pairs.withColumn("member", F.explode(F.array("image_id", "previous_id")))
     step, line = f"greatest({BAND_PIXELS} div width, {border})", "width * image.n_channels"
     data = F.expr(f"substring(image.data, top * {line} + 1, lines * {line})")
@@ -92,5 +96,6 @@ def _paired_bands(images: DataFrame, radius: int) -> DataFrame:
         .withColumn("lines", F.expr(f"int(least({step} + {border}, height - top))"))
         .withColumn("band", F.col("image").withField("data", data).withField("height", F.col("lines")))
     )
-    both = (F.expr(f"first(band) FILTER (WHERE member = {key}) AS {name}") for key, name in zip(pair, ("image", "before")))
+    roles = {"image": "image_id", "before": "previous_id"}
+    both = (F.expr(f"first(band) FILTER (WHERE member = {key}) AS {role}") for role, key in roles.items())
     return spread(bands.select(*pair, "top", "member", "band"), *pair, "top").groupBy(*pair, "top").agg(*both)

@@ -92,7 +92,8 @@ def keep_listed(rows: DataFrame, listing: DataFrame, key: str, max_broadcast: in
     if count <= max_broadcast:
         return in_range.join(F.broadcast(ids), key, "left_semi").select(*rows.columns)
     hot = HotKeys(in_range, [key])
-    return hot.split(in_range, *rows.columns).join(hot.lookup_side(ids), hot.salted_keys, "left_semi").select(*rows.columns)
+    salted = hot.split(in_range, *rows.columns)
+    return salted.join(hot.lookup_side(ids), hot.salted_keys, "left_semi").select(*rows.columns)
 
 
 def _in_blocks_and_lanes(

@@ -141,7 +141,8 @@ def _stack_bundles(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, Stack, i
         for some in map(list, batched(alike, max(STACK_PIXELS // (width * (down.stop - down.start)), 1))):
             stack = Stack(np.array([grays[row] for row in owners[some]]), Span(width, 0, width, 0, width), down)
             probes = bundles.field("probes").take(some)
-            yield owners[some], stack, template_id, template, as_records(probes.flatten(), layer=probes.value_parent_indices())
+            records = as_records(probes.flatten(), layer=probes.value_parent_indices())
+            yield owners[some], stack, template_id, template, records
 
 
 def _own_windows(stack: Stack, pattern: Pattern, probes: np.ndarray) -> np.ndarray:

@@ -12,6 +12,7 @@ from patchscout.sources.change_log import ChangeLog
 from patchscout.sources.storage import checkpoint
 
 VERSION = ["origin", "arrived_at", "image_id"]
+ORIGIN_HASH = "xxhash64(origin) AS origin_hash"
 SCHEMA = """origin string, origin_hash bigint, arrived_at timestamp, image_id bigint,
             template_id bigint, rotation int, scale double, x int, y int, coef double"""
 
@@ -33,9 +34,9 @@ class MatchTable:
     def upsert(self, images: DataFrame) -> None:
         """Apply a batch of images. Only their origins' versions are looked up, and only new winners are searched."""
         offered = images.select("image.origin", "arrived_at", "image_id", "image").where("origin IS NOT NULL")
-        news = offered.selectExpr(*VERSION, "xxhash64(origin) AS origin_hash", "false AS stored")
+        news = offered.selectExpr(*VERSION, ORIGIN_HASH, "false AS stored")
         versions = news.unionByName(keep_listed(self._versions(), news, "origin_hash"))
-        winners = checkpoint(_newest(versions).where("NOT stored").selectExpr(*VERSION, "xxhash64(origin) AS origin_hash"))
+        winners = checkpoint(_newest(versions).where("NOT stored").selectExpr(*VERSION, ORIGIN_HASH))
         if not winners.isEmpty():
             matches = find_matches(keep_listed(offered, winners, "image_id"), self.bank)
             matches = matches.drop("template_width", "template_height", "used_pixels")

@@ -62,7 +62,8 @@ def search_suggested_regions(spark: SparkSession, data_dir: str, output: str | N
     regions = checkpoint(reports.usual_regions(load(spark, data_dir, "match_reports")).drop("report_count"))
     images = load(spark, data_dir, "images").select("image_id", "camera_id", "image")
     matches = matching.find_matches(images, load_bank(spark, data_dir), region=regions)
-    marked = matches.join(regions.select(*series, F.lit(True).alias("narrowed")), series, "left").fillna(False, "narrowed")
+    narrowed = regions.select(*series, F.lit(True).alias("narrowed"))
+    marked = matches.join(narrowed, series, "left").fillna(False, "narrowed")
     return write_table(marked.select("image_id", "template_id", "x", "y", "coef", "narrowed"), output)
 
 

@@ -94,7 +94,8 @@ class Sightings(StreamedTable):
     def within_reach(self, spells: DataFrame) -> DataFrame:
         """The stored sightings that new spells of their own camera and template could join."""
         gap = F.expr(f"INTERVAL {SIGHTING_GAP_SECONDS} SECONDS")
-        reach = spells.groupBy(*SERIES).agg((F.min("first_seen") - gap).alias("since"), (F.max("last_seen") + gap).alias("until"))
+        since, until = (F.min("first_seen") - gap).alias("since"), (F.max("last_seen") + gap).alias("until")
+        reach = spells.groupBy(*SERIES).agg(since, until)
         (earliest,) = reach.selectExpr("unix_micros(min(since))").first()
         recent = self.log.rows().where(F.col("last_seen") >= F.timestamp_micros(F.lit(earliest).cast("bigint")))
 

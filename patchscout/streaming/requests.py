@@ -46,8 +46,8 @@ class RequestAnswers(StreamedTable):
     def compact(self) -> None:
         """Also fold the arrivals into one commit ordered by image, keeping only the requests that still wait."""
         super().compact()
-        unanswered = {commit.label for commit in self.arrivals.output.commits()} - {commit.label for commit in self.log.output.commits()}
-        if not unanswered:
+        arrived, answered = ({commit.label for commit in log.output.commits()} for log in (self.arrivals, self.log))
+        if arrived <= answered:
             requests, images = _by_kind(self.arrivals.rows().drop("commit"))
             needed = requests.join(images, "image_id", "left_anti").unionByName(images, allowMissingColumns=True)
             self.arrivals.compact(needed.repartitionByRange("image_id", "request_id"))

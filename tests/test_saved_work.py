@@ -103,7 +103,8 @@ def test_a_large_correlation_filter_needs_no_gram_matrix(spark):
     places = [(0, 0, True), (40, 9, False), (100, 50, True), (170, 70, False)]
     schema = "review_id bigint, image_id bigint, template_id bigint, x int, y int, is_match boolean"
     reviews = frame(spark, [(index, 0, 0, *place) for index, place in enumerate(places)], schema)
-    learned = filters.correlation_filters(reviews, image_rows(spark, [NOISE]), template_rows(spark, [NOISE[:128, :128]]))
+    templates = template_rows(spark, [NOISE[:128, :128]])
+    learned = filters.correlation_filters(reviews, image_rows(spark, [NOISE]), templates)
     rows = learned.orderBy("dy", "dx").collect()
     weights = np.array([*(row.weight for row in rows), rows[0].bias])
     windows = np.array([NOISE[y : y + 128, x : x + 128].ravel() for x, y, _ in places], float)

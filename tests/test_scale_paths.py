@@ -152,12 +152,11 @@ def test_filters_converge_from_a_sample_of_the_windows(spark, tmp_path, monkeypa
     monkeypatch.setattr(filters, "SAMPLE_PIXELS", sample_pixels)
     monkeypatch.setattr(filters, "BLOCK_PIXELS", 50)
     picture = np.random.default_rng(10).integers(0, 256, (12, 12))
-    reviews = [
-        {"review_id": key, "image_id": 1, "template_id": int(key > 0), "x": key % 10, "y": key // 10, "is_match": key % 3 == 0}
-        for key in range(100)
-    ]
+    places = [{"image_id": 1, "template_id": int(key > 0), "x": key % 10, "y": key // 10} for key in range(100)]
+    reviews = [{"review_id": key, **place, "is_match": key % 3 == 0} for key, place in enumerate(places)]
     templates = [{"template_id": key, "image": image_struct(picture[:2, :2])} for key in (0, 1)]
-    tables = tables_of(tmp_path, images=[{"image_id": 1, "image": image_struct(picture)}], reviews=reviews, templates=templates)
+    images = [{"image_id": 1, "image": image_struct(picture)}]
+    tables = tables_of(tmp_path, images=images, reviews=reviews, templates=templates)
     assert_rows(learning.learn_correlation_filters(spark, tables.folder), records.learn_correlation_filters(tables))
 
 
@@ -235,10 +234,8 @@ def test_suppression_across_cells_sizes_and_batches(spark, tmp_path, tiny_batche
 @pytest.mark.parametrize("cell_side", [1, 256])
 def test_objects_of_very_different_sizes_across_cells(spark, cell_side):
     random = np.random.default_rng(11)
-    found = [
-        (1, key, 0, 1.0, *random.integers(0, 150, 2).tolist(), *random.choice([2, 3, 9, 20], 2).tolist(), round(random.random(), 2))
-        for key in range(900)
-    ]
+    boxes = np.hstack([random.integers(0, 150, (900, 2)), random.choice([2, 3, 9, 20], (900, 2))]).tolist()
+    found = [(1, key, 0, 1.0, *box, round(random.random(), 2)) for key, box in enumerate(boxes)]
     schema = f"image_id bigint, template_id bigint, rotation int, scale double, {matching.MATCH_SCHEMA}"
     assert_rows(overlaps.best_explanations(frame(spark, found, schema), 20, cell_side), searches.unexplained(found))
 
