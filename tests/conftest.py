@@ -33,11 +33,17 @@ def awkward(spark, tmp_path_factory):
     return Tables(AwkwardTables(seed=1).write(tmp_path_factory.mktemp("awkward")))
 
 
+def sample_tables(name: str) -> Tables:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return Tables(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def small():
-    return Tables(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium():
-    return Tables(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return sample_tables("sf0.01")

@@ -12,7 +12,7 @@ from patchscout.plans import exports, images, search
 from patchscout.plans.inputs import load_bank
 from patchscout.plans.match_table import MatchTable
 from patchscout.settings import FULL_SIZE
-from patchscout.sources import png_files
+from patchscout.sources import png_files, storage
 from patchscout.sources.storage import Output, file_writer, read_table, shared_folder, write_table
 from patchscout.sources.tables import load
 from tests.brute_force import basics, searches
@@ -73,6 +73,23 @@ def test_a_cluster_must_name_a_shared_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_paths_without_a_scheme_lie_on_the_default_file_system(spark, monkeypatch):
+    assert storage.qualified("/data/out/") == "file:/data/out"
+    monkeypatch.setattr(storage, "_hadoop_working_directory", lambda: "hdfs://names:8020/user/someone")
+    locations = [storage.qualified(path) for path in ("/data/out/", "out", "file:/mounted")]
+    assert locations == ["hdfs://names:8020/data/out", "hdfs://names:8020/user/someone/out", "file:/mounted"]
+
+
+@pytest.mark.parametrize("job", [exports.export_match_crops, exports.draw_match_boxes, exports.export_score_pngs])
+def test_after_a_rerun_every_earlier_file_is_in_a_superseded_commit(spark, small, awkward, tmp_path, job):
+    job(spark, awkward.folder, str(tmp_path))
+    earlier = set(tmp_path.rglob("*.png"))
+    count = job(spark, small.folder, str(tmp_path)).count()
+    (superseded,) = Output(tmp_path).superseded()
+    assert set(local_path(superseded).rglob("*.png")) == earlier
+    assert len(set(tmp_path.rglob("*.png")) - earlier) == count > 0
+
+
 def test_one_pyramid_level_can_be_read_alone(spark, awkward, tmp_path):
     images.image_pyramid(spark, awkward.folder, str(tmp_path))
     expected = sum(basics.halve(image).size for image in awkward.images.values())
