@@ -31,7 +31,7 @@ from patchscout.llm.tokenization import TOKEN_TYPE, TextEncoder
 
 PIECES = """doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long,
     size_class int, ids binary"""
-TEXT_BYTES_PER_CHUNK = 6 << 20
+TEXT_BYTES_PER_CHUNK = 4 << 20
 SEQUENCES_PER_BATCH = 256
 END_TO_END = 0
 

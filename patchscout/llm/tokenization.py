@@ -9,14 +9,15 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from patchscout.llm.arrays import Ragged, offsets_of
+from patchscout.llm.arrays import HashIndex, Ragged, dense_codes, offsets_of
+from patchscout.llm.words import find_runs, hash_spans, outside_white_space
 
 TOKEN_TYPE = "<u4"
-CACHED_WORDS = 750_000
+CACHED_WORDS = 1_000_000
 STRINGS_PER_CALL = 256
+SEPARATOR = "\x7f"
 SPACING_PROBE = " It's one\ttest,  of\r\nwhite \x0b\x0c space: 12 34 . . naïve ́x\n"
 
 
@@ -29,29 +30,45 @@ class TextEncoder:
     """Encodes texts exactly as the tokenizer does without special tokens.
 
     A tokenizer that drops white space gives a text the ids of its words. Then only words that are
-    not among the first ``cached_words`` distinct ones go through it, which is several times faster.
+    not cached go through it, which is several times faster. The cache closes at ``cached_words``.
     """
 
     def __init__(self, path: str, cached_words: int = CACHED_WORDS):
         self._definition = Path(path).read_text(encoding="utf-8")
         self._capacity = cached_words
         self._tokenizer = None
-        self._words = pa.array([], pa.string())
-        self._ids = Ragged.of_rows([], TOKEN_TYPE)
+        self._hashes, self._ids = np.empty(0, np.uint64), Ragged.of_rows([], TOKEN_TYPE)
+        self._cache = HashIndex(self._hashes)
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text. None may be null."""
         if not np.array_equal(self._encode([SPACING_PROBE]).values, self._encode(SPACING_PROBE.split()).values):
             return self._encode(texts.to_pylist())
-        words = pc.ascii_split_whitespace(texts.cast(pa.string()))
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, words.flatten()]).dictionary_encode()
-        new = self._encode(coded.dictionary[known:].to_pylist())
-        offsets = np.append(self._ids.offsets, self._ids.offsets[-1] + new.offsets[1:])
-        table = Ragged(np.append(self._ids.values, new.values), offsets)
-        self._words, self._ids = coded.dictionary[: self._capacity], table.between(0, self._capacity)
-        ids = table.take(coded.indices.to_numpy()[known:])
-        return Ragged(ids.values, ids.offsets[offsets_of(words.value_lengths().to_numpy())])
+        data = Ragged.of_bytes(texts)
+        starts, lengths = find_runs(data, outside_white_space(data.values))
+        hashes = hash_spans(data.values, starts.values, lengths)
+        rows = self._cache.find(hashes).astype(np.intp)
+        missing = np.flatnonzero(rows < 0)
+        new_hashes, codes = dense_codes(hashes[missing])
+        examples, raw = np.empty(len(new_hashes), np.intp), data.values.tobytes()
+        examples[codes], rows[missing] = missing, len(self._ids) + codes
+        spans = zip(starts.values[examples].tolist(), lengths[examples].tolist())
+        words = (raw[start : start + length].decode() for start, length in spans)
+        parts = [self._ids, *map(self._encode_words, batched(words, STRINGS_PER_CALL))]
+        sizes = np.concatenate([part.lengths for part in parts])
+        table = Ragged(np.concatenate([part.values for part in parts]), offsets_of(sizes))
+        if len(self._ids) < self._capacity:
+            self._hashes, self._ids = np.append(self._hashes, new_hashes), table
+            self._cache = HashIndex(self._hashes)
+        ids = table.take(rows)
+        return Ragged(ids.values, ids.offsets[starts.offsets])
+
+    def _encode_words(self, words: Sequence[str]) -> Ragged:
+        """Encode the words as one text with a rare word after each, unless that word's id does not tell them apart."""
+        separator, ids = self._encode([SEPARATOR, "".join(f"{word} {SEPARATOR} " for word in words)])
+        if len(separator) != 1 or np.count_nonzero(ids == separator) != len(words):
+            return self._encode(words)
+        return Ragged(ids, np.append(0, np.flatnonzero(ids == separator) + 1)).where(ids != separator)
 
     def _encode(self, strings: Sequence[str]) -> Ragged:
         if self._tokenizer is None:

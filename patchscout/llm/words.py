@@ -38,11 +38,15 @@ def find_runs(texts: Ragged, inside: np.ndarray) -> tuple[Ragged, np.ndarray]:
     return Ragged(starts, np.searchsorted(starts, texts.offsets)), lengths
 
 
+def outside_white_space(data: np.ndarray) -> np.ndarray:
+    """Which bytes are not ASCII white space."""
+    return (data != 0x20) & ((data < 0x09) | (data > 0x0D))
+
+
 def find_words(texts: pa.Array) -> tuple[np.ndarray, Ragged, np.ndarray]:
     """The bytes with A-Z in lower case, and the starts and lengths of the words between ASCII white space."""
     lowered = Ragged.of_bytes(pc.ascii_lower(texts))
-    data = lowered.values
-    return data, *find_runs(lowered, (data != 0x20) & ((data < 0x09) | (data > 0x0D)))
+    return lowered.values, *find_runs(lowered, outside_white_space(lowered.values))
 
 
 def hashed_words(texts: pa.Array) -> Ragged:

@@ -41,7 +41,7 @@ def sequences_of(pieces, capacity):
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_the_word_cache_changes_no_id(name):
     rng = random.Random(0)
-    parts = [*" \t\n\x0b\x0c\r\x1c\x85  'sStT.,1éİΣς́‍\U0001f600中", "<|endoftext|>", "ll", "word"]
+    parts = [*" \t\n\x0b\x0c\r\x1c\x7f\x85  'sStT.,1éİΣς́‍\U0001f600中", "<|endoftext|>", "ll", "word"]
     tokenizer, encoder = Tokenizer.from_file(tokenizer_file(name)), TextEncoder(tokenizer_file(name), cached_words=300)
     for _ in range(3):
         texts = ["".join(rng.choices(parts, k=rng.randrange(40))) for _ in range(400)]
