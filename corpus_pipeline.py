@@ -8,6 +8,8 @@ table passes through every stage as an empty table, and long texts are processed
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,9 +26,12 @@ from patchscout.llm.tokenization import tokenizer_file
 
 MIN_LANGUAGE_SCORE = 0.65
 
+# A text that no learned language can code in fewer bits than its own bytes is in none of them.
+MAX_BITS_PER_BYTE = 8
+
 
 def keep_clear_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts without letters or a clear language, ties included, and set ``lang`` to the prediction.
+    """Drop the texts without letters or a clear, known language, ties included, and set ``lang`` to the prediction.
 
     The languages are learned from the rows that have a ``lang``. If none has, nothing can be judged,
     and every text with a letter stays as it is. Repeated rows and null ids pass.
@@ -35,7 +40,8 @@ def keep_clear_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     models = learn_languages(docs)
     if not models.trees:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    clear = identify_languages(docs, models).where(F.col("score") >= MIN_LANGUAGE_SCORE)
+    is_clear = (F.col("score") >= MIN_LANGUAGE_SCORE) & (F.col("bits_per_byte") < MAX_BITS_PER_BYTE)
+    clear = identify_languages(docs, models).where(is_clear)
     return clear.withColumn("lang", F.col("lang_pred")).select(*DOCUMENT_COLUMNS)
 
 
@@ -83,3 +89,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on a folder of tables and write its pieces to a new folder."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("tables", help="the folder of documents.parquet and labels.parquet")
+    parser.add_argument("output")
+    args = parser.parse_args()
+    run(SparkSession.builder.appName("corpus pipeline").getOrCreate(), args.tables).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -35,7 +35,7 @@ def test_the_filters_act_on_planted_cases_and_keep_clean_documents(spark, small)
     clean = [(at, prose(at, 150, name), name) for at, name in enumerate([*SYLLABLES] * 10)]
     leak = f"{prose(99, 50)} password=9f86d081884c7d659a {prose(98, 50)}"
     copies = [(101, clean[0][1], "aa"), (102, edited(clean[1][1], 0, 1), "bb")]
-    planted = [(100, "1 2 3", "aa"), *copies, (103, leak, None)]
+    planted = [(100, "1 2 3", "aa"), *copies, (103, leak, None), (104, "λόγος άγνωστος " * 9, None)]
     docs = documents(spark, clean + planted)
     for _, stage in corpus_pipeline.STAGES[:3]:
         docs = spark.createDataFrame(stage(spark, docs, small.folder).toArrow())
