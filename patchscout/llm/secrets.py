@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patchscout.llm.cluster import fetch, share
+from patchscout.llm.cluster import fetch, materialize, share
 from patchscout.llm.corpus import valid_text
 from patchscout.llm.forest import Forest, grow_forest
 from patchscout.llm.tasks import Columns, annotate, count_values, map_chunks
@@ -77,16 +77,17 @@ class SecretFilter:
     dictionary: ahocorasick.Automaton
 
 
-def common_words(docs: DataFrame, size: int = 20_000) -> list[str]:
-    """The ``size`` most frequent words of 4 to 24 letters in all texts, in lower case."""
+def common_words(docs: DataFrame, rarest: int = 200_000) -> list[str]:
+    """The lower-case words of 4 to 24 letters that make up at least one in ``rarest`` of all, so at most that many."""
 
     def words_of(chunk: pa.RecordBatch) -> pa.Array:
         words = pc.ascii_split_whitespace(pc.utf8_lower(chunk["text"])).flatten()
         return words.filter(pc.utf8_is_alpha(words))
 
     counts = count_values(docs.select(valid_text().alias("text")), words_of, "string")
-    ranked = counts.where(F.length("value").between(4, 24)).orderBy(F.desc("count"), "value")
-    return fetch(ranked.limit(size))["value"].to_pylist()
+    counts = materialize(counts.where(F.length("value").between(4, 24)), "dictionary")
+    total = counts.agg(F.sum("count")).first()[0] or 0
+    return sorted(fetch(counts.where(F.col("count") >= total / rarest))["value"].to_pylist())
 
 
 def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
