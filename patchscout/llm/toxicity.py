@@ -184,7 +184,7 @@ def _difference(left: SparseRows, right: SparseRows) -> SparseRows:
 
 
 def _telling_features(taught: DataFrame, limit: int) -> np.ndarray:
-    """The features whose texts are toxic most clearly beyond chance."""
+    """Of the features that at least triple the odds of a toxic text, those most clearly beyond chance."""
 
     def marked_features(chunk: pa.RecordBatch) -> np.ndarray:
         features = _hashed_features(chunk["text"])[0].sorted_sets()
@@ -194,7 +194,8 @@ def _telling_features(taught: DataFrame, limit: int) -> np.ndarray:
     counts = count_values(taught, marked_features, "long").groupBy(F.expr("value & -2 AS feature"))
     counts = counts.agg(F.expr("sum(count * (value & 1)) AS toxic"), F.expr("sum(count) AS texts"))
     excess = (F.col("toxic") - rate * F.col("texts")) / F.sqrt("texts")
-    best = counts.where((F.col("toxic") > 1) & (excess > 0)).orderBy(excess.desc(), "feature").limit(limit)
+    triples = F.col("toxic") * (1 - rate) > 3 * rate * (F.col("texts") - F.col("toxic"))
+    best = counts.where((F.col("toxic") > 1) & triples).orderBy(excess.desc(), "feature").limit(limit)
     return fetch(best)["feature"].to_numpy().view(np.uint64)
 
 
