@@ -5,6 +5,7 @@ from __future__ import annotations
 import pickle
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
@@ -16,6 +17,8 @@ from patchscout.sources.storage import store, workspace
 MAX_BROADCAST_ROWS = 1_000_000
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_intermediates: ContextVar[list[str] | None] = ContextVar("intermediates", default=None)
+
 
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
@@ -30,8 +33,32 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
 
 def materialize(rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """The rows, computed once into a Parquet table in the shared folder, where they outlive any executor."""
+    location = workspace(rows.sparkSession, name)
+    if (made := _intermediates.get()) is not None:
+        made.append(location)
     with releasing_shuffles(rows.sparkSession):
-        return store(rows, workspace(rows.sparkSession, name), partition_by)
+        return store(rows, location, partition_by)
+
+
+@contextmanager
+def intermediate_tables(spark: SparkSession, keep_last: bool = True) -> Iterator[None]:
+    """Remove the tables that the block materializes when it ends, apart from the last, which is its result."""
+    outer, made = _intermediates.get(), []
+    token = _intermediates.set(made)
+    try:
+        yield
+        if keep_last and made:
+            ([] if outer is None else outer).append(made.pop())
+    finally:
+        _intermediates.reset(token)
+        for path in map(spark._jvm.org.apache.hadoop.fs.Path, made):
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def hash_sample(rows: DataFrame, limit: int, *keys: str) -> DataFrame:
+    """The ``limit`` rows whose keys have the least hashes. A threshold first leaves only about twice that many."""
+    draw, share = F.xxhash64(*keys), (2 * limit + 100) / max(rows.count(), 1)
+    return rows.where(draw / 2.0**64 + 0.5 <= share).orderBy(draw).limit(limit)
 
 
 def fetch(rows: DataFrame) -> pa.Table:

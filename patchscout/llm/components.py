@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patchscout.llm.cluster import materialize, releasing_shuffles, splittable
+from patchscout.llm.cluster import intermediate_tables, materialize, releasing_shuffles, splittable
 from patchscout.llm.tasks import Columns, map_groups, map_partitions
 
 EDGES = "node long, parent long"
@@ -39,10 +39,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     The least node of a component has no row. No step needs all links of a node in one task: the
     first contraction leaves a node one edge per chunk, and the join on parents can be split.
     """
-    edges = materialize(map_partitions(links.toDF("node", "parent"), _contract_chunks, EDGES), "edges")
-    while not _only_stars(edges):
-        moved = _to_grandparents(edges).repartition("node")
-        edges = materialize(map_groups(moved, "node", _contract, EDGES, limit=16 * EDGES_PER_CHUNK), "edges")
+    with intermediate_tables(links.sparkSession):
+        edges = materialize(map_partitions(links.toDF("node", "parent"), _contract_chunks, EDGES), "edges")
+        while not _only_stars(edges):
+            moved = _to_grandparents(edges).repartition("node")
+            edges = materialize(map_groups(moved, "node", _contract, EDGES, limit=16 * EDGES_PER_CHUNK), "edges")
     return edges.toDF("node", "component_id")
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patchscout.llm.arrays import Ragged, dense_codes, run_offsets
-from patchscout.llm.cluster import fetch, materialize, share
+from patchscout.llm.cluster import fetch, intermediate_tables, materialize, share
 from patchscout.llm.corpus import valid_text
 from patchscout.llm.tasks import CHUNK_BYTES, Columns, annotate, map_chunks
 from patchscout.llm.words import LOW_BYTES, loads
@@ -134,13 +134,14 @@ def learn_languages(labelled: DataFrame, order: int = 4, max_grams: int = 2_000_
 
     rows = labelled.select(F.col("lang").cast("string"), valid_text().alias("text")).where("lang IS NOT NULL")
     partial = map_chunks(rows, count_grams, "lang string, gram long, count long", TRAINING_CHUNK_BYTES)
-    counts = materialize(partial.groupBy("lang", "gram").agg(F.sum("count").alias("count")), "byte-grams")
-    totals = counts.groupBy("lang").agg(F.sum("count").alias("total"))
-    languages = sorted(fetch(totals.limit(MAX_LANGUAGES + 1))["lang"].to_pylist())
-    if len(languages) > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
-    frequent = F.col("count") >= F.col("total") * (len(languages) / max_grams)
-    kept = fetch(counts.join(F.broadcast(totals), "lang").where(frequent).drop("total"))
+    with intermediate_tables(labelled.sparkSession, keep_last=False):
+        counts = materialize(partial.groupBy("lang", "gram").agg(F.sum("count").alias("count")), "byte-grams")
+        totals = counts.groupBy("lang").agg(F.sum("count").alias("total"))
+        languages = sorted(fetch(totals.limit(MAX_LANGUAGES + 1))["lang"].to_pylist())
+        if len(languages) > MAX_LANGUAGES:
+            raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
+        frequent = F.col("count") >= F.col("total") * (len(languages) / max_grams)
+        kept = fetch(counts.join(F.broadcast(totals), "lang").where(frequent).drop("total"))
     trees = {}
     for language in languages:
         own = kept.filter(pc.equal(kept["lang"], language))

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patchscout.llm.arrays import HashIndex, Ragged
-from patchscout.llm.cluster import fetch, materialize, share
+from patchscout.llm.cluster import fetch, intermediate_tables, materialize, share
 from patchscout.llm.corpus import distinct_texts
 from patchscout.llm.gru import Network
 from patchscout.llm.tasks import Columns, chunks, count_values, map_chunks, map_partitions
@@ -89,7 +89,12 @@ def score_documents(docs: DataFrame, training: Column, settings: ModelSettings =
     rows that share an id count once, other columns are ignored, and an empty table gives no rows.
     With nothing to train on, all symbols are equally likely.
     """
-    texts = distinct_texts(docs, F.coalesce(training, F.lit(False)).alias("training"))
+    with intermediate_tables(docs.sparkSession):
+        texts = distinct_texts(docs, F.coalesce(training, F.lit(False)).alias("training"))
+        return materialize(_train_and_score(texts, settings), "scores")
+
+
+def _train_and_score(texts: DataFrame, settings: ModelSettings) -> DataFrame:
     taught = texts.where("training").select("text")
     counts = count_values(taught, lambda chunk: hashed_tokens(chunk["text"]).values, "long").toDF("word", "count")
     counts = materialize(counts, "word-counts")

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from patchscout.batches import spread
 from patchscout.llm.arrays import GOLDEN, Ragged, dense_codes, mix, offsets_of, ranges, run_offsets
-from patchscout.llm.cluster import materialize, small_side, splittable
+from patchscout.llm.cluster import intermediate_tables, materialize, small_side, splittable
 from patchscout.llm.components import connected_components, with_components
 from patchscout.llm.corpus import distinct_texts, one_row_per_id
 from patchscout.llm.meetings import block_meetings
@@ -118,14 +118,16 @@ def near_duplicate_groups(docs: DataFrame, settings: MinHashSettings = MinHashSe
     are compared whole. Rows with a null id are left out, rows that share an id count once, other
     columns are ignored, and an empty table gives no rows.
     """
-    return _groups(distinct_texts(docs), settings)
+    with intermediate_tables(docs.sparkSession):
+        return materialize(_groups(distinct_texts(docs), settings), "groups")
 
 
 def drop_near_duplicates(docs: DataFrame, settings: MinHashSettings = MinHashSettings()) -> DataFrame:
     """The row with the least id of each of the :func:`near_duplicate_groups`, with all its columns."""
     docs = one_row_per_id(docs)
-    groups = _groups(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), settings)
-    dropped = materialize(groups.where("NOT kept").select("doc_id"), "near-duplicates")
+    with intermediate_tables(docs.sparkSession):
+        groups = _groups(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), settings)
+        dropped = materialize(groups.where("NOT kept").select("doc_id"), "near-duplicates")
     return docs.join(small_side(dropped), "doc_id", "left_anti")
 
 

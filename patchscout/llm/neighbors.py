@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from patchscout.batches import spread, task_count
 from patchscout.llm.arrays import Ragged, mix, run_offsets
-from patchscout.llm.cluster import fetch, materialize, share, splittable
+from patchscout.llm.cluster import fetch, hash_sample, intermediate_tables, materialize, share, splittable
 from patchscout.llm.components import connected_components, local_components, with_components
 from patchscout.llm.corpus import one_row_per_id
 from patchscout.llm.meetings import block_meetings
@@ -81,13 +81,14 @@ def near_duplicate_vectors(embeddings: DataFrame, settings: DescentSettings = De
     vectors = one_row_per_id(vectors, "vec_id", "embedding")
     points = vectors.where(USABLE).groupBy("label", "embedding").agg(F.min("vec_id"), F.count("*"))
     points = points.toDF("label", "embedding", "node", "copies")
-    points = materialize(points.withColumn("space", F.xxhash64("label", F.size("embedding"))), "points")
-
-    truth = F.broadcast(materialize(_true_links_of_probes(points, settings), "probes"))
-    graph, connections = _descend(points, truth, settings)
-    connected = with_components(points, connected_components(connections), "node")
-    counted = materialize(_with_link_counts(connected, graph, settings), "links")
-    recall = counted.join(truth, "node").selectExpr("ifnull(avg(links / true_links), 1)").first()[0]
+    points = points.withColumn("space", F.xxhash64("label", F.size("embedding")))
+    with intermediate_tables(embeddings.sparkSession):
+        points = materialize(points, "points")
+        truth = F.broadcast(materialize(_true_links_of_probes(points, settings), "probes"))
+        graph, connections = _descend(points, truth, settings)
+        connected = with_components(points, connected_components(connections), "node")
+        counted = materialize(_with_link_counts(connected, graph, settings), "links")
+        recall = counted.join(truth, "node").selectExpr("ifnull(avg(links / true_links), 1)").first()[0]
     if recall < settings.min_recall:
         warnings.warn(f"the audited recall is {recall:.3f} after {settings.max_iterations} iterations", stacklevel=2)
 
@@ -266,7 +267,7 @@ def _with_link_counts(points: DataFrame, graph: DataFrame, settings: DescentSett
 def _true_links_of_probes(points: DataFrame, settings: DescentSettings) -> DataFrame:
     """``true_neighbors`` and, counting copies, ``true_links`` of the linked points among a bounded sample."""
     points = points.select("space", "node", "copies", "embedding")
-    sample = fetch(points.orderBy(F.xxhash64("node")).limit(settings.probes)).combine_chunks().to_batches()
+    sample = fetch(hash_sample(points, settings.probes, "node")).combine_chunks().to_batches()
     by_space = {space: (rows["node"].to_numpy(), units) for batch in sample for space, rows, units in _by_space(batch)}
     probes = share(points.sparkSession, by_space)
 

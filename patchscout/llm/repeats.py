@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from patchscout.batches import spread
 from patchscout.llm.arrays import Ragged, bounded_slices, dense_codes, mix, offsets_of, ranges, run_offsets
-from patchscout.llm.cluster import materialize, splittable
+from patchscout.llm.cluster import intermediate_tables, materialize, splittable
 from patchscout.llm.corpus import distinct_texts
 from patchscout.llm.suffix_sort import sort_suffixes
 from patchscout.llm.tasks import Columns, map_chunks, map_groups
@@ -143,8 +143,10 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, max_bucket: int = MAX_
     if not 4 <= min_bytes <= FIELD_MASK:
         raise ValueError(f"min_bytes must lie between 4 and {FIELD_MASK}")
     texts = distinct_texts(docs)
-    candidates = materialize(_candidates(texts, min_bytes, max_bucket), "repeat-candidates")
-    spans = materialize(_repeated_spans(_bucketed(texts.join(candidates, "doc_id"), min_bytes), min_bytes), "repeats")
+    with intermediate_tables(docs.sparkSession):
+        candidates = materialize(_candidates(texts, min_bytes, max_bucket), "repeat-candidates")
+        bucketed = _bucketed(texts.join(candidates, "doc_id"), min_bytes)
+        spans = materialize(_repeated_spans(bucketed, min_bytes), "repeats")
     return map_chunks(texts.join(spans, "doc_id", "left"), _cut, RESULT)
 
 

@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patchscout.llm.cluster import fetch, materialize, share
+from patchscout.llm.cluster import fetch, hash_sample, intermediate_tables, materialize, share
 from patchscout.llm.corpus import valid_text
 from patchscout.llm.forest import Forest, grow_forest
 from patchscout.llm.tasks import Columns, annotate, count_values, map_chunks
@@ -85,9 +85,10 @@ def common_words(docs: DataFrame, rarest: int = 200_000) -> list[str]:
         return words.filter(pc.utf8_is_alpha(words))
 
     counts = count_values(docs.select(valid_text().alias("text")), words_of, "string")
-    counts = materialize(counts.where(F.length("value").between(4, 24)), "dictionary")
-    total = counts.agg(F.sum("count")).first()[0] or 0
-    return sorted(fetch(counts.where(F.col("count") >= total / rarest))["value"].to_pylist())
+    with intermediate_tables(docs.sparkSession, keep_last=False):
+        counts = materialize(counts.where(F.length("value").between(4, 24)), "dictionary")
+        total = counts.agg(F.sum("count")).first()[0] or 0
+        return sorted(fetch(counts.where(F.col("count") >= total / rarest))["value"].to_pylist())
 
 
 def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
@@ -122,7 +123,7 @@ def train_secret_filter(findings: DataFrame, words: Sequence[str], max_findings:
     labelled = findings.select(*(valid_text(name).alias(name) for name in fields), F.col("is_secret").cast("boolean"))
     labelled = labelled.where("is_secret IS NOT NULL").withColumn("draw", F.xxhash64(*labelled.columns))
     described = map_chunks(labelled, describe, "draw long, is_secret boolean, features array<double>")
-    sample = fetch(described.orderBy("draw").limit(max_findings))
+    sample = fetch(hash_sample(materialize(described, "findings"), max_findings, "draw"))
     if not len(sample):
         raise ValueError("there is no labelled finding to learn from")
     features, labels = np.array(sample["features"].to_pylist()), sample["is_secret"].to_numpy().astype(float)

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patchscout.llm.arrays import HashIndex, Ragged
-from patchscout.llm.cluster import fetch, materialize, share
+from patchscout.llm.cluster import fetch, hash_sample, materialize, share
 from patchscout.llm.corpus import valid_text
 from patchscout.llm.tasks import Columns, annotate, count_values, map_chunks
 from patchscout.llm.words import find_runs, hash_spans
@@ -114,7 +114,7 @@ def train_toxicity(
     """
     known = labels.select("doc_id", (F.col("toxic").cast("int") > 0).alias("toxic")).dropna()
     sample = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    sample = materialize(sample.orderBy(F.xxhash64("doc_id"), "doc_id").limit(settings.max_labels), "toxicity-labels")
+    sample = materialize(hash_sample(sample, settings.max_labels, "doc_id"), "toxicity-labels")
     taught = docs.select("doc_id", valid_text().alias("text")).join(F.broadcast(sample), "doc_id")
     chosen = _telling_features(taught, settings.max_features)
     features = share(docs.sparkSession, HashIndex(chosen))
