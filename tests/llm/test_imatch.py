@@ -6,11 +6,13 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from patchscout.llm import imatch
+from patchscout.llm.arrays import mix
 from patchscout.llm.imatch import add_fingerprints, build_lexicon, likeness
 from patchscout.llm.words import hashed_words
 from tests.llm.samples import documents, edited, odd_documents, odd_rows, prose, words_of
@@ -46,6 +48,24 @@ def test_only_the_set_of_lexicon_terms_matters(spark, lexicon):
     assert same == 1 and 0.5 < lacking < 1
 
 
+def test_likeness_is_the_share_of_subsets_on_which_two_texts_agree(spark, lexicon):
+    multipliers = [int(salt) | 1 for salt in mix(np.arange(len(imatch.KEEP_RATES) + 1))]
+    draws = dict(zip(TERMS, hashed_words(pa.array([" ".join(TERMS)])).values.tolist()))
+    subsets = [
+        {term for term in TERMS if draws[term] * multiplier % 2**32 <= rate * 0xFFFFFFFF}
+        for rate, multiplier in zip((1, *imatch.KEEP_RATES), multipliers)
+    ]
+    assert [len(subset) / len(TERMS) for subset in subsets[1:]] == pytest.approx(imatch.KEEP_RATES, abs=0.05)
+
+    def share_of_agreeing_subsets(text, other):
+        one, two = ([sorted(subset.intersection(words_of(side))) for subset in subsets] for side in (text, other))
+        agreeing = sum(left == right != [] for left, right in zip(one, two))
+        return agreeing / max(sum(map(bool, one)), sum(map(bool, two)))
+
+    pairs = [(TEXTS[seed], edited(TEXTS[seed], seed, seed)) for seed in range(80)] + [(TEXTS[0], TEXTS[1])]
+    assert likenesses(spark, lexicon, pairs) == [share_of_agreeing_subsets(*pair) for pair in pairs]
+
+
 def test_likeness_falls_with_the_share_of_changed_words(spark, lexicon):
     means = []
     for changes in (5, 30, 75):
