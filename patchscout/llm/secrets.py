@@ -20,7 +20,7 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patchscout.llm.cluster import fetch, hash_sample, intermediate_tables, materialize, share
@@ -53,7 +53,7 @@ PLACEHOLDER_WORDS = """access change config default dummy enter environ example
 REDACTION = "[SECRET]"
 CONTEXT_CHARS = 48
 FINDINGS = "doc_id long, rule string, start long, stop long, value string, before string, after string, path string"
-SCANNED = """text string, n_candidates long, n_secrets long,
+SCANNED = """redacted string, n_candidates long, n_secrets long,
     findings array<struct<rule: string, start: long, stop: long, score: double, is_secret: boolean>>"""
 
 
@@ -131,7 +131,7 @@ def train_secret_filter(findings: DataFrame, words: Sequence[str], max_findings:
 
 
 def scan_secrets(docs: DataFrame, judge: SecretFilter, path: str = "source", threshold: float = 0.5) -> DataFrame:
-    """Replace each secret in ``text`` by ``[SECRET]``, and add ``n_candidates``, ``n_secrets`` and ``findings``.
+    """Replace each secret in ``text`` by ``[SECRET]``, and add ``redacted``, two counts and ``findings``.
 
     A finding has its ``rule``, its ``start`` and ``stop`` in code points of the given text, the
     forest's ``score`` and whether that reaches the threshold. It does not hold the value. Of
@@ -145,28 +145,27 @@ def scan_secrets(docs: DataFrame, judge: SecretFilter, path: str = "source", thr
         found = list(_candidates(texts, paths))
         features = _features((one for *_, some in found for one in some), shared.value.dictionary)
         scores = iter(shared.value.forest.probabilities(features).tolist() if found else [])
-        findings, redacted = [[] for _ in range(len(texts))], []
+        findings, redacted = [[] for _ in range(len(texts))], [None] * len(texts)
         for row, text, candidates in found:
             findings[row] = [(*one[:3], score, score >= threshold) for one, score in zip(candidates, scores)]
             cuts = [0, *(edge for _, *span, _, is_secret in findings[row] if is_secret for edge in span), len(text)]
-            redacted.append(REDACTION.join(text[start:stop] for start, stop in zip(cuts[::2], cuts[1::2])))
+            if len(cuts) > 2:
+                redacted[row] = REDACTION.join(text[start:stop] for start, stop in zip(cuts[::2], cuts[1::2]))
         return {
-            "text": pc.replace_with_mask(texts, list(map(bool, findings)), pa.array(redacted, texts.type)),
+            "redacted": redacted,
             "n_candidates": list(map(len, findings)),
             "n_secrets": [sum(finding[-1] for finding in row) for row in findings],
             "findings": findings,
         }
 
-    return annotate(docs, scan, SCANNED, _text_or_null(), valid_text(path))
-
-
-def _text_or_null() -> Column:
-    return F.when(F.col("text").isNotNull(), valid_text())
+    # Only the texts that change come back from Python.
+    scanned = annotate(docs, scan, SCANNED, valid_text(), valid_text(path))
+    return scanned.withColumns({"text": F.coalesce("redacted", "text"), "redacted": F.isnotnull("redacted")})
 
 
 def _candidates(texts: pa.Array, paths: pa.Array) -> Iterator[tuple[int, str, list[Candidate]]]:
     """Each row that has candidates, with its text. Python sees only the texts in which RE2 found a rule to match."""
-    hits = np.column_stack([pc.match_substring_regex(texts, pattern).fill_null(False) for pattern in RULES.values()])
+    hits = np.column_stack([pc.match_substring_regex(texts, pattern) for pattern in RULES.values()])
     for row in np.flatnonzero(hits.any(axis=1)).tolist():
         text, path, found = texts[row].as_py(), paths[row].as_py(), []
         taken = bytearray(len(text))
