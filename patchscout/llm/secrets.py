@@ -48,7 +48,8 @@ WORD_CUES = (SECRET_CUES, DIGEST_CUES, EXAMPLE_CUES)
 CONFIG_PATHS = re.compile(r"\.env|config|settings|secret|credential|deploy|\.pem|\.ya?ml|\.ini")
 EXAMPLE_PATHS = re.compile(r"test|fixture|example|sample|docs?/|readme|\.lock|\.sum")
 PLACEHOLDER_WORDS = """access change config default dummy enter environ example false getenv here hidden insert none
-    null password placeholder redacted replace required sample secret settings string test token true value your""".split()
+    null password placeholder redacted replace required sample secret settings string test token true value
+    your""".split()
 
 REDACTION = "[SECRET]"
 CONTEXT_CHARS = 48
@@ -121,9 +122,11 @@ def train_secret_filter(findings: DataFrame, words: Sequence[str], max_findings:
         yield {"draw": chunk["draw"], "is_secret": chunk["is_secret"], "features": features}
 
     labelled = findings.select(*(valid_text(name).alias(name) for name in fields), F.col("is_secret").cast("boolean"))
-    labelled = labelled.where("is_secret IS NOT NULL").withColumn("draw", F.xxhash64(*labelled.columns))
-    described = map_chunks(labelled, describe, "draw long, is_secret boolean, features array<double>")
-    sample = fetch(hash_sample(materialize(described, "findings"), max_findings, "draw"))
+    with intermediate_tables(findings.sparkSession, keep_last=False):
+        labelled = materialize(labelled.where("is_secret IS NOT NULL"), "findings")
+        drawn = labelled.withColumn("draw", F.xxhash64(*labelled.columns))
+        described = map_chunks(drawn, describe, "draw long, is_secret boolean, features array<double>")
+        sample = fetch(hash_sample(materialize(described, "features"), max_findings, "draw"))
     if not len(sample):
         raise ValueError("there is no labelled finding to learn from")
     features, labels = np.array(sample["features"].to_pylist()), sample["is_secret"].to_numpy().astype(float)

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patchscout.llm.cluster import share
+from patchscout.llm.cluster import materialize, share
 from patchscout.llm.secrets import SecretFilter, common_words, find_candidates, train_secret_filter
 from patchscout.llm.tasks import Columns, map_chunks
 
@@ -43,7 +43,7 @@ def starter_findings(spark: SparkSession, words: Sequence[str], count: int = 800
         lines = [_line(random.Random(seed), vocabulary.value, seed % 2 == 0) for seed in chunk["id"].to_pylist()]
         yield {"doc_id": chunk["id"], "text": [text for text, _ in lines], "path": [path for _, path in lines]}
 
-    lines = map_chunks(spark.range(count), generate, "doc_id long, text string, path string")
+    lines = materialize(map_chunks(spark.range(count), generate, "doc_id long, text string, path string"), "lines")
     return find_candidates(lines, "path").withColumn("is_secret", F.col("doc_id") % 2 == 0)
 
 
