@@ -75,6 +75,17 @@ def look_up(
     return joined
 
 
+def covering_ranges(values: DataFrame) -> tuple[int, list[tuple[int, int]]]:
+    """The number of integers in a single column, and a few dozen inclusive ranges at most that cover them tightly."""
+    (name,) = values.columns
+    count, least, greatest = values.agg(F.count(name), F.min(name), F.max(name)).first()
+    if not count:
+        return 0, []
+    width = max((greatest - least).bit_length() - ID_RANGE_BITS, 0) if count >> ID_RANGE_BITS else 0
+    stretches = values.dropna().groupBy(F.shiftright(F.col(name).cast("bigint"), width))
+    return count, [(first, last) for _, first, last in stretches.agg(F.min(name), F.max(name)).collect()]
+
+
 def keep_listed(rows: DataFrame, listing: DataFrame, key: str, max_broadcast: int = MAX_BROADCAST_IDS) -> DataFrame:
     """The rows whose integer id occurs in ``listing``, copies included.
 
@@ -83,12 +94,9 @@ def keep_listed(rows: DataFrame, listing: DataFrame, key: str, max_broadcast: in
     counted on the way. A short one is broadcast, and a long one is joined with hot keys salted.
     """
     ids = listing.select(key).dropna()
-    count, least, greatest = ids.agg(F.count(key), F.min(key), F.max(key)).first()
-    if not count:
-        return rows.limit(0)
-    stretch = F.shiftright(F.col(key).cast("bigint"), max((greatest - least).bit_length() - ID_RANGE_BITS, 0))
-    ranges = ids.groupBy(stretch).agg(F.min(key), F.max(key)).collect()
-    in_range = rows.where(" OR ".join(f"{key} >= {first} AND {key} <= {last}" for _, first, last in ranges))
+    count, ranges = covering_ranges(ids)
+    tests = (f"{key} = {first}" if first == last else f"{key} >= {first} AND {key} <= {last}" for first, last in ranges)
+    in_range = rows.where(" OR ".join(tests) or "false")
     if count <= max_broadcast:
         return in_range.join(F.broadcast(ids), key, "left_semi").select(*rows.columns)
     hot = HotKeys(in_range, [key])

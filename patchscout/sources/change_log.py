@@ -16,7 +16,8 @@ COMPACTED = "compacted"
 class ChangeLog:
     """Parquet commits of one schema. Every row is tagged with the number of its ``commit``.
 
-    Files are sorted by ``order``, so that a look-up by those columns reads only the pages that can hold it.
+    Files are sorted by the ``order`` columns and have Bloom filters for them, so that a look-up reads
+    only the files and pages that can hold it.
     """
 
     def __init__(self, spark: SparkSession, location: str, schema: str, order: Sequence[str] = ()):
@@ -34,8 +35,10 @@ class ChangeLog:
         """Add the rows in one step."""
         if self.order:
             changes = changes.sortWithinPartitions(*self.order)
+        filters = ["adaptive.enabled", *(f"enabled#{name}" for name in self.order)]
         with self.output.commit(label) as commit:
-            changes.withColumn("commit", F.lit(commit.number).cast("bigint")).write.parquet(commit.folder)
+            writer = changes.withColumn("commit", F.lit(commit.number).cast("bigint")).write
+            writer.options(**{f"parquet.bloom.filter.{name}": True for name in filters}).parquet(commit.folder)
 
     def labelled(self, label: str) -> DataFrame:
         """The rows that were appended under the label."""

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from patchscout.functions.scores import is_accepted
 from patchscout.functions.times import MICROS_PER_SECOND, time_bucket, utc_hour
+from patchscout.operators.joins import covering_ranges
 from patchscout.sources.change_log import latest_per_key
 from patchscout.sources.storage import checkpoint
 from patchscout.streaming.table import StreamedTable, each_once
@@ -92,12 +93,20 @@ class Sightings(StreamedTable):
         return _merge_spells(spells, self.within_reach(spells))
 
     def within_reach(self, spells: DataFrame) -> DataFrame:
-        """The stored sightings that new spells of their own camera and template could join."""
+        """The stored sightings that new spells of their own camera and template could join.
+
+        Only the files around the spells' times are read, not all between a late one and the present.
+        """
         gap = F.expr(f"INTERVAL {SIGHTING_GAP_SECONDS} SECONDS")
         since, until = (F.min("first_seen") - gap).alias("since"), (F.max("last_seen") + gap).alias("until")
         reach = spells.groupBy(*SERIES).agg(since, until)
-        (earliest,) = reach.selectExpr("unix_micros(min(since))").first()
-        recent = self.log.rows().where(F.col("last_seen") >= F.timestamp_micros(F.lit(earliest).cast("bigint")))
+        _, periods = covering_ranges(spells.selectExpr("stack(2, unix_micros(first_seen), unix_micros(last_seen))"))
+        near = (
+            f"last_seen >= timestamp_micros({first - SIGHTING_GAP_MICROS}) "
+            f"AND first_seen <= timestamp_micros({last + SIGHTING_GAP_MICROS})"
+            for first, last in periods
+        )
+        recent = self.log.rows().where(" OR ".join(near) or "false")
 
         # A sighting only ever grows, so these filters never hide a key's latest row while showing an older one.
         reached = recent.join(reach, SERIES).where("last_seen >= since AND first_seen <= until").drop("since", "until")

@@ -42,6 +42,7 @@ def test_listing(spark, awkward, both):
 def test_listing_through_a_file_system_that_is_not_mounted(spark, awkward, both, monkeypatch):
     remote = fs.SubTreeFileSystem("/", fs.LocalFileSystem())
     monkeypatch.setattr("patchscout.sources.folders.file_system", lambda uri: (remote, uri.removeprefix("file:/")))
+    monkeypatch.setattr("patchscout.sources.folders.ENTRIES_PER_PAGE", 16)
     assert_rows(folders.list_folders(spark, *both), files.list_folder_entries(awkward))
 
 

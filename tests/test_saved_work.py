@@ -17,6 +17,7 @@ from patchscout.operators.geometry import filter_region
 from patchscout.operators.images import to_gray
 from patchscout.operators.regions import with_regions, within_region
 from patchscout.settings import RIGHT_ANGLES
+from patchscout.sources.change_log import ChangeLog
 from tests.awkward import START
 from tests.building import frame, image_rows, template_rows
 from tests.comparing import assert_rows, assert_same
@@ -113,12 +114,28 @@ def test_a_large_correlation_filter_needs_no_gram_matrix(spark):
     np.testing.assert_allclose(([1, -1, 1, -1] - design @ weights) @ design, weights, atol=1e-12)
 
 
-def test_one_stray_id_does_not_widen_the_scan(spark, tmp_path, capsys):
-    spark.range(100_000).write.parquet(str(tmp_path / "rows"))
-    listing = spark.createDataFrame([(3,), (99_000,), (99_010,)], "id bigint")
-    joins.keep_listed(spark.read.parquet(str(tmp_path / "rows")), listing, "id").explain("formatted")
-    pushed = capsys.readouterr().out
-    assert "LessThanOrEqual(id,3)" in pushed and "GreaterThanOrEqual(id,99000)" in pushed
+def rows_scanned(df):
+    """How many rows the files hand to Spark while the DataFrame is computed."""
+    adaptive = "spark.sql.adaptive.enabled"
+    df.sparkSession.conf.set(adaptive, False)
+    try:
+        df.collect()
+    finally:
+        df.sparkSession.conf.unset(adaptive)
+    leaves = df._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaves.apply(index) for index in range(leaves.size()) if "parquet" in leaves.apply(index).nodeName()]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
+@pytest.mark.parametrize("key", ["id", "xxhash64(id)"])
+def test_a_late_key_reads_no_more_after_a_long_history(spark, tmp_path, key):
+    log, scanned = ChangeLog(spark, str(tmp_path), "key bigint", order=["key"]), []
+    for newest in range(1000, 9000, 1000):
+        log.append(spark.range(newest - 1000, newest, numPartitions=1).selectExpr(f"{key} AS key"))
+        if newest in (2000, 8000):
+            batch = spark.createDataFrame([(3,), (newest - 9,), (newest - 1,)], "id bigint").selectExpr(f"{key} AS key")
+            scanned.append(rows_scanned(joins.keep_listed(log.rows(), batch, "key")))
+    assert scanned == [2000, 2000]
 
 
 def test_a_late_report_reaches_only_the_sightings_around_it(spark, tmp_path):
