@@ -240,4 +240,6 @@ def _confirmed(texts: DataFrame, seats: DataFrame, settings: MinHashSettings) ->
         yield {"leaf": ids[linked.values], "centre": ids[centres].repeat(linked.lengths)}
 
     seated = texts.join(small_side(materialize(seats, "seats")), "doc_id")
-    return map_groups(spread(seated, "meeting"), "meeting", confirm, "leaf long, centre long", order=["doc_id"])
+    links = map_groups(spread(seated, "meeting"), "meeting", confirm, "leaf long, centre long", order=["doc_id"])
+    # Two Python steps in one stage would each hold a worker process.
+    return materialize(links, "links")
