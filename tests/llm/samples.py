@@ -5,10 +5,13 @@ from __future__ import annotations
 import random
 import re
 from collections.abc import Iterable, Sequence
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tests.building import frame
+
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 SYLLABLES = {
     "aa": "ka ki ku ma mi mu ta ti na no".split(),
@@ -20,6 +23,7 @@ CLASHING = """count value row score kept component_id bucket span spans listing
     lang_pred fingerprint findings start length offset sequence_id domain word tokens label_ predicted""".split()
 
 
+@cache
 def prose(seed: int, words: int, language: str = "aa") -> str:
     """Words of one to three syllables of an invented language."""
     rng = random.Random(seed)
@@ -42,7 +46,7 @@ def words_of(text: str | None) -> list[str]:
 def documents(spark: SparkSession, rows: Iterable[Sequence], partitions: int = 3) -> DataFrame:
     """A documents table from ``(doc_id, text)`` or ``(doc_id, text, lang)``."""
     full = [(row[0], row[1], row[2] if len(row) > 2 else "aa", "web", len(row[1] or "")) for row in rows]
-    return spark.createDataFrame(full, DOCUMENTS).coalesce(partitions)
+    return frame(spark, full, DOCUMENTS).coalesce(partitions)
 
 
 def odd_rows() -> list[tuple]:
@@ -77,7 +81,7 @@ def odd_texts() -> dict[int, str]:
 
 def odd_documents(spark: SparkSession) -> DataFrame:
     """The odd rows, with extra columns of clashing names."""
-    rows = spark.createDataFrame(odd_rows(), DOCUMENTS).coalesce(2)
+    rows = frame(spark, odd_rows(), DOCUMENTS).coalesce(2)
     return rows.withColumns({name: F.lit("extra") for name in CLASHING})
 
 

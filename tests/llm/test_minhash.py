@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from itertools import combinations
 
+import duckdb
 import numpy as np
 import pytest
 
@@ -12,6 +13,7 @@ from patchscout.llm import queries
 from patchscout.llm.arrays import Ragged, mix
 from patchscout.llm.corpus import load
 from patchscout.llm.minhash import MinHashSettings, drop_near_duplicates, near_duplicate_groups, signatures
+from patchscout.llm.queries_sql import NEAR_DUPLICATE_GROUPS
 from tests.llm.samples import components_of, documents, edited, odd_documents, odd_texts, prose, words_of
 
 
@@ -80,3 +82,10 @@ def test_the_table_job_equals_all_pairs(spark, small):
     texts = {row.doc_id: row.text for row in load(spark, small.folder, "documents").collect()}
     found = queries.near_duplicate_documents(spark, small.folder).collect()
     assert sorted(map(tuple, found)) == groups_from_all_pairs(texts, 4)
+
+
+def test_the_table_job_equals_its_sql(spark, medium):
+    database = duckdb.connect()
+    database.sql(f"CREATE VIEW documents AS FROM '{medium.folder}/documents.parquet'")
+    expected = database.sql(NEAR_DUPLICATE_GROUPS).fetchall()
+    assert sorted(map(tuple, queries.near_duplicate_documents(spark, medium.folder).collect())) == sorted(expected)
