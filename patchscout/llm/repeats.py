@@ -146,7 +146,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, max_bucket: int = MAX_
     with intermediate_tables(docs.sparkSession):
         candidates = materialize(_candidates(texts, min_bytes, max_bucket), "repeat-candidates")
         bucketed = _bucketed(texts.join(candidates, "doc_id"), min_bytes)
-        spans = materialize(_repeated_spans(bucketed, min_bytes), "repeats")
+        spans = materialize(_repeated_spans(bucketed, min_bytes, max_bucket), "repeats")
     return map_chunks(texts.join(spans, "doc_id", "left"), _cut, RESULT)
 
 
@@ -222,7 +222,7 @@ def _bucketed(listed: DataFrame, window: int) -> DataFrame:
     return map_chunks(listed, run, BUCKETED)
 
 
-def _repeated_spans(bucketed: DataFrame, window: int) -> DataFrame:
+def _repeated_spans(bucketed: DataFrame, window: int, max_bucket: int) -> DataFrame:
     """Per document, its repeated ``spans``, each as ``start << 32 | stop``. They may overlap."""
 
     def search(rows: pa.RecordBatch, _buckets: np.ndarray) -> Iterator[Columns]:
@@ -236,7 +236,9 @@ def _repeated_spans(bucketed: DataFrame, window: int) -> DataFrame:
         spans = (listed.start + first) << 32 | (listed.start + last + window)
         yield {"doc_id": rows["doc_id"].to_numpy()[count > 0], "span": spans[count > 0]}
 
-    found = map_groups(spread(bucketed, "bucket"), "bucket", search, "doc_id long, span long", ["doc_id", "listing"])
+    # Only copies of one window can overfill a bucket, and each of them needs to meet just the earliest.
+    schema, order = "doc_id long, span long", ["doc_id", "listing"]
+    found = map_groups(spread(bucketed, "bucket"), "bucket", search, schema, order, max_rows=max_bucket)
     return found.groupBy("doc_id").agg(F.collect_list("span").alias("spans"))
 
 

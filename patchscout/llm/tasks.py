@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
@@ -68,19 +69,28 @@ def map_groups(
     schema: str,
     order: Sequence[str] = (),
     limit: int = CHUNK_BYTES,
+    max_rows: float = math.inf,
 ) -> DataFrame:
     """Run a kernel on many whole groups at a time; it gets their rows and the offsets of the groups.
 
     The rows must be partitioned by the integer ``key``, and the caller bounds the size of a group.
+    Failing that, a group of over ``max_rows`` comes in parts, each of which starts with its first row.
     """
 
     def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending, size = [], 0
+        pending, size, leader, followers = [], 0, None, 0
         for batch in filter(len, batches):
             size += batch.nbytes
-            if size >= limit and (cut := run_offsets(batch[key].to_numpy())[-2]):
-                yield pa.concat_batches([*pending, batch[:cut]])
-                pending, size, batch = [], 0, batch[cut:]
+            cut = run_offsets(batch[key].to_numpy())[-2]
+            if leader is None or leader[key][0] != batch[key][cut]:
+                leader, followers = batch[cut : cut + 1], -cut
+                if size >= limit and (pending or cut):
+                    yield pa.concat_batches([*pending, batch[:cut]])
+                    pending, size, followers, batch = [], 0, 0, batch[cut:]
+            elif followers > max_rows:
+                yield pa.concat_batches(pending)
+                pending, size, followers = [leader], 0, 0
+            followers += len(batch)
             pending.append(batch)
         if pending:
             yield pa.concat_batches(pending)

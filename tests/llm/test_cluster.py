@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from itertools import chain
+
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from patchscout.llm import cluster, queries
+from patchscout.llm.arrays import Ragged
 from patchscout.llm.cluster import hash_sample, intermediate_tables, materialize, small_side, splittable
 from patchscout.llm.corpus import one_row_per_id
 from patchscout.llm.packing import pack
+from patchscout.llm.tasks import map_groups
 from patchscout.llm.tokenization import tokenizer_file
 from patchscout.sources.storage import shared_folder
 from tests.building import local_path
@@ -74,6 +78,18 @@ def test_repeated_ids_collapse_with_or_without_a_broadcast(spark, monkeypatch, m
     assert sorted(row[:3] for row in one_row_per_id(docs).collect()) == [(1, "a", "yy"), (2, None, "aa")]
 
 
+def test_groups_stay_whole_unless_they_are_too_large(spark):
+    def describe(rows, groups):
+        ids = Ragged(rows["id"].to_numpy(), groups)
+        yield {"key": rows["key"].take(groups[:-1]), "ids": ids.to_lists()}
+
+    rows = spark.range(3000).selectExpr("if(id % 3 = 1, 50, id % 100) AS key", "id").repartition(2, "key")
+    parts = map_groups(rows, "key", describe, "key long, ids array<long>", ["id"], limit=2000, max_rows=100).collect()
+    hot, others = ([part.ids for part in parts if (part.key == 50) == is_hot] for is_hot in (True, False))
+    assert len(others) == 99 and len(hot) > 5 and all(ids[0] == 1 and len(ids) < 120 for ids in hot)
+    assert sorted([1, *chain(*others), *chain(*(ids[1:] for ids in hot))]) == list(range(3000))
+
+
 def test_a_task_that_is_run_again_packs_the_same_sequences(spark):
     def fail_once(batches):
         yield from batches

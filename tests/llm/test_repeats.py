@@ -67,6 +67,15 @@ def test_removed_bytes_equal_those_of_all_windows(spark, window, max_bucket):
     assert rows_of(found) == cut_by_all_windows(texts, window)
 
 
+def test_a_passage_in_a_third_of_the_documents_across_many_batches(spark):
+    texts = {at: f"{prose(at, 30)} {prose(-1, 25) * (at % 3 == 0)}" for at in range(2, 200)}
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    try:
+        assert rows_of(remove_repeats(documents(spark, texts.items()), max_bucket=5)) == cut_by_all_windows(texts, 100)
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
 def test_odd_rows(spark):
     assert rows_of(remove_repeats(odd_documents(spark))) == cut_by_all_windows(odd_texts(), 100)
 
