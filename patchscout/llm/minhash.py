@@ -8,7 +8,8 @@
 3. A centre and its leaves meet in one task, where edges are confirmed on the full sets. A leaf that
    is still apart from later leaves becomes the next centre, so no link within a bucket is lost.
 4. A star too large for a task is confirmed in blocks. Only documents that are then still outside
-   its main component, and that share enough shingles to have a link at all, visit the other blocks.
+   its main component, and that share enough shingles to have a link at all, meet further members:
+   those that have one of their rarest shingles, or all if that is no fewer.
 """
 
 from __future__ import annotations
@@ -193,7 +194,7 @@ def _block_seats(stars: DataFrame) -> DataFrame:
 
 
 def _visiting_seats(texts: DataFrame, crowded: DataFrame, settings: MinHashSettings) -> DataFrame:
-    """Seats at which each block of a crowd's outsiders meets every other block of the crowd.
+    """Seats at which a crowd's outsiders meet every member that they could still be linked to.
 
     A crowd is all stars of several blocks that have the same main component.
     """
@@ -201,28 +202,49 @@ def _visiting_seats(texts: DataFrame, crowded: DataFrame, settings: MinHashSetti
     mains = counts.groupBy("centre").agg(F.expr("max_by(component_id, (count, component_id)) AS crowd"))
     members = crowded.join(splittable(mains), "centre").select("crowd", "doc_id", "component_id", "n_shingles")
     members = materialize(members.distinct(), "crowds")
-    members = materialize(_with_shared_shingles(texts, members, settings), "crowds")
-    smallest = members.groupBy("crowd").agg(F.min("n_shingles").alias("smallest"))
-    in_reach = _is_link(F.col("shared"), F.col("n_shingles"), F.col("smallest"), settings.percent)
-    members = members.join(splittable(smallest), "crowd").where(in_reach)
-    outside = F.col("component_id") != F.col("crowd")
-    seats = block_meetings(members, "crowd", "doc_id", outside, _load(settings))
+    shingles = materialize(_shingle_rows(texts, members, settings), "crowd-shingles")
+    outsiders = materialize(_outsiders_with_keys(members, shingles, settings.percent), "outsiders")
+
+    seat = ["doc_id", "component_id", "n_shingles"]
+    askers = outsiders.select(F.explode(F.coalesce("keys", F.array("crowd"))).alias("circle"), *seat)
+    holders = shingles.join(askers.select(F.col("circle").alias("shingle")), "shingle", "left_semi")
+    hosts = holders.join(members, "doc_id").select("shingle", *seat)
+    hosts = hosts.union(members.where("component_id = crowd").select("crowd", *seat))
+    everyone = askers.withColumn("asking", F.lit(True)).union(hosts.withColumn("asking", F.lit(False)))
+    circles = materialize(everyone.groupBy("circle", *seat).agg(F.max("asking").alias("asking")), "circles")
+    seats = block_meetings(circles, "circle", "doc_id", F.col("asking"), _load(settings))
     return seats.select("meeting", "doc_id", "component_id")
 
 
-def _with_shared_shingles(texts: DataFrame, members: DataFrame, settings: MinHashSettings) -> DataFrame:
-    """The members that have enough ``shared`` shingles, those that another member has too, for any link."""
-
+def _shingle_rows(texts: DataFrame, members: DataFrame, settings: MinHashSettings) -> DataFrame:
     def list_shingles(chunk: pa.RecordBatch) -> Iterator[Columns]:
         sets = shingle_sets(chunk["text"], settings.shingle_words)
         yield {"doc_id": chunk["doc_id"].to_numpy().repeat(sets.lengths), "shingle": sets.values}
 
     theirs = texts.join(small_side(members.select("doc_id")), "doc_id", "left_semi")
-    shingles = map_chunks(theirs, list_shingles, "doc_id long, shingle long")
-    owners = shingles.groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("owners"))
-    private = owners.where("owners = 1").groupBy("doc_id").agg(F.count("*").alias("private"))
-    counted = members.join(private, "doc_id", "left").withColumn("shared", F.expr("n_shingles - ifnull(private, 0)"))
-    return counted.where(_is_link(F.col("shared"), F.col("n_shingles"), F.col("shared"), settings.percent))
+    return map_chunks(theirs, list_shingles, "doc_id long, shingle long")
+
+
+def _outsiders_with_keys(members: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
+    """The outsiders that share enough shingles with other members for a link, and their ``keys``.
+
+    A partner can lack only so many of those shingles, so it has one of the rarest that many plus one.
+    These are the keys. They are null if more documents have them than the crowd has members.
+    """
+    outsiders, insiders = members.where("component_id != crowd"), members.where("component_id = crowd")
+    owners = shingles.groupBy("shingle").agg(F.count("*").alias("owners")).where("owners > 1")
+    theirs = shingles.join(small_side(outsiders.select("doc_id")), "doc_id", "left_semi")
+    rarest_first = F.expr("sort_array(collect_list(struct(owners, shingle))) AS shared")
+    listed = outsiders.join(theirs.join(splittable(owners), "shingle").groupBy("doc_id").agg(rarest_first), "doc_id")
+    hopeful = materialize(listed.where(f"100L * size(shared) >= {percent} * n_shingles"), "hopeful")
+    rivals = hopeful.drop("shared").unionByName(insiders)
+    crowds = rivals.groupBy("crowd").agg(F.min("n_shingles").alias("smallest"), F.count("*").alias("members"))
+    bounds = (f"({percent} * (n_shingles + smallest) - 1) div {100 + percent}", f"({percent} * n_shingles - 1) div 100")
+    needed = f"(greatest({', '.join(bounds)}) + 1)"
+    keyed = hopeful.join(splittable(crowds), "crowd").withColumn("spare", F.expr(f"int(size(shared) - {needed})"))
+    keyed = keyed.where("spare >= 0").withColumn("keys", F.expr("slice(shared, 1, spare + 1)"))
+    are_rare = F.expr("aggregate(keys.owners, 0L, (total, owners) -> total + owners) < members")
+    return keyed.select(*members.columns, F.when(are_rare, F.col("keys.shingle")).alias("keys"))
 
 
 def _confirmed(texts: DataFrame, seats: DataFrame, settings: MinHashSettings) -> DataFrame:

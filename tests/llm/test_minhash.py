@@ -60,6 +60,16 @@ def test_groups_equal_those_of_all_pairs(spark, tangled, block_documents):
     assert sorted(map(tuple, found.collect())) == groups_from_all_pairs(tangled, 5)
 
 
+def test_links_that_hang_on_one_shared_edit_are_found_across_blocks(spark):
+    rng, base = random.Random(1), [f"w{place}" for place in range(120)]
+    texts = {}
+    for doc_id in range(300):
+        changed = rng.sample(range(6, 114, 6), rng.choice([1, 3, 3, 4]))
+        texts[doc_id] = " ".join(f"x{rng.randrange(3)}" if at in changed else word for at, word in enumerate(base))
+    found = near_duplicate_groups(documents(spark, texts.items()), MinHashSettings(block_documents=4))
+    assert sorted(map(tuple, found.collect())) == groups_from_all_pairs(texts, 5)
+
+
 def test_the_threshold_is_inclusive(spark):
     texts = {1: "a b c d e", 2: "a b c d", 3: "f g h i j k l m n", 4: "f g h i j k l"}
     found = near_duplicate_groups(documents(spark, texts.items()), MinHashSettings(shingle_words=1))
