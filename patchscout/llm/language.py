@@ -6,13 +6,12 @@ one. Escapes follow method C, and bytes that a longer context ruled out are excl
 "Implementing the PPM Data Compression Scheme", 1990). The statistics are frozen, so the code length
 of a text is exact and a sum over its byte n-grams. The shortest code names the language.
 
-An n-gram is held in one 64-bit integer, with its last byte on top. Shortening the context is then
-a shift, and n-grams that are sorted stay sorted at every depth of the tree.
+An n-gram is held in one 64-bit integer, with its last byte on top, so shortening the context is a shift.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -22,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patchscout.llm.arrays import Ragged, dense_codes, run_offsets
+from patchscout.llm.arrays import Ragged, dense_codes
 from patchscout.llm.cluster import fetch, intermediate_tables, materialize, share
 from patchscout.llm.corpus import valid_text
 from patchscout.llm.tasks import CHUNK_BYTES, Columns, annotate, map_chunks
@@ -61,16 +60,17 @@ class _Depth(NamedTuple):
 
 
 class ContextTree:
-    """The frozen statistics of one language, from the counts of its longest n-grams."""
+    """The frozen statistics of one language, from its n-grams and their counts for each length of context.
 
-    def __init__(self, grams: np.ndarray, counts: np.ndarray, order: int):
-        self.order = order
+    With an n-gram, those of its shorter contexts must be given too.
+    """
+
+    def __init__(self, depths: Sequence[tuple[np.ndarray, np.ndarray]]):
+        self.order = len(depths) - 1
         self._depths: list[_Depth] = []
-        ascending = np.argsort(grams)
-        for depth in range(order + 1):
-            shortened = grams[ascending] >> 8 * (order - depth)
-            runs = run_offsets(shortened)
-            own, own_counts = shortened[runs[:-1]], Ragged(counts[ascending], runs).sums()
+        for depth, (grams, counts) in enumerate(depths):
+            ascending = np.argsort(grams)
+            own, own_counts = grams[ascending], counts[ascending]
             contexts, parents = np.unique(own & LOW_BYTES[depth], return_inverse=True)
             below = np.zeros(len(own))
             if depth:
@@ -119,9 +119,10 @@ class LanguageModels:
 def learn_languages(labelled: DataFrame, order: int = 4, max_grams: int = 2_000_000) -> LanguageModels:
     """Count the byte n-grams of all rows that have a ``lang`` and a non-empty ``text``.
 
-    The languages share ``max_grams`` equally. An n-gram that is rarer in its language than one in
-    that share is left to the escapes, so the model is bounded however large the corpus is. A
-    repeated row counts each time. Without such rows, no language is learned.
+    Every byte is counted in its contexts of all lengths. For each length, the languages share
+    ``max_grams`` equally. An n-gram that is rarer in its language than one in that share is coded by
+    an escape to a shorter context, where it still counts. So the model is bounded however large the
+    corpus is. A repeated row counts each time. Without such rows, no language is learned.
     """
     if not 0 <= order <= 7:
         raise ValueError("order must lie between 0 and 7")
@@ -141,11 +142,13 @@ def learn_languages(labelled: DataFrame, order: int = 4, max_grams: int = 2_000_
         if len(languages) > MAX_LANGUAGES:
             raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
         frequent = F.col("count") >= F.col("total") * (len(languages) / max_grams)
-        kept = fetch(counts.join(F.broadcast(totals), "lang").where(frequent).drop("total"))
+        kept = fetch(_at_every_depth(counts, order).join(F.broadcast(totals), "lang").where(frequent).drop("total"))
     trees = {}
     for language in languages:
         own = kept.filter(pc.equal(kept["lang"], language))
-        trees[language] = ContextTree(own["gram"].to_numpy().view(np.uint64), own["count"].to_numpy(), order)
+        levels = (own.filter(pc.equal(own["depth"], depth)) for depth in range(order + 1))
+        depths = [(level["gram"].to_numpy().view(np.uint64), level["count"].to_numpy()) for level in levels]
+        trees[language] = ContextTree(depths)
     return LanguageModels(trees, order)
 
 
@@ -177,6 +180,14 @@ def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
     return annotate(docs, identify, "lang_pred string, score double, bits_per_byte double", valid_text())
 
 
+def _at_every_depth(counts: DataFrame, order: int) -> DataFrame:
+    """The counts of the longest n-grams, and their sums for each shorter context. ``depth`` is its length."""
+    depths = counts.withColumn("depth", F.explode(F.lit(list(range(order))).cast("array<int>")))
+    shortened = depths.withColumn("gram", F.expr(f"shiftrightunsigned(gram, 8 * ({order} - depth))"))
+    sums = shortened.groupBy("lang", "depth", "gram").agg(F.sum("count").alias("count"))
+    return counts.withColumn("depth", F.lit(order)).unionByName(sums)
+
+
 def _find(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where each key is in a sorted table, and whether it is there at all."""
     places = np.searchsorted(table, keys)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -65,6 +66,25 @@ def test_the_bytes_after_any_context_have_probability_one(models, context):
     assert np.exp2(-models.trees["aa"].bits(grams)).sum() == pytest.approx(1)
 
 
+def test_rare_contexts_still_count_in_shorter_ones(spark):
+    alphabets = {"aa": "abcdefghijklm", "bb": "nopqrstuvwxyz"}
+
+    def scrambled(name, seed):
+        return "".join(random.Random(seed).choices(alphabets[name], k=5000))
+
+    small = learn_languages(documents(spark, [(0, scrambled(name, 0), name) for name in alphabets]), max_grams=100)
+    rows = identify_languages(documents(spark, [(1, scrambled(name, 1), name) for name in alphabets]), small).collect()
+    assert [row.lang_pred for row in rows] == list(alphabets)
+    assert [row.bits_per_byte for row in rows] == pytest.approx([math.log2(13)] * 2, abs=0.05)
+
+
+@pytest.mark.parametrize("order", [0, 7])
+def test_the_shortest_and_the_longest_order(spark, order):
+    learned = learn_languages(documents(spark, TRAINING), order=order)
+    unseen = documents(spark, [(0, prose(77, 60, name), name) for name in SYLLABLES])
+    assert [row.lang_pred for row in identify_languages(unseen, learned).collect()] == list(SYLLABLES)
+
+
 def test_odd_rows_are_learned_from_and_judged(spark, models):
     assert list(learn_languages(odd_documents(spark)).trees) == ["aa", "bb", "cc"]
     rows = identify_languages(odd_documents(spark), models).collect()
