@@ -8,7 +8,9 @@ Neighbor Graph Construction for Generic Similarity Measures", 2011).
    their other visitors, and keeps the best. Vectors choose by a hash of the neighbour, so those of a
    dense cluster meet at the same few places, and vectors travel per visit instead of per pair.
 3. A list whose entries are all links is saturated, and doubles. A vector that saturates the longest
-   list is compared with its whole component in blocks, which counts its links without listing them.
+   list has its links counted instead of listed. Vectors within half the link angle of their
+   component's centre are all linked, so a group of near copies needs no comparison. Only the others
+   are compared with their component, in blocks.
 4. Probe vectors are compared with all others. The descent ends when links stop growing and the graph
    has enough of the probes' links. If the lists stop improving before that, new trees restart it.
 """
@@ -29,19 +31,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from patchscout.batches import spread, task_count
-from patchscout.llm.arrays import Ragged, mix, run_offsets
+from patchscout.llm.arrays import Ragged, mix, ranges, run_offsets
 from patchscout.llm.cluster import fetch, hash_sample, intermediate_tables, materialize, share, splittable
 from patchscout.llm.components import connected_components, local_components, with_components
 from patchscout.llm.corpus import one_row_per_id
 from patchscout.llm.meetings import block_meetings
-from patchscout.llm.tasks import ROW_BYTES, Columns, map_chunks, map_groups
+from patchscout.llm.tasks import ROW_BYTES, Columns, annotate, map_chunks, map_groups
 
 # A row without a cosine only says that links connect the two nodes.
 PROPOSALS = "node long, neighbor long, cosine double"
+CENTRE_PARTS = "component_id long, place long, value double"
 USABLE = """label IS NOT NULL AND exists(embedding, x -> x != 0)
     AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf'))"""
 SEED_MISS_RATE = 0.001
 MIN_GROWTH = 0.001
+ROUNDING_MARGIN = 1e-9
 
 
 @dataclass(frozen=True)
@@ -255,13 +259,54 @@ def _with_link_counts(points: DataFrame, graph: DataFrame, settings: DescentSett
     listed = points.join(links.groupBy("node").count(), "node", "left")
     points = listed.withColumn("full", F.expr(f"ifnull(count, 0) >= {settings.max_neighbors}")).drop("count")
     points = materialize(points, "points")
-    roomy = points.where("NOT full").select("node", "copies")
+    points = materialize(points.join(_cores(points, settings.threshold), "node", "left"), "points")
+
+    roomy = points.where("in_core IS NULL AND NOT full").select("node", "copies")
     from_lists = links.join(roomy.toDF("neighbor", "links"), "neighbor").join(roomy, "node", "left_semi")
-    seats = block_meetings(points, "component_id", "node", F.col("full"), F.lit(1 / settings.block_size))
+    cores = points.where("in_core")
+    sizes = cores.groupBy("component_id").agg(F.sum("copies").alias("size"))
+    from_cores = cores.join(splittable(sizes), "component_id").selectExpr("node", "size - copies")
+    asking = F.coalesce(~F.col("in_core"), "full")
+    seats = block_meetings(points, "component_id", "node", asking, F.lit(1 / settings.block_size))
     seats = seats.select("meeting", "block", "partner", "node", "copies", "embedding")
     from_blocks = map_groups(spread(seats, "meeting"), "meeting", count, "node long, links long")
-    totals = from_lists.select("node", "links").union(from_blocks).groupBy("node").agg(F.sum("links").alias("links"))
-    return points.join(totals, "node", "left").fillna({"links": 0})
+    counts = from_lists.select("node", "links").union(from_cores).union(from_blocks)
+    return points.join(counts.groupBy("node").agg(F.sum("links").alias("links")), "node", "left").fillna({"links": 0})
+
+
+def _cores(points: DataFrame, threshold: float) -> DataFrame:
+    """Whether each ``node`` is ``in_core``: within half the link angle of its component's centre.
+
+    By the triangle inequality, any two such nodes are linked. A component has rows only if its core
+    saves work, because fewer nodes lie outside it than have a ``full`` list.
+    """
+    half_angle_cosine = math.sqrt((1 + threshold) / 2) + ROUNDING_MARGIN
+
+    def locate(embeddings: pa.Array, centres: pa.Array) -> Columns:
+        units = _unit_vectors(embeddings)
+        return {"in_core": units.holding(units.values * _unit_vectors(centres).values).sums() >= half_angle_cosine}
+
+    around = points.join(splittable(_centres(points.where("full"))), "component_id")
+    located = annotate(around, locate, "in_core boolean", F.col("embedding"), F.col("centre"))
+    located = materialize(located.select("component_id", "node", "full", "in_core"), "cores")
+    savings = located.groupBy("component_id").agg(F.expr("count_if(full) - count_if(NOT in_core) AS saved"))
+    return located.join(splittable(savings.where("saved > 0")), "component_id").select("node", "in_core")
+
+
+def _centres(points: DataFrame) -> DataFrame:
+    """The ``centre`` of each component: the sum of its unit vectors, which tasks add up before the shuffle."""
+
+    def add_up(chunk: pa.RecordBatch) -> Iterator[Columns]:
+        chunk = chunk.sort_by("component_id")
+        ids = chunk["component_id"].to_numpy()
+        groups = run_offsets(ids)
+        sums = Ragged.of_rows([units.sum(axis=0) for _, units in _matrices(chunk, groups)], np.float64)
+        owners = ids[groups[:-1]].repeat(sums.lengths)
+        yield {"component_id": owners, "place": ranges(0, sums.lengths), "value": sums.values}
+
+    partial = map_chunks(points.select("component_id", "embedding"), add_up, CENTRE_PARTS)
+    totals = partial.groupBy("component_id", "place").agg(F.sum("value").alias("value"))
+    return totals.groupBy("component_id").agg(F.expr("sort_array(collect_list(struct(place, value))).value AS centre"))
 
 
 def _true_links_of_probes(points: DataFrame, settings: DescentSettings) -> DataFrame:

@@ -8,9 +8,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from patchscout.llm import components, queries
+from patchscout.llm import components, neighbors, queries
 from patchscout.llm.components import connected_components
 from patchscout.llm.corpus import load
+from patchscout.llm.meetings import block_meetings
 from patchscout.llm.neighbors import DescentSettings, near_duplicate_vectors
 from tests.llm.samples import components_of
 
@@ -63,6 +64,26 @@ def test_links_and_groups_equal_those_of_all_pairs(spark, clustered):
     assert recall == 1
 
 
+@pytest.mark.parametrize(("borderline", "seats_per_vector"), [(0, 0), (15, 2)])
+def test_near_copies_are_counted_without_comparing_their_pairs(spark, monkeypatch, borderline, seats_per_vector):
+    rng, seats = np.random.default_rng(1), []
+
+    def counted_meetings(*arguments):
+        meetings = block_meetings(*arguments)
+        seats.append(meetings.count())
+        return meetings
+
+    monkeypatch.setattr(neighbors, "block_meetings", counted_meetings)
+    noise = np.repeat([0.04, 0.18], [600, borderline])[:, None]
+    groups = [np.ones(size) + noise * rng.standard_normal((len(noise), size)) for size in (24, 32)]
+    vectors = [*groups[0], *groups[1], *groups[0][-30:], *rng.standard_normal((200, 24))]
+    rows = [(vec_id, vector.tolist(), 0) for vec_id, vector in enumerate(vectors)]
+    settings = DescentSettings(max_neighbors=16, block_size=40)
+    found = near_duplicate_vectors(spark.createDataFrame(rows, EMBEDDINGS), settings).groups
+    assert sorted(map(tuple, found.collect())) == groups_from_all_pairs(rows)
+    assert sum(seats) <= seats_per_vector * len(rows)
+
+
 def test_the_descent_mends_poor_seeds_and_the_audit_measures_that(spark, clustered):
     poor = {"max_trees": 1, "leaf_size": 4, "visits": 4}
     vectors = spark.createDataFrame(clustered, EMBEDDINGS)
