@@ -25,3 +25,17 @@ def block_meetings(members: DataFrame, group: str, key: str, asking: Column, loa
     seated = seated.withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
     meeting = F.xxhash64(group, F.least("block", "partner"), F.greatest("block", "partner"))
     return seated.withColumn("meeting", meeting).drop("asking_blocks", "other_blocks")
+
+
+def cross_meetings(members: DataFrame, group: str, key: str, visiting: Column, block_size: int) -> DataFrame:
+    """A row per member and ``meeting``. Each block of a group's ``visiting`` members meets each block of its others."""
+    sizes = members.groupBy(group).agg(
+        F.ceil(F.count_if(visiting) / block_size).alias("visiting_blocks"),
+        F.ceil(F.count_if(~visiting) / block_size).alias("other_blocks"),
+    )
+    seated = members.join(splittable(sizes.where("visiting_blocks > 0 AND other_blocks > 0")), group)
+    block = F.pmod(F.hash(key), F.when(visiting, F.col("visiting_blocks")).otherwise(F.col("other_blocks")))
+    partners = F.when(visiting, F.col("other_blocks")).otherwise(F.col("visiting_blocks"))
+    seated = seated.withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
+    meeting = F.when(visiting, F.xxhash64(group, block, "partner")).otherwise(F.xxhash64(group, "partner", block))
+    return seated.withColumn("meeting", meeting).drop("visiting_blocks", "other_blocks", "partner")

@@ -13,6 +13,8 @@ Neighbor Graph Construction for Generic Similarity Measures", 2011).
    are compared with their component, in blocks.
 4. Probe vectors are compared with all others. The descent ends when links stop growing and the graph
    has enough of the probes' links. If the lists stop improving before that, new trees restart it.
+5. A full list has no room for a link that leads out of its group. So before links are counted, the
+   vectors with full lists are compared with every vector of another component that is within their reach.
 """
 
 from __future__ import annotations
@@ -35,7 +37,7 @@ from patchscout.llm.arrays import Ragged, mix, ranges, run_offsets
 from patchscout.llm.cluster import fetch, hash_sample, intermediate_tables, materialize, share, splittable
 from patchscout.llm.components import connected_components, local_components, with_components
 from patchscout.llm.corpus import one_row_per_id
-from patchscout.llm.meetings import block_meetings
+from patchscout.llm.meetings import block_meetings, cross_meetings
 from patchscout.llm.tasks import ROW_BYTES, Columns, annotate, map_chunks, map_groups
 
 # A row without a cosine only says that links connect the two nodes.
@@ -46,6 +48,7 @@ USABLE = """label IS NOT NULL AND exists(embedding, x -> x != 0)
 SEED_MISS_RATE = 0.001
 MIN_GROWTH = 0.001
 ROUNDING_MARGIN = 1e-9
+CENTRES_PER_PASS = 4096
 
 
 @dataclass(frozen=True)
@@ -91,6 +94,7 @@ def near_duplicate_vectors(embeddings: DataFrame, settings: DescentSettings = De
         truth = F.broadcast(materialize(_true_links_of_probes(points, settings), "probes"))
         graph, connections = _descend(points, truth, settings)
         connected = with_components(points, connected_components(connections), "node")
+        connected = _bridged(materialize(_with_fullness(connected, graph, settings), "points"), settings)
         counted = materialize(_with_link_counts(connected, graph, settings), "links")
         recall = counted.join(truth, "node").selectExpr("ifnull(avg(links / true_links), 1)").first()[0]
     if recall < settings.min_recall:
@@ -245,6 +249,83 @@ def _best_lists(graph: DataFrame | None, proposals: DataFrame, settings: Descent
     return counted.where(F.col("rank") <= settings.neighbors * F.pow(2, doublings)).select("node", "neighbor", "cosine")
 
 
+def _with_fullness(points: DataFrame, graph: DataFrame, settings: DescentSettings) -> DataFrame:
+    """Add whether each point's list is ``full``: as long as it can get, and all links."""
+    listed = points.join(graph.where(F.col("cosine") >= settings.threshold).groupBy("node").count(), "node", "left")
+    return listed.withColumn("full", F.expr(f"ifnull(count, 0) >= {settings.max_neighbors}")).drop("count")
+
+
+def _bridged(points: DataFrame, settings: DescentSettings) -> DataFrame:
+    """The points, with components merged so that no link of a ``full`` point leaves its component."""
+
+    def compare(rows: pa.RecordBatch, meetings: np.ndarray) -> Iterator[Columns]:
+        own, host = rows["component_id"].to_numpy(), rows["host"].to_numpy()
+        for seats, units in _matrices(rows, meetings):
+            visiting = own[seats] != host[seats]
+            linked = (units[visiting] @ units[~visiting].T >= settings.threshold).any(axis=1)
+            joined = np.unique(own[seats][visiting][linked])
+            yield {"component_id": joined, "host": np.full(len(joined), host[seats.start])}
+
+    full = points.where("full")
+    if full.isEmpty():
+        return points
+    hosts = full.selectExpr("component_id AS host", "component_id", "node", "embedding")
+    visits = _within_reach(points, materialize(_reaches(full, settings.threshold), "reaches"))
+    if visits.isEmpty():
+        return points
+    members = hosts.union(visits.join(points, "node").select(*hosts.columns))
+    seats = cross_meetings(members, "host", "node", F.expr("component_id != host"), settings.block_size)
+    bridges = map_groups(spread(seats, "meeting"), "meeting", compare, "component_id long, host long")
+    merged = points.join(connected_components(bridges).toDF("component_id", "merged"), "component_id", "left")
+    return materialize(merged.withColumn("component_id", F.coalesce("merged", "component_id")).drop("merged"), "points")
+
+
+def _reaches(points: DataFrame, threshold: float) -> DataFrame:
+    """Each component's centre, as ``embedding``, and the ``least`` cosine with it of a vector linked to a point.
+
+    By the triangle inequality, such a vector lies within the points' radius plus the link angle.
+    """
+
+    def locate(embeddings: pa.Array, centres: pa.Array) -> Columns:
+        units = _unit_vectors(embeddings)
+        cosines = units.holding(units.values * _unit_vectors(centres).values).sums()
+        return {"angle": np.arccos(np.clip(cosines - ROUNDING_MARGIN, -1, 1))}
+
+    centres = materialize(_centres(points), "centres")
+    around = points.join(centres, "component_id")
+    located = annotate(around, locate, "angle double", F.col("embedding"), F.col("centre"))
+    reach = F.least(F.max("angle") + math.acos(threshold), F.pi())
+    bounds = located.groupBy("space", "component_id").agg((F.cos(reach) - ROUNDING_MARGIN).alias("least"))
+    return bounds.join(centres.withColumnRenamed("centre", "embedding"), "component_id")
+
+
+def _within_reach(points: DataFrame, reaches: DataFrame) -> DataFrame:
+    """Each ``node`` with every other component that reaches it, as ``host``. A pass shares a bounded part of them."""
+
+    def scan(part: DataFrame) -> DataFrame:
+        by_space = {
+            space: (rows["component_id"].to_numpy(), rows["least"].to_numpy(), units)
+            for batch in fetch(part).combine_chunks().to_batches()
+            for space, rows, units in _by_space(batch)
+        }
+        shared = share(points.sparkSession, by_space)
+
+        def compare(chunk: pa.RecordBatch) -> Iterator[Columns]:
+            for space, rows, units in _by_space(chunk):
+                if space in shared.value:
+                    hosts, least, centres = shared.value[space]
+                    beyond = units @ centres.T < least
+                    near, host = np.nonzero(~beyond & (rows["component_id"].to_numpy()[:, None] != hosts))
+                    yield {"node": rows["node"].to_numpy()[near], "host": hosts[host]}
+
+        scanned = points.select("space", "component_id", "node", "embedding")
+        return materialize(map_chunks(scanned, compare, "node long, host long", limit=1024 * ROW_BYTES), "visits")
+
+    passes = math.ceil(reaches.count() / CENTRES_PER_PASS)
+    turn = F.pmod(F.xxhash64("component_id"), F.lit(passes))
+    return reduce(DataFrame.union, (scan(reaches.where(turn == index)) for index in range(passes)))
+
+
 def _with_link_counts(points: DataFrame, graph: DataFrame, settings: DescentSettings) -> DataFrame:
     """Add ``links``: how many vectors, copies included, each point is linked to apart from its own copies."""
 
@@ -256,9 +337,6 @@ def _with_link_counts(points: DataFrame, graph: DataFrame, settings: DescentSett
             yield {"node": rows["node"][seats], "links": linked @ copies[seats]}
 
     links = graph.where(F.col("cosine") >= settings.threshold)
-    listed = points.join(links.groupBy("node").count(), "node", "left")
-    points = listed.withColumn("full", F.expr(f"ifnull(count, 0) >= {settings.max_neighbors}")).drop("count")
-    points = materialize(points, "points")
     points = materialize(points.join(_cores(points, settings.threshold), "node", "left"), "points")
 
     roomy = points.where("in_core IS NULL AND NOT full").select("node", "copies")

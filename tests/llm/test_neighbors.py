@@ -84,6 +84,27 @@ def test_near_copies_are_counted_without_comparing_their_pairs(spark, monkeypatc
     assert sum(seats) <= seats_per_vector * len(rows)
 
 
+def bridged_groups(rng, sizes, radius=0.03):
+    """Two tight groups so far apart that only their first and last vector, which lean the same way, are linked."""
+    angles = np.repeat([0, np.arccos((0.98 - 0.95 * radius**2) / (1 - radius**2))], sizes)
+    leanings = rng.standard_normal((len(angles), 22))
+    leanings[-1] = leanings[0]
+    leanings *= radius / np.linalg.norm(leanings, axis=1, keepdims=True)
+    centres = np.sqrt(1 - radius**2) * np.column_stack([np.cos(angles), np.sin(angles)])
+    return np.hstack([centres, leanings]) @ np.linalg.qr(rng.standard_normal((24, 24)))[0]
+
+
+def test_a_single_link_out_of_a_group_with_full_lists_is_found(spark, monkeypatch):
+    monkeypatch.setattr(neighbors, "CENTRES_PER_PASS", 8)
+    rng, rows = np.random.default_rng(2), []
+    for label, sizes in enumerate([(300, 300)] * 4 + [(300, 14), (300, 1)]):
+        rows += [(1000 * label + at, vector.tolist(), label) for at, vector in enumerate(bridged_groups(rng, sizes))]
+    settings = DescentSettings(max_neighbors=16, block_size=100)
+    found = near_duplicate_vectors(spark.createDataFrame(rows, EMBEDDINGS), settings).groups.collect()
+    assert sum(row.kept for row in found) == 6
+    assert sorted(map(tuple, found)) == groups_from_all_pairs(rows)
+
+
 def test_the_descent_mends_poor_seeds_and_the_audit_measures_that(spark, clustered):
     poor = {"max_trees": 1, "leaf_size": 4, "visits": 4}
     vectors = spark.createDataFrame(clustered, EMBEDDINGS)
