@@ -13,6 +13,9 @@ PENDING, KEPT, OPEN, SUPPRESSED = range(4)
 # A cell's boxes are settled so many at a time, strongest first, which bounds the pairs that are listed.
 BOXES_PER_STEP = 256
 
+# Cells are settled together until they have so many boxes, so that the pairs do not grow with the number of cells.
+BOXES_PER_GROUP = 2048
+
 ClashRule = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
 
@@ -32,14 +35,21 @@ def settle(boxes: np.ndarray, clashes: ClashRule) -> np.ndarray:
     A box that clashes with a stronger kept one is suppressed. One that is at ``home`` in its cell and
     clashes with no stronger survivor is kept, as is one that is marked ``kept``. The others stay open.
     """
+    firsts = np.flatnonzero(np.diff(boxes["cell"])) + 1
+    cuts = firsts[np.diff(firsts // BOXES_PER_GROUP, prepend=0) > 0]
+    return np.concatenate([_settle_group(group, clashes) for group in np.split(boxes, cuts)])
+
+
+def _settle_group(boxes: np.ndarray, clashes: ClashRule) -> np.ndarray:
     fates = np.where(boxes["kept"], KEPT, PENDING)
     if not len(boxes):
         return fates
     sizes = np.array([boxes["template_width"], boxes["template_height"]], np.int64)
     starts = np.array([boxes["x"], boxes["y"]], np.int64)
     stops, areas = starts + sizes, sizes.prod(axis=0)
-    owners, squares = _covered_squares(boxes["cell"].astype(np.int64), starts, stops)
-    steps = places_in_runs(np.bincount(boxes["cell"])) // BOXES_PER_STEP
+    cells = boxes["cell"].astype(np.int64) - boxes["cell"][0]
+    owners, squares = _covered_squares(cells, starts, stops)
+    steps = places_in_runs(np.bincount(cells)) // BOXES_PER_STEP
     for step in range(steps.max() + 1):
         pending = (steps == step) & (fates == PENDING)
         askers, standing = pending[owners], ((steps <= step) & (fates != SUPPRESSED))[owners]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -11,7 +12,7 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 from numpy.lib.stride_tricks import sliding_window_view
 
-from patchscout.kernels import codecs, logistic, rasters
+from patchscout.kernels import codecs, logistic, overlaps, rasters
 from patchscout.kernels.correlation import Pattern, Stack
 from patchscout.kernels.search import Screen, Variant, coarse_to_fine, pyramid_margin, screened_matches
 from tests.awkward import bmp_of, image_struct, png_chunk, png_file, png_of
@@ -156,3 +157,20 @@ def test_newton_settles_from_a_bad_start_on_separable_data():
         lambda at: logistic.loss_terms(at, features, truth, counts), np.array([[30.0, -5.0]]), 0.05
     )
     np.testing.assert_allclose(logistic.loss_terms(weights, features, truth, counts)[:, 1:3], -0.1 * weights, rtol=1e-6)
+
+
+def test_the_memory_to_settle_overlaps_does_not_grow_with_the_number_of_cells():
+    def peak_bytes(cells):
+        numbers = [(name, int) for name in ("cell", "x", "y", "template_width", "template_height")]
+        boxes = np.zeros(100 * cells, [*numbers, ("home", bool), ("kept", bool)])
+        boxes["cell"], place = np.divmod(np.arange(len(boxes)), 100)
+        boxes["x"], boxes["y"] = np.divmod(place, 10)
+        boxes["template_width"], boxes["template_height"], boxes["home"] = 40, 40, True
+        tracemalloc.start()
+        fates = overlaps.settle(boxes, overlaps.over_half_of_smaller)
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert np.array_equal(fates, np.where(place, overlaps.SUPPRESSED, overlaps.KEPT))
+        return peak
+
+    assert peak_bytes(200) < 1.5 * peak_bytes(25)
