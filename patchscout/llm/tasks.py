@@ -8,18 +8,17 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from patchscout.batches import keep_heap_warm
+from patchscout.batches import keep_heap_warm, limit_batches
 from patchscout.llm.arrays import bounded_slices, run_offsets
 
 CHUNK_BYTES = 1 << 21
 ROW_BYTES = 256
 VALUES_PER_COUNT = 1 << 22
-BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
 
 Columns = dict[str, np.ndarray | pa.Array | list]
 
@@ -37,7 +36,7 @@ def map_partitions(
     rows: DataFrame, kernel: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """The columns that the kernel makes of each partition's batches."""
-    _limit_batches(rows.sparkSession)
+    limit_batches(rows.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,7 +103,7 @@ def map_groups(
 
 def annotate(rows: DataFrame, kernel: Callable[..., Columns], schema: str, *inputs: Column) -> DataFrame:
     """Add the columns that a kernel makes of the inputs, row for row. Columns of the same names are replaced."""
-    _limit_batches(rows.sparkSession)
+    limit_batches(rows.sparkSession)
     record = StructType.fromDDL(schema)
     fields = to_arrow_schema(record)
 
@@ -141,12 +140,6 @@ def count_values(rows: DataFrame, values_of: Callable[[pa.RecordBatch], np.ndarr
     return partial.groupBy("value").agg(F.sum("count").alias("count"))
 
 
-def _limit_batches(spark: SparkSession) -> None:
-    """Unless the session sets it, bound the batches, of which the JVM and a worker each hold several copies."""
-    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
-
-
 def _as_array(values: np.ndarray | pa.Array | list, kind: pa.DataType | None = None) -> pa.Array:
     if isinstance(values, np.ndarray) and values.dtype == np.uint64:
         values = values.view(np.int64)

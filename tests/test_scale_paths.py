@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from patchscout import SearchSettings
+from patchscout.batches import map_batches
 from patchscout.operators import (
     detections,
     examples,
@@ -272,3 +273,15 @@ def test_tracks_that_run_through_many_legs(spark, tmp_path):
     assert max(row[4] for row in expected) > 12
     bank = TemplateBank(load(spark, tables.folder, "templates"))
     assert_rows(tracking.track_templates(load(spark, tables.folder, "images"), bank, frames_per_leg=3), expected)
+
+
+def test_the_blocks_of_a_large_raster_reach_python_in_small_batches(spark):
+    words = (f"xxhash64(id) AS {name}" for name in runs.WORDS)
+    strip = spark.newSession().range(400_000).selectExpr("int(id div 8) AS y", "int(id % 8) AS run", *words)
+
+    def weigh(batch):
+        yield {"bytes": batch.nbytes, "runs": len(batch["runs"].flatten())}
+
+    batches = map_batches(runs.Blocking(256).gather(strip).coalesce(1), weigh, "bytes bigint, runs bigint").collect()
+    assert sum(batch.runs for batch in batches) == 400_000
+    assert max(batch.bytes for batch in batches) < 10 << 20
