@@ -348,6 +348,13 @@ class Stack:
             coef = np.full(shape, np.nan)
         return self.placed(coef, pattern, include_last)
 
+    def score_terms(self, pattern: Pattern) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The score of every held window, its ``n·ΣIT − ΣI·ΣT`` and its ``n·ΣI² − (ΣI)²``; these are 0 if it is NaN."""
+        sums, squares, products = self.moments(pattern)
+        coef = pattern.coefficients(*self.sums_and_contrast(pattern), products)
+        terms = pattern.count * products - sums * pattern.total, pattern.count * squares - sums * sums
+        return coef, *(np.where(np.isnan(coef), 0, term).astype(np.int64) for term in terms)
+
     def windows(self, pattern: Pattern, layer: np.ndarray | int, x: np.ndarray, y: np.ndarray) -> np.ndarray:
         """The pixels of the held windows at the anchors, one window per row."""
         chosen = self._window_view(self.grays, pattern)[layer, y - self.down.start, x - self.across.start]

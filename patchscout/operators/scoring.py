@@ -14,6 +14,7 @@ all rasters, or a table of rectangles as :func:`~patchscout.operators.regions.wi
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import replace
 
@@ -34,6 +35,22 @@ SIZE_SCHEMA = "template_width int, template_height int"
 # A rectangle of anchors whose values lie in arrays, column by column from the anchor (first_x, first_y).
 RECTANGLE_SCHEMA = "first_x int, first_y int, column_length int"
 
+# A compact score map holds each score exactly, as the fraction numerator / (sqrt(spread) * contrast).
+FRACTION_SCHEMA = "contrast double, numerator array<bigint>, spread array<bigint>"
+FRACTION = ("contrast", "numerator", "spread")
+
+# For variants of up to so many pixels, the whole numbers of that fraction fit a bigint.
+FRACTION_PIXELS = 1 << 22
+
+# Variants of one size have the same spreads and follow each other, so zstd on long pages stores these about once.
+COMPACT_PARQUET = {
+    "compression": "zstd",
+    "parquet.enable.dictionary": "false",
+    "parquet.page.size": str(4 << 20),
+    "parquet.page.size.row.check.max": "100",
+    "parquet.block.size": str(32 << 20),
+}
+
 
 def size_of(pattern: Pattern) -> Piece:
     """The columns of ``SIZE_SCHEMA``."""
@@ -52,8 +69,16 @@ def as_rectangle(anchors: AnchorMap, name: str = "coef") -> Piece:
     }
 
 
+def with_coef(maps: DataFrame) -> DataFrame:
+    """Compact score maps with the array ``coef`` instead of their fractions: the same doubles, bit for bit."""
+    score = "if(s > 0, least(greatest(n / (sqrt(s) * contrast), -1), 1), NULL)"
+    return maps.withColumn("coef", F.expr(f"zip_with(numerator, spread, (n, s) -> {score})")).drop(*FRACTION)
+
+
 def explode_anchors(rectangles: DataFrame, first: str = "coef", *others: str) -> DataFrame:
     """One row per anchor ``(x, y)`` of each rectangle, with its values of the named arrays."""
+    if first not in rectangles.columns:
+        rectangles = with_coef(rectangles)
     keys = other_columns(rectangles, "first_x", "first_y", "column_length", first, *others)
     return rectangles.selectExpr("*", f"posexplode({first})").selectExpr(
         *keys,
@@ -128,22 +153,31 @@ def complete_scores(rasters: DataFrame, bank: TemplateBank) -> DataFrame:
     return scores.where("coef IS NULL OR coef <= 1")
 
 
-def match_templates(rasters: DataFrame, bank: TemplateBank) -> DataFrame:
+def match_templates(rasters: DataFrame, bank: TemplateBank, compact: bool = False) -> DataFrame:
     """The score maps at the inner anchors in the form to store: one rectangle per tile and variant.
 
     A row has the ``level``, the variant's size there, its first anchor and the array ``coef``, which
     :func:`explode_anchors` turns into a row per anchor. It also has its counts and extremes, from
     which :func:`summarize_scores` works without reading the arrays.
+
+    Doubles hardly compress. With ``compact``, the scores come as exact fractions instead, unless a variant
+    is too large for that. Write them with ``COMPACT_PARQUET``. Those two functions read either form.
     """
     success_rate = bank.settings.success_rate
+    compact = compact and math.prod(bank.largest) <= FRACTION_PIXELS
 
-    def describe(scores: AnchorMap, pattern: Pattern) -> Iterator[Piece]:
-        rectangle = as_rectangle(scores)
+    def describe(stack: Stack, pattern: Pattern) -> Iterator[Piece]:
+        rectangle, arrays = {}, stack.score_terms(pattern) if compact else [stack.scores(pattern).values]
+        for name, values in zip(("coef", "numerator", "spread"), arrays):
+            rectangle |= as_rectangle(stack.owned(stack.placed(values, pattern, include_last=False)), name)
         coef = rectangle["coef"]
+        if not coef.size:
+            return
         yield {
             **rectangle,
             **size_of(pattern),
             "level": 1,
+            "contrast": pattern.contrast,
             "anchor_count": coef.shape[1],
             "null_count": np.isnan(coef).sum(axis=1),
             "match_count": reaches(coef, success_rate).sum(axis=1),
@@ -152,14 +186,15 @@ def match_templates(rasters: DataFrame, bank: TemplateBank) -> DataFrame:
         }
 
     summary = "anchor_count bigint, null_count bigint, match_count bigint, min_coef double, max_coef double"
-    schema = f"level int, {SIZE_SCHEMA}, {summary}, {RECTANGLE_SCHEMA}, coef array<double>"
-    return reduce_scores(rasters, bank, describe, schema, include_last=False)
+    scores = FRACTION_SCHEMA if compact else "coef array<double>"
+    schema = f"level int, {SIZE_SCHEMA}, {summary}, {RECTANGLE_SCHEMA}, {scores}"
+    return _scan_level_one(rasters, bank, describe, schema)
 
 
 def summarize_scores(maps: DataFrame) -> DataFrame:
     """Per score map of :func:`match_templates`: its numbers of anchors, null scores and matches, and its extremes."""
     merges = {"anchor_count": F.sum, "null_count": F.sum, "match_count": F.sum, "min_coef": F.min, "max_coef": F.max}
-    keys = other_columns(maps, "first_x", "first_y", "column_length", "coef", *merges)
+    keys = other_columns(maps, "first_x", "first_y", "column_length", "coef", *FRACTION, *merges)
     return maps.groupBy(*keys).agg(*(merge(name).alias(name) for name, merge in merges.items()))
 
 

@@ -44,8 +44,8 @@ def coarse_variant_scores(
     spark: SparkSession, data_dir: str, output: str | None = None, settings: SearchSettings = COARSE_VARIANTS
 ) -> DataFrame:
     """Store the level-1 scores of every template variant in every image, and summarise each score map."""
-    scores = scoring.match_templates(load_images(spark, data_dir), load_bank(spark, data_dir, settings))
-    return scoring.summarize_scores(write_table(scores, output)).drop("level")
+    scores = scoring.match_templates(load_images(spark, data_dir), load_bank(spark, data_dir, settings), compact=True)
+    return scoring.summarize_scores(write_table(scores, output, **scoring.COMPACT_PARQUET)).drop("level")
 
 
 def exhaustive_matches(spark: SparkSession, data_dir: str) -> DataFrame:

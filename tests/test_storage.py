@@ -4,19 +4,21 @@ from __future__ import annotations
 
 from types import SimpleNamespace
 
+import numpy as np
 import pytest
 from pyspark import TaskContext
 
-from patchscout.operators.scoring import explode_anchors
+from patchscout.operators.scoring import explode_anchors, match_templates, with_coef
 from patchscout.plans import exports, images, search
 from patchscout.plans.inputs import load_bank
 from patchscout.plans.match_table import MatchTable
 from patchscout.settings import FULL_SIZE
 from patchscout.sources import png_files, storage
 from patchscout.sources.storage import Output, file_writer, read_table, shared_folder, write_table
-from patchscout.sources.tables import load
+from patchscout.sources.tables import load, load_images
+from tests.awkward import image_struct
 from tests.brute_force import basics, searches
-from tests.building import image_rows, local_path
+from tests.building import image_rows, local_path, tables_of
 from tests.comparing import assert_rows
 
 
@@ -104,6 +106,27 @@ def test_stored_score_maps_hold_every_score(spark, awkward, tmp_path):
     )
 
 
+def test_stored_score_maps_are_much_smaller_than_their_doubles_and_lose_no_bit(spark, tmp_path):
+    random = np.random.default_rng(7)
+    pictures = random.integers(100, 140, (3, 200, 240))
+    pictures[:, :40, :40] = 9
+    templates = [pictures[0, 50:62, 50:62], pictures[1, 60:68, 80:92], np.full((6, 6), 5)]
+    tables = tables_of(
+        tmp_path / "tables",
+        images=[{"image_id": index, "image": image_struct(grays)} for index, grays in enumerate(pictures)],
+        templates=[{"template_id": index, "image": image_struct(grays)} for index, grays in enumerate(templates)],
+    )
+    compact, plain = tmp_path / "compact", tmp_path / "plain"
+    search.coarse_variant_scores(spark, tables.folder, str(compact))
+    bank = load_bank(spark, tables.folder, search.COARSE_VARIANTS)
+    doubles = write_table(match_templates(load_images(spark, tables.folder), bank), str(plain))
+    sizes = [sum(file.stat().st_size for file in folder.rglob("*.parquet")) for folder in (compact, plain)]
+    assert sizes[0] < 0.6 * sizes[1]
+    restored = with_coef(read_table(spark, str(compact))).select(*doubles.columns)
+    order = ("image_id", "template_id", "rotation", "scale")
+    assert restored.orderBy(*order).toArrow().equals(doubles.orderBy(*order).toArrow())
+
+
 def test_the_match_table_does_not_depend_on_batches_or_their_order(spark, awkward, tmp_path):
     table = MatchTable(spark, str(tmp_path), load_bank(spark, awkward.folder))
     batches = [load(spark, awkward.folder, "images").where(f"image_id % 3 = {part}") for part in (2, 0, 1)]
