coarse_variant_scores: write score arrays more cheaply

Symptom: Storing the score maps took most of the job's CPU, 1,695 of 2,304 seconds per input GB being JVM time.
Evidence: The stage that writes them used 48 s of JVM CPU on 0.03 GB. A profile shows the Parquet writer opening a group and updating statistics for every array element.
Fix: Declare the two fraction arrays free of nulls and write them as two-level lists, without element statistics and at zstd level 2. The table keeps its columns and values.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 879 -> 694 s, shuffle 0.47 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.48 GB, longest task 69 -> 49 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 4602 -> 3179 s, shuffle 2.83 -> 2.73 GB, spill 0.00 -> 0.00 GB, read 2.89 -> 2.96 GB, longest task 359 -> 238 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 908 -> 644 s, shuffle 0.47 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.48 GB, longest task 64 -> 44 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
 OUTPUT_BATCH_BYTES = 4 << 20
@@ -30,7 +30,7 @@ def map_batches(
 ) -> DataFrame:
     """The ``carry`` columns, then the kernel's. A piece names its input rows under the key ``row``."""
     limit_batches(df.sparkSession)
-    made = StructType.fromDDL(schema)
+    made = _parsed(schema)
     fields = to_arrow_schema(made)
     carry = list(carry)
 
@@ -122,6 +122,15 @@ def keep_heap_warm() -> None:
     np.empty(30 << 20, np.uint8)
 
 
+def _parsed(schema: str) -> StructType:
+    """The schema of a DDL string. A ``NOT NULL`` array has no null elements either, which DDL cannot say."""
+    parsed = StructType.fromDDL(schema)
+    for field in parsed:
+        if isinstance(field.dataType, ArrayType):
+            field.dataType.containsNull = field.nullable
+    return parsed
+
+
 def _length(piece: Piece) -> int:
     return next((len(value) for value in piece.values() if isinstance(value, np.ndarray)), 1)
 

@@ -36,15 +36,20 @@ SIZE_SCHEMA = "template_width int, template_height int"
 RECTANGLE_SCHEMA = "first_x int, first_y int, column_length int"
 
 # A compact score map holds each score exactly, as the fraction numerator / (sqrt(spread) * contrast).
-FRACTION_SCHEMA = "contrast double, numerator array<bigint>, spread array<bigint>"
+FRACTION_SCHEMA = "contrast double, numerator array<bigint> NOT NULL, spread array<bigint> NOT NULL"
 FRACTION = ("contrast", "numerator", "spread")
 
 # For variants of up to so many pixels, the whole numbers of that fraction fit a bigint.
 FRACTION_PIXELS = 1 << 22
 
 # Variants of one size have the same spreads and follow each other, so zstd on long pages stores these about once.
+# No reader can skip rows by the statistics of array elements, so none are kept.
 COMPACT_PARQUET = {
     "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "2",
+    "parquet.column.statistics.enabled#numerator.array": "false",
+    "parquet.column.statistics.enabled#spread.array": "false",
+    "parquet.size.statistics.enabled": "false",
     "parquet.enable.dictionary": "false",
     "parquet.page.size": str(4 << 20),
     "parquet.page.size.row.check.max": "100",
@@ -161,7 +166,8 @@ def match_templates(rasters: DataFrame, bank: TemplateBank, compact: bool = Fals
     which :func:`summarize_scores` works without reading the arrays.
 
     Doubles hardly compress. With ``compact``, the scores come as exact fractions instead, unless a variant
-    is too large for that. Write them with ``COMPACT_PARQUET``. Those two functions read either form.
+    is too large for that. Write them with ``COMPACT_PARQUET``, within
+    :func:`~patchscout.sources.storage.two_level_lists`. The two functions above read either form.
     """
     success_rate = bank.settings.success_rate
     compact = compact and math.prod(bank.largest) <= FRACTION_PIXELS

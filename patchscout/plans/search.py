@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from patchscout.operators import matching, rankings, reports, scoring
 from patchscout.plans.inputs import load_bank
 from patchscout.settings import HALF_SIZE, RIGHT_ANGLES, TURNED, SearchSettings, scale_range
-from patchscout.sources.storage import checkpoint, write_table
+from patchscout.sources.storage import checkpoint, two_level_lists, write_table
 from patchscout.sources.tables import load, load_images, load_pixels
 
 RESCALED = SearchSettings(levels=1, scales=scale_range(0.5, 2.0, 0.5))
@@ -45,7 +45,9 @@ def coarse_variant_scores(
 ) -> DataFrame:
     """Store the level-1 scores of every template variant in every image, and summarise each score map."""
     scores = scoring.match_templates(load_images(spark, data_dir), load_bank(spark, data_dir, settings), compact=True)
-    return scoring.summarize_scores(write_table(scores, output, **scoring.COMPACT_PARQUET)).drop("level")
+    with two_level_lists(spark):
+        stored = write_table(scores, output, **scoring.COMPACT_PARQUET)
+    return scoring.summarize_scores(stored).drop("level")
 
 
 def exhaustive_matches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,6 +23,7 @@ from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+TWO_LEVEL_LISTS_SETTING = "spark.sql.parquet.writeLegacyFormat"
 URI_SCHEME = re.compile(r"[a-zA-Z][\w+.-]+:/")
 
 
@@ -160,6 +161,20 @@ class Output:
         self._system.open_output_stream(f"{self._path}/_commits/{name}", compression=None).close()
 
 
+@contextmanager
+def two_level_lists(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Parquet gets an array without nulls as one repeated field, not as a group per element.
+
+    That is cheaper to write and reads back the same. Spark has no writer option for it, only a session setting.
+    """
+    before = spark.conf.get(TWO_LEVEL_LISTS_SETTING)
+    spark.conf.set(TWO_LEVEL_LISTS_SETTING, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(TWO_LEVEL_LISTS_SETTING, before)
+
+
 def store(df: DataFrame, folder: str, partition_by: Sequence[str] = (), **options: str) -> DataFrame:
     """Write Parquet, with the writer's ``options``, to a folder that does not exist yet, and return the rows as stored."""
     df.write.options(**options).partitionBy(*partition_by).parquet(folder)

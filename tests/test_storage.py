@@ -5,6 +5,7 @@ from __future__ import annotations
 from types import SimpleNamespace
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 
@@ -12,7 +13,7 @@ from patchscout.operators.scoring import explode_anchors, match_templates, with_
 from patchscout.plans import exports, images, search
 from patchscout.plans.inputs import load_bank
 from patchscout.plans.match_table import MatchTable
-from patchscout.settings import FULL_SIZE
+from patchscout.settings import FULL_SIZE, HALF_SIZE
 from patchscout.sources import png_files, storage
 from patchscout.sources.storage import Output, file_writer, read_table, shared_folder, write_table
 from patchscout.sources.tables import load, load_images
@@ -127,6 +128,36 @@ def test_stored_score_maps_are_much_smaller_than_their_doubles_and_lose_no_bit(s
     assert restored.orderBy(*order).toArrow().equals(doubles.orderBy(*order).toArrow())
 
 
+def test_stored_fractions_are_bare_repeated_numbers_that_other_readers_understand(spark, awkward, tmp_path):
+    search.coarse_variant_scores(spark, awkward.folder, str(tmp_path))
+    path = max(tmp_path.rglob("*.parquet"), key=lambda file: file.stat().st_size)
+    stored = pq.ParquetFile(path)
+    arrays = [index for index, column in enumerate(stored.schema) if column.max_repetition_level]
+    assert [stored.schema.column(index).max_definition_level for index in arrays] == [1, 1]
+    chunks = stored.metadata.row_group(0)
+    assert [index for index in range(chunks.num_columns) if not chunks.column(index).is_stats_set] == arrays
+    assert stored.read().to_pylist() == spark.read.parquet(str(path)).toArrow().to_pylist()
+
+
+def test_two_level_lists_end_with_their_block_even_if_it_fails(spark):
+    with pytest.raises(OSError), storage.two_level_lists(spark):
+        assert spark.conf.get(storage.TWO_LEVEL_LISTS_SETTING) == "true"
+        raise OSError("made up for the test")
+    assert spark.conf.get(storage.TWO_LEVEL_LISTS_SETTING) == "false"
+
+
+@pytest.mark.parametrize("ids", [[], [None, 1, 1, None, 2]])
+def test_score_maps_are_stored_once_for_repeated_and_null_ids_and_not_for_broken_images(spark, tmp_path, ids):
+    picture = np.random.default_rng(8).integers(0, 256, (20, 24))
+    rows = [{"image_id": key, "image": image_struct(picture)} for key in ids] + [{"image_id": 3, "image": None}]
+    template = {"template_id": None, "image": image_struct(picture[4:12, 6:14])}
+    tables, output = tables_of(tmp_path / "tables", images=rows, templates=[template]), str(tmp_path / "scores")
+    summaries = search.coarse_variant_scores(spark, tables.folder, output, HALF_SIZE)
+    assert_rows(summaries.select("image_id", "template_id", "anchor_count"), [(key, None, 48) for key in set(ids)])
+    best = explode_anchors(read_table(spark, output)).where("coef > 0.999")
+    assert_rows(best.select("image_id", "x", "y"), [(key, 3, 2) for key in set(ids)])
+
+
 def test_the_match_table_does_not_depend_on_batches_or_their_order(spark, awkward, tmp_path):
     table = MatchTable(spark, str(tmp_path), load_bank(spark, awkward.folder))
     batches = [load(spark, awkward.folder, "images").where(f"image_id % 3 = {part}") for part in (2, 0, 1)]
