coarse_variant_scores: share window sums between variants

Symptom: Python summed every window again for each template and rotation, although the sums depend only on the window's size.
Evidence: Python used 637 CPU seconds per GB. In a profile, box sums and the masking of the fractions come right after the correlation itself.
Fix: Keep the sums and spreads of the latest window size for the variants that follow, and do not correlate flat templates, whose scores are all null. The stored numbers are the same.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 879 -> 694 s, shuffle 0.47 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.48 GB, longest task 69 -> 49 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 4602 -> 3179 s, shuffle 2.83 -> 2.73 GB, spill 0.00 -> 0.00 GB, read 2.89 -> 2.96 GB, longest task 359 -> 238 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 908 -> 644 s, shuffle 0.47 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.48 GB, longest task 64 -> 44 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -207,7 +207,7 @@ class Stack:
         self.grays, self.across, self.down = grays, across, down
         self._own_rectangle = (across.own_start, across.own_stop, down.own_start, down.own_stop)
         self._memo: dict = {}
-        self._last_windows = (None, None, None)
+        self._last_shape, self._shape_memo = None, {}
 
     @classmethod
     def whole(cls, grays: np.ndarray) -> Stack:
@@ -242,6 +242,15 @@ class Stack:
             self._memo[key] = compute()
         return self._memo[key]
 
+    def _once_per_shape(self, pattern: Pattern, key, compute):
+        """As ``_once``, for what depends on the window's shape alone. Only the latest shape's values are kept."""
+        shape = pattern.weights.shape if pattern.mask is None else pattern
+        if self._last_shape != shape:
+            self._last_shape, self._shape_memo = shape, {}
+        if key not in self._shape_memo:
+            self._shape_memo[key] = compute()
+        return self._shape_memo[key]
+
     def halved(self) -> Stack:
         """The same tiles, one pyramid level down."""
 
@@ -313,21 +322,24 @@ class Stack:
     def moments(self, pattern: Pattern) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """``ΣI``, ``ΣI²`` and ``ΣIT`` of every held window."""
         products = self._weighted_sums(pattern, pattern.weights)
-        return self._plain_sums(pattern, 1), self._plain_sums(pattern, 2), products
+        sums = self._once_per_shape(pattern, "sums", lambda: self._plain_sums(pattern, 1))
+        squares = self._once_per_shape(pattern, "squares", lambda: self._plain_sums(pattern, 2))
+        return sums, squares, products
 
     def sums_and_contrast(self, pattern: Pattern) -> tuple[np.ndarray, np.ndarray]:
         """``ΣI`` and the contrast of every held window; the contrast is NaN if it is flat or has a hole.
 
         They depend on the window's shape alone, so the next pattern of the same shape gets them for free.
         """
-        shape = pattern.weights.shape if pattern.mask is None else pattern
-        if self._last_windows[0] != shape:
-            sums = self._plain_sums(pattern, 1)
+
+        def compute():
+            sums = self._once_per_shape(pattern, "sums", lambda: self._plain_sums(pattern, 1))
             contrast = pattern.window_contrast(sums, self._plain_sums(pattern, 2))
             if self.has_holes():
                 contrast[~self.complete(pattern)] = np.nan
-            self._last_windows = (shape, sums, contrast)
-        return self._last_windows[1:]
+            return sums, contrast
+
+        return self._once_per_shape(pattern, "contrast", compute)
 
     def has_holes(self) -> bool:
         """Whether any held position lacks a value."""
@@ -350,10 +362,19 @@ class Stack:
 
     def score_terms(self, pattern: Pattern) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The score of every held window, its ``n·ΣIT − ΣI·ΣT`` and its ``n·ΣI² − (ΣI)²``; these are 0 if it is NaN."""
+        if not pattern.contrast > 0:
+            zeros = np.zeros(self.anchor_shape(pattern), np.int64)
+            return np.full(zeros.shape, np.nan), zeros, zeros
+        _, contrast = self.sums_and_contrast(pattern)
         sums, squares, products = self.moments(pattern)
-        coef = pattern.coefficients(*self.sums_and_contrast(pattern), products)
-        terms = pattern.count * products - sums * pattern.total, pattern.count * squares - sums * sums
-        return coef, *(np.where(np.isnan(coef), 0, term).astype(np.int64) for term in terms)
+
+        def whole(term: np.ndarray) -> np.ndarray:
+            term[np.isnan(contrast)] = 0
+            return term.astype(np.int64)
+
+        spread = self._once_per_shape(pattern, "spread", lambda: whole(pattern.count * squares - sums * sums))
+        numerator = whole(pattern.count * products - sums * pattern.total)
+        return pattern.coefficients(sums, contrast, products), numerator, spread
 
     def windows(self, pattern: Pattern, layer: np.ndarray | int, x: np.ndarray, y: np.ndarray) -> np.ndarray:
         """The pixels of the held windows at the anchors, one window per row."""

@@ -9,8 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from patchscout import Region, SearchSettings, streaming
-from patchscout.kernels import search
-from patchscout.kernels.correlation import Pattern, Stack
+from patchscout.kernels import correlation, search
+from patchscout.kernels.correlation import HOLE, Pattern, Stack
 from patchscout.operators import filters, joins, matching, neighborhoods, placements, scoring
 from patchscout.operators.bank import TemplateBank
 from patchscout.operators.geometry import filter_region
@@ -76,6 +76,29 @@ def test_the_screen_spares_most_windows_at_any_template_size(monkeypatch, shape)
     assert (found.x.tolist(), found.y.tolist()) == ([17], [31]) and sum(scored) < 0.05 * NOISE.size
 
 
+def test_the_fractions_of_one_size_share_their_window_sums(monkeypatch):
+    stack = Stack.whole(NOISE.astype(np.int16))
+    stack.score_terms(Pattern(NOISE[:6, :8]))
+    summed, box_totals = [], correlation.box_totals
+    monkeypatch.setattr(correlation, "box_totals", lambda *call: summed.append(call[1:]) or box_totals(*call))
+    for grays in (NOISE[6:12, :8], NOISE[12:18, :8], np.full((5, 5), 7), NOISE[:4, :3]):
+        stack.score_terms(Pattern(grays))
+    assert set(summed) == {(3, 4)}
+
+
+def test_shared_window_sums_stay_right_for_holes_masks_and_flat_places():
+    grays = NOISE[:20, :20].astype(np.int16)
+    grays[:8, :8], grays[15, 15] = 9, HOLE
+    stack, square = Stack.whole(grays), NOISE[30:34, :4]
+    masked = [Pattern(square, square > least) for least in (60, 120)]
+    for pattern in (Pattern(square), Pattern(square * 0), Pattern(square.T), *masked, Pattern(square)):
+        coef, numerator, spread = stack.score_terms(pattern)
+        np.testing.assert_array_equal(coef, Stack.whole(grays).scores(pattern).values)
+        scored = ~np.isnan(coef)
+        assert not numerator[~scored].any() and not spread[~scored].any()
+        np.testing.assert_array_equal(coef[scored], numerator[scored] / (np.sqrt(spread[scored]) * pattern.contrast))
+
+
 def test_many_variants_of_a_small_bank_need_one_shuffle_and_no_join(spark, capsys):
     pictures = np.random.default_rng(2).integers(0, 256, (80, 64, 64, 3))
     bank = TemplateBank(template_rows(spark, pictures), SearchSettings(1, RIGHT_ANGLES, (0.5, 1.0, 1.5, 2.0)))
