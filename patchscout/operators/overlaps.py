detect_objects: shuffle competing matches once per pass

Symptom: The job shuffled 55 MB for 0.02 GB of pictures, and each overlap pass moved its matches twice.
Evidence: One stage read 5 MB of matches and wrote them again as 6 MB. The constant grid tier stayed in the partitioning keys but not in the grouping keys, so Spark added an exchange.
Fix: Leave that constant out, and stream the boxes to the overlap step sorted by cell, since collecting them into lists would sort twice in one task. suppress_overlaps shares the step.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 720 -> 716 s, shuffle 0.67 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 45 -> 43 s, peak JVM execution memory of a task 67 -> 84 MB; at 6 GB of input CPU 3172 -> 3106 s, shuffle 3.69 -> 2.40 GB, spill 0.00 -> 0.00 GB, read 1.39 -> 1.39 GB, longest task 233 -> 225 s, peak JVM execution memory of a task 304 -> 268 MB; with hot keys, at 1 GB of input CPU 628 -> 708 s, shuffle 0.67 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 38 -> 44 s, peak JVM execution memory of a task 67 -> 84 MB.

@@ -10,8 +10,9 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from patchscout.batches import Piece, as_piece, as_records, map_batches, other_columns, spread
@@ -63,7 +64,8 @@ def best_explanations(matches: DataFrame, longest_side: int, cell_side: int = CE
     def sweep(boxes: DataFrame) -> DataFrame:
         one_tier = boxes.withColumns({"tier": F.lit(0), "home": F.lit(True)})
         placed = _in_cells(one_tier, max(cell_side, 2 * longest_side), margin=longest_side // 2 + 1)
-        return _sweep(placed, ["image_id"], order, overlaps.over_half_of_smaller)
+        # Spark drops a constant from grouping keys but not from partitioning keys, and would then shuffle twice.
+        return _sweep(placed.drop("tier"), ["image_id"], order, overlaps.over_half_of_smaller)
 
     return _in_passes(matches.withColumn("weakness", -millionths()), sweep).select(*matches.columns)
 
@@ -99,15 +101,28 @@ def _in_cells(boxes: DataFrame, cell_side: int, margin: int = 0) -> DataFrame:
 
 
 def _sweep(placed: DataFrame, keys: Sequence[str], order: Sequence[str], clashes: overlaps.ClashRule) -> DataFrame:
-    """One pass: the undecided boxes that are not suppressed, and whether they are now ``kept``."""
-    fields = [*order, *other_columns(placed, *keys, *GRID, *order)]
+    """One pass: the undecided boxes that are not suppressed, and whether they are now ``kept``.
+
+    The boxes are shuffled once and reach the kernel cell by cell, as the window sorts them. A cell that
+    runs on into the next batch waits for its last box.
+    """
+    cell = [*keys, *(name for name in GRID if name in placed.columns)]
+    fields = [*order, *other_columns(placed, *cell, *order)]
+    waiting: list[pa.RecordBatch] = []
 
     def kernel(batch: pa.RecordBatch) -> Iterator[Piece]:
-        boxes = as_records(batch["boxes"].flatten(), cell=batch["boxes"].value_parent_indices())
+        ends = np.flatnonzero(batch["is_last"].to_numpy(zero_copy_only=False))
+        if not len(ends):
+            waiting.append(batch)
+            return
+        whole_cells = pa.concat_batches([*waiting, batch.slice(0, ends[-1] + 1)])
+        waiting[:] = [batch.slice(ends[-1] + 1)]
+        is_last = whole_cells["is_last"].to_numpy(zero_copy_only=False)
+        boxes = as_records(whole_cells.select(fields).to_struct_array(), cell=pa.array(is_last.cumsum() - is_last))
         fates = overlaps.settle(boxes, clashes)
         news = boxes["home"] & ~boxes["kept"] & (fates != overlaps.SUPPRESSED)
-        yield {**as_piece(boxes[news]), "row": boxes["cell"][news], "kept": fates[news] == overlaps.KEPT}
+        yield {**as_piece(boxes[news]), "row": ends[boxes["cell"][news]], "kept": fates[news] == overlaps.KEPT}
 
-    ordered = F.sort_array(F.collect_list(F.struct(*fields))).alias("boxes")
-    cells = spread(placed, *keys, *GRID).groupBy(*keys, *GRID).agg(ordered)
-    return map_batches(cells, kernel, placed.select(*fields).drop("home").schema.toNullable().toDDL(), keys)
+    strongest_first = Window.partitionBy(*cell).orderBy(*fields)
+    ordered = spread(placed, *cell).withColumn("is_last", F.lead("kept").over(strongest_first).isNull()).drop(*GRID)
+    return map_batches(ordered, kernel, placed.select(*fields).drop("home").schema.toNullable().toDDL(), keys)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from patchscout import Region, SearchSettings, streaming
 from patchscout.kernels import correlation, search
 from patchscout.kernels.correlation import HOLE, Pattern, Stack
-from patchscout.operators import filters, joins, matching, neighborhoods, placements, scoring
+from patchscout.operators import filters, joins, matching, neighborhoods, overlaps, placements, scoring
 from patchscout.operators.bank import TemplateBank
 from patchscout.operators.geometry import filter_region
 from patchscout.operators.images import to_gray
@@ -25,6 +25,7 @@ from tests.comparing import assert_rows, assert_same
 NOISE = np.random.default_rng(0).integers(0, 256, (200, 300))
 REGION = Region(50, 75, 90, 100)
 REGIONS = "image_id bigint, template_id bigint, x_min int, x_max int, y_min int, y_max int"
+MATCHES = f"image_id bigint, template_id bigint, rotation int, scale double, {matching.MATCH_SCHEMA}"
 
 
 @pytest.fixture(scope="module")
@@ -109,6 +110,22 @@ def test_many_variants_of_a_small_bank_need_one_shuffle_and_no_join(spark, capsy
     assert_rows(matches.select("image_id", "template_id", "rotation"), [(0, 0, 0), (1, 79, 90)])
 
 
+def test_a_pass_over_competing_matches_is_one_shuffle_and_one_sort(spark, monkeypatch, capsys):
+    checkpoint = overlaps.checkpoint
+    monkeypatch.setattr(overlaps, "checkpoint", lambda swept: swept.explain() or checkpoint(swept))
+    found = [(1, 1, 0, 1.0, 3, 3, 8, 6, 0.9), (1, 2, 0, 1.0, 4, 3, 8, 6, 0.8)]
+    assert_rows(overlaps.best_explanations(checkpoint(frame(spark, found, MATCHES)), 8), found[:1])
+    plan = capsys.readouterr().out
+    assert (plan.count("Exchange"), plan.count("Sort"), plan.count("Aggregate")) == (1, 1, 0)
+
+
+@pytest.mark.parametrize("ids", [[], [None, 1, 1, None, 2]])
+def test_matches_compete_within_repeated_and_null_image_ids(spark, ids):
+    strong, weak = (1, 0, 1.0, 3, 3, 8, 6, 0.9), (2, 0, 1.0, 4, 3, 8, 6, 0.8)
+    found = frame(spark, [(key, *box) for key in ids for box in (weak, strong)], MATCHES)
+    assert_rows(overlaps.best_explanations(found, 8), [(key, *strong) for key in set(ids)])
+
+
 def test_an_image_is_one_row_for_all_its_templates(spark, scene):
     images, bank = scene
     probes = spark.range(40).selectExpr("0L AS image_id", "id % 2 AS template_id", "id")

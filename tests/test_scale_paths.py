@@ -241,6 +241,17 @@ def test_objects_of_very_different_sizes_across_cells(spark, cell_side):
     assert_rows(overlaps.best_explanations(frame(spark, found, schema), 20, cell_side), searches.unexplained(found))
 
 
+def test_objects_of_crowded_cells_that_fill_many_batches(spark, tiny_batches):
+    random = np.random.default_rng(12)
+    boxes = np.hstack([random.integers(0, 60, (300, 2)), random.choice([3, 9, 20], (300, 2))]).tolist()
+    crowd = [(key, 0, 1.0, *box, round(random.random(), 2)) for key, box in enumerate(boxes)]
+    found = [[(image, *box) for box in crowd[:count]] for image, count in enumerate([300, 1, 37, 74, 5, 120] * 4)]
+    schema = f"image_id bigint, template_id bigint, rotation int, scale double, {matching.MATCH_SCHEMA}"
+    matches = frame(spark, [match for in_image in found for match in in_image], schema)
+    expected = [match for in_image in found for match in searches.unexplained(in_image)]
+    assert_rows(overlaps.best_explanations(matches, 20), expected)
+
+
 def test_detections_that_wind_through_many_cells(spark, tmp_path, tiny_batches):
     scattered = np.argwhere(np.random.default_rng(6).random((40, 40)) < 0.38) - 20
     anchors = [*scattered, *((step, 100 - step) for step in range(30, 130))]
