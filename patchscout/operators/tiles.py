detect_objects: compress gray tiles before the shuffle

Symptom: The tiles that spread pictures over the cluster took about twice the bytes of the stored pictures.
Evidence: They were 43 of 49 MB shuffled. A gray value takes two bytes, and Spark's default shuffle codec finds few repeats in a photograph.
Fix: Compress each tile with PyArrow's zstd and restore it only when its stack is scored. This holds for gray and colour pictures, and for every search that cuts tiles.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 720 -> 716 s, shuffle 0.67 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 45 -> 43 s, peak JVM execution memory of a task 67 -> 84 MB; at 6 GB of input CPU 3172 -> 3106 s, shuffle 3.69 -> 2.40 GB, spill 0.00 -> 0.00 GB, read 1.39 -> 1.39 GB, longest task 233 -> 225 s, peak JVM execution memory of a task 304 -> 268 MB; with hot keys, at 1 GB of input CPU 628 -> 708 s, shuffle 0.67 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 38 -> 44 s, peak JVM execution memory of a task 67 -> 84 MB.

@@ -28,6 +28,9 @@ TILE_SIDE = 256
 TILE_COLUMNS = ("across", "down", "grays")
 TILE_SCHEMA = "across array<int>, down array<int>, grays binary"
 
+# Spark's default shuffle codec only removes repeats, of which photographs have few. This one also codes by frequency.
+GRAYS_CODEC = "zstd"
+
 # Small tiles of one shape are stacked up to this many pixels, which keeps the work in the CPU's cache.
 STACK_PIXELS = 1 << 16
 
@@ -70,7 +73,8 @@ class Tiling:
                 Span(span.start + length, span.start, span.start + length, span.own_start, span.own_start + self.step)
                 for span, length in ((across, width), (down, height))
             )
-        return {"across": list(across), "down": list(down), "grays": grays.tobytes()}
+        compressed = pa.compress(grays.tobytes(), GRAYS_CODEC, asbytes=True)
+        return {"across": list(across), "down": list(down), "grays": compressed}
 
     def _cut_images(self, images: DataFrame) -> DataFrame:
         keys = other_columns(images, "image")
@@ -124,8 +128,9 @@ def stack_tiles(batch: pa.RecordBatch, rows: Iterable[int]) -> Iterator[tuple[np
         places[Span(*across[row].tolist()), Span(*down[row].tolist())].append(row)
     for (x_span, y_span), members in places.items():
         height, width = y_span.stop - y_span.start, x_span.stop - x_span.start
-        layers = max(STACK_PIXELS // (height * width), 1)
+        layers, tile_bytes = max(STACK_PIXELS // (height * width), 1), height * width * np.dtype(np.int16).itemsize
         for start in range(0, len(members), layers):
             chosen = members[start : start + layers]
-            pixels = np.frombuffer(b"".join(grays[row].as_buffer() for row in chosen), np.int16)
+            tiles = (pa.decompress(grays[row].as_py(), tile_bytes, GRAYS_CODEC, asbytes=True) for row in chosen)
+            pixels = np.frombuffer(b"".join(tiles), np.int16)
             yield np.array(chosen), Stack(pixels.reshape(-1, height, width), x_span, y_span)

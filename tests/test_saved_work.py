@@ -16,9 +16,11 @@ from patchscout.operators.bank import TemplateBank
 from patchscout.operators.geometry import filter_region
 from patchscout.operators.images import to_gray
 from patchscout.operators.regions import with_regions, within_region
+from patchscout.operators.tiles import Tiling, stack_tiles
 from patchscout.settings import RIGHT_ANGLES
 from patchscout.sources.change_log import ChangeLog
-from tests.awkward import START
+from patchscout.sources.tables import SCHEMAS
+from tests.awkward import START, image_struct
 from tests.building import frame, image_rows, template_rows
 from tests.comparing import assert_rows, assert_same
 
@@ -58,6 +60,23 @@ def test_only_the_tiles_and_anchors_of_a_region_are_shuffled_and_scored(scene):
     assert anchors_scored(bank, tiles, within_region(REGION, 0)) == {0: 250, 1: 250}
 
 
+@pytest.mark.parametrize("channels", [1, 3, 4])
+def test_noisy_tiles_are_shuffled_in_under_twelve_bits_a_pixel_and_lose_nothing(spark, channels):
+    picture = np.random.default_rng(3).integers(90, 170, (60, 80, channels))
+    (batch,) = Tiling(7, 7).cut(image_rows(spark, [picture])).toArrow().to_batches()
+    assert len(batch["grays"][0].as_py()) < 1.5 * 60 * 80
+    ((_, stack),) = stack_tiles(batch, [0])
+    assert (stack.grays[0] == picture[..., :3].sum(axis=2) * (3 if channels == 1 else 1)).all()
+
+
+@pytest.mark.parametrize("ids", [[], [None, 1, 1, None, 2]])
+def test_objects_are_found_once_for_repeated_and_null_ids_and_not_in_odd_images(spark, scene, ids):
+    odd = [(3, None), (4, image_struct([[7]])), (5, image_struct(np.zeros((30, 30))))]
+    rows = [(key, image_struct(NOISE[:40, :40])) for key in ids] + odd
+    objects = matching.detect_objects(frame(spark, rows, SCHEMAS["panels"]).repartition(3), scene[1])
+    assert_rows(objects.select("image_id", "template_id", "x", "y"), [(key, 1, 20, 10) for key in set(ids)])
+
+
 def test_a_table_of_regions_narrows_only_the_pairs_that_it_names(spark, scene):
     images, bank = scene
     regions = frame(spark, [(0, 0, 50, 75, None, 100), (1, 1, 9, 3, 0, 5)], REGIONS)
