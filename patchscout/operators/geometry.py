@@ -76,14 +76,23 @@ def resize(pixels: DataFrame, scale: float, clamp: bool = False) -> DataFrame:
     return _resample(pixels, F.lit(factor), clamp).drop("factor")
 
 
+def _first_reader(index: str, side: str) -> Column:
+    """The first new index that reads ``index`` or a later one, or the new side if none does.
+
+    The indices read only rise, so it is the one nearest to where they pass ``index - 0.5``, or the next.
+    """
+    nearest = f"greatest(floor(({index} - 0.5D) * new_{side} / {side} + 0.5D), 0)"
+    first = f"{nearest} + if({source_index(nearest, f'new_{side}', side)} < {index}, 1, 0)"
+    return F.expr(f"if({nearest} < new_{side} AND {index} < {side}, int({first}), new_{side})")
+
+
 def _readers(rows: DataFrame, axis: str, side: str, start: str, length: int) -> DataFrame:
     """Repeat each row for every new index that reads, or overshoots from, a stretch of its side."""
-    lowest = f"greatest(floor(({start} - 0.5D) * new_{side} / {side}), 0)"
-    beyond = f"least(ceil(({start} + {length}D) * new_{side} / {side}) + 1, new_{side})"
+    first, beyond = f"first_new_{axis}", f"beyond_new_{axis}"
     return (
-        rows.withColumn(f"new_{axis}", each_between(f"int({lowest})", f"int({beyond})"))
+        rows.withColumns({first: _first_reader(start, side), beyond: _first_reader(f"{start} + {length}L", side)})
+        .withColumn(f"new_{axis}", each_between(first, beyond))
         .withColumn(f"source_{axis}", F.expr(source_index(f"new_{axis}", f"new_{side}", side)))
-        .where(f"least(source_{axis}, {side} - 1) - {start} BETWEEN 0 AND {length - 1}")
     )
 
 

@@ -56,6 +56,11 @@ def test_raster_sizes_cost_no_second_scan(spark, small, plan_of, job):
     assert plan_of(result).split("== Initial Plan ==")[0].count("FileScan") == 1
 
 
+def test_resampling_makes_no_row_that_it_drops_again(spark, small, plan_of):
+    last_stage = plan_of(pixels.scale_sweep(spark, small.folder)).split("Exchange")[0]
+    assert "Generate" in last_stage and "Filter" not in last_stage
+
+
 def test_a_region_reaches_the_scan(spark, small, plan_of):
     assert "LessThan(x,9)" in plan_of(geometry.filter_region(load_pixels(spark, small.folder), x_max=9))
 

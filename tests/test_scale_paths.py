@@ -15,6 +15,7 @@ from patchscout.operators import (
     examples,
     filters,
     frames,
+    geometry,
     joins,
     matching,
     neighborhoods,
@@ -193,6 +194,29 @@ def test_grids_and_sizes_come_in_many_lots_and_regions(spark, awkward, monkeypat
     assert_rows(pixels.with_color(neighborhoods.sliding_patches(rows, 3, 2)), rasters.sliding_patches(awkward))
 
 
+@pytest.mark.parametrize("clamp", [False, True])
+def test_resampling_across_runs_at_odd_scales_with_repeats_gaps_and_nulls(spark, clamp):
+    def read(index, new_side, side):
+        whole, fraction = divmod(index / new_side * side, 1)
+        nearest = int(whole) + (fraction >= 0.5)
+        return min(nearest, side - 1) if clamp else nearest
+
+    sizes = [(1, 1), (2, 7), (31, 2), (32, 3), (33, 1), (64, 2), (65, 5), (190, 2), (3, 49)]
+    scales = (0.01, 0.1, 1 / 3, 0.5, 0.7, 1.0, 1.1, 1.5, 2.0, 3.7, 6.0)
+    rows, expected = [(None, 0, 0, 1), (0, None, 0, 1), (0, 0, None, 1)], []
+    for key, (width, height) in enumerate(sizes):
+        stored = {(x, y): (3 * x + y) % 23 or None for x, y in np.ndindex(width, height) if x // 32 != 3 and y != 20}
+        rows += [(key, *place, lum3) for place, lum3 in stored.items()] * 2
+        for scale in scales:
+            size = int(width * scale), int(height * scale)
+            for x, y in np.ndindex(size):
+                source = read(x, size[0], width), read(y, size[1], height)
+                expected.append((key, scale, *size, x, y, stored.get(source)))
+    table = frame(spark, rows, "raster_id bigint, x int, y int, lum3 int")
+    assert_rows(geometry.scale_sweep(table, scales, clamp), expected)
+    assert_rows(geometry.scale_sweep(table.limit(0), scales, clamp), [])
+
+
 def test_a_vast_sparse_raster_is_sized_without_a_grid(spark):
     far = 2**31 - 2
     rows = frame(spark, [(1, 0, 0, 3), (1, far, 5, None), (1, 5, far, 6)], "raster_id bigint, x int, y int, lum3 int")
